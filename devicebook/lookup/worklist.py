@@ -19,7 +19,7 @@ from devicebook.functions.clock import as_utc, on_or_after
 from devicebook.functions.text import has_text
 from devicebook.schema import AGENT, LAST_SEEN
 from devicebook.settings import SettingsError, SourceSettings
-from devicebook.sources.tables import current_rows, quote_name, table_exists
+from devicebook.sources.tables import open_table, quote_name
 
 _TIME_TYPES = (TimestampNTZType, TimestampType, DateType, StringType)
 
@@ -38,11 +38,7 @@ class Source:
 
     @classmethod
     def open(cls, spark: SparkSession, settings: SourceSettings) -> Source:
-        if "/" in settings.table:
-            return cls(spark.read.parquet(settings.table), settings)
-        if not table_exists(spark, settings.table):
-            raise SettingsError(f"there is no table {settings.table}")
-        return cls(current_rows(spark, settings.table), settings)
+        return cls(open_table(spark, settings.table), settings)
 
     def sightings(self, since: date | None = None) -> DataFrame:
         """The agent and time of each event in the partitions from `since` on, or in all of them."""

@@ -9,6 +9,7 @@ _VERSION = r"(\d+)(?:\.(\d+))?(?:\.(\d+))?"
 _APPLE_VERSION = r"(\d+)[_.](\d+)(?:[_.](\d+))?"
 _MODEL_END = r"(?: Build|[;)])"
 _CRAWLER = r"(?:[Bb]ot|[Cc]rawler|[Ss]pider)"
+_SPIDER = rf"{_CRAWLER}[/;)-]|BingPreview|facebookexternalhit|Mediapartners-Google|Scrapy|Slurp|^WhatsApp"
 
 
 def _browser(token: str, family: str = "$1", then: str = "") -> dict[str, str]:
@@ -93,12 +94,8 @@ _SYSTEMS = [
 ]
 
 _DEVICES = [
-    _device(
-        rf"{_CRAWLER}[/;)-]|BingPreview|facebookexternalhit|Mediapartners-Google|Scrapy|Slurp|^WhatsApp",
-        "Spider",
-        family="Spider",
-        model="Spider",
-    ),
+    _device(f"(?:iPhone|Mobile Safari).*(?:{_SPIDER})", "Spider", family="Spider", model="Smartphone"),
+    _device(_SPIDER, "Spider", family="Spider", model="Desktop"),
     _device(r"\b(iP(?:hone|ad|od)\d+,\d+)", "Apple"),
     _device(r"\((iPhone|iPad|iPod)", "Apple"),
     _device("(Mac)intosh", "Apple"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import Any
@@ -70,6 +72,22 @@ class RefreshSettings:
         sources = tuple(_build(SourceSettings, source) for source in values.get("sources", ()))
         return _build(cls, {**values, "sources": sources})
 
+    @classmethod
+    def from_environment(cls, environment: Mapping[str, str] = os.environ) -> RefreshSettings:
+        """Settings for one source, from variables like `DEVICEBOOK_SOURCE_AGENT_FIELD` and `DEVICEBOOK_TABLE`."""
+
+        def given(kind: type, prefix: str) -> dict[str, Any]:
+            variables = {field.name: f"{prefix}_{field.name.upper()}" for field in fields(kind)}
+            return {name: environment[variable] for name, variable in variables.items() if variable in environment}
+
+        values = given(cls, "DEVICEBOOK")
+        for name in values.keys() & {"batch_size", "ordered_batches"}:
+            try:
+                values[name] = json.loads(values[name].lower())
+            except json.JSONDecodeError as error:
+                raise SettingsError(f"{name} can't be {values[name]!r}") from error
+        return cls.from_mapping({**values, "sources": [given(SourceSettings, "DEVICEBOOK_SOURCE")]})
+
 
 def _build(kind: type, values: Mapping[str, Any]) -> Any:
     if unknown := values.keys() - {field.name for field in fields(kind)}:

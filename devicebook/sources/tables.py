@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from devicebook.settings import SettingsError
 from devicebook.sources.scratch import new_folder, unique_name
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,15 @@ def current_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quote_name(table))
 
 
+def open_table(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """A table named in a setting: Parquet files if the text holds a '/', else a catalog table."""
+    if "/" in name_or_path:
+        return spark.read.parquet(name_or_path)
+    if not table_exists(spark, name_or_path):
+        raise SettingsError(f"there is no table {name_or_path}")
+    return current_rows(spark, name_or_path)
+
+
 def get_property(spark: SparkSession, table: str, key: str) -> str | None:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()).get(key)
 
