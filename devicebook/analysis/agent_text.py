@@ -7,8 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicebook.analysis.hits import agent_traffic, busiest, total
+from devicebook.analysis.hits import agent_traffic
 from devicebook.functions import text
+from devicebook.functions.aggregates import busiest, total
 from devicebook.operators.joins import Dimension
 from devicebook.operators.similarity import similar_partners
 from devicebook.schema import AGENT
@@ -72,11 +73,8 @@ def stand_ins(hits: DataFrame, lookup: DataFrame, threshold: Fraction = SIMILAR)
     """For each absent agent that has one, a stored agent whose set of tokens is nearly the same."""
     sides = hits.selectExpr(AGENT, "true AS is_probe").union(lookup.selectExpr(AGENT, "false"))
     agents = sides.where(F.isnotnull(AGENT)).groupBy(AGENT).agg(F.min("is_probe").alias("is_probe"))
-    numbered = {"id": F.monotonically_increasing_id(), "tokens": text.distinct_matches(AGENT, "[A-Za-z0-9.]+")}
-    agents = materialize(agents.withColumns(numbered), "token_sets")
-    return (
-        similar_partners(agents, threshold)
-        .join(agents.select("id", AGENT), "id")
-        .transform(Dimension.measured(agents.selectExpr("id AS partner", f"{AGENT} AS known_agent"), "partner").join)
-        .select(AGENT, "known_agent", "similarity")
-    )
+    agents = Dimension.stored(agents.withColumn("id", F.monotonically_increasing_id()), "id", "agents")
+    sets = agents.rows.withColumn("tokens", text.distinct_matches(AGENT, "[A-Za-z0-9.]+"))
+    names = agents.narrowed(agents.rows.select("id", AGENT))
+    pairs = names.renamed(id="partner", user_agent="known_agent").join(similar_partners(sets, threshold))
+    return names.join_even(pairs).select(AGENT, "known_agent", "similarity")

@@ -25,6 +25,8 @@ CLOCK_BEHIND = timedelta(days=30)
 
 @dataclass(frozen=True)
 class HitLoad:
+    """The rows that went into the source table, and those that went into quarantine."""
+
     rows_loaded: int
     rows_quarantined: int
 
@@ -35,9 +37,8 @@ def with_status(raw: DataFrame) -> DataFrame:
     Exact copies are told apart by their place in the files. Only ids are aggregated to find the row that
     stands for each repeated hit, and no window gathers a hit's rows, however many copies there are.
     """
-    place = F.struct("received_at", F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
-    rows = raw.withColumn("place", place)
-    repeated = rows.groupBy("hit_id").agg(F.min("place").alias("kept"), F.count("*").alias("rows"))
+    rows = raw.withColumn("place", F.expr("xxhash64(_metadata.file_path) ^ _metadata.row_index"))
+    repeated = rows.groupBy("hit_id").agg(F.min_by("place", "received_at").alias("kept"), F.count("*").alias("rows"))
     repeated = Dimension.stored(repeated.where("rows > 1").drop("rows"), "hit_id", "repeated_hits")
     lead = F.col("event_ts") - F.col("received_at")
     status = (
@@ -84,8 +85,9 @@ def action_devices(actions: DataFrame, lookup: DataFrame, rules: RuleSet) -> Dat
         "device_os": rules.name("os"),
         "device_category": rules.category(),
     }
-    stored = F.isnotnull("stored_rows")
-    agents = usable(rows).select(AGENT).distinct().join(entries(lookup), AGENT, "left")
+    known = entries(lookup).withColumn("is_known", F.lit(True))
+    agents = usable(rows).select(AGENT).distinct().join(known, AGENT, "left")
+    stored = F.col("is_known")
     devices = agents.select(
         AGENT,
         F.when(stored, "lookup").otherwise("parsed").alias("origin"),

@@ -10,12 +10,12 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicebook.analysis.hits import total
+from devicebook.functions.aggregates import total
 from devicebook.functions.attributes import flag
 from devicebook.functions.clock import day
 from devicebook.functions.text import has_text
 from devicebook.lookup.entries import entries
-from devicebook.lookup.worklist import absent_from, usable, watermark, with_is_known
+from devicebook.lookup.worklist import usable, watermark, with_is_known
 from devicebook.schema import AGENT, ATTRIBUTES, CATEGORIES, FLAGS, LAST_SEEN, UNKNOWN
 
 LOOKBACK_DAYS = (0, 1, 3, 7, 14, 28)
@@ -86,6 +86,24 @@ def lookback_gain(hits: DataFrame, lookup: DataFrame, lookbacks: Sequence[int] =
     return agents.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def stalling_agents(hits: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The agents that the next refresh would store with a sighting beyond the source's newest partition.
+
+    Any of them would carry the watermark `days_ahead`, and refreshes would find nothing until that day.
+    """
+    since = watermark(lookup)
+    in_scope = hits if since is None else hits.where(F.col("partition_date") >= day(since))
+    newest_partition = day(in_scope.agg(F.max("partition_date")).collect()[0][0])
+    ahead = (
+        usable(in_scope)
+        .where(F.col("event_ts").cast("date") > newest_partition)
+        .groupBy(AGENT)
+        .agg(F.max("event_ts").alias(LAST_SEEN), F.count("*").alias("rows_ahead"))
+        .withColumn("days_ahead", F.datediff(LAST_SEEN, newest_partition))
+    )
+    return with_is_known(ahead, lookup).where("NOT is_known").drop("is_known")
+
+
 def daily_coverage(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per source partition, the rows without an agent, with a stored one and with an unknown one."""
     agents = with_is_known(hits.groupBy("partition_date", AGENT).count(), lookup)
@@ -122,7 +140,8 @@ def daily_discovery(hits: DataFrame) -> DataFrame:
 
 def review_sample(lookup: DataFrame, reviews: DataFrame, per_category: int = 100, seed: int = 0) -> DataFrame:
     """A uniform sample of unreviewed agents from each category, drawn by hash and so repeatable."""
-    population = absent_from(entries(usable(lookup)), reviews).fillna(UNKNOWN, ["device_category"])
+    unreviewed = with_is_known(entries(usable(lookup)), reviews).where("NOT is_known")
+    population = unreviewed.fillna(UNKNOWN, ["device_category"])
     sizes = population.groupBy("device_category").agg(F.count("*").alias("stratum_agents"))
     # Spark applies the rank limit in every map task too, so a category never gathers in one place.
     draw = Window.partitionBy("device_category").orderBy(F.xxhash64(AGENT, F.lit(seed)), AGENT)

@@ -1,4 +1,4 @@
-"""Reductions of raw page hits that several reports start from."""
+"""Reductions of raw events that several reports start from."""
 
 from __future__ import annotations
 
@@ -10,13 +10,10 @@ from devicebook.parsing.rules import RuleSet
 from devicebook.schema import AGENT
 
 
-def first_deliveries(rows: DataFrame, *columns: str) -> DataFrame:
-    """`hit_id`, `received_at` and the given columns of each hit's earliest row, so without retries and copies.
-
-    Rows that tie on `received_at` are copies, so the columns can be picked one by one.
-    """
-    earliest = [F.min_by(column, "received_at").alias(column) for column in columns]
-    return rows.groupBy("hit_id").agg(F.min("received_at").alias("received_at"), *earliest)
+def first_deliveries(rows: DataFrame, *columns: str, message_id: str = "hit_id") -> DataFrame:
+    """The id, `received_at` and the given columns of each message's earliest row: no retries and no copies."""
+    earliest = F.min_by(F.struct("received_at", *columns), "received_at")
+    return rows.groupBy(message_id).agg(earliest.alias("first")).select(message_id, "first.*")
 
 
 def agent_traffic(hits: DataFrame, *measures: Column) -> DataFrame:
@@ -29,15 +26,3 @@ def unrecognised(traffic: DataFrame, rules: RuleSet) -> DataFrame:
     # `hit_rows` is never 0. Naming it keeps the optimiser from pushing the patterns below the
     # aggregation, where they would run once per hit instead of once per agent.
     return traffic.where((F.col("hit_rows") == 0) | ~rules.matches("browser"))
-
-
-def total(value: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: a sum over the rows that meet a condition, which is 0 and not null if there are none."""
-    if where is not None:
-        value = F.when(where, F.col(value) if isinstance(value, str) else value)
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def busiest(name: str, weight: str = "hit_rows") -> Column:
-    """Aggregate: the non-null name with the greatest weight; ties go to the smallest name."""
-    return F.min(F.when(F.isnotnull(name), F.struct(-F.col(weight), name)))[name]

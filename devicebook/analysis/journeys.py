@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicebook.analysis.hits import busiest, first_deliveries, total
+from devicebook.analysis.hits import first_deliveries
+from devicebook.functions.aggregates import busiest
 from devicebook.functions.attributes import filled
-from devicebook.functions.clock import slice_no
+from devicebook.functions.clock import slice_start
 from devicebook.functions.text import has_text
 from devicebook.lookup.entries import entry_dimension, with_devices
 from devicebook.lookup.worklist import usable
 from devicebook.operators import timeline
-from devicebook.operators.graph import chain_ends, connected_components
+from devicebook.operators.graph import chain_ends
 from devicebook.operators.joins import Dimension
 from devicebook.schema import AGENT
 from devicebook.sources.scratch import materialize
@@ -32,7 +33,7 @@ def sessions(hits: DataFrame, lookup: DataFrame, gap: timedelta = SESSION_GAP) -
     spans = (
         first_deliveries(hits, "visitor_id", "event_ts", AGENT)
         .where("visitor_id IS NOT NULL AND event_ts IS NOT NULL")
-        .groupBy("visitor_id", slice_no("event_ts", gap).alias("slice"), AGENT)
+        .groupBy("visitor_id", slice_start("event_ts", gap).alias("slice"), AGENT)
         .agg(
             F.min(F.struct("event_ts", "hit_id")).alias("opening"),
             F.max("event_ts").alias("last_time"),
@@ -87,18 +88,15 @@ def order_devices(
     actions: DataFrame, hits: DataFrame, lookup: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
 ) -> DataFrame:
     """Each order's device: from its own agent, or else from its visitor's last hit shortly before it."""
-    details = F.struct("action_name", "visitor_id", "occurred_at", "context.agent", "revenue")
-    orders = actions.groupBy("action_id").agg(F.min_by(details, "received_at").alias("first"))
-    orders = materialize(orders.select("action_id", "first.*").where("action_name = 'order_completed'"), "orders")
+    details = ["action_name", "visitor_id", "occurred_at", "context.agent", "revenue"]
+    orders = first_deliveries(actions, *details, message_id="action_id").where("action_name = 'order_completed'")
+    orders = materialize(orders.drop("action_name", "received_at"), "orders")
 
     traceable = ~has_text("agent") & F.isnotnull("visitor_id") & F.isnotnull("occurred_at")
     probes = orders.where(traceable)
+    buyers = Dimension.measured(probes.select("visitor_id").distinct(), "visitor_id", bound=probes)
     views = usable(hits).selectExpr("visitor_id", "event_ts AS occurred_at", "hit_id", "received_at", AGENT)
-    views = views.where("visitor_id IS NOT NULL AND occurred_at IS NOT NULL")
-    buyers = Dimension.measured(probes.select("visitor_id"), "visitor_id")
-    if buyers.is_small:
-        # Only a shortcut: it keeps other visitors' hits out of the shuffle.
-        views = buyers.join(views, "left_semi")
+    views = buyers.join(views.dropna(), "left_semi")
     traced = timeline.as_of(probes, views, "visitor_id", "occurred_at", ["hit_id", "received_at", AGENT])
 
     recent = F.col("latest.occurred_at") >= F.col("occurred_at") - F.lit(window)
@@ -119,8 +117,8 @@ def browser_changes(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     rows = entry_dimension(lookup, release).join(hits.select("hit_id", "received_at", "visitor_id", AGENT))
     known = first_deliveries(rows, "visitor_id", "release").where("visitor_id IS NOT NULL AND release IS NOT NULL")
     return (
-        timeline.neighbours(known, "visitor_id", "received_at", "hit_id", "release")
-        .where("previous != release")
+        timeline.changes(known, "visitor_id", "received_at", "hit_id", "release")
+        .where(F.isnotnull("previous"))
         .groupBy(
             F.col("previous.device_browser").alias("from_browser"),
             F.col("previous.device_browser_version").alias("from_version"),
@@ -138,14 +136,16 @@ def browser_changes(hits: DataFrame, lookup: DataFrame) -> DataFrame:
 def upgrade_chains(hits: DataFrame) -> DataFrame:
     """Each agent with the newer one that its visitors most often moved to, and the end of that chain."""
     rows = usable(first_deliveries(hits, "visitor_id", AGENT))
-    debuts = Dimension.stored(rows.groupBy(AGENT).agg(F.min("received_at").alias("debut")), AGENT, "debuts")
-    switches = (
-        timeline.neighbours(rows.where(F.isnotnull("visitor_id")), "visitor_id", "received_at", "hit_id", AGENT)
-        .where(F.col("previous") != F.col(AGENT))
-        .groupBy(F.col("previous").alias("node"), F.col(AGENT).alias("next"))
-        .agg(F.count("*").alias("moves"))
+    # An agent's earliest hit is always a change to that agent, so the changes give the debuts as well.
+    arrivals = (
+        timeline.changes(rows, "visitor_id", "received_at", "hit_id", AGENT)
+        .groupBy(F.when(F.isnotnull("visitor_id"), F.col("previous")).alias("previous"), AGENT)
+        .agg(F.count("*").alias("moves"), F.min("received_at").alias("debut"))
     )
-    dated = switches = materialize(switches, "switches")
+    arrivals = materialize(arrivals, "arrivals")
+    debuts = Dimension.stored(arrivals.groupBy(AGENT).agg(F.min("debut").alias("debut")), AGENT, "debuts")
+    switches = arrivals.selectExpr("previous AS node", f"{AGENT} AS next", "moves").dropna()
+    dated = switches
     for end in ("node", "next"):
         dated = debuts.renamed(user_agent=end, debut=f"{end}_debut").join(dated, "inner", keys_like=switches)
     # Links lead only to strictly newer agents, so they can't form a cycle.
@@ -154,37 +154,3 @@ def upgrade_chains(hits: DataFrame) -> DataFrame:
     return debuts.rows.join(chains, AGENT, "left").selectExpr(
         AGENT, "next AS next_agent", f"coalesce(end, {AGENT}) AS final_agent", "coalesce(steps, 0) AS steps"
     )
-
-
-def person_groups(hits: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each visitor with the group that shared sign-ins tie it to, and that group's visitors, accounts and agents."""
-    ids = ["visitor_id", "account_id"]
-    rows = hits.select(*ids, AGENT).union(actions.select(*ids, "context.agent")).where(F.isnotnull("visitor_id"))
-    links = materialize(rows.select(*ids).distinct(), "links")
-
-    # A visitor is represented by its smallest account, which leaves a far smaller graph of accounts only.
-    anchors = links.groupBy("visitor_id").agg(F.min("account_id").alias("node"))
-    anchors = Dimension.stored(anchors, "visitor_id", "anchors")
-    edges = anchors.join(links, "inner").where("account_id != node").selectExpr("node AS a", "account_id AS b")
-    components = connected_components(edges.distinct())
-
-    def group(fallback: str) -> Column:
-        return F.expr(f"struct(node IS NULL AS alone, coalesce(component, node, {fallback}) AS id) AS group")
-
-    members = components.join(anchors.rows).select("visitor_id", group("visitor_id"))
-    members = Dimension.stored(members, "visitor_id", "members")
-    accounts = links.selectExpr("account_id AS node").dropna().distinct().join(components.rows, "node", "left")
-    agents = members.join(rows.select("visitor_id", AGENT).distinct(), "inner", keys_like=rows)
-    sizes = (
-        members.rows.selectExpr("group", "visitor_id", "0 AS accounts", "0 AS agents")
-        .union(accounts.select(group("NULL")).selectExpr("group", "NULL", "1", "0"))
-        .union(agents.select("group", AGENT).dropna().distinct().selectExpr("group", "NULL", "0", "1"))
-        .groupBy("group")
-        .agg(
-            F.min("visitor_id").alias("group_id"),
-            F.count("visitor_id").alias("group_visitors"),
-            total("accounts").alias("group_accounts"),
-            total("agents").alias("group_agents"),
-        )
-    )
-    return Dimension.stored(sizes, "group", "group_sizes").join(members.rows, "inner").drop("group")

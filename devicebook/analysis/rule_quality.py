@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicebook.analysis.hits import agent_traffic, total, unrecognised
+from devicebook.analysis.hits import agent_traffic, unrecognised
+from devicebook.functions.aggregates import total
 from devicebook.functions.attributes import filled
 from devicebook.functions.text import distinct_matches
 from devicebook.lookup.entries import entries
@@ -26,14 +29,18 @@ def rule_matches(hits: DataFrame, rules: RuleSet) -> DataFrame:
     return rules.explain(usable(hits).select(AGENT).distinct()).select(AGENT, *decisions, *FACT_FIELDS)
 
 
+def _contests(hits: DataFrame, rules: RuleSet, kinds: Iterable[str]) -> DataFrame:
+    """One row per agent and kind, with the agent's `hit_rows` and the matching `rule_ids`, the winner first."""
+    per_kind = F.array(*map(rules.matching_ids, kinds)).cast("array<array<bigint>>")
+    return agent_traffic(hits).select("hit_rows", F.explode(per_kind).alias("rule_ids"))
+
+
 def usage(hits: DataFrame, rule_table: DataFrame) -> DataFrame:
     """Each rule with the agents that it matches and wins, and whether it is live, shadowed or unused."""
     rules = RuleSet.load(rule_table)
-    per_kind = F.array(*map(rules.matching_ids, rules.kinds)).cast("array<array<bigint>>")
     wins = F.col("place") == 0
     counts = (
-        agent_traffic(hits)
-        .select("hit_rows", F.explode(per_kind).alias("rule_ids"))
+        _contests(hits, rules, rules.kinds)
         .select("hit_rows", F.posexplode("rule_ids").alias("place", "rule_id"))
         .groupBy("rule_id")
         .agg(
@@ -46,6 +53,17 @@ def usage(hits: DataFrame, rule_table: DataFrame) -> DataFrame:
     return rule_table.select("rule_id", "kind").join(counts, "rule_id", "left").fillna(0).withColumn("status", status)
 
 
+def overlaps(hits: DataFrame, rules: RuleSet) -> DataFrame:
+    """Which naming rule takes how many agents and rows from which, and so where the order of rules matters."""
+    losers = F.slice("rule_ids", 2, F.size("rule_ids"))
+    return (
+        _contests(hits, rules, NAMING_KINDS)
+        .select(F.get("rule_ids", 0).alias("winner_id"), F.explode(losers).alias("loser_id"), "hit_rows")
+        .groupBy("winner_id", "loser_id")
+        .agg(F.count("*").alias("agents"), F.sum("hit_rows").alias("hit_rows"))
+    )
+
+
 def confusion_with_reviews(reviews: DataFrame, rules: RuleSet) -> DataFrame:
     """Agents by hand-made label and parsed value, for the device category and for the bot flag."""
     judged = {"device_category": ("category_label", rules.category()), "is_bot": ("bot_label", rules.matches("bot"))}

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicebook.analysis.hits import first_deliveries
-from devicebook.functions.clock import hour_start
+from devicebook.functions.aggregates import busiest
+from devicebook.functions.clock import HOUR, slice_start
 from devicebook.lookup.worklist import usable
 from devicebook.operators import timeline
 from devicebook.operators.joins import Dimension
@@ -19,39 +20,54 @@ BURST_SPAN = timedelta(seconds=60)
 
 def bursts(hits: DataFrame, lookup: DataFrame, least_hits: int = 30, span: timedelta = BURST_SPAN) -> DataFrame:
     """Pairs of visitor and agent, not stored as a bot's, with at least `least_hits` hits within one span."""
-    declared = lookup.where("is_bot").select(AGENT, "is_bot")
-    declared = Dimension.measured(declared.distinct(), AGENT, bound=declared)
-    rows = declared.join(hits.select("hit_id", "received_at", "visitor_id", AGENT))
-    suspects = first_deliveries(rows, "visitor_id", AGENT, "is_bot").where(F.isnull("is_bot")).drop("is_bot").dropna()
+    rows = _hasty_visitors(hits, least_hits, span).join(hits.select("hit_id", "received_at", "visitor_id", AGENT))
+    # Other visitors' rows still decide which delivery of a hit came first, but need no agent for that.
+    rows = rows.withColumn(AGENT, F.when(F.col("is_hasty"), F.col(AGENT)))
     pair = ["visitor_id", AGENT]
-    return (
-        timeline.with_span_counts(suspects, pair, "received_at", span)
+    peaks = (
+        timeline.with_span_counts(first_deliveries(rows, *pair).dropna(), pair, "received_at", span)
         .groupBy(*pair)
         .agg(
             F.max("span_events").alias("peak_hits"),
-            F.min(F.struct(-F.col("span_events"), "received_at")).received_at.alias("peak_start"),
-            F.count("*").alias("hits"),
+            busiest("received_at", "span_events").alias("peak_start"),
+            F.sum("events").alias("hits"),
         )
         .where(F.col("peak_hits") >= least_hits)
     )
+    bots = lookup.where("is_bot").select(AGENT, "is_bot")
+    declared = Dimension.measured(bots.distinct(), AGENT, bound=bots)
+    return declared.join(peaks, keys_like=hits).where("is_bot IS NULL").select(*peaks.columns)
+
+
+def _hasty_visitors(hits: DataFrame, least_hits: int, span: timedelta) -> Dimension:
+    """The visitors that can have a burst: a span touches two slices at most, so one holds half its hits."""
+    slices = hits.where(F.isnotnull("visitor_id")).groupBy("visitor_id", slice_start("received_at", 10 * span)).count()
+    hasty = slices.where(2 * F.col("count") >= least_hits).selectExpr("visitor_id", "true AS is_hasty")
+    return Dimension.stored(hasty.distinct(), "visitor_id", "hasty_visitors")
 
 
 def agent_rotation(hits: DataFrame, least_agents: int = 10) -> DataFrame:
     """Addresses showing many agents within a clock hour, and how many of those no other address shows."""
-    rows = usable(hits).where(F.isnotnull("ip_address")).withColumn("hour_start", hour_start("received_at"))
+    rows = usable(hits).where(F.isnotnull("ip_address")).withColumn("hour_start", slice_start("received_at", HOUR))
     hour = ["ip_address", "hour_start"]
-    shown = rows.groupBy(*hour, AGENT).count()
-    # Joining on the address as well spreads a common agent over all its addresses.
     exclusive = (
-        shown.groupBy(AGENT)
-        .agg(F.min("ip_address").alias("ip_address"), F.max("ip_address").alias("only_address"))
-        .where("ip_address = only_address")
+        rows.select(AGENT, "ip_address")
+        .distinct()
+        .groupBy(AGENT)
+        .agg(F.min("ip_address").alias("ip_address"), (F.count("*") == 1).alias("is_own"))
+        .where("is_own")
     )
-    rotating = (
-        shown.join(exclusive, [AGENT, "ip_address"], "left")
+    # Joining on the address as well spreads a common agent over all its addresses.
+    shown = rows.groupBy(*hour, AGENT).count().join(exclusive, [AGENT, "ip_address"], "left")
+    visitors = rows.select(*hour, "visitor_id").distinct()
+    return (
+        shown.unionByName(visitors, allowMissingColumns=True)
         .groupBy(*hour)
-        .agg(F.count("*").alias("agents"), F.sum("count").alias("hit_rows"), F.count("only_address").alias("own_agents"))
+        .agg(
+            F.count(AGENT).alias("agents"),
+            F.sum("count").alias("hit_rows"),
+            F.count("visitor_id").alias("visitors"),
+            F.count("is_own").alias("own_agents"),
+        )
         .where(F.col("agents") >= least_agents)
     )
-    visitors = rows.groupBy(*hour).agg(F.count_distinct("visitor_id").alias("visitors"))
-    return rotating.join(visitors, hour).select(*hour, "agents", "hit_rows", "visitors", "own_agents")

@@ -13,6 +13,8 @@ from devicebook.schema import AGENT
 _SKETCH_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
+# Each scanning task makes its own summary, so this bounds what the task that merges them receives.
+_MAX_SUMMARIES = 20_000
 
 
 def daily_sketches(hits: DataFrame) -> DataFrame:
@@ -22,8 +24,12 @@ def daily_sketches(hits: DataFrame) -> DataFrame:
         # The sketch would skip an empty string, so it is given hashes.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
 
-    days = hits.where(F.isnotnull("partition_date")).groupBy("partition_date")
-    return days.agg(F.count("*").alias("hit_rows"), sketch(AGENT).alias("agents"), sketch("visitor_id").alias("visitors"))
+    return (
+        hits.where(F.isnotnull("partition_date"))
+        .coalesce(_MAX_SUMMARIES)
+        .groupBy("partition_date")
+        .agg(F.count("*").alias("hit_rows"), sketch(AGENT).alias("agents"), sketch("visitor_id").alias("visitors"))
+    )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
@@ -49,7 +55,8 @@ def heavy_agents(hits: DataFrame, least_per_mille: int = 5) -> DataFrame:
     counts only those, and all other agents together.
     """
     rows = hits.where(F.isnotnull(AGENT)).select(AGENT, F.xxhash64(AGENT).alias("hash"))
-    candidates = rows.freqItems(["hash"], support=least_per_mille / 1250).collect()[0][0]
+    support = 0.8 * least_per_mille / 1000
+    candidates = rows.coalesce(_MAX_SUMMARIES).freqItems(["hash"], support).collect()[0][0]
     is_candidate = F.expr(f"hash IN ({', '.join(map(str, candidates))})" if candidates else "false")
     counts = rows.groupBy(F.when(is_candidate, F.col(AGENT)).alias(AGENT)).agg(F.count("*").alias("estimated_rows"))
     return counts.selectExpr("*", "sum(estimated_rows) OVER () AS total_rows").where(
@@ -62,6 +69,5 @@ def arrival_delays(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     delay = seconds_between("event_ts", "received_at").cast("double").alias("delay")
     rows = with_devices(hits.where(F.isnotnull("event_ts")).select(AGENT, delay), lookup, "device_category")
     quantiles = F.percentile_approx("delay", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return rows.groupBy("device_category").agg(
-        F.count("*").alias("hit_rows"), *[quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)]
-    )
+    named = [quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)]
+    return rows.coalesce(_MAX_SUMMARIES).groupBy("device_category").agg(F.count("*").alias("hit_rows"), *named)

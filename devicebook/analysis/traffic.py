@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicebook.analysis.hits import busiest, first_deliveries, total
+from devicebook.analysis.hits import first_deliveries
+from devicebook.functions.aggregates import busiest, total
 from devicebook.functions.attributes import flag, major_version, version_numbers
 from devicebook.functions.text import has_text
-from devicebook.lookup.entries import attach, entries, entry_dimension, with_devices
+from devicebook.lookup.entries import entries, entry_dimension, fill_gaps, with_devices
 from devicebook.schema import AGENT, HUMAN_CATEGORIES, UNKNOWN
 from devicebook.sources.literals import literal_rows
 
@@ -47,10 +48,10 @@ def rollup(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     levels = ["device_category", "device_os", "device_browser"]
     devices = entry_dimension(lookup, *levels)
     # An agent lies in one finest group, so agents add up. Only visitors need counting at each level.
-    by_agent = attach(hits.groupBy(AGENT).count(), devices, keys_like=devices.rows.limit(0))
+    by_agent = fill_gaps(devices.join_even(hits.groupBy(AGENT).count()))
     sums = by_agent.rollup(*levels).agg(F.sum("count").alias("hit_rows"), F.count(AGENT).alias("agents"))
-    by_visitor = attach(hits.select(AGENT, "visitor_id"), devices).select(*levels, "visitor_id").distinct()
-    visitors = by_visitor.rollup(*levels).agg(F.count_distinct("visitor_id").alias("visitors"))
+    by_visitor = fill_gaps(devices.join_any_copy(hits.select(AGENT, "visitor_id"))).select(*levels, "visitor_id")
+    visitors = by_visitor.distinct().rollup(*levels).agg(F.count_distinct("visitor_id").alias("visitors"))
     grand_total = literal_rows(hits.sparkSession, [(0,)], "hit_rows bigint")
     return (
         sums.unionByName(visitors, allowMissingColumns=True)
@@ -70,7 +71,7 @@ def version_adoption(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     browser_week = Window.partitionBy("week_start", "device_browser")
     everyone = F.sum("visitors").over(browser_week)
     return (
-        browsers.join(hits.where(F.isnotnull("visitor_id")).select(AGENT, "visitor_id", week), "inner")
+        browsers.join_any_copy(hits.where(F.isnotnull("visitor_id")).select(AGENT, "visitor_id", week), "inner")
         .groupBy("week_start", "device_browser", "visitor_id")
         .agg(F.max("major").alias("major"))
         .groupBy("week_start", "device_browser", "major")
@@ -112,7 +113,7 @@ def top_models(hits: DataFrame, lookup: DataFrame, top: int = 5) -> DataFrame:
     brand, model = F.col("device_brand"), F.col("device_model")
     named = has_text(brand) & has_text(model) & (brand != UNKNOWN) & (model != UNKNOWN)
     devices = entry_dimension(lookup, "device_brand", "device_model", where=named & ~flag("is_bot"))
-    owners = devices.join(hits.where(F.isnotnull("visitor_id")).select(AGENT, "visitor_id"), "inner")
+    owners = devices.join_any_copy(hits.where(F.isnotnull("visitor_id")).select(AGENT, "visitor_id"), "inner")
     # A null model stands for the whole brand. No model has more visitors, so that line ranks first.
     lines = (
         owners.select(brand, F.explode(F.array(model, F.lit(None))).alias("device_model"), "visitor_id")

@@ -14,14 +14,19 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 
 from devicebook.functions.text import as_column
 
+MICROSECOND = timedelta(microseconds=1)
+HOUR = timedelta(hours=1)
+
 _EPOCH = datetime(1970, 1, 1)
 
 
 def instant(value: datetime) -> Column:
+    """A zone-less timestamp constant. `F.lit` would make a zoned one."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
 def day(value: date | None) -> Column:
+    """A date constant, which keeps its type when it is null."""
     return F.lit(value and value.isoformat()).cast("date")
 
 
@@ -31,12 +36,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_micros(time: Column | str) -> Column:
+    """Microseconds since the start of 1970."""
     return (seconds_between(instant(_EPOCH), time) * 1_000_000).cast("long")
 
 
-def slice_no(time: Column | str, width: timedelta) -> Column:
-    """Numbers consecutive stretches of time of the given width."""
-    return F.floor(seconds_between(instant(_EPOCH), time).cast("double") / width.total_seconds())
+def slice_start(time: Column | str, width: timedelta) -> Column:
+    """The start of the tumbling window that holds the time. Spark leaves out rows whose time is null."""
+    return F.window(time, f"{width // MICROSECOND} microseconds").start
 
 
 def newest_first(time: Column | str) -> Column:
@@ -44,15 +50,10 @@ def newest_first(time: Column | str) -> Column:
     return instant(_EPOCH) - as_column(time)
 
 
-def hour_start(time: Column | str) -> Column:
-    time = as_column(time)
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
-
-
 def as_utc(value: Column, data_type: DataType) -> Column:
     """A source's time field, whatever its type, as a zone-less UTC timestamp."""
     if isinstance(data_type, TimestampType):
-        return instant(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(value)
+        return instant(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(value)
     return value.cast("timestamp_ntz")
 
 

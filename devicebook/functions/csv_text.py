@@ -45,6 +45,11 @@ def read_flag(field: Column) -> Column:
     return F.when(field == "True", True).when(field == "False", False)
 
 
+def write_flag(flag: Column) -> Column:
+    """The text that `read_flag` reads back as the flag."""
+    return F.when(flag, "True").when(~flag, "False")
+
+
 def read_time(field: Column) -> Column:
     """A real `YYYY-MM-DD HH:MM:SS[.ffffff]+00:00`; null for anything else."""
     return F.regexp_substr(field, F.lit(_UTC_TIME)).try_cast("timestamp_ntz")

@@ -30,12 +30,13 @@ def distinct_matches(value: Column | str, pattern: str, group: int = 0) -> Colum
 
 
 def ascii_lower(value: Column | str) -> Column:
+    """Lower-case A to Z, and leave all other letters as they are."""
     return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def words(value: Column | str) -> Column:
-    """The sorted set of lower-cased runs of ASCII letters."""
-    return F.sort_array(distinct_matches(ascii_lower(value), "[a-z]+"))
+    """The different runs of ASCII letters, lower-cased."""
+    return distinct_matches(ascii_lower(value), "[a-z]+")
 
 
 def shape(value: Column | str) -> Column:

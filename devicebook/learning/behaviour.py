@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicebook.functions.clock import slice_no
+from devicebook.functions.clock import slice_start
 from devicebook.learning.classifier import labels, with_probabilities, with_split
 from devicebook.lookup.worklist import usable
 from devicebook.schema import AGENT
@@ -27,9 +27,11 @@ _TRAITS = {
 
 def behaviour_features(hits: DataFrame) -> DataFrame:
     """Each agent with the array `measures`: its pace, whether it ever signs in, and the shares of `_TRAITS`."""
-    minute = slice_no("received_at", timedelta(minutes=1))
-    minutes = usable(hits).groupBy(AGENT, "visitor_id", minute)
-    minutes = minutes.agg(F.count("*").alias("hits"), *[F.expr(f"count_if({test}) AS {name}") for name, test in _TRAITS.items()])
+    minutes = (
+        usable(hits)
+        .groupBy(AGENT, "visitor_id", slice_start("received_at", timedelta(minutes=1)))
+        .agg(F.count("*").alias("hits"), *[F.expr(f"count_if({test}) AS {name}") for name, test in _TRAITS.items()])
+    )
     measures = [
         "ln(avg(hits))",
         "ln(sum(double(hits) * hits) / sum(hits))",
@@ -39,9 +41,9 @@ def behaviour_features(hits: DataFrame) -> DataFrame:
     return minutes.groupBy(AGENT).agg(F.array(*map(F.expr, measures)).alias("measures"))
 
 
-def bot_scores(hits: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each agent's probability of being automated."""
+def bot_scores(hits: DataFrame, reviews: DataFrame, test_from: datetime) -> DataFrame:
+    """Each agent's probability of being automated, learned from the labels given before `test_from`."""
     agents = materialize(behaviour_features(hits), "behaviour").withColumn("features", array_to_vector("measures"))
-    labelled = labels(reviews, "bot_label", (False, True))
+    labelled = labels(reviews, "bot_label", (False, True), test_from)
     scored = with_probabilities(with_split(agents, labelled), agents.join(labelled, AGENT), 2, regParam=0.01)
     return scored.selectExpr(AGENT, "split", "probabilities[1] AS bot_score")

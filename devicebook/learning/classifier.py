@@ -16,15 +16,16 @@ from devicebook.lookup.worklist import usable
 from devicebook.schema import AGENT
 from devicebook.sources.scratch import materialize_measured, new_folder
 
-# Labels given from this moment on are held out, so a model is tested on later work than it learned from.
-TEST_FROM = datetime(2025, 3, 24)
-
 _ITERATIONS = 15
 
 
-def labels(reviews: DataFrame, column: str, classes: Sequence[object], test_from: datetime = TEST_FROM) -> DataFrame:
-    """Each agent's latest label among `classes`, as its place in them, and its `split`: train or test."""
-    latest = usable(reviews).where(F.col(column).isin(*classes)).groupBy(AGENT).agg(latest_review(column).alias("last"))
+def labels(reviews: DataFrame, column: str, classes: Sequence[object], test_from: datetime) -> DataFrame:
+    """Each agent's latest label among `classes`, as its place in them, and its `split`.
+
+    Labels given from `test_from` on are 'test', so a model is judged on later work than its 'train' labels.
+    """
+    valid = usable(reviews).where(F.col(column).isin(*classes))
+    latest = valid.groupBy(AGENT).agg(latest_review(column).alias("last"))
     return latest.select(
         AGENT,
         (F.array_position(F.lit(list(classes)), F.col(f"last.{column}")) - 1).alias("label"),
@@ -33,6 +34,7 @@ def labels(reviews: DataFrame, column: str, classes: Sequence[object], test_from
 
 
 def with_split(agents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add the `split` of `labels` to distinct agents, or 'unlabelled'."""
     return agents.join(labelled.select(AGENT, "split"), AGENT, "left").fillna("unlabelled", ["split"])
 
 

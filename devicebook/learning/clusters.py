@@ -7,7 +7,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicebook.analysis.hits import agent_traffic, busiest, unrecognised
+from devicebook.analysis.hits import agent_traffic, unrecognised
+from devicebook.functions.aggregates import busiest
 from devicebook.functions.text import words
 from devicebook.parsing.rules import RuleSet
 from devicebook.schema import AGENT

@@ -1,65 +1,58 @@
 """New parsing rules, induced from an outside parser's replies about agents that the rules miss.
 
-Every keyword in an agent suggests a pattern. A pattern is trusted with a label if the replies about all
-agents that hold its keyword agree on that label, which rules out the boilerplate that products share.
-Each missed agent then votes for its best trusted pattern, so that one product yields one rule.
-Patterns are matched to agents by joining on the keyword, never by trying each on every agent.
+Every keyword in an agent suggests a rule. A rule is trusted with a label if the replies about all agents
+that hold its keyword agree on that label, which rules out the boilerplate that products share. Each missed
+agent then votes for its best trusted rule, so that one product yields one rule. Rules are matched to
+agents by joining on the keyword, never by trying each of them on every agent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicebook.analysis.hits import agent_traffic, busiest, total
+from devicebook.analysis.hits import agent_traffic
+from devicebook.functions.aggregates import busiest, total
 from devicebook.functions.text import distinct_matches
 from devicebook.lookup.worklist import usable
 from devicebook.operators.joins import Dimension
 from devicebook.operators.numbering import with_position
-from devicebook.parsing.records import FACT_FIELDS
 from devicebook.parsing.rules import FACT_KINDS, NAMING_KINDS, RuleSet
 from devicebook.schema import AGENT, UNKNOWN
 from devicebook.sources.scratch import materialize
 
-# Replies that say nothing, and replies that deny a name or a fact.
+# The field of a reply that answers each kind of rule.
+_ANSWER_FIELDS = {**{kind: name for kind, (name, _) in NAMING_KINDS.items()}, **FACT_KINDS}
+# Answers that say nothing, and answers that deny a name or a fact.
 _NO_ANSWER = ("", "None", "nan", "n/a")
 _DENIALS = ("Other", UNKNOWN, "false")
 
 
 @dataclass(frozen=True)
 class _Template:
-    """`finder` captures keywords in an agent; each stands between `before` and `after` in its pattern."""
+    """A way to write rules of some `kinds`: a keyword that `finder` captures, put between `before` and `after`."""
 
+    kinds: tuple[str, ...]
     finder: str
     before: str
     after: str
 
-    def patterns(self) -> Column:
-        keywords = distinct_matches(AGENT, self.finder, 1)
-        return F.transform(keywords, lambda word: F.concat(F.lit(self.before), word, F.lit(self.after)))
-
 
 _WORD_START = r"(?<![\p{L}\w-])"
-_KEYWORD = r"(\p{L}[\p{L}\w-]*+)"
-_PRODUCT = _Template(f"{_WORD_START}{_KEYWORD}/[0-9]", _WORD_START, "/[0-9]")
-_VERSIONED = _Template(f"{_WORD_START}{_KEYWORD}[/ ][0-9]", _WORD_START, "[/ ]([0-9]+(?:[._][0-9]+)*+)")
-_MODEL = _Template(r"; (\p{L}++)(?=[ -][^;)]*+[;)])", "; (", "[ -][^;)]*?)(?: Build/|[;)])")
+_WORD = _WORD_START + r"(\p{L}[\p{L}\w-]*+)"
 _TEMPLATES = {
-    "browser": (_VERSIONED,),
-    "os": (_VERSIONED,),
-    "device": (_MODEL, _PRODUCT),
-    **dict.fromkeys(FACT_KINDS, (_PRODUCT,)),
+    "product": _Template(("device", *FACT_KINDS), f"{_WORD}/[0-9]", _WORD_START, "/[0-9]"),
+    "versioned": _Template(("browser", "os"), f"{_WORD}[/ ][0-9]", _WORD_START, "[/ ]([0-9]+(?:[._][0-9]+)*+)"),
+    "model": _Template(("device",), r"; (\p{L}++)(?=[ -][^;)]*+[;)])", "; (", "[ -][^;)]*?)(?: Build/|[;)])"),
 }
 
 
 def propose_rules(
-    records: DataFrame,
-    rule_table: DataFrame,
-    hits: DataFrame,
-    least_agents: int = 2,
-    least_precision: float = 0.9,
+    records: DataFrame, rule_table: DataFrame, hits: DataFrame, least_agents: int = 2, least_precision: float = 0.9
 ) -> DataFrame:
     """Rows to append to the rule table, each followed by its evidence.
 
@@ -67,79 +60,69 @@ def propose_rules(
     `agents_gained` and `hit_rows_gained` are the missed agents in `hits` that it matches, and their rows.
     """
     rules = RuleSet.load(rule_table)
-    evidence = materialize(_candidates(_replies(records), rules, _reply_label), "rule_evidence")
-    trusted = Dimension.stored(_trusted(evidence, least_precision), "rule", "trusted_rules")
-    preference = F.struct("answers", "precision", F.contains("label", F.regexp_extract("rule.pattern", r"\)(\w+)", 1)), "rule")
-    chosen = (
-        trusted.join(evidence.where("missed"), "inner")
-        .where("answer = label")
-        .groupBy("agent_no", "rule.kind")
-        .agg(F.max_by(F.struct("rule", "label", "precision"), preference).alias("vote"))
-        .groupBy("vote.rule", "vote.label", "vote.precision")
-        .agg(F.count("*").alias("supporting_agents"))
-        .where(F.col("supporting_agents") >= least_agents)
-    )
+    replies = _with_keywords(_replies(records), rules).withColumn("agent_no", F.monotonically_increasing_id())
+    evidence = _candidates(materialize(replies.drop(AGENT), "replies"), _ANSWER_FIELDS, "agent_no")
+    chosen = _elected(evidence, _trusted(evidence, least_precision)).where(F.col("supporting_agents") >= least_agents)
+    proposals, _ = with_position(chosen, [F.desc("supporting_agents"), "rule"])
+
     gains = (
-        _candidates(agent_traffic(hits), rules, lambda kind: F.col("hit_rows"))
+        _candidates(_with_keywords(agent_traffic(hits), rules), {}, "hit_rows")
         .where("missed")
         .groupBy("rule")
-        .agg(F.count("*").alias("agents_gained"), F.sum("answer").alias("hit_rows_gained"))
+        .agg(F.count("*").alias("agents_gained"), F.sum("hit_rows").alias("hit_rows_gained"))
     )
-    proposals = chosen.join(gains, "rule", "left").fillna(0, ["agents_gained", "hit_rows_gained"])
-    proposals, _ = with_position(proposals, [F.desc("supporting_agents"), "rule"])
-    priorities = F.create_map(*[F.lit(part) for kind in _TEMPLATES for part in (kind, _priority(rules, kind))])
+    priorities = F.create_map(*[F.lit(part) for kind in _ANSWER_FIELDS for part in (kind, _priority(rules, kind))])
     last_id = rule_table.agg(F.coalesce(F.max("rule_id"), F.lit(0))).scalar()
-    return proposals.select(
+    return proposals.join(gains, "rule", "left").select(
         (last_id + F.col("position")).alias("rule_id"),
         "rule.kind",
         priorities[F.col("rule.kind")].alias("priority"),
-        "rule.pattern",
+        _pattern().alias("pattern"),
         F.when(F.col("rule.kind").isin(*NAMING_KINDS), F.col("label")).alias("label"),
         "supporting_agents",
         "precision",
-        "agents_gained",
-        "hit_rows_gained",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("agents_gained", "hit_rows_gained")],
     )
 
 
 def _replies(records: DataFrame) -> DataFrame:
     """One row per agent with a reply. A field is null unless all replies that answer it agree."""
     agreed = []
-    for field in (*(name for name, _ in NAMING_KINDS.values()), *FACT_FIELDS):
+    for field in _ANSWER_FIELDS.values():
         text = F.regexp_replace(F.col(field).cast("string"), r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
         answer = F.when(~text.isin(*_NO_ANSWER), text)
         agreed.append(F.when(F.min(answer) == F.max(answer), F.min(answer)).alias(field))
-    answered = usable(records).dropna(how="all", subset=[name for name in records.columns if name != AGENT])
+    answered = usable(records).dropna(how="all", subset=list(_ANSWER_FIELDS.values()))
     return answered.groupBy(AGENT).agg(*agreed)
 
 
-def _reply_label(kind: str) -> Column:
-    return F.col(NAMING_KINDS[kind][0] if kind in NAMING_KINDS else FACT_KINDS[kind])
+def _with_keywords(agents: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add each template's keywords, and for each kind whether the current rules miss the agent."""
+    keywords = {f"{name}_keywords": distinct_matches(AGENT, way.finder, 1) for name, way in _TEMPLATES.items()}
+    unnamed = {f"{kind}_missed": rules.name(kind) == UNKNOWN for kind in NAMING_KINDS}
+    unstated = {f"{kind}_missed": ~rules.matches(kind) for kind in FACT_KINDS}
+    return agents.withColumns({**keywords, **unnamed, **unstated})
 
 
-def _candidates(agents: DataFrame, rules: RuleSet, answer) -> DataFrame:
-    """One row per agent and candidate `rule` (kind, pattern), and whether the current rules `missed` the agent."""
-    per_kind = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            (rules.name(kind) == UNKNOWN if kind in NAMING_KINDS else ~rules.matches(kind)).alias("missed"),
-            answer(kind).alias("answer"),
-            F.concat(*[template.patterns() for template in templates]).alias("patterns"),
-        )
-        for kind, templates in _TEMPLATES.items()
+def _candidates(agents: DataFrame, answer_fields: Mapping[str, str], carried: str) -> DataFrame:
+    """From `_with_keywords`, one row per agent and candidate `rule`, with the `answer` and whether it is `missed`."""
+    lines = [
+        f"struct('{kind}' AS kind, '{name}' AS template, {name}_keywords AS keywords, "
+        f"{kind}_missed AS missed, {answer_fields.get(kind, 'NULL')} AS answer)"
+        for name, template in _TEMPLATES.items()
+        for kind in template.kinds
     ]
     return (
-        agents.withColumn("agent_no", F.monotonically_increasing_id())
-        .select("agent_no", F.inline(F.array(*per_kind)))
-        .select("agent_no", "kind", "missed", "answer", F.explode("patterns").alias("pattern"))
-        .select("agent_no", F.struct("kind", "pattern").alias("rule"), "missed", "answer")
+        agents.selectExpr(carried, f"inline(array({', '.join(lines)}))")
+        .withColumn("keyword", F.explode("keywords"))
+        .selectExpr(carried, "struct(kind, template, keyword) AS rule", "missed", "answer")
     )
 
 
-def _trusted(evidence: DataFrame, least_precision: float) -> DataFrame:
+def _trusted(evidence: DataFrame, least_precision: float) -> Dimension:
     """The candidate rules whose agents mostly have an answer, and nearly always the same one: its `label`."""
     answered = F.when(F.isnotnull("answer"), F.col("count"))
-    return (
+    trusted = (
         evidence.groupBy("rule", "answer")
         .count()
         .groupBy("rule")
@@ -151,15 +134,36 @@ def _trusted(evidence: DataFrame, least_precision: float) -> DataFrame:
         )
         .where((F.col("precision") >= least_precision) & ~F.col("label").isin(*_DENIALS))
         .where("2 * answers > agents")
-        .drop("agents")
     )
+    return Dimension.stored(trusted.drop("agents"), "rule", "trusted_rules")
+
+
+def _elected(evidence: DataFrame, trusted: Dimension) -> DataFrame:
+    """Per kind, each missed agent votes for the best-founded rule, and among equals for one that names the label."""
+    preference = F.struct("answers", "precision", F.contains("label", "rule.keyword"), "rule")
+    return (
+        trusted.join(evidence.where("missed"), "inner")
+        .where("answer = label")
+        .groupBy("agent_no", "rule.kind")
+        .agg(F.max_by(F.struct("rule", "label", "precision"), preference).alias("vote"))
+        .groupBy("vote.rule", "vote.label", "vote.precision")
+        .agg(F.count("*").alias("supporting_agents"))
+    )
+
+
+def _pattern() -> Column:
+    """The regular expression of a `rule`. Keywords hold no character that would need escaping."""
+    written = [
+        F.when(F.col("rule.template") == name, F.concat(F.lit(way.before), "rule.keyword", F.lit(way.after)))
+        for name, way in _TEMPLATES.items()
+    ]
+    return F.coalesce(*written)
 
 
 def _priority(rules: RuleSet, kind: str) -> int:
-    """Behind the kind's rules, so that no name changes, but ahead of a catch-all that has no label."""
+    """Behind the kind's rules, so that no name changes, but ahead of final catch-alls that have no label."""
     existing = rules.of_kind(kind)
-    while kind in NAMING_KINDS and len(existing) > 1 and existing[-2].label is None and existing[-1].label is None:
-        existing.pop()
-    if not existing:
-        return 10
-    return existing[-1].priority + (-1 if kind in NAMING_KINDS and existing[-1].label is None else 10)
+    catch_alls = list(takewhile(lambda rule: rule.label is None, reversed(existing)))
+    if kind in NAMING_KINDS and catch_alls:
+        return catch_alls[-1].priority - 1
+    return max((rule.priority for rule in existing), default=0) + 10

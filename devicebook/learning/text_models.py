@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +18,29 @@ _FEATURES = 1 << 14
 _CLASSES = CATEGORIES[::-1]
 
 
-def with_text_features(agents: DataFrame) -> DataFrame:
-    """Add hashed `features`: the agent's words, and their endings, which give away an unseen '...bot'."""
-    endings = F.transform(text.distinct_matches(AGENT, "(?<=[A-Za-z]{2})[a-z]{3}(?![A-Za-z])"), lambda end: F.upper(end))
-    terms = agents.withColumn("terms", F.concat(text.words(AGENT), endings))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(terms)
-
-
-def _classified(hits: DataFrame, labelled: DataFrame, class_count: int) -> DataFrame:
-    agents = with_text_features(with_split(usable(hits).select(AGENT).distinct(), labelled))
-    # Unscaled features make the penalty fall hardest on rare words, which would memorise wrong labels.
-    return with_probabilities(agents, with_text_features(labelled), class_count, regParam=0.002, standardization=False)
-
-
-def bot_scores(hits: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each agent's probability of being automated."""
-    scored = _classified(hits, labels(reviews, "bot_label", (False, True)), 2)
-    return scored.selectExpr(AGENT, "split", "probabilities[1] AS bot_score", "probabilities[1] >= 0.5 AS predicted_bot")
+def bot_scores(hits: DataFrame, reviews: DataFrame, test_from: datetime) -> DataFrame:
+    """Each agent's probability of being automated, learned from the labels given before `test_from`."""
+    scored = _classified(hits, labels(reviews, "bot_label", (False, True), test_from), 2)
+    bot_score = F.col("probabilities")[1]
+    return scored.select(AGENT, "split", bot_score.alias("bot_score"), (bot_score >= 0.5).alias("predicted_bot"))
 
 
-def categories(hits: DataFrame, reviews: DataFrame) -> DataFrame:
+def categories(hits: DataFrame, reviews: DataFrame, test_from: datetime) -> DataFrame:
     """Each agent's most probable device category, and that probability as `confidence`."""
-    scored = _classified(hits, labels(reviews, "category_label", _CLASSES), len(_CLASSES))
+    scored = _classified(hits, labels(reviews, "category_label", _CLASSES, test_from), len(_CLASSES))
     confidence = F.array_max("probabilities")
     predicted = F.element_at(F.lit(list(_CLASSES)), F.array_position("probabilities", confidence).cast("int"))
     return scored.select(AGENT, "split", predicted.alias("predicted_category"), confidence.alias("confidence"))
+
+
+def _classified(hits: DataFrame, labelled: DataFrame, class_count: int) -> DataFrame:
+    agents = _with_features(with_split(usable(hits).select(AGENT).distinct(), labelled))
+    # Unscaled features make the penalty fall hardest on rare words, which would memorise wrong labels.
+    return with_probabilities(agents, _with_features(labelled), class_count, regParam=0.002, standardization=False)
+
+
+def _with_features(agents: DataFrame) -> DataFrame:
+    """Add hashed `features`: the agent's words, and their endings, which give away an unseen '...bot'."""
+    terms = F.expr("concat(words, transform(filter(words, word -> length(word) > 4), word -> '-' || right(word, 3)))")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return hashing.transform(agents.withColumn("words", text.words(AGENT)).withColumn("terms", terms))

@@ -23,6 +23,8 @@ MAX_COMMITS = 32
 
 @dataclass(frozen=True)
 class BatchProgress:
+    """A batch that has been stored: its number out of `batch_count`, its rows, and the run's rows so far."""
+
     batch_no: int
     batch_count: int
     rows_loaded: int
@@ -30,6 +32,7 @@ class BatchProgress:
 
 
 def log_progress(progress: BatchProgress) -> None:
+    """The default way to report a stored batch."""
     log.info("Stored batch %d of %d with %d rows", progress.batch_no, progress.batch_count, progress.rows_loaded)
 
 

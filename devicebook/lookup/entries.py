@@ -16,19 +16,20 @@ from devicebook.schema import AGENT, ATTRIBUTES, LAST_SEEN
 
 
 def entries(lookup: DataFrame) -> DataFrame:
-    """The entry of each non-null agent, with `stored_rows`, the number of rows it was chosen from."""
+    """The entry of each non-null agent."""
+    others = [name for name in lookup.columns if name not in (AGENT, LAST_SEEN)]
     # Structs sort nulls first; a leading "is null" flag per column moves them to the end.
     ranking = F.struct(
         F.isnull(LAST_SEEN),
         newest_first(LAST_SEEN),
-        *[part for name in ATTRIBUTES for part in (F.isnull(name), name)],
+        *[part for name in others for part in (F.isnull(name), name)],
         LAST_SEEN,
     )
     return (
         lookup.where(F.isnotnull(AGENT))
         .groupBy(AGENT)
-        .agg(F.min(ranking).alias("entry"), F.count("*").alias("stored_rows"))
-        .select(AGENT, *[f"entry.{name}" for name in (*ATTRIBUTES, LAST_SEEN)], "stored_rows")
+        .agg(F.min(ranking).alias("entry"))
+        .select(AGENT, *[f"entry.{name}" for name in (*others, LAST_SEEN)])
     )
 
 
@@ -46,14 +47,12 @@ def entry_dimension(
     return Dimension.measured(rows, AGENT, bound=lookup.select(*columns))
 
 
-def attach(rows: DataFrame, dimension: Dimension, keys_like: DataFrame | None = None) -> DataFrame:
-    """Add an entry dimension's columns to every row; what is missing becomes 'Unknown' or false."""
-    gaps = {name: filled(name) for name in dimension.rows.columns if name in ATTRIBUTES}
-    return dimension.join(rows, keys_like=keys_like).withColumns({**gaps, "is_known": F.isnotnull("is_known")})
+def fill_gaps(joined: DataFrame) -> DataFrame:
+    """After a left join to an entry dimension, turn what is missing into 'Unknown' or false."""
+    gaps = {name: filled(name) for name in joined.columns if name in ATTRIBUTES}
+    return joined.withColumns({**gaps, "is_known": F.isnotnull("is_known")})
 
 
-def with_devices(
-    rows: DataFrame, lookup: DataFrame, *attributes: str, keys_like: DataFrame | None = None
-) -> DataFrame:
+def with_devices(rows: DataFrame, lookup: DataFrame, *attributes: str, keys_like: DataFrame | None = None) -> DataFrame:
     """Add `is_known` and attributes of each row's agent, without losing or multiplying rows."""
-    return attach(rows, entry_dimension(lookup, *attributes), keys_like)
+    return fill_gaps(entry_dimension(lookup, *attributes).join(rows, keys_like=keys_like))

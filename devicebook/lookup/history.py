@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicebook.functions.clock import day, instant
-from devicebook.lookup.worklist import absent_from, usable, watermark
-from devicebook.parsing.records import Parser, to_lookup_rows
+from devicebook.lookup.refresh import append_absent
+from devicebook.lookup.worklist import first_partition, usable
+from devicebook.parsing.records import Parser
 from devicebook.schema import AGENT, LAST_SEEN, LOOKUP_SCHEMA
+from devicebook.settings import WatermarkSettings
 from devicebook.sources.scratch import materialize
-from devicebook.sources.tables import WriteMode, create_table, current_rows, write_table
+from devicebook.sources.tables import create_table, current_rows, data_files, in_files
 
 MAX_RUNS = 10_000
 
@@ -26,7 +28,9 @@ def run_times(triggers: DataFrame) -> list[datetime]:
     return sorted(times)
 
 
-def replay_runs(hits: DataFrame, times: Sequence[datetime], parser: Parser, table: str) -> DataFrame:
+def replay_runs(
+    hits: DataFrame, times: Sequence[datetime], parser: Parser, table: str, watermark: WatermarkSettings
+) -> DataFrame:
     """Refresh a new lookup at each of the ascending times, from the hits received before it.
 
     Returns the lookup with `run_at`, the time of the run that stored each agent.
@@ -36,33 +40,22 @@ def replay_runs(hits: DataFrame, times: Sequence[datetime], parser: Parser, tabl
     the hits that arrived since the run before, and a single scan of the source serves all of them.
     """
     spark = hits.sparkSession
-    arrivals = materialize(
-        usable(hits)
-        .groupBy(_runs_before(times, 0, len(times)).alias("run"), AGENT, "partition_date")
-        .agg(F.max("event_ts").alias(LAST_SEEN))
-        .sortWithinPartitions("run"),
-        "arrivals",
-    )
-    create_table(spark, table, LOOKUP_SCHEMA)
-    watermarks = []
-    for run in range(len(times)):
-        lookup = current_rows(spark, table)
-        watermarks.append(day(watermark(lookup)))
-        counted = arrivals.where((F.col("run") == run) & _counts(watermarks[run]))
-        agents = absent_from(counted.groupBy(AGENT).agg(F.max(LAST_SEEN).alias(LAST_SEEN)), lookup)
-        write_table(to_lookup_rows(parser.parse(agents)), table, WriteMode.APPEND)
-
-    schedule = F.array(*map(instant, times)).cast("array<timestamp_ntz>")
-    stored_by = (
-        arrivals.where(_counts(F.get(F.array(*watermarks).cast("array<date>"), "run")))
-        .groupBy(AGENT)
-        .agg(F.get(schedule, F.min("run")).alias("run_at"))
-    )
-    return current_rows(spark, table).join(stored_by, AGENT)
+    first_run = _runs_before(times, 0, len(times)).alias("run")
+    arrivals = usable(hits).groupBy(first_run, AGENT, "partition_date").agg(F.max("event_ts").alias(LAST_SEEN))
+    arrivals = materialize(arrivals.sortWithinPartitions("run"), "arrivals")
 
-
-def _counts(since: Column) -> Column:
-    return since.isNull() | (F.col("partition_date") >= since)
+    create_table(spark, table, LOOKUP_SCHEMA)
+    stored_at = [F.lit(None).cast("timestamp_ntz")]
+    for run, time in enumerate(times):
+        counted = arrivals.where(F.col("run") == run)
+        if since := first_partition(current_rows(spark, table), watermark, time):
+            counted = counted.where(F.col("partition_date") >= day(since))
+        if counted.isEmpty():
+            continue
+        earlier_files = data_files(spark, table)
+        append_absent(counted.select(AGENT, LAST_SEEN), parser, table)
+        stored_at.append(F.when(in_files(data_files(spark, table) - earlier_files), instant(time)))
+    return current_rows(spark, table).withColumn("run_at", F.coalesce(*stored_at))
 
 
 def _runs_before(times: Sequence[datetime], low: int, high: int) -> Column:

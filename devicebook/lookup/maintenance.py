@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from devicebook.functions.clock import instant
 from devicebook.lookup.entries import entries
 from devicebook.lookup.reviews import verdicts
-from devicebook.lookup.worklist import Source, absent_from, last_seen, usable, watermark
+from devicebook.lookup.worklist import Source, absent_agents, last_seen, sightings, usable, watermark
 from devicebook.operators.joins import Dimension
 from devicebook.parsing.records import Parser, to_lookup_rows
-from devicebook.schema import AGENT, LAST_SEEN
+from devicebook.schema import AGENT, ATTRIBUTES, LAST_SEEN
 from devicebook.sources.tables import WriteMode, current_rows, write_table
 
 
@@ -27,35 +26,32 @@ def upsert_last_seen(spark: SparkSession, table: str, sources: Sequence[Source],
     """Move stored agents' last sightings forward, and insert the agents that are absent."""
     lookup = current_rows(spark, table)
     seen = Dimension.stored(usable(last_seen(sources)), AGENT, "last_seen")
-    updated = (
-        seen.renamed(**{LAST_SEEN: "seen_at"})
-        .join(lookup)
-        .withColumn(LAST_SEEN, F.greatest(LAST_SEEN, "seen_at"))
-        .drop("seen_at")
-    )
-    inserted = to_lookup_rows(parser.parse(absent_from(seen.rows, lookup)))
+    times = seen.narrowed(seen.rows.select(AGENT, F.col(LAST_SEEN).alias("seen_at")))
+    updated = times.join(lookup).withColumn(LAST_SEEN, F.greatest(LAST_SEEN, "seen_at")).drop("seen_at")
+    inserted = to_lookup_rows(parser.parse(absent_agents(seen.rows, lookup)))
     return write_table(updated.unionByName(inserted), table, WriteMode.TRUNCATE)
 
 
 def compact(spark: SparkSession, table: str) -> int:
     """Keep only each agent's entry, and drop rows with a null or blank key."""
-    kept = entries(usable(current_rows(spark, table))).drop("stored_rows")
-    return write_table(kept, table, WriteMode.TRUNCATE)
+    return write_table(entries(usable(current_rows(spark, table))), table, WriteMode.TRUNCATE)
 
 
 def backfill(spark: SparkSession, table: str, sources: Sequence[Source], parser: Parser) -> int:
     """Append the absent agents that no incremental refresh will reach, all their rows being too old."""
     lookup = current_rows(spark, table)
-    missed = absent_from(usable(last_seen(sources)), lookup)
+    covered = lookup.select(AGENT)
     if since := watermark(lookup):
-        missed = absent_from(missed, last_seen(sources, since))
+        covered = covered.union(sightings(sources, since).select(AGENT))
+    missed = absent_agents(usable(sightings(sources)), covered)
     return write_table(to_lookup_rows(parser.parse(missed)), table, WriteMode.APPEND)
 
 
 def reparse(spark: SparkSession, table: str, parser: Parser) -> int:
     """Parse every stored agent anew, keeping one row and the newest sighting of each."""
-    agents = usable(current_rows(spark, table)).groupBy(AGENT).agg(F.max(LAST_SEEN).alias(LAST_SEEN))
-    return write_table(to_lookup_rows(parser.parse(agents)), table, WriteMode.TRUNCATE)
+    stored = usable(current_rows(spark, table))
+    kept = [F.max(name).alias(name) for name in stored.columns if name not in (AGENT, *ATTRIBUTES)]
+    return write_table(to_lookup_rows(parser.parse(stored.groupBy(AGENT).agg(*kept))), table, WriteMode.TRUNCATE)
 
 
 def apply_reviews(spark: SparkSession, table: str, reviews: DataFrame) -> int:
@@ -76,7 +72,7 @@ def expire(spark: SparkSession, table: str, sources: Sequence[Source], cut_off:
     The sources have to be asked, because a stored sighting is frozen when the agent is discovered.
     """
     lookup = current_rows(spark, table)
-    sightings = [lookup.select(AGENT, LAST_SEEN), *(source.sightings() for source in sources)]
-    recent = reduce(DataFrame.unionByName, sightings).where(F.col(LAST_SEEN) >= instant(cut_off))
+    seen = lookup.select(AGENT, LAST_SEEN).union(sightings(sources).select(AGENT, LAST_SEEN))
+    recent = seen.where(F.col(LAST_SEEN) >= instant(cut_off))
     live = Dimension.stored(recent.select(AGENT).distinct(), AGENT, "live_agents")
     return write_table(live.join(lookup, "left_semi"), table, WriteMode.TRUNCATE)

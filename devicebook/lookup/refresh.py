@@ -6,27 +6,41 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from devicebook.lookup import worklist
 from devicebook.lookup.batches import Batches, BatchProgress, log_progress
-from devicebook.lookup.worklist import Source, absent_from, last_seen, usable, watermark
+from devicebook.lookup.worklist import Source, absent_agents, usable
 from devicebook.operators.joins import Dimension
 from devicebook.parsing.records import Parser, to_lookup_rows
-from devicebook.schema import AGENT, LOOKUP_COLUMNS
+from devicebook.schema import AGENT, LOOKUP_COLUMNS, LOOKUP_SCHEMA
 from devicebook.settings import RefreshSettings, SettingsError
 from devicebook.sources import tables
 
 log = logging.getLogger(__name__)
 
-# While a batched load is under way, this table property holds the first partition that it covers.
+# While a refresh is under way, this table property holds the first partition that it covers.
 UNFINISHED_SINCE = "devicebook.unfinished_since"
 _ALL_PARTITIONS = "all"
 
 
 @dataclass(frozen=True)
 class RefreshReport:
+    """What one refresh found and did.
+
+    Attributes:
+        namespace_existed: Whether the lookup's namespace was there before the run.
+        table_existed: Whether the lookup was there before the run.
+        watermark_date: The first partition that was read, or None if all were.
+        mode: 'incremental' with a watermark, else 'full'.
+        rows_loaded: The rows appended, as counted during the write.
+        batches: The number of batches that these rows make up.
+        rows_after: The size of the lookup after the run.
+    """
+
     namespace_existed: bool
     table_existed: bool
     watermark_date: date | None
@@ -49,44 +63,37 @@ def refresh_lookup(
     reads everything. Either way only absent agents are appended and stored rows never change, so
     running again is harmless. Any failure is raised, and none is mistaken for a missing table.
 
-    With `ordered_batches`, `on_batch` hears of each stored batch and `stop_after` ends the run after
-    that many. The run after an unfinished one covers the same partitions again: the watermark has
-    moved meanwhile, and would hide agents whose rows were filed under earlier days.
+    The run after an unfinished one covers the same partitions again: the watermark has moved meanwhile,
+    and would hide agents whose rows were filed under earlier days.
+
+    With `ordered_batches`, `on_batch` hears of each stored batch and `stop_after` ends the run after that many.
     """
     if stop_after is not None and not settings.ordered_batches:
         raise SettingsError("stop_after needs ordered_batches")
     sources = [Source.open(spark, source) for source in settings.sources]
     table = settings.destination
 
-    namespace_existed = spark.catalog.databaseExists(tables.quote_name(settings.namespace))
-    table_existed = namespace_existed and tables.table_exists(spark, table)
+    namespace_existed = tables.namespace_exists(spark, settings.namespace)
     if not namespace_existed:
         tables.create_namespace(spark, settings.namespace, settings.location)
-
-    unfinished = tables.get_property(spark, table, UNFINISHED_SINCE) if table_existed else None
-    if table_existed:
-        lookup = tables.current_rows(spark, table)
-        since = _first_partition(unfinished) if unfinished else watermark(lookup)
-        agents = absent_from(usable(last_seen(sources, since)), lookup)
-    else:
-        since, agents = None, usable(last_seen(sources))
-
-    rows = to_lookup_rows(parser.parse(agents))
+    table_existed = tables.table_exists(spark, table)
+    if not table_existed:
+        marks = [StructField(name, BooleanType()) for name in worklist.presence_columns(sources)]
+        tables.create_table(spark, table, StructType([*LOOKUP_SCHEMA, *marks]))
+
+    since = _first_partition(spark, settings) if table_existed else None
+    sightings = usable(worklist.sightings(sources, since))
+    tables.set_property(spark, table, UNFINISHED_SINCE, since.isoformat() if since else _ALL_PARTITIONS)
     if settings.ordered_batches:
-        batches = Batches.cut(agents, settings.batch_size)
-        tables.create_table(spark, table, rows.schema)
-        unfinished = since.isoformat() if since else _ALL_PARTITIONS
-        tables.set_property(spark, table, UNFINISHED_SINCE, unfinished)
+        batches = Batches.cut(absent_agents(sightings, tables.current_rows(spark, table)), settings.batch_size)
         loaded = batches.load(parser, table, on_batch, stop_after)
         finished = loaded == batches.agent_count
     else:
-        loaded, finished = tables.write_table(rows, table, tables.WriteMode.APPEND), True
-    if unfinished and finished:
+        loaded, finished = append_absent(sightings, parser, table), True
+    if finished:
         tables.set_property(spark, table, UNFINISHED_SINCE, None)
 
-    if loaded:
-        log.info("Loaded %d rows into %s", loaded, table)
-    else:
+    if not loaded:
         log.info("Nothing is new for %s", table)
     return RefreshReport(
         namespace_existed=namespace_existed,
@@ -95,16 +102,26 @@ def refresh_lookup(
         mode="incremental" if since else "full",
         rows_loaded=loaded,
         batches=math.ceil(loaded / settings.batch_size),
-        rows_after=tables.current_rows(spark, table).count(),
+        rows_after=tables.current_rows(spark, table).count() if table_existed else loaded,
     )
 
 
-def _first_partition(marker: str) -> date | None:
-    return None if marker == _ALL_PARTITIONS else date.fromisoformat(marker)
+def _first_partition(spark: SparkSession, settings: RefreshSettings) -> date | None:
+    """Where an unfinished run started, or else where the watermark says."""
+    if unfinished := tables.get_property(spark, settings.destination, UNFINISHED_SINCE):
+        return None if unfinished == _ALL_PARTITIONS else date.fromisoformat(unfinished)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    return worklist.first_partition(tables.current_rows(spark, settings.destination), settings.watermark, now)
+
+
+def append_absent(sightings: DataFrame, parser: Parser, table: str) -> int:
+    """Parse and append, once each, the sighted agents that the table lacks. Returns their number."""
+    agents = absent_agents(sightings, tables.current_rows(sightings.sparkSession, table))
+    return tables.write_table(to_lookup_rows(parser.parse(agents)), table, tables.WriteMode.APPEND)
 
 
 def append_parser_records(records: DataFrame, source: Source, table: str) -> int:
     """Append an outside parser's replies about agents of the source, cleaned, with their last sightings."""
-    seen = Dimension.stored(usable(last_seen([source])), AGENT, "last_seen")
+    seen = Dimension.stored(usable(worklist.last_seen([source])), AGENT, "last_seen")
     rows = to_lookup_rows(seen.join(records, "inner")).select(*LOOKUP_COLUMNS)
     return tables.write_table(rows, table, tables.WriteMode.APPEND)

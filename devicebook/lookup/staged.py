@@ -24,14 +24,12 @@ _READERS = {**dict.fromkeys(FLAGS, csv_text.read_flag), LAST_SEEN: csv_text.read
 
 @dataclass(frozen=True)
 class StagedLoad:
+    """The records that a load appended, and the files that it set aside."""
+
     rows_loaded: int
     files_rejected: int
 
 
-def content_digest() -> Column:
-    return F.sha2("content", 256)
-
-
 def _split(files: DataFrame) -> DataFrame:
     """Add the fields of the `header` and of each record in the `body`; both are null if quoting is broken."""
     content = F.coalesce("content", F.lit(""))
@@ -66,7 +64,11 @@ def check_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     ok = F.col("status") == "ok"
-    kept = {"digest": content_digest(), "body": F.when(ok, F.col("body")), "content": F.when(~ok, F.col("content"))}
+    kept = {
+        "digest": F.sha2("content", 256),
+        "body": F.when(ok, F.col("body")),
+        "content": F.when(~ok, F.col("content")),
+    }
     return _split(files).withColumns(counts).withColumn("status", status).withColumns(kept).drop("header")
 
 

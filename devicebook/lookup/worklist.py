@@ -1,24 +1,25 @@
 """Which agents a refresh has to parse.
 
 Events are reduced to one row per agent before anything else happens to them. Map-side aggregation
-absorbs the busiest agents, and the join with the lookup and the parsing see each agent once.
+absorbs the busiest agents, and the comparison with the lookup and the parsing see each agent once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructType, TimestampNTZType, TimestampType
 
-from devicebook.functions.clock import as_utc, on_or_after
+from devicebook.functions.clock import as_utc, instant, on_or_after
 from devicebook.functions.text import has_text
+from devicebook.operators.joins import absent_keys
 from devicebook.schema import AGENT, LAST_SEEN
-from devicebook.settings import SettingsError, SourceSettings
+from devicebook.settings import SettingsError, SourceSettings, WatermarkSettings
 from devicebook.sources.tables import open_table, quote_name
 
 _TIME_TYPES = (TimestampNTZType, TimestampType, DateType, StringType)
@@ -38,6 +39,7 @@ class Source:
 
     @classmethod
     def open(cls, spark: SparkSession, settings: SourceSettings) -> Source:
+        """Find the table that the settings name. Raises `SettingsError` if it or one of its fields is missing."""
         return cls(open_table(spark, settings.table), settings)
 
     def sightings(self, since: date | None = None) -> DataFrame:
@@ -73,15 +75,44 @@ def watermark(lookup: DataFrame) -> date | None:
     return lookup.agg(F.max(LAST_SEEN).cast("date")).collect()[0][0]
 
 
-def last_seen(sources: Sequence[Source], since: date | None = None) -> DataFrame:
-    """Each distinct agent of the sources, null and blank ones too, with its newest sighting."""
-    marks = dict.fromkeys(source.settings.presence_column for source in sources if source.settings.presence_column)
-    sightings = [
+def first_partition(lookup: DataFrame, settings: WatermarkSettings, now: datetime) -> date | None:
+    """The day from which a refresh that runs at `now` reads its sources, or None if it must read them whole."""
+    trusted = lookup.where(F.col(LAST_SEEN) <= instant(now)) if settings.ignore_future else lookup
+    newest = watermark(trusted)
+    return newest - timedelta(days=settings.lookback_days) if newest else None
+
+
+def presence_columns(sources: Sequence[Source]) -> list[str]:
+    """The extra lookup columns that say which of the sources had an agent."""
+    names = (source.settings.presence_column for source in sources)
+    return list(dict.fromkeys(filter(None, names)))
+
+
+def sightings(sources: Sequence[Source], since: date | None = None) -> DataFrame:
+    """The sightings of all the sources together, with their presence columns."""
+    marks = presence_columns(sources)
+    parts = [
         source.sightings(since).withColumns({mark: F.lit(mark == source.settings.presence_column) for mark in marks})
         for source in sources
     ]
-    newest = [F.max(column).alias(column) for column in (LAST_SEEN, *marks)]
-    return reduce(DataFrame.unionByName, sightings).groupBy(AGENT).agg(*newest)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def last_seen(sources: Sequence[Source]) -> DataFrame:
+    """Each distinct agent of the sources, null and blank ones too, with its newest sighting."""
+    newest = [F.max(column).alias(column) for column in (LAST_SEEN, *presence_columns(sources))]
+    return sightings(sources).groupBy(AGENT).agg(*newest)
+
+
+def absent_agents(seen: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each sighted agent that the lookup lacks, with its newest sighting. Null equals nothing, so it is absent."""
+    return absent_keys(seen, lookup, [AGENT])
+
+
+def new_since_watermark(sources: Sequence[Source], lookup: DataFrame) -> DataFrame:
+    """Absent agents in the partitions from the watermark's day on; none if there is no watermark."""
+    since = watermark(lookup)
+    return absent_agents(sightings(sources, since), lookup).where(F.lit(since is not None))
 
 
 def stored_agents(lookup: DataFrame) -> DataFrame:
@@ -89,18 +120,7 @@ def stored_agents(lookup: DataFrame) -> DataFrame:
     return lookup.select(AGENT).distinct()
 
 
-def absent_from(agents: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The agents that the lookup doesn't hold. Null equals nothing, so it is always absent."""
-    return agents.join(stored_agents(lookup), AGENT, "left_anti")
-
-
 def with_is_known(agents: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add `is_known` to rows that are already aggregated to a few per agent."""
     known = stored_agents(lookup).withColumn("is_known", F.lit(True))
     return agents.join(known, AGENT, "left").fillna(False, ["is_known"])
-
-
-def new_since_watermark(sources: Sequence[Source], lookup: DataFrame) -> DataFrame:
-    """Absent agents in the partitions from the watermark's day on; none if there is no watermark."""
-    since = watermark(lookup)
-    return absent_from(last_seen(sources, since), lookup).where(F.lit(since is not None))

@@ -11,63 +11,65 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from devicebook.operators.joins import Dimension
-from devicebook.sources.scratch import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> Dimension:
-    """For undirected edges (`a`, `b`), each `node` with its `component`, which is one of its members.
+    """For undirected edges between whole numbers `a` and `b`, each `node` with its `component`.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of the neighbour
-    with the lowest hash, which merges at least a quarter of the nodes on average whatever the graph's
-    shape. Hubs are absorbed by map-side aggregation, and the edges shrink with every pass.
+    A component is named after one of its members. The method is randomised contraction (Bögeholz, Brand
+    and Todor, 2020): each node takes the name of the neighbour with the lowest hash, which on average
+    merges at least a quarter of the nodes whatever the graph's shape. Hubs are absorbed by map-side
+    aggregation, and the graph shrinks with every pass.
     """
-    edges = materialize(edges, "edges")
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    graph = Dimension.stored(both_ways.distinct(), "node", "graph")
     renamings = []
     for seed in count():
-        names = Dimension.stored(_lowest_neighbour(edges, seed), "node", "names")
+        names = graph.narrowed(_lowest_neighbour(graph.rows, seed))
         renamings.append(names)
-        renamed = edges
-        for end in ("a", "b"):
-            renamed = names.renamed(node=end, component=f"new_{end}").join(renamed, "inner", keys_like=edges)
-        merged = renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges, remaining = materialize_counted(merged.where("a != b").distinct(), "edges")
-        if not remaining:
+        graph = Dimension.stored(_contracted(graph.rows, names), "node", "graph")
+        if graph.is_empty:
             break
 
+    # Going from the last pass to the first, each join is only as large as that pass was.
     components = renamings.pop()
     for names in reversed(renamings):
         later = components.renamed(node="component", component="final").join(names.rows)
-        components = names.narrowed(later.select("node", F.coalesce("final", "component").alias("component")))
+        components = names.narrowed(later.selectExpr("node", "coalesce(final, component) AS component"))
     return components
 
 
-def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the lowest-hashed of itself and its neighbours."""
-    rank_a, rank_b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(rank_a, rank_b).alias("rank"),
-    )
-    return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("component"))
+def _lowest_neighbour(graph: DataFrame, seed: int) -> DataFrame:
+    """Each node with the lowest-hashed of itself and its neighbours. No two numbers have the same hash."""
+    lower = f"if(xxhash64(node, {seed}) < xxhash64(neighbour, {seed}), node, neighbour)"
+    offers = graph.selectExpr("node", f"{lower} AS offer")
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS component"))
+
+
+def _contracted(graph: DataFrame, names: Dimension) -> DataFrame:
+    """The edges that remain between different nodes once both ends have their new names."""
+    renamed = names.join(graph)
+    renamed = names.renamed(node="neighbour", component="other").join(renamed, keys_like=graph)
+    return renamed.where("component != other").selectExpr("component AS node", "other AS neighbour").distinct()
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """For links (`node`, `next`), one per node and free of cycles, add the chain's `end` and the `steps` to it.
 
-    Pointer jumping: in each pass an open path is extended by the whole path of its current end.
+    The method is pointer jumping: in each pass an open path is extended by the whole path of its current end.
     """
     paths = links.selectExpr("node", "next", "next AS end", "1 AS steps", "true AS is_open")
     paths = Dimension.stored(paths, "node", "paths")
     while True:
-        onward = paths.rows.selectExpr("node AS end", "struct(end, steps, is_open) AS onward")
-        extended = Dimension(onward, "end", paths.is_small).join(paths.rows.where("is_open"))
-        extended = extended.selectExpr(
+        onward = paths.narrowed(paths.rows.drop("next")).renamed(
+            node="end", end="far_end", steps="more_steps", is_open="stays_open"
+        )
+        extended = onward.join(paths.rows.where("is_open")).selectExpr(
             "node",
             "next",
-            "coalesce(onward.end, end) AS end",
-            "steps + coalesce(onward.steps, 0) AS steps",
-            "coalesce(onward.is_open, false) AS is_open",
+            "coalesce(far_end, end) AS end",
+            "steps + coalesce(more_steps, 0) AS steps",
+            "coalesce(stays_open, false) AS is_open",
         )
         progress = Observation()
         rows = extended.unionByName(paths.rows.where("NOT is_open"))

@@ -1,4 +1,4 @@
-"""Many-to-one joins in which a single key may hold a large share of the many side.
+"""Joins in which a single key may hold a large share of the rows.
 
 Adaptive execution can't split a skewed join whose other side ends in an aggregation on the join key,
 and a de-duplicated lookup always does. So the balancing is done here.
@@ -7,9 +7,10 @@ and a de-duplicated lookup always does. So the balancing is done here.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -17,39 +18,71 @@ from devicebook.session import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
 from devicebook.sources.scratch import materialize_measured
 
 _ROW_OVERHEAD_BYTES = 32
-_SAMPLED_ROWS_PER_SALT = 50
+_SAMPLED_ROWS_PER_SALT = 20
 _MAX_HOT_KEYS = 20_000
-_SALT = "_salt"
+_MAX_SALTS = 50_000
+
+
+def absent_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key that `stored` lacks, with the greatest value of each other column. Null is always absent.
+
+    This is a grouping and an anti-join in one shuffle, with both sides reduced per key before it. Given a
+    real anti-join, the optimiser moves it below the grouping and sends all rows of a key to one task.
+    """
+    marks = stored.select(*keys).dropna().withColumn("_stored", F.lit(True))
+    both = rows.unionByName(marks, allowMissingColumns=True)
+    greatest = [F.max(name).alias(name) for name in both.columns if name not in keys]
+    return both.groupBy(*keys).agg(*greatest).where("_stored IS NULL").drop("_stored")
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """Rows that are looked up by key: broadcast if measured to be small, else joined with hot keys salted."""
+    """Rows that many others look up by key, with only a few rows per key themselves.
+
+    A dimension is broadcast if it was measured to be small. Otherwise both sides are shuffled, and the
+    facts of each hot key are spread over several tasks that each get a copy of the key's dimension rows.
+
+    Attributes:
+        rows: The dimension's rows.
+        key: The column that facts are joined on.
+        size: An upper bound on the rows' size in bytes, or None if there is none.
+    """
 
     rows: DataFrame
     key: str
-    is_small: bool
+    size: int | None = None
 
     @classmethod
     def measured(cls, rows: DataFrame, key: str, bound: DataFrame | None = None) -> Dimension:
         """Measure `rows`, or in their place `bound`, which is at least as large but cheaper to scan."""
         bound = rows if bound is None else bound
-        return cls(rows, key, _fits(rows.sparkSession, bound.agg(_total_bytes(bound)).collect()[0][0]))
+        return cls(rows, key, bound.agg(_total_bytes(bound)).collect()[0][0])
 
     @classmethod
     def stored(cls, rows: DataFrame, key: str, label: str) -> Dimension:
-        """Compute expensive rows once, measuring them on the way."""
+        """Write expensive rows to scratch storage once, measuring them on the way."""
         rows, size = materialize_measured(rows, label, _total_bytes(rows))
-        return cls(rows, key, _fits(rows.sparkSession, size))
+        return cls(rows, key, size)
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size == 0
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast, which they never are if the session turns broadcasts off."""
+        spark = self.rows.sparkSession
+        turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return not turned_off and self.size is not None and self.size < tuning(spark, BROADCAST_BYTES)
 
     def narrowed(self, rows: DataFrame) -> Dimension:
         """Other rows with the same key that are known to be no larger, and so need no measuring."""
-        return Dimension(rows, self.key, self.is_small)
+        return Dimension(rows, self.key, self.size)
 
     def renamed(self, **names: str) -> Dimension:
         """The same rows with columns renamed, given as old=new."""
         rows = self.rows.toDF(*[names.get(column, column) for column in self.rows.columns])
-        return Dimension(rows, names.get(self.key, self.key), self.is_small)
+        return Dimension(rows, names.get(self.key, self.key), self.size)
 
     def join(self, facts: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join `facts` to the dimension on its key; `how` is left, inner, left_semi or left_anti.
@@ -57,28 +90,28 @@ class Dimension:
         Hot keys are found by sampling `facts`. Where those are expensive to compute, `keys_like`
         offers cheaper rows in which each key is at least as frequent.
         """
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.key, how)
-        hot = _hot_keys(facts if keys_like is None else keys_like, self.key)
+        hot = {} if self.is_small else _hot_keys(facts if keys_like is None else keys_like, self.key)
         if not hot:
-            return facts.join(self.rows, self.key, how)
+            return self.join_even(facts, how)
 
         # The partition number separates identical rows. Unlike a random number, it is the same on a retry.
         spread = F.xxhash64(F.spark_partition_id(), *[name for name in facts.columns if name != self.key])
-        salted = _with_salt_count(facts, self.key, hot).withColumn(_SALT, F.pmod(spread, F.col(_SALT)))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
-        copies = _with_salt_count(self.rows, self.key, hot).withColumn(_SALT, every_salt)
-        return salted.join(copies, [self.key, _SALT], how).drop(_SALT)
+        salted = _with_slot(facts, self.key, hot, salt=F.pmod(spread, F.col("_salts")))
+        copies = _with_slot(self.rows, self.key, hot, salt=F.expr("explode(sequence(0, _salts - 1))"))
+        return salted.join(copies, ["_slot", self.key], how).drop("_slot")
 
+    def join_even(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Like `join`, for facts that can't have a hot key because they are already aggregated."""
+        return facts.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, how)
 
-def _fits(spark: SparkSession, size: int | None) -> bool:
-    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not forbidden and (size or 0) < tuning(spark, BROADCAST_BYTES)
+    def join_any_copy(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Like `join`, where repeats of a fact don't matter. They are dropped if the facts must be shuffled."""
+        return self.join(facts if self.is_small else facts.distinct(), how, keys_like=facts)
 
 
 def _total_bytes(rows: DataFrame) -> Column:
     sizes = [_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema]
-    return F.expr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(sizes)})")
+    return F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(sizes)}), 0)")
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
@@ -95,21 +128,27 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
 def _hot_keys(facts: DataFrame, key: str) -> dict[int, int]:
     """The number of salts for each hot key, by the key's hash. Null is a key like any other.
 
-    A key that misses the list has at most 1/20,000 of the rows. The estimate affects only how evenly
-    rows are spread, never which of them join.
+    A key for which the list has no room holds at most 1/20,000 of the rows. The estimate affects only
+    how evenly rows are spread, never which of them join.
     """
-    spark = facts.sparkSession
-    rows_per_salt = tuning(spark, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    per_salt = rows_per_salt * fraction
-    most_salts = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    counts = facts.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
-    busiest = counts.where(F.col("count") > per_salt).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return {key_hash: min(math.ceil(count / per_salt), most_salts) for key_hash, count in busiest.collect()}
+    rows_per_salt = tuning(facts.sparkSession, HOT_KEY_ROWS)
+    per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
+    counts = facts.select(key).sample(per_salt / rows_per_salt, seed=0).groupBy(F.xxhash64(key)).count()
+    busiest = counts.where(F.col("count") > per_salt).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return {key_hash: min(math.ceil(count / per_salt), _MAX_SALTS) for key_hash, count in busiest}
 
 
-def _with_salt_count(rows: DataFrame, key: str, hot: dict[int, int]) -> DataFrame:
+def _with_slot(rows: DataFrame, key: str, hot: dict[int, int], salt: Column) -> DataFrame:
+    """Add `_slot`, the key's hash mixed with a `salt` below `_salts`, the key's number of salts.
+
+    Sorting by the slot first also spares the join from comparing long keys that all begin alike.
+    """
     values = ", ".join(f"({key_hash}L, {salts}L)" for key_hash, salts in hot.items())
-    counts = rows.sparkSession.sql(f"VALUES {values} AS hot(_key_hash, {_SALT})")
-    marked = rows.join(F.broadcast(counts), F.xxhash64(key) == F.col("_key_hash"), "left")
-    return marked.drop("_key_hash").fillna(1, [_SALT])
+    salt_counts = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot(_hash, _salts)"))
+    return (
+        rows.withColumn("_hash", F.xxhash64(key))
+        .join(salt_counts, "_hash", "left")
+        .fillna(1, ["_salts"])
+        .withColumn("_salt", salt)
+        .select(*rows.columns, F.expr("_hash ^ _salt AS _slot"))
+    )

@@ -1,13 +1,14 @@
-"""For each probing token set, one stored set with a Jaccard similarity above a threshold, if any exists.
+"""For each probing token set, one stored set whose Jaccard similarity reaches a threshold, if any exists.
 
 This is prefix filtering with prefixes that grow where needed (Wang, Li and Feng, 2012). With tokens
 ordered rarest first, two similar sets must both reach their first shared token within a few places,
 then their second, and so on. Sets that agree on such a run of tokens form a block.
 
-A probe is compared with every member of a small block, but only with the shortest member of a crowded
-one. Probes left without a partner go on to finer blocks that agree on one more token. Once a run holds
-all the tokens that a similar pair shares, the block's shortest member is at least as similar. So no
-partner is missed, and no block is ever compared pair by pair.
+Where a block has only a few probes or only a few stored sets, those few are compared with the other
+side. In a crowded block a probe is compared with the shortest stored set alone, and if that fails it
+goes on to finer blocks that agree on one more token. Once a run holds all the tokens that a similar pair
+shares, the block's shortest set is at least as similar. So no partner is missed, and the work in a block
+is linear in its size.
 """
 
 from __future__ import annotations
@@ -16,48 +17,40 @@ from fractions import Fraction
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicebook.operators.joins import Dimension
 from devicebook.sources.scratch import materialize, materialize_measured
 
-SMALL_BLOCK = 64
+SMALL_BLOCK = 256
 
 
 def similar_partners(sets: DataFrame, threshold: Fraction, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Return (`id`, `partner`, `similarity`) for each probe that has a partner.
+    """Return (`id`, `similarity`, `partner`) for each probe that has a partner.
 
     `sets` is read several times. It has a unique `id`, distinct `tokens`, and `is_probe`, false if stored.
     """
-    runs = _cores(sets, threshold).withColumns({"block": F.lit(0).cast("long"), "used": F.lit(0)})
-    runs = materialize(runs, "runs")
+    runs = materialize(_cores(sets, threshold), "cores").selectExpr("*", "0L AS block", "0 AS used")
     found = []
     for length in count(1):
-        runs = _extended(runs, length)
-        stored, probes = runs.where("NOT is_probe"), runs.where("is_probe")
-        crowded = stored.groupBy("block").agg(F.min(F.struct("size", "id")).id.alias("shortest"), F.count("*").alias("n"))
-        crowded = Dimension.stored(crowded.where(F.col("n") > small_block).drop("n"), "block", "crowded")
-
-        offered = crowded.join(stored).where("shortest IS NULL OR shortest = id")
-        offered = Dimension(offered.selectExpr("block", "struct(id, size, core) AS other"), "block", is_small=False)
-        found.append(materialize(_best_partner(offered.join(probes, "inner"), threshold), "partners"))
-
-        waiting = crowded.join(probes, "left_semi").join(found[-1], "id", "left_anti")
-        wanted = crowded.narrowed(waiting.select("block").distinct())
-        runs = waiting.unionByName(wanted.join(stored, "left_semi"))
-        runs, remaining = materialize_measured(runs, "runs", F.count_if("is_probe"))
-        if not remaining:
-            return reduce(DataFrame.unionByName, found)
+        runs = _in_blocks(_extended(runs, length, threshold), small_block)
+        runs, crowded_probes = materialize_measured(runs, "runs", F.expr("count_if(crowded AND is_probe)"))
+        found.append(materialize(_best_partner(_candidates(runs), threshold), "partners"))
+        if not crowded_probes:
+            break
+        crowded = runs.where("crowded").select("id", "is_probe", "size", "core", "block", "used")
+        runs = crowded.join(found[-1], "id", "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's `size`, the overlap that it `needs`, and its `core`: codes of the tokens both sides have.
+    """Each set's `size` and its `core`: codes of the tokens that occur on both sides, rarest first.
 
     Build numbers make most agents unique, but drop out here, so many stored sets have the same core.
     Only the shortest of those is kept, since it is the most similar to every probe.
     """
-    tokens = sets.select("id", "is_probe", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    tokens = sets.selectExpr("id", "is_probe", "size(tokens) AS size", "explode_outer(tokens) AS token")
     vocabulary = (
         tokens.groupBy("token")
         .agg(F.count_if("is_probe").alias("probes"), F.count_if(~F.col("is_probe")).alias("stored"))
@@ -69,25 +62,72 @@ def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .join(tokens, "inner")
         .groupBy("id", "is_probe", "size")
         .agg(F.sort_array(F.collect_list(F.struct("stored", "code"))).code.alias("core"))
-        .where(F.size("core") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .where(F.size("core") >= _least_overlap(threshold))
         .groupBy("core", "is_probe", F.when(F.col("is_probe"), F.col("id")))
-        .agg(F.min(F.struct("size", "id")).alias("kept"))
-        .select("core", "is_probe", "kept.*")
-        .withColumn("needs", F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int"))
+        .agg(F.min_by("id", "size").alias("id"), F.min("size").alias("size"))
+        .select("id", "is_probe", "size", "core")
     )
 
 
-def _extended(runs: DataFrame, length: int) -> DataFrame:
-    """Every way to add a `length`-th token to a run that leaves enough tokens for the needed overlap."""
-    last = F.least(F.size("core"), F.size("core") + length - F.col("needs"))
+def _least_overlap(threshold: Fraction) -> Column:
+    """The number of its tokens that a set must share with any partner."""
+    return F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
+
+
+def _longest_partner(overlap: Column, threshold: Fraction) -> Column:
+    """The size of the longest set that is similar enough if it shares `overlap` tokens with this one."""
+    return F.floor(overlap * (threshold.numerator + threshold.denominator) / threshold.numerator) - F.col("size")
+
+
+def _extended(runs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
+    """Every way to add a `length`-th token to a run, which has `used` the core up to its last token.
+
+    Tokens that a run passes over count as not shared, which limits its `reach`: its longest possible partner.
+    """
+    last = F.least(F.size("core"), F.size("core") + length - _least_overlap(threshold))
     places = F.when(F.col("used") < last, F.sequence(F.col("used") + 1, last))
-    runs = runs.withColumn("used", F.explode(places))
-    return runs.withColumn("block", F.xxhash64("block", F.element_at("core", F.col("used"))))
+    return runs.withColumn("used", F.explode(places)).withColumns(
+        {
+            "block": F.xxhash64("block", F.element_at("core", F.col("used"))),
+            "reach": _longest_partner(length + F.size("core") - F.col("used"), threshold),
+        }
+    )
+
+
+def _in_blocks(runs: DataFrame, small_block: int) -> DataFrame:
+    """The runs whose block may hold a partner, with facts about that block."""
+    blocks = (
+        runs.groupBy("block")
+        .agg(
+            F.expr("count_if(is_probe) AS probes"),
+            F.expr("count_if(NOT is_probe) AS stored"),
+            F.expr("min(size) FILTER (WHERE is_probe) AS least_probe_size"),
+            F.expr("min(size) FILTER (WHERE NOT is_probe) AS least_stored_size"),
+            F.expr("min_by(id, size) FILTER (WHERE NOT is_probe) AS shortest"),
+        )
+        .where("probes > 0 AND stored > 0")
+        .withColumn("crowded", F.least("probes", "stored") > small_block)
+    )
+    described = Dimension.stored(blocks, "block", "blocks").join(runs, "inner")
+    return described.where("reach >= if(is_probe, least_stored_size, least_probe_size)")
+
+
+def _candidates(runs: DataFrame) -> DataFrame:
+    """Runs paired with each `other` one that their block offers: its smaller side, or if crowded one set."""
+    offered = F.expr("if(crowded, id = shortest, is_probe = (probes < stored))")
+    offers = runs.where(offered).selectExpr("block", "struct(id, size, core, reach) AS other")
+    takers = runs.where("is_probe = (crowded OR probes >= stored)")
+    pairs = Dimension(offers, "block").join(takers.select("block", "id", "is_probe", "size", "core", "reach"), "inner")
+    return pairs.where("reach >= other.size AND other.reach >= size")
 
 
 def _best_partner(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("core", "other.core"))
-    sizes = F.col("size") + F.col("other.size")
-    similar = shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-    match = F.struct((shared / (sizes - shared)).alias("similarity"), F.col("other.id").alias("partner"))
-    return pairs.where(similar).groupBy("id").agg(F.max(match).alias("best")).select("id", "best.*")
+    similar = pairs.where(F.col("other.size") <= _longest_partner(shared, threshold)).select(
+        F.expr("if(is_probe, id, other.id) AS id"),
+        F.expr("if(is_probe, other.id, id) AS partner"),
+        (shared / (F.col("size") + F.col("other.size") - shared)).alias("similarity"),
+    )
+    return similar.groupBy("id").agg(
+        F.max("similarity").alias("similarity"), F.max_by("partner", "similarity").alias("partner")
+    )

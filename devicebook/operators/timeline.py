@@ -2,7 +2,7 @@
 
 A window over a whole key would put a busy visitor's events into one task. Here every window over
 events covers one key in one slice of time. A window over a whole key sees only a row or two per
-slice, so its size is set by the calendar and not by the traffic. Keys and times must not be null.
+slice, so its size is set by the calendar and not by the traffic. Events without a time are left out.
 """
 
 from __future__ import annotations
@@ -13,26 +13,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicebook.functions.clock import epoch_micros, slice_no
+from devicebook.functions.clock import MICROSECOND, epoch_micros, slice_start
 
 SLICE = timedelta(minutes=15)
-_MICROSECOND = timedelta(microseconds=1)
 
 
-def neighbours(events: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
-    """Each event but a key's first, with the non-null `value` of the event before it as `previous`."""
+def changes(events: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
+    """The events at which a key's non-null `value` changes, with the `previous` one; null for its first event."""
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, tiebreak)
-    marked = events.withColumn("_slice", slice_no(time, SLICE)).withColumns(
-        {"_before": F.lag(value).over(in_slice), "_closes": F.lead(time).over(in_slice).isNull()}
+    marked = events.withColumn("_slice", slice_start(time, SLICE)).withColumns(
+        {"previous": F.lag(value).over(in_slice), "_closes": F.lead(time).over(in_slice).isNull()}
     )
-    opens = F.col("_before").isNull()
-    inside = marked.where(~opens).withColumn("previous", F.col("_before"))
-    across = (
-        marked.where(opens | F.col("_closes"))
-        .withColumn("previous", F.lag(value).over(Window.partitionBy(key).orderBy(time, tiebreak)))
-        .where(opens & F.col("previous").isNotNull())
+    differs = ~F.equal_null(value, "previous")
+    at_border = F.isnull("previous") | F.col("_closes")
+    # Only the first and last event of each slice meet those of other slices.
+    borders = Window.partitionBy(key, F.when(~at_border, F.col("_slice"))).orderBy(time, tiebreak)
+    return (
+        marked.where(at_border | differs)
+        .withColumn("previous", F.coalesce("previous", F.lag(value).over(borders)))
+        .where(differs)
+        .drop("_slice", "_closes")
     )
-    return inside.unionByName(across).drop("_slice", "_before", "_closes")
 
 
 def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, carried: Sequence[str]) -> DataFrame:
@@ -40,10 +41,9 @@ def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, carried: Se
 
     `latest` is a struct of the event's time and the `carried` columns, which also break ties, highest first.
     """
-    in_slice = slice_no(time, SLICE)
-    probes = probes.withColumns({"_slice": in_slice, "_probe": F.lit(True)})
     instants = events.groupBy(key, time).agg(F.max(F.struct(time, *carried)).alias("latest"))
-    timeline = instants.withColumn("_slice", in_slice).unionByName(probes, allowMissingColumns=True)
+    timeline = instants.unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True)
+    timeline = timeline.withColumn("_slice", slice_start(time, SLICE))
 
     # A probed slice opens with a row without a time that carries over the last event of earlier slices.
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,8 +66,8 @@ def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, carried: Se
 def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Add `session_start`, where a pause of more than `gap` begins a new session.
 
-    Each row summarises events of one key within one `slice`, numbered by `slice_no(time, gap)`, and gives
-    their `first_time` and `last_time`. No session can begin in the middle of a slice that narrow.
+    Each row summarises events of one key within one `slice`, given by `slice_start(time, gap)`, with their
+    `first_time` and `last_time`. No session can begin in the middle of a slice that narrow.
     """
     in_order = Window.partitionBy(key).orderBy("slice")
     continues = F.col("first_time") - F.lag("last_time").over(in_order) <= F.lit(gap)
@@ -81,20 +81,22 @@ def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
 
 
 def with_span_counts(events: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:
-    """Add `span_events`: the key's events from this one's time up to, but excluding, `span` later."""
-    reach = span // _MICROSECOND
-    width = max(SLICE, span) // _MICROSECOND
+    """Each instant of each key, with its `events` and the `span_events` from it until just before `span` later."""
+    reach = span // MICROSECOND
+    width = max(SLICE, span) // MICROSECOND
     own_slice = F.floor(F.col("_micros") / width)
-    # An event early in a slice is lent to the slice before, whose last spans reach it.
+    # An instant early in a slice is lent to the slice before, whose last spans reach it.
     slices = F.sequence(F.floor((F.col("_micros") - reach) / width), own_slice)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_micros")
     # Two growing frames take linear time, where one sliding frame is recounted for every row.
-    until_end = F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, reach - 1))
-    before_start = F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, -1))
+    until_end = F.sum("events").over(in_slice.rangeBetween(Window.unboundedPreceding, reach - 1))
+    until_start = F.sum("events").over(in_slice) - F.col("events")
     return (
-        events.withColumn("_micros", epoch_micros(time))
+        events.groupBy(*keys, time)
+        .agg(F.count("*").alias("events"))
+        .withColumn("_micros", epoch_micros(time))
         .withColumn("_slice", F.explode(slices))
-        .withColumn("span_events", until_end - before_start)
+        .withColumn("span_events", until_end - until_start)
         .where(F.col("_slice") == own_slice)
         .drop("_micros", "_slice")
     )

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devicebook.functions.text import sql_text
 from devicebook.parsing.common_agents import COMMON_RULES
 from devicebook.parsing.patterns import first_found_sql, group_counts
 from devicebook.schema import AGENT
@@ -41,7 +42,8 @@ _REPLACEMENTS = {
     },
     "device_parsers": {"device_replacement": "$1", "brand_replacement": "", "model_replacement": "$1"},
 }
-_RULE_TYPE = "struct<pattern: string, groups: int, fields: array<array<struct<text: string, group: int>>>>"
+# Separates a winning rule's fields. Unicode reserves it for a program's own use, so no agent holds it.
+_SEPARATOR = "\uffff"
 
 # Names of browsers, systems and devices that settle the form factor or touch input by themselves.
 _PHONE_BROWSERS = (
@@ -71,11 +73,10 @@ _TOUCH_DEVICES = r"^Kindle Fire$|^BlackBerry (?:Playbook|95|99)"
 
 
 class CommunityRules:
-    """Only finding the winner is compiled rule by rule. Its fields are then filled from a constant table,
-    which keeps the generated code small even for a file of over a thousand rules."""
+    """A parser for rule lists in the community's format, by default the bundled ones."""
 
     def __init__(self, spark: SparkSession, lists: Mapping[str, Sequence[Mapping[str, Any]]] = COMMON_RULES):
-        self._lists = {name: _prepared(spark, lists.get(name, ()), keys) for name, keys in _REPLACEMENTS.items()}
+        self._fields = {name: _winning_fields(spark, lists.get(name, ()), keys) for name, keys in _REPLACEMENTS.items()}
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> CommunityRules:
@@ -90,65 +91,62 @@ class CommunityRules:
         return cls(spark, yaml.safe_load(text))
 
     def parse(self, agents: DataFrame) -> DataFrame:
-        rows = agents
-        for name, rules in self._lists.items():
-            rows = _with_fields(rows, name, rules)
-        browser, system, device = (F.col(name) for name in _REPLACEMENTS)
+        """Add the parser's fields. A browser or system that no rule names is 'Other'."""
+        browser, system, device = _REPLACEMENTS
         names = {
-            "browser_family": F.coalesce(browser[0], F.lit(OTHER)),
+            "browser_family": F.coalesce(_field(browser, 1), F.lit(OTHER)),
             "browser_version": _version(browser),
-            "os_family": F.coalesce(system[0], F.lit(OTHER)),
+            "os_family": F.coalesce(_field(system, 1), F.lit(OTHER)),
             "os_version": _version(system),
-            "device_family": F.coalesce(device[0], F.lit(OTHER)),
-            "brand": device[1],
-            "model": device[2],
+            "device_family": F.coalesce(_field(device, 1), F.lit(OTHER)),
+            "brand": _field(device, 2),
+            "model": _field(device, 3),
         }
-        return rows.withColumns(names).withColumns(_facts()).drop("device_family", *_REPLACEMENTS)
+        named = agents.withColumns(self._fields).withColumns(names)
+        return named.withColumns(_facts()).drop("device_family", *self._fields)
 
 
-def _prepared(
-    spark: SparkSession, rules: Sequence[Mapping[str, Any]], replacements: Mapping[str, str]
-) -> list[dict[str, Any]]:
+def _winning_fields(spark: SparkSession, rules: Sequence[Mapping[str, Any]], replacements: Mapping[str, str]) -> Column:
+    """An array with the first matching rule's fields from index 1 on, or null if no rule matches.
+
+    One replacement puts all the fields in the place of the match, so the winner is run only once more.
+    """
     patterns = [("(?iu)" if rule.get("regex_flag") == "i" else "") + rule["regex"] for rule in rules]
     groups = group_counts(spark, patterns)
-    if invalid := [pattern for pattern in patterns if pattern not in groups]:
-        log.warning("Invalid patterns are skipped: %s", invalid)
-    return [
-        {
-            "pattern": pattern,
-            "groups": groups[pattern],
-            "fields": [_pieces(str(rule.get(key, default))) for key, default in replacements.items()],
-        }
-        for rule, pattern in zip(rules, patterns)
-        if pattern in groups
-    ]
+    branches = []
+    for rule, pattern in zip(rules, patterns, strict=True):
+        if pattern not in groups:
+            log.warning("Skipping the invalid pattern %s", pattern)
+            continue
+        fields = [_java_replacement(str(rule.get(key, usual)), groups[pattern]) for key, usual in replacements.items()]
+        replacement = _SEPARATOR.join(["", *fields, ""])
+        branches.append((pattern, f"regexp_replace({AGENT}, {sql_text(pattern)}, {sql_text(replacement)})"))
+    return F.split(F.expr(first_found_sql(branches, sql_text(None))), _SEPARATOR)
 
 
-def _pieces(replacement: str) -> list[dict[str, Any]]:
-    parts = re.split(r"\$([1-9])", replacement)
-    return [{"group": int(part)} if place % 2 else {"text": part} for place, part in enumerate(parts) if part]
+def _java_replacement(text: str, group_count: int) -> str:
+    """Escape what Java would misread, and drop references to groups that the pattern lacks."""
 
+    def translated(special: re.Match[str]) -> str:
+        if not special["group"]:
+            return f"\\{special[0]}"
+        return special[0] if int(special["group"]) <= group_count else ""
 
-def _with_fields(rows: DataFrame, name: str, rules: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """Add the array of the winning rule's fields, with null for an empty field; null if no rule wins."""
-    winner = first_found_sql(((rule["pattern"], str(place)) for place, rule in enumerate(rules)), "-1")
-    table = F.from_json(F.lit(json.dumps(rules)), f"array<{_RULE_TYPE}>")
+    return re.sub(r"\$(?P<group>[1-9])|[$\\0-9]", translated, text)
 
-    def filled(piece: Column) -> Column:
-        captured = F.call_function("regexp_extract", AGENT, "_rule.pattern", piece["group"])
-        return F.when(piece["group"] <= F.col("_rule.groups"), captured).otherwise(piece["text"])
 
-    texts = F.transform("_rule.fields", lambda pieces: F.trim(F.array_join(F.transform(pieces, filled), "")))
-    fields = F.transform(texts, lambda text: F.when(text != "", text))
-    return rows.withColumn("_rule", F.get(table, F.expr(winner))).withColumn(name, fields).drop("_rule")
+def _field(fields: str, index: int) -> Column:
+    return F.expr(f"nullif(trim({fields}[{index}]), '')")
 
 
-def _version(fields: Column) -> Column:
-    parts = F.transform(F.slice(fields, 2, 3), lambda part: F.regexp_replace(part, r"\A0+(?=[0-9]+\z)", ""))
-    return F.array_join(parts, ".")
+def _version(fields: str) -> Column:
+    """The filled parts of a version joined by dots, with numbers written without leading zeros."""
+    version = F.concat_ws(".", *[_field(fields, index) for index in (2, 3, 4)])
+    return F.regexp_replace(version, r"(?<![^.])0+(?=[0-9]+(?![^.]))", "")
 
 
 def _facts() -> dict[str, Column]:
+    """The form factor, touch and bot facts, from the agent and the three names."""
     agent, browser, system, device = map(F.col, (AGENT, "browser_family", "os_family", "device_family"))
     windows = F.when(system == "Windows", F.col("os_version")).otherwise("")
     tablet = (
@@ -178,4 +176,5 @@ def _facts() -> dict[str, Column]:
         | windows.rlike("^(?:CE|RT)")
         | (windows.startswith("8") & agent.contains("Touch"))
     )
-    return {"is_mobile": mobile, "is_tablet": tablet, "is_pc": pc, "is_touch_capable": touch, "is_bot": device == "Spider"}
+    bot = device == "Spider"
+    return {"is_mobile": mobile, "is_tablet": tablet, "is_pc": pc, "is_touch_capable": touch, "is_bot": bot}

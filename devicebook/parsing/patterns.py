@@ -6,7 +6,8 @@ takes several calls into the JVM per rule.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
@@ -14,6 +15,13 @@ from pyspark.sql import SparkSession
 from devicebook.functions.text import sql_text
 from devicebook.schema import AGENT
 
+# One element of a plainly written pattern: a literal character or a piece of syntax, and its repetition.
+_ELEMENT = re.compile(
+    r"(?:(?P<literal>\\[^A-Za-z0-9]|[^\\\[\](){}|*+?.^$])"
+    r"|(?P<syntax>\(\?:|\((?!\?)|[)|.^$]|\\[bBdDnrsStwW]|\[(?:\\[^Qc]|[^\\\[\]])+\]))"
+    r"(?P<repeat>(?:[*+?]|\{[0-9,]+\})*)"
+)
+
 
 def group_counts(spark: SparkSession, patterns: Iterable[str]) -> dict[str, int]:
     """The number of capture groups of each valid pattern, as judged by the engine that will run it."""
@@ -27,8 +35,47 @@ def group_counts(spark: SparkSession, patterns: Iterable[str]) -> dict[str, int]
     return counts
 
 
+def keywords(pattern: str) -> list[str]:
+    """Texts of which every match of a valid pattern holds at least one; none if that isn't evident."""
+    elements = list(_ELEMENT.finditer(f"{pattern})"))
+    if sum(len(element[0]) for element in elements) <= len(pattern):
+        return []
+    found = _group_keywords(iter(elements))
+    return found if all(found) else []
+
+
+def _group_keywords(elements: Iterator[re.Match[str]]) -> list[str]:
+    """Read up to the end of the current group, choosing the longest keywords for each of its alternatives."""
+    chosen: list[str] = []
+    options, run = [], ""
+    for element in elements:
+        literal, syntax, repeat = element.groups()
+        if literal and not repeat:
+            run += literal[-1]
+            continue
+        options, run = [*options, [run]], ""
+        if syntax in ("(", "(?:"):
+            options.append(_group_keywords(elements))
+        elif syntax in ("|", ")"):
+            chosen += max(options, key=lambda texts: min(map(len, texts)))
+            options = []
+        if syntax == ")":
+            return [""] if repeat else chosen
+    return [""]
+
+
 def found_sql(pattern: str) -> str:
-    return f"{AGENT} RLIKE {sql_text(pattern)}"
+    """Whether the pattern is found.
+
+    Java tries a pattern at every position unless it opens with a literal word, which is many times slower
+    than looking for a keyword first.
+    """
+    found = f"{AGENT} RLIKE {sql_text(pattern)}"
+    texts = keywords(pattern)
+    if all(pattern.removeprefix("^").startswith(text) for text in texts):
+        return found
+    hints = " OR ".join(f"contains({AGENT}, {sql_text(text)})" for text in texts)
+    return f"({hints}) AND {found}"
 
 
 def group_sql(pattern: str, group: int) -> str:

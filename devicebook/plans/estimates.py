@@ -14,14 +14,21 @@ from devicebook.sources.tables import current_rows, write_table
 
 
 def approx_distinct_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per day, and estimate distinct agents and visitors per day and trailing week from them."""
+    """Store one small sketch per day, so that distinct counts over any span of days need no second scan.
+
+    One row per partition, with its exact rows and the estimated agents and visitors of that day and of the week
+    up to it. The standard error is 0.8%.
+    """
     table = shop.new_table(spark, "daily_sketches")
     write_table(sketches.daily_sketches(read_table(spark, data_dir, "page_hits")), table)
     return sketches.distinct_estimates(current_rows(spark, table))
 
 
 def approx_known_agent_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the lookup's keys, and tell from it alone which agents are surely new."""
+    """Store a Bloom filter of the lookup's keys, to tell surely new agents without reading the lookup.
+
+    One row per usable agent. `maybe_known` is true for all stored agents and for about one in 2,000 others.
+    """
     hits, lookup = read_tables(spark, data_dir, "page_hits", "agent_lookup")
     table = shop.new_table(spark, "known_agents_filter")
     write_table(bloom.build_filter(lookup, AGENT), table)
@@ -29,10 +36,17 @@ def approx_known_agent_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agents with at least 0.5% of the traffic, found without counting every agent."""
+    """Find the agents with at least 0.5% of the traffic, without keeping a count for every agent.
+
+    One row per such agent, with its rows and the `total_rows` that have any agent.
+    """
     return sketches.heavy_agents(read_table(spark, data_dir, "page_hits"))
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each device category's hits arrive, and so how much an incremental refresh can miss."""
+    """Estimate how late hits arrive, and so how much an incremental refresh can miss.
+
+    One row per device category, with the median, 90th and 99th percentile of the delay in seconds, each within
+    0.05% of its rank.
+    """
     return sketches.arrival_delays(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))

@@ -4,35 +4,58 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devicebook.analysis import journeys
+from devicebook.analysis import identity, journeys
 from devicebook.sources.datasets import read_table, read_tables
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's hits cut into sessions at pauses of over 30 minutes, with the device each began on."""
+    """Cut each visitor's hits into sessions at pauses of over 30 minutes, for reporting visits by device.
+
+    One row per session, with its start, end, hits and distinct agents, and the device of its first hit.
+    """
     return journeys.sessions(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far visitors get from product view to order within a week, by the category they started on."""
+    """Compare how far visitors get from their first product view to an order within a week, by device.
+
+    One row per category that visitors started on, with those who viewed, carted, checked out and ordered, in
+    that order, and the `conversion` from first step to last.
+    """
     return journeys.funnel(*read_tables(spark, data_dir, "tracked_actions", "agent_lookup"))
 
 
 def order_device_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's device, taken from the visitor's latest hit if the order came without an agent."""
+    """Give each order a device, including orders that the server sent without an agent.
+
+    One row per order. `origin` is 'order' for its own agent, 'page_hit' for that of the visitor's last hit in
+    the 24 hours before, else 'none'.
+    """
     return journeys.order_devices(*read_tables(spark, data_dir, "tracked_actions", "page_hits", "agent_lookup"))
 
 
 def visitor_browser_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates, rollbacks and switches of browser from one hit to the next."""
+    """Count updates, rollbacks and switches of browser from one hit of a visitor to the next.
+
+    One row per move from one browser and version to another, with how often, by how many visitors and when it
+    was first made.
+    """
     return journeys.browser_changes(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def agent_upgrade_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent followed through the newer ones that its visitors moved on to, up to its replacement."""
+    """Follow each agent through the newer ones that its visitors moved on to, to find what has replaced it.
+
+    One row per agent, with the `next_agent` most moved to, the `final_agent` at the end of that chain, and the
+    `steps` to it.
+    """
     return journeys.upgrade_chains(read_table(spark, data_dir, "page_hits"))
 
 
 def person_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Browsers joined by shared sign-ins, to count the devices behind one person or household."""
-    return journeys.person_groups(*read_tables(spark, data_dir, "page_hits", "tracked_actions"))
+    """Join the browsers that share sign-ins, to count the devices behind one person or household.
+
+    One row per visitor of either source, with its group, named after the smallest visitor in it, and the
+    group's visitors, accounts and agents.
+    """
+    return identity.person_groups(*read_tables(spark, data_dir, "page_hits", "tracked_actions"))

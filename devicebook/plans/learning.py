@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from devicebook.learning import behaviour, clusters, rule_proposals, text_models
 from devicebook.plans import shop
 from devicebook.sources.datasets import read_table, read_tables
 
+# Labels given from this moment on are held out for testing.
+TEST_FROM = datetime(2025, 3, 24)
+
 
 def learn_bot_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every agent as a bot by its text alone, which also catches bots that no rule names."""
-    return text_models.bot_scores(*read_tables(spark, data_dir, "page_hits", "agent_reviews"))
+    """Score every agent as a bot by its text alone, which also catches bots that no rule names.
+
+    One row per usable agent, with its `split` (train, test or unlabelled), its `bot_score` from 0 to 1, and
+    whether that reaches one half.
+    """
+    return text_models.bot_scores(*read_tables(spark, data_dir, "page_hits", "agent_reviews"), TEST_FROM)
 
 
 def learn_bot_from_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every agent as a bot by its traffic alone, which catches scrapers with a browser's string."""
-    return behaviour.bot_scores(*read_tables(spark, data_dir, "page_hits", "agent_reviews"))
+    """Score every agent as a bot by its traffic alone, which catches scrapers that use a browser's string.
+
+    One row per usable agent, with its `split` (train, test or unlabelled) and its `bot_score` from 0 to 1.
+    """
+    return behaviour.bot_scores(*read_tables(spark, data_dir, "page_hits", "agent_reviews"), TEST_FROM)
 
 
 def learn_device_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every agent's device category, as a fallback where the rules leave it unknown."""
-    return text_models.categories(*read_tables(spark, data_dir, "page_hits", "agent_reviews"))
+    """Predict every agent's device category from its text, as a fallback where the rules leave it unknown.
+
+    One row per usable agent, with its `split` (train, test or unlabelled), the `predicted_category` and its
+    probability.
+    """
+    return text_models.categories(*read_tables(spark, data_dir, "page_hits", "agent_reviews"), TEST_FROM)
 
 
 def learn_unparsed_agent_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most 20 families of unrecognised agents, each with an example for a rule writer."""
+    """Sort the agents that no browser rule recognises into at most 20 families, so that one rule can serve each.
+
+    One row per such agent, with its `cluster_no` and its rows. Each family's busiest agent `is_example`.
+    """
     return clusters.unrecognised_families(read_table(spark, data_dir, "page_hits"), shop.rules(spark, data_dir))
 
 
 def learn_parse_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose rules for the agents that an outside parser understands and the current rules miss."""
+    """Propose rules for the agents that an outside parser understands and the current rules miss.
+
+    One row per proposal, with the rule table's five columns, the evidence for it, and the agents and rows that
+    it would gain.
+    """
     return rule_proposals.propose_rules(*read_tables(spark, data_dir, "parser_records", "agent_rules", "page_hits"))

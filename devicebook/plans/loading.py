@@ -35,7 +35,11 @@ GROUP BY partition_date
 
 
 def lookup_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the source's agents in each write mode into a missing, an empty and a filled table."""
+    """Load the source's agents in each write mode into a missing, an empty and a filled table.
+
+    One row per `mode` and `state`, saying whether the load was 'written' or 'refused', and what the table holds
+    afterwards: its rows, its distinct agents and its newest sighting.
+    """
     load = materialize(usable(last_seen([shop.source(spark, data_dir)])), "load")
     stored = read_table(spark, data_dir, "agent_lookup").select(*load.columns)
 
@@ -64,40 +68,67 @@ def lookup_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_csv_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the lookup into a new table by way of CSV files in a staging folder, and return that table."""
+    """Carry the lookup into a new table by way of CSV files in a staging folder.
+
+    Returns that table. Every value survives, except that CSV can't tell empty text from null.
+    """
     table = shop.new_table(spark)
     upload_via_csv(read_table(spark, data_dir, "agent_lookup"), new_folder(spark, "staging"), table)
     return current_rows(spark, table)
 
 
 def staged_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each sound staged file to a copy of the lookup, and return the whole lookup."""
+    """Append other sites' staged CSV files to the lookup, each whole or not at all.
+
+    Damaged files go to a table of rejects. Returns the whole lookup; records aren't checked for duplicates.
+    """
     table = shop.lookup_copy(spark, data_dir)
     staged.append_files(read_table(spark, data_dir, "staged_files"), table, f"{table}_rejects")
     return current_rows(spark, table)
 
 
 def staged_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every staged file against the lookup's schema, and set aside those that fail."""
+    """Judge every staged file against the lookup's schema before loading, and set aside those that fail.
+
+    One row per file, with its `status` (bad_quoting, empty, bad_field_count, bad_value or ok), its `records`
+    and `bad_records`, and the earlier file that it is a `copy_of`.
+    """
     return staged.validate_files(read_table(spark, data_dir, "staged_files"), shop.new_table(spark, "rejected_files"))
 
 
 def staged_csv_detect_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types that a load without a declared schema would give each staged file."""
+    """Show which types a load without a declared schema would give the staged files' columns.
+
+    One row per file and column, with the number of filled values and the narrowest of boolean, integer, float,
+    timestamp and string that fits them all. It shows where versions would turn into numbers. Files that aren't
+    rectangular have no rows.
+    """
     return staged.detect_types(read_table(spark, data_dir, "staged_files"))
 
 
 def sql_query_with_settings(spark: SparkSession, data_dir: str, system: str = "Ardroid") -> DataFrame:
-    """The daily traffic of one operating system, by SQL whose tables, fields and value are settings."""
+    """Run SQL whose tables, fields and value come from settings: here, one operating system's daily traffic.
+
+    One row per partition, with the rows and distinct agents that the lookup gives that system, and their newest
+    event time.
+    """
     views = {"source": unique_name("page_hits"), "lookup": unique_name("agent_lookup")}
     for view, rows in zip(views.values(), read_tables(spark, data_dir, "page_hits", "agent_lookup")):
         rows.createTempView(view)
     names = {**views, "agent_field": AGENT, "partition_field": "partition_date"}
-    return run_query(spark, TRAFFIC_OF_ONE_SYSTEM, names, {"system": system})
+    try:
+        return run_query(spark, TRAFFIC_OF_ONE_SYSTEM, names, {"system": system})
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def hits_validate_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split raw hits into a partitioned source table and a quarantine, and count both by day and status."""
+    """Prepare the date-partitioned source table, keeping out repeats and the rows that would corrupt a watermark.
+
+    Rows that aren't 'ok' go to a quarantine as repeat, no_agent, no_time, clock_ahead or clock_behind. Returns
+    the rows and distinct agents per partition and `status`, as read back from the two tables.
+    """
     table = shop.new_table(spark, "page_hits")
     quarantine = f"{table}_quarantine"
     enrichment.load_hits(read_table(spark, data_dir, "page_hits"), table, quarantine)
@@ -105,13 +136,23 @@ def hits_validate_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_enrich_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a partitioned table of all hits with their device attributes, and return those."""
+    """Write a date-partitioned table that gives every hit row its device, so that reports needn't join the lookup.
+
+    Returns that table. `is_known` says whether the agent has an entry; missing attributes are 'Unknown' or
+    false.
+    """
     table = shop.new_table(spark, "enriched_hits")
-    enrichment.write_enriched_hits(*read_tables(spark, data_dir, "page_hits", "agent_lookup"), table)
-    return current_rows(spark, table).select("hit_id", "received_at", "partition_date", "is_known", *ATTRIBUTES)
+    hits, lookup = read_tables(spark, data_dir, "page_hits", "agent_lookup")
+    delivery = ["hit_id", "received_at", "partition_date"]
+    enrichment.write_enriched_hits(hits.select(*delivery, AGENT), lookup, table)
+    return current_rows(spark, table).select(*delivery, "is_known", *ATTRIBUTES)
 
 
 def actions_enrich_parse_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shop action with its device, from the lookup or else parsed on the spot."""
+    """Give every shop action its browser, system and category, even if no refresh has seen its agent.
+
+    One row per action row. `origin` is 'lookup', 'parsed' if the rules had to be run, or 'none' without an
+    agent.
+    """
     actions, lookup = read_tables(spark, data_dir, "tracked_actions", "agent_lookup")
     return enrichment.action_devices(actions, lookup, shop.rules(spark, data_dir))

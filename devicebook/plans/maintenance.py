@@ -11,20 +11,28 @@ from devicebook.lookup import maintenance
 from devicebook.plans import shop
 from devicebook.schema import AGENT
 from devicebook.sources.datasets import read_table
-from devicebook.sources.tables import current_rows
+from devicebook.sources.tables import current_rows, data_files, rows_added
 
 EXPIRY_CUT_OFF = datetime(2025, 2, 1)
 
 
 def lookup_upsert_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give known agents their current last sighting and insert the others. Returns the whole lookup."""
+    """Give known agents their current last sighting, which a refresh never updates, and insert the others.
+
+    Reads all page hits. Returns the whole lookup; a stored row changes in nothing but its time, which never
+    moves back.
+    """
     table = shop.lookup_copy(spark, data_dir)
     maintenance.upsert_last_seen(spark, table, [shop.source(spark, data_dir)], shop.rules(spark, data_dir))
     return current_rows(spark, table)
 
 
 def lookup_compact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave one row per agent. Returns the lookup, with the number of rows that each agent had before."""
+    """Repair a lookup that holds agents more than once, so that joining it multiplies nothing.
+
+    Returns the rewritten lookup: each usable agent's entry, with `stored_rows`, the number of rows that it had
+    before.
+    """
     table = shop.lookup_copy(spark, data_dir)
     maintenance.compact(spark, table)
     before = read_table(spark, data_dir, "agent_lookup").groupBy(AGENT).agg(F.count("*").alias("stored_rows"))
@@ -32,28 +40,43 @@ def lookup_compact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_backfill_missed_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the absent agents whose rows all lie behind the watermark. Returns the appended rows."""
+    """Append the agents that no incremental refresh will reach, because all their rows lie behind the watermark.
+
+    Returns the appended rows.
+    """
     table = shop.lookup_copy(spark, data_dir)
+    stored_files = data_files(spark, table)
     maintenance.backfill(spark, table, [shop.source(spark, data_dir)], shop.rules(spark, data_dir))
-    return shop.appended_rows(spark, data_dir, table)
+    return rows_added(spark, table, stored_files)
 
 
 def lookup_reparse_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse all stored agents with the current rules, without reading a source. Returns the lookup."""
+    """Parse all stored agents again after the rules have changed, without reading a source.
+
+    Returns the rewritten lookup: one row per usable agent, with its newest stored sighting.
+    """
     table = shop.lookup_copy(spark, data_dir)
     maintenance.reparse(spark, table, shop.rules(spark, data_dir))
     return current_rows(spark, table)
 
 
 def lookup_apply_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct bot flags and categories by the hand-made labels. Returns the whole lookup."""
+    """Correct stored bot flags and device categories by the hand-made labels.
+
+    Each of the two takes the agent's latest label, if there is one. Returns the whole lookup, with no row added
+    or removed.
+    """
     table = shop.lookup_copy(spark, data_dir)
     maintenance.apply_reviews(spark, table, read_table(spark, data_dir, "agent_reviews"))
     return current_rows(spark, table)
 
 
 def lookup_expire_unseen(spark: SparkSession, data_dir: str, cut_off: datetime = EXPIRY_CUT_OFF) -> DataFrame:
-    """Remove the agents that no source has delivered since the cut-off. Returns the remaining rows."""
+    """Shrink the lookup by the agents that haven't been seen since a cut-off.
+
+    An agent stays if its stored sighting, or the arrival of one of its hits or actions, is at or after the
+    cut-off. Returns the remaining rows.
+    """
     table = shop.lookup_copy(spark, data_dir)
     sources = [shop.source(spark, data_dir, name, timestamp_field="received_at") for name in shop.EVENT_TABLES]
     maintenance.expire(spark, table, sources, cut_off)

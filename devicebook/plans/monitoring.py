@@ -9,30 +9,62 @@ from devicebook.sources.datasets import read_table, read_tables
 
 
 def lookup_watermark_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watermark, and how much of the source an incremental refresh would read."""
+    """Show the watermark and how much an incremental refresh would read, without running one.
+
+    A single row, with the sizes of both tables, the rows and partitions from the watermark on, the rows without
+    a partition, and how many days the watermark is behind the newest partition.
+    """
     return health.watermark_scan(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def lookup_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows that break each guarantee of the lookup's writer."""
+    """Check the stored lookup against what its writer should guarantee.
+
+    One row per check, with the rows that fail it: missing_key, repeated_key, conflicting_key,
+    missing_attribute, bad_category, bot_mismatch and missing_last_seen.
+    """
     return health.quality_audit(read_table(spark, data_dir, "agent_lookup"))
 
 
 def watermark_lookback_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extra rows scanned against extra agents found, by how far behind the watermark a refresh starts."""
+    """Weigh extra rows scanned against extra agents found, to choose the `lookback_days` setting.
+
+    One row for each lookback of 0, 1, 3, 7, 14 and 28 days, with the rows that it scans and the absent agents
+    that it finds and misses.
+    """
     return health.lookback_gain(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
+def watermark_stalling_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn of new agents whose clocks are so far ahead that storing them would stall all later refreshes.
+
+    One row per such agent, with the sighting that would be stored, its `rows_ahead` of the newest partition,
+    and the `days_ahead` for which refreshes would then find nothing.
+    """
+    return health.stalling_agents(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
+
+
 def lookup_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each partition's traffic that the lookup describes; it falls when refreshes stall."""
+    """Follow how much of each day's traffic the lookup describes; the share falls when refreshes stall.
+
+    One row per partition, with its rows split into those without an agent, with a known one and with an unknown
+    one. `coverage` is the known share of the rows that have an agent.
+    """
     return health.daily_coverage(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def agent_discovery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agents that first appear each day, which is how fast the lookup grows."""
+    """Count the agents that first appear each day, which is how fast the lookup and the parsing load grow.
+
+    One row per day of arrival, with its active agents, the new ones, those seen on no other day, and the total
+    so far.
+    """
     return health.daily_discovery(read_table(spark, data_dir, "page_hits"))
 
 
 def agent_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 100 unreviewed agents per device category, for checking by hand."""
+    """Draw 100 unlabelled agents from each device category, for checking by hand.
+
+    One row per drawn agent, with the size of its category's population. The same tables give the same sample.
+    """
     return health.review_sample(*read_tables(spark, data_dir, "agent_lookup", "agent_reviews"))

@@ -46,6 +46,14 @@ FROM lookbacks LEFT JOIN hits ON partition_date >= from_date
 GROUP BY lookback_days, from_date
 """
 
+WATERMARK_STALLING_AGENTS = f"""
+SELECT user_agent, max(event_ts) AS last_seen_timestamp, count(*) FILTER (lead > 0) AS rows_ahead,
+    max(lead)::INT AS days_ahead
+FROM (SELECT *, event_ts::DATE - max(partition_date) OVER () AS lead FROM page_hits)
+WHERE {USABLE} AND ({WATERMARK} IS NULL OR partition_date >= {WATERMARK}) AND {ABSENT}
+GROUP BY user_agent HAVING days_ahead > 0
+"""
+
 LOOKUP_COVERAGE_DAILY = f"""
 SELECT partition_date, count(*) AS hit_rows, count(*) FILTER (NOT named) AS no_agent_rows,
     count(*) FILTER (named AND NOT absent) AS known_rows, count(*) FILTER (named AND absent) AS unknown_rows,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,14 @@ from devicebook.parsing.records import to_lookup_rows
 from devicebook.plans import shop
 from devicebook.schema import AGENT, LAST_SEEN, LOOKUP_SCHEMA
 from devicebook.session import side_by_side
-from devicebook.settings import RefreshSettings, SourceSettings
+from devicebook.settings import RefreshSettings, SourceSettings, WatermarkSettings
 from devicebook.sources.datasets import read_table, read_tables
 from devicebook.sources.literals import literal_rows
-from devicebook.sources.scratch import materialize, new_folder, unique_name
-from devicebook.sources.tables import create_table, current_rows
+from devicebook.sources.scratch import new_folder, unique_name
+from devicebook.sources.tables import create_table, current_rows, data_files, in_files, rows_added
+
+# The shop's hits arrive up to six days late, and some come from clocks that are years ahead.
+GUARDED_WATERMARK = WatermarkSettings(lookback_days=7, ignore_future=True)
 
 _REPORT_SCHEMA = (
     "call_no int, namespace_existed boolean, table_existed boolean, watermark_date date, mode string, "
@@ -27,51 +30,68 @@ _REPORT_SCHEMA = (
 )
 
 
-def _first_run(spark: SparkSession, *sources: SourceSettings, ordered_batches: bool = False) -> RefreshSettings:
-    """Settings for a lookup whose namespace doesn't exist yet."""
-    location = new_folder(spark, "tables")
-    return RefreshSettings(sources, unique_name("devicebook"), "agent_lookup", location, ordered_batches=ordered_batches)
-
-
-def _later_run(table: str, source: SourceSettings) -> RefreshSettings:
-    return RefreshSettings((source,), *table.split("."))
-
-
 def agents_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw work list of a full refresh: every distinct agent, oldest sighting first, with its batch."""
+    """The raw work list of a full refresh, to see how much there is to parse.
+
+    One row per distinct agent of the page hits, null and blank ones included, with its newest event time.
+    `position` counts from the oldest sighting, and every 10,000 positions make one `batch_no`.
+    """
     batches = Batches.cut(worklist.last_seen([shop.source(spark, data_dir)]))
     return batches.agents.select("position", AGENT, LAST_SEEN, "batch_no")
 
 
 def agents_new_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw work list of an incremental refresh: absent agents in the partitions since the watermark."""
+    """The raw work list of an incremental refresh, to see what the next run would parse.
+
+    One row per agent, null and blank ones included, that the lookup lacks and that occurs in a partition
+    from the watermark's day on. There are no rows if the lookup has no watermark.
+    """
     return worklist.new_since_watermark([shop.source(spark, data_dir)], read_table(spark, data_dir, "agent_lookup"))
 
 
 def lookup_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lookup from all page hits, and return it."""
+    """Build the lookup from all page hits, as a first run does.
+
+    Creates the namespace and the table, and returns the table: one parsed row per usable agent.
+    """
     settings = _first_run(spark, shop.source_settings(data_dir))
     refresh_lookup(spark, settings, shop.rules(spark, data_dir))
     return current_rows(spark, settings.destination)
 
 
 def lookup_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the agents that are new since the watermark, and return the whole lookup."""
+    """Bring the stored lookup up to date, reading only the partitions since its watermark.
+
+    Returns the whole lookup: the stored rows as they were, and one more for each agent that was absent.
+    """
     table = shop.lookup_copy(spark, data_dir)
     refresh_lookup(spark, _later_run(table, shop.source_settings(data_dir)), shop.rules(spark, data_dir))
     return current_rows(spark, table)
 
 
 def lookup_configured_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same incremental refresh, pointed at the unpartitioned shop actions. Returns the appended rows."""
-    table = shop.lookup_copy(spark, data_dir)
-    settings = _later_run(table, shop.source_settings(data_dir, "tracked_actions"))
-    refresh_lookup(spark, settings, shop.rules(spark, data_dir))
-    return shop.appended_rows(spark, data_dir, table)
+    """The incremental refresh pointed at the shop actions, by settings alone.
+
+    That table has no partitions and keeps its agent in a struct. Returns the appended rows.
+    """
+    source = shop.source_settings(data_dir, "tracked_actions")
+    return _rows_appended(spark, data_dir, _later_run(shop.lookup_copy(spark, data_dir), source))
+
+
+def lookup_guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An incremental refresh that late hits don't escape and that a wrong clock can't stall.
+
+    It starts a week before the newest stored sighting that isn't in the future. Returns the appended rows.
+    """
+    settings = _later_run(shop.lookup_copy(spark, data_dir), shop.source_settings(data_dir))
+    return _rows_appended(spark, data_dir, replace(settings, watermark=GUARDED_WATERMARK))
 
 
 def lookup_multi_source_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one lookup from page hits and shop actions, noting which of them has each agent."""
+    """Build one lookup from page hits and shop actions, parsing the agents that they share only once.
+
+    Returns the lookup, in which `in_page_hits` and `in_tracked_actions` say where each agent was found.
+    """
     sources = [shop.source_settings(data_dir, name, presence_column=f"in_{name}") for name in shop.EVENT_TABLES]
     settings = _first_run(spark, *sources)
     refresh_lookup(spark, settings, shop.rules(spark, data_dir))
@@ -79,7 +99,11 @@ def lookup_multi_source_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def lookup_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports of four refreshes: of a missing lookup, of its result, of the stored one, of an empty one."""
+    """Run the scheduled entry point in each state that it can meet, to see what it decides and loads.
+
+    One `RefreshReport` per `call_no`: 1 finds nothing in the catalog, 2 finds what call 1 left, 3 finds the
+    stored lookup, and 4 finds an empty table.
+    """
     source, rules = shop.source_settings(data_dir), shop.rules(spark, data_dir)
 
     def from_nothing_and_again() -> list[RefreshReport]:
@@ -94,13 +118,17 @@ def lookup_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
         create_table(spark, table, LOOKUP_SCHEMA)
         return [refresh_lookup(spark, _later_run(table, source), rules)]
 
-    reports = sum(side_by_side(spark, [from_nothing_and_again, from_stored, from_empty]), [])
-    lines = [(call_no, *astuple(report)) for call_no, report in enumerate(reports, start=1)]
+    (first, second), (third,), (fourth,) = side_by_side(spark, [from_nothing_and_again, from_stored, from_empty])
+    lines = [(call_no, *astuple(report)) for call_no, report in enumerate((first, second, third, fourth), start=1)]
     return literal_rows(spark, lines, _REPORT_SCHEMA)
 
 
 def lookup_batched_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lookup in ordered batches of 10,000 agents, and describe each stored batch."""
+    """Build the lookup in batches of 10,000 agents, oldest first, so that a failure keeps the finished ones.
+
+    One row per stored batch, with its size, the running total, its first and last agent, its newest
+    sighting and its number of bots.
+    """
     table = shop.new_table(spark)
     create_table(spark, table, LOOKUP_SCHEMA)
     batches = Batches.cut(worklist.usable(worklist.last_seen([shop.source(spark, data_dir)])))
@@ -109,31 +137,71 @@ def lookup_batched_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a batched build after its first batch and start it again. Returns the lookup and each row's run."""
-    settings = _first_run(spark, shop.source_settings(data_dir), ordered_batches=True)
+    """Stop a batched build after its first batch and start it again, losing and doubling no agent.
+
+    The second run knows only what the table tells it. Returns the lookup, with `loaded_by_run` 1 or 2.
+    """
+    settings = replace(_first_run(spark, shop.source_settings(data_dir)), ordered_batches=True)
     rules = shop.rules(spark, data_dir)
     refresh_lookup(spark, settings, rules, stop_after=1)
-    first_run = materialize(current_rows(spark, settings.destination).select(AGENT), "first_run")
+    in_first_run = in_files(data_files(spark, settings.destination))
     refresh_lookup(spark, settings, rules)
-    lookup = worklist.with_is_known(current_rows(spark, settings.destination), first_run)
-    return lookup.withColumn("loaded_by_run", F.expr("if(is_known, 1, 2)")).drop("is_known")
+    return current_rows(spark, settings.destination).withColumn("loaded_by_run", F.when(in_first_run, 1).otherwise(2))
 
 
 def lookup_scheduled_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one refresh per scheduler message, in order, and show which run stored each agent."""
-    hits, triggers = read_tables(spark, data_dir, "page_hits", "run_triggers")
-    lookup = history.replay_runs(hits, history.run_times(triggers), shop.rules(spark, data_dir), shop.new_table(spark))
-    return lookup.select(AGENT, "run_at", LAST_SEEN, "device_category")
+    """Run one refresh per scheduler message, in order, each on the hits that had arrived by then.
+
+    One row per agent stored at the end, with the `run_at` that stored it, its sighting and its category.
+    Agents that late hits or a wrong clock kept out of the lookup have no row.
+    """
+    return _history(spark, data_dir, WatermarkSettings())
+
+
+def lookup_guarded_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same schedule under the guarded watermark, to see which agents the guard would have saved.
+
+    Its rows are like those of `lookup_scheduled_history`.
+    """
+    return _history(spark, data_dir, GUARDED_WATERMARK)
 
 
 def lookup_from_parser_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a lookup from an outside parser's raw replies."""
+    """Fill a lookup from an outside parser's raw replies instead of the rules.
+
+    One cleaned lookup row per reply about a usable agent of the page hits; an agent asked twice has two.
+    """
     table = shop.new_table(spark)
     append_parser_records(read_table(spark, data_dir, "parser_records"), shop.source(spark, data_dir), table)
     return current_rows(spark, table)
 
 
 def agent_parse_community_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup rows for the page hits' agents, parsed with the rules for real-world browsers and devices."""
+    """Parse the agents with the bundled rules for real-world browsers and devices, so no rule table is needed.
+
+    One lookup row per usable agent of the page hits. A browser or system that no rule knows is 'Other'.
+    """
     agents = worklist.usable(worklist.last_seen([shop.source(spark, data_dir)]))
     return to_lookup_rows(CommunityRules(spark).parse(agents))
+
+
+def _first_run(spark: SparkSession, *sources: SourceSettings) -> RefreshSettings:
+    """Settings for a lookup whose namespace doesn't exist yet."""
+    return RefreshSettings(sources, unique_name("devicebook"), "agent_lookup", new_folder(spark, "tables"))
+
+
+def _later_run(table: str, source: SourceSettings) -> RefreshSettings:
+    return RefreshSettings((source,), *table.split("."))
+
+
+def _rows_appended(spark: SparkSession, data_dir: str, settings: RefreshSettings) -> DataFrame:
+    stored_files = data_files(spark, settings.destination)
+    refresh_lookup(spark, settings, shop.rules(spark, data_dir))
+    return rows_added(spark, settings.destination, stored_files)
+
+
+def _history(spark: SparkSession, data_dir: str, watermark: WatermarkSettings) -> DataFrame:
+    hits, triggers = read_tables(spark, data_dir, "page_hits", "run_triggers")
+    times, rules = history.run_times(triggers), shop.rules(spark, data_dir)
+    lookup = history.replay_runs(hits, times, rules, shop.new_table(spark), watermark)
+    return lookup.select(AGENT, "run_at", LAST_SEEN, "device_category")

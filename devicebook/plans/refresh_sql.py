@@ -27,6 +27,12 @@ _NEW_IN_ACTIONS = f"""(
 )"""
 LOOKUP_CONFIGURED_SOURCE = lookup_rows(parsed(_NEW_IN_ACTIONS))
 
+_GUARDED_START = """(
+    SELECT max(last_seen_timestamp)::DATE - 7 FROM agent_lookup WHERE epoch(last_seen_timestamp) <= epoch(now())
+)"""
+_NEW_IN_LAST_WEEK = last_seen(f"({_GUARDED_START} IS NULL OR partition_date >= {_GUARDED_START}) AND {ABSENT}")
+LOOKUP_GUARDED_REFRESH = lookup_rows(parsed(_NEW_IN_LAST_WEEK))
+
 _IN_EITHER_SOURCE = f"""(
     SELECT user_agent, max(event_ts) AS last_seen_timestamp,
         bool_or(is_hit) AS in_page_hits, bool_or(NOT is_hit) AS in_tracked_actions
@@ -64,7 +70,9 @@ LOOKUP_RESUME_AFTER_STOP = f"""
 SELECT * EXCLUDE (place), CASE WHEN place <= 10000 THEN 1 ELSE 2 END AS loaded_by_run FROM {_NUMBERED_LOOKUP}
 """
 
-LOOKUP_SCHEDULED_HISTORY = f"""
+
+def _history(first_partition: str) -> str:
+    return f"""
 WITH RECURSIVE runs AS (
     SELECT published_at, row_number() OVER (ORDER BY published_at) AS run
     FROM (SELECT DISTINCT published_at FROM run_triggers)
@@ -74,9 +82,8 @@ states (run, user_agent, run_at, last_seen_timestamp) AS (
     SELECT 0::BIGINT, NULL::VARCHAR, NULL::TIMESTAMP, NULL::TIMESTAMP
     UNION ALL (
         WITH this_run AS (
-            SELECT runs.run, published_at, watermark
-            FROM runs JOIN (SELECT max(run) AS done, max(last_seen_timestamp)::DATE AS watermark FROM states)
-                ON runs.run = done + 1
+            SELECT runs.run, published_at, {first_partition} AS watermark
+            FROM runs JOIN states ON runs.run = states.run + 1 GROUP BY runs.run, published_at
         )
         SELECT this_run.run, user_agent, run_at, last_seen_timestamp
         FROM states JOIN this_run ON this_run.run = states.run + 1
@@ -93,4 +100,9 @@ FROM states JOIN ({LOOKUP_FULL_REFRESH}) USING (user_agent)
 WHERE run = (SELECT max(run) FROM runs)
 """
 
+
+LOOKUP_SCHEDULED_HISTORY = _history("max(last_seen_timestamp)::DATE")
+
+LOOKUP_GUARDED_HISTORY = _history("(max(last_seen_timestamp) FILTER (last_seen_timestamp <= published_at))::DATE - 7")
+
 LOOKUP_FROM_PARSER_RECORDS = lookup_rows(f"parser_records JOIN {last_seen()} USING (user_agent)")

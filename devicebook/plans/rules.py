@@ -10,52 +10,96 @@ from devicebook.sources.datasets import read_table, read_tables
 
 
 def agent_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every agent parsed without cleaning, with the rule that decided each attribute."""
+    """Explain how each agent is parsed, for tracing a wrong attribute back to its rule.
+
+    One row per usable agent, with the winning browser, system and device rule, what each captured, and the five
+    facts. Nothing is cleaned, so what no rule decides is null.
+    """
     return rule_quality.rule_matches(read_table(spark, data_dir, "page_hits"), shop.rules(spark, data_dir))
 
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rule matches and wins, which shows dead and shadowed rules."""
+    """Count how often each rule matches and wins, to find rules that can go.
+
+    One row per rule. Its `status` is 'live' if it wins an agent, 'shadowed' if it only matches, else 'unused'.
+    """
     return rule_quality.usage(*read_tables(spark, data_dir, "page_hits", "agent_rules"))
 
 
+def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which browser, system and device rules compete for the same agents, before changing their order.
+
+    One row per `winner_id` and `loser_id` of one kind that both match an agent, with those agents and their
+    rows.
+    """
+    return rule_quality.overlaps(read_table(spark, data_dir, "page_hits"), shop.rules(spark, data_dir))
+
+
 def rule_accuracy_against_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules' category and bot flag against the hand-made labels, as two confusion tables."""
+    """Compare the rules' device category and bot flag with the hand-made labels.
+
+    Two confusion tables: one row per `attribute`, `label` and `parsed` value, with its agents and their share
+    of the label.
+    """
     rows = read_table(spark, data_dir, "agent_reviews")
     return rule_quality.confusion_with_reviews(rows, shop.rules(spark, data_dir))
 
 
 def lookup_reparse_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored attributes that the current rules would change, and the traffic that each change touches."""
+    """Show what parsing the stored agents again would change, before doing it.
+
+    One row per attribute (browser, system, brand or category) and change from `old_value` to `new_value`, with
+    the agents and hit rows that it touches.
+    """
     tables = read_tables(spark, data_dir, "agent_lookup", "page_hits")
     return rule_quality.reparse_impact(*tables, shop.rules(spark, data_dir))
 
 
 def unparsed_agents_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 busiest agents that no browser rule recognises."""
+    """List the 100 busiest agents that no browser rule recognises, as the work list for new rules.
+
+    Each has its rank, rows, visitors and last arrival, and its share of all unrecognised traffic.
+    """
     return rule_quality.busiest_unrecognised(read_table(spark, data_dir, "page_hits"), shop.rules(spark, data_dir))
 
 
 def rule_gap_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten product names for which new browser rules would cover the most unrecognised traffic."""
+    """Choose the ten product names for which new browser rules would cover the most unrecognised traffic.
+
+    One row per name in the order chosen, with the agents and rows that it newly covers and the rows still left.
+    Names that recognised agents carry too are passed over.
+    """
     return rule_quality.gap_tokens(read_table(spark, data_dir, "page_hits"), shop.rules(spark, data_dir))
 
 
 def agent_product_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that agents name, with their traffic and versions."""
+    """Count the products that agents name in `product/version` tokens, to see the traffic without any rules.
+
+    One row per product, with its agents, their rows, its distinct versions and its first arrival.
+    """
     return agent_text.product_counts(read_table(spark, data_dir, "page_hits"))
 
 
 def agent_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agents that differ only in their numbers; a few such shapes make most of the lookup."""
+    """Group agents that differ only in their numbers, since a few such shapes make most of the lookup.
+
+    One row per shape, with its agents, their rows, the busiest of them, and the first and last arrival.
+    """
     return agent_text.shapes(read_table(spark, data_dir, "page_hits"))
 
 
 def agent_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-cased, padded, quoted and plus-encoded agents, mapped to their usual spelling."""
+    """Map re-cased, padded, quoted and plus-encoded agents, which the lookup takes for strangers, to one spelling.
+
+    One row per agent that has other spellings, with the busiest of them as its `usual_agent`.
+    """
     return agent_text.spelling_variants(read_table(spark, data_dir, "page_hits"))
 
 
 def similar_known_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For agents that the lookup lacks, a very similar stored one whose attributes can stand in."""
+    """Find a very similar stored agent whose attributes can stand in for an absent one until it is parsed.
+
+    One row for every absent agent that shares at least 85% of its tokens with some `known_agent`, with that
+    Jaccard `similarity`.
+    """
     return agent_text.stand_ins(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))

@@ -24,6 +24,15 @@ FROM agent_rules LEFT JOIN {matches(_TRAFFIC)} USING (rule_id) LEFT JOIN {_TRAFF
 GROUP BY rule_id, agent_rules.kind
 """
 
+RULE_OVERLAPS = f"""
+SELECT winner_id, rule_id AS loser_id, count(*) AS agents, sum(hit_rows)::BIGINT AS hit_rows
+FROM (
+    SELECT *, first(rule_id) OVER (PARTITION BY user_agent, kind ORDER BY place) AS winner_id
+    FROM {matches(_TRAFFIC)} JOIN {_TRAFFIC} USING (user_agent)
+)
+WHERE place > 1 AND kind IN ('browser', 'os', 'device') GROUP BY ALL
+"""
+
 RULE_ACCURACY_AGAINST_REVIEWS = f"""
 WITH judged AS (SELECT * FROM {parsed(VERDICTS)} WHERE {USABLE})
 SELECT attribute, label, parsed, count(*) AS agents,
@@ -75,7 +84,8 @@ FROM (SELECT DISTINCT * EXCLUDE (piece) FROM tokens) AS holders GROUP BY product
 
 AGENT_SHAPES = f"""
 SELECT regexp_replace(user_agent, '[0-9]+', '#', 'g') AS shape, count(*) AS agents,
-    sum(traffic.hit_rows)::BIGINT AS hit_rows, first(user_agent ORDER BY traffic.hit_rows DESC, user_agent) AS top_agent,
+    sum(traffic.hit_rows)::BIGINT AS hit_rows,
+    first(user_agent ORDER BY traffic.hit_rows DESC, user_agent) AS top_agent,
     min(first_received) AS first_received, max(last_received) AS last_received
 FROM {_TRAFFIC} AS traffic GROUP BY shape
 """

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from devicebook.lookup.worklist import Source, absent_from, usable
+from devicebook.lookup.worklist import Source
 from devicebook.parsing.rules import RuleSet
 from devicebook.settings import SourceSettings
 from devicebook.sources.datasets import read_table, table_path
-from devicebook.sources.tables import current_rows, scratch_namespace, write_table
+from devicebook.sources.tables import scratch_namespace, write_table
 
 # The agent, timestamp and partition field of each event table.
 _FIELDS = {
@@ -21,14 +21,17 @@ EVENT_TABLES = tuple(_FIELDS)
 
 
 def source_settings(data_dir: str, name: str = "page_hits", **changes: str) -> SourceSettings:
+    """The settings for one of the folder's event tables, with any of them changed."""
     return replace(SourceSettings(table_path(data_dir, name), *_FIELDS[name]), **changes)
 
 
 def source(spark: SparkSession, data_dir: str, name: str = "page_hits", **changes: str) -> Source:
+    """One of the folder's event tables, opened with its `source_settings`."""
     return Source(read_table(spark, data_dir, name), source_settings(data_dir, name, **changes))
 
 
 def rules(spark: SparkSession, data_dir: str) -> RuleSet:
+    """The parser that the folder's rule table defines."""
     return RuleSet.load(read_table(spark, data_dir, "agent_rules"))
 
 
@@ -42,8 +45,3 @@ def lookup_copy(spark: SparkSession, data_dir: str) -> str:
     table = new_table(spark)
     write_table(read_table(spark, data_dir, "agent_lookup"), table)
     return table
-
-
-def appended_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The agents that a `lookup_copy` has gained since it was made."""
-    return absent_from(usable(current_rows(spark, table)), read_table(spark, data_dir, "agent_lookup"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from devicebook.plans import shop
 from devicebook.sources.datasets import read_table, stream_table
 from devicebook.sources.scratch import new_folder
-from devicebook.sources.tables import current_rows
+from devicebook.sources.tables import current_rows, data_files, rows_added
 from devicebook.streaming import agents, staged, traffic
 from devicebook.streaming.runner import StreamRun
 
@@ -17,21 +17,32 @@ def _new_run(spark: SparkSession) -> StreamRun:
 
 
 def stream_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each unseen agent to a copy of the lookup as it arrives. Returns the appended rows."""
+    """Keep the lookup current from a stream of hits, without waiting for a schedule or missing late hits.
+
+    Returns the appended rows: each absent agent once, with its newest sighting in the micro-batch that brought
+    it.
+    """
     hits, table = stream_table(spark, data_dir, "page_hits"), shop.lookup_copy(spark, data_dir)
+    stored_files = data_files(spark, table)
     agents.append_new_agents(hits, shop.rules(spark, data_dir), table, _new_run(spark)).awaitTermination()
-    return shop.appended_rows(spark, data_dir, table)
+    return rows_added(spark, table, stored_files)
 
 
 def stream_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live table of each agent's first and last sighting, which the append-only lookup can't tell."""
+    """Keep a live table of each agent's first and last sighting, which the append-only lookup can't tell.
+
+    One row per usable agent, which also has its last arrival and its number of rows.
+    """
     hits, table = stream_table(spark, data_dir, "page_hits"), shop.new_table(spark, "sightings")
     agents.track_sightings(hits, table, _new_run(spark)).awaitTermination()
     return current_rows(spark, table)
 
 
 def stream_unknown_agent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert as soon as an agent that the lookup lacks has been seen in ten hits."""
+    """Raise an alert as soon as an agent that the lookup lacks has been seen in ten hits.
+
+    One row per such agent, with the distinct hits counted when the alert was raised.
+    """
     hits, table = stream_table(spark, data_dir, "page_hits"), shop.new_table(spark, "alerts")
     lookup = read_table(spark, data_dir, "agent_lookup")
     agents.alert_on_unknown_agents(hits, lookup, table, _new_run(spark)).awaitTermination()
@@ -39,7 +50,10 @@ def stream_unknown_agent_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_hits_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach device attributes to hits as they arrive, writing each delivery exactly once."""
+    """Attach device attributes to hits as they arrive, writing each delivery exactly once.
+
+    One row per `hit_id` and `received_at`, so exact copies are dropped while retries stay.
+    """
     hits, table = stream_table(spark, data_dir, "page_hits"), shop.new_table(spark, "enriched_hits")
     lookup = read_table(spark, data_dir, "agent_lookup")
     traffic.enrich_hits(hits, lookup, table, _new_run(spark)).awaitTermination()
@@ -47,7 +61,11 @@ def stream_hits_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_device_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly counts per device category by event time, taking rows that are up to a day late."""
+    """Keep hourly traffic counts per device category by event time, for a live dashboard.
+
+    One row per hour and category, with its rows and bot rows. A row counts if it arrives at most a day after
+    its own time and at most an hour before it.
+    """
     hits, table = stream_table(spark, data_dir, "page_hits"), shop.new_table(spark, "hourly_counts")
     lookup = read_table(spark, data_dir, "agent_lookup")
     traffic.count_devices_hourly(hits, lookup, table, _new_run(spark)).awaitTermination()
@@ -55,7 +73,10 @@ def stream_device_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_staged_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staged CSV files as they land, each content once even if it is sent again."""
+    """Load staged CSV files into a new table as they land, each content once even if it is sent again.
+
+    Damaged files go to a table of rejects. Returns the loaded records.
+    """
     files, table = stream_table(spark, data_dir, "staged_files"), shop.new_table(spark)
     staged.load_staged_files(files, table, f"{table}_rejects", _new_run(spark)).awaitTermination()
     return current_rows(spark, table).drop("digest")

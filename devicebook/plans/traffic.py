@@ -9,45 +9,79 @@ from devicebook.sources.datasets import read_table, read_tables
 
 
 def device_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's human traffic by device category, with its share then and a week before."""
+    """Report each day's human traffic by device category, to spot shifts between devices.
+
+    One row per day of arrival and category, with its hits, its visitors, its share of the day, and that share a
+    week earlier.
+    """
     return traffic.daily_share(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic by category, system and browser, with subtotals and exact distinct visitors."""
+    """Break traffic down by category, system and browser, with subtotals.
+
+    `level` runs from 0, the grand total, to 3. Each row has its hit rows and its exact distinct visitors and
+    agents.
+    """
     return traffic.rollup(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def browser_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each browser's visitors move to newer major versions, week by week."""
+    """Follow week by week how each browser's visitors move to newer major versions.
+
+    One row per week, browser and major version, with the visitors for whom it was the highest, their `share`,
+    and the `share_at_least` on this version or a newer one.
+    """
     return traffic.version_adoption(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def os_support_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of each system that can be required while still serving 95% of its traffic."""
+    """Find the newest version of each system that can be required while still serving 95% of its human traffic.
+
+    One row per system, with that `floor_version`, all its rows, the `rows_below` the floor and its number of
+    versions.
+    """
     return traffic.support_floor(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def top_device_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's five models with the most visitors, for choosing test devices."""
+    """Rank each brand's five models with the most human visitors, for choosing test devices.
+
+    One row per brand and rank, with the model's distinct visitors and those of the whole brand.
+    """
     return traffic.top_models(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def cross_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signed-in accounts by the device categories that they use and the one that they used first."""
+    """Count signed-in accounts by the mix of Desktop, Mobile and Tablet that they use.
+
+    One row per mix, like 'Desktop+Mobile', and category used first, with its accounts and their share of all.
+    """
     return traffic.account_device_mix(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def bot_traffic_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each page's traffic comes from known bots, those that pose as phones included."""
+    """Show how much of each page's traffic comes from known bots.
+
+    One row per page, with its hits, the bots' hits and share, the `disguised_hits` of bots that pose as a
+    person's device, and the busiest bot.
+    """
     return traffic.bots_by_page(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def undeclared_bot_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors that load 30 pages within a minute although their agent isn't stored as a bot's."""
+    """Find visitors that load 30 pages within a minute although their agent isn't stored as a bot's.
+
+    One row per such visitor and agent, with the most hits in any 60 seconds, when those began, and all its
+    hits.
+    """
     return scrapers.bursts(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))
 
 
 def agent_rotation_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses that show ten or more agents within an hour, as scrapers that flood the lookup do."""
+    """Find addresses that show ten or more agents within a clock hour, as scrapers that flood the lookup do.
+
+    One row per such address and hour, with its agents, rows and visitors. `own_agents`, which no other address
+    ever shows, tell a scraper from a shared gateway.
+    """
     return scrapers.agent_rotation(read_table(spark, data_dir, "page_hits"))

@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The measured size up to which a dimension is broadcast.
 BROADCAST_BYTES = "spark.devicebook.broadcastBytes"
+# The number of rows beyond which one key of a shuffled join is split between tasks.
 HOT_KEY_ROWS = "spark.devicebook.hotKeyRows"
-_TUNING_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 100_000}
+_TUNING_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 20_000}
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation is slow for wide expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,7 +28,7 @@ _SESSION_DEFAULTS = {
 def build_session(
     app_name: str = "devicebook", master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session for the jobs. They also run unchanged on any session of the caller's."""
+    """Start a session for unattended runs. The jobs also run unchanged on any session of the caller's."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

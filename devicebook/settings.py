@@ -37,6 +37,24 @@ class SourceSettings:
         _require(self, "table", "agent_field", "timestamp_field", "partition_field")
 
 
+@dataclass(frozen=True)
+class WatermarkSettings:
+    """Where an incremental refresh starts reading. By default that is the day of the newest stored sighting.
+
+    Attributes:
+        lookback_days: Start this many days earlier, to catch hits that arrived late into old partitions.
+        ignore_future: Disregard sightings later than the run. Otherwise one stored agent whose clock
+            was years ahead makes every later refresh find nothing.
+    """
+
+    lookback_days: int = 0
+    ignore_future: bool = False
+
+    def __post_init__(self) -> None:
+        if not isinstance(self.lookback_days, int) or self.lookback_days < 0:
+            raise SettingsError("lookback_days must be a whole number that isn't negative")
+
+
 @dataclass(frozen=True)
 class RefreshSettings:
     """One lookup and its sources.
@@ -48,6 +66,7 @@ class RefreshSettings:
         location: Where a newly created namespace keeps its files; by default in the warehouse.
         batch_size: Agents per batch.
         ordered_batches: Store batches oldest first and keep finished ones, instead of writing once.
+        watermark: Where an incremental refresh starts reading.
     """
 
     sources: tuple[SourceSettings, ...] = ()
@@ -56,6 +75,7 @@ class RefreshSettings:
     location: str | None = None
     batch_size: int = BATCH_SIZE
     ordered_batches: bool = False
+    watermark: WatermarkSettings = WatermarkSettings()
 
     def __post_init__(self) -> None:
         _require(self, "sources", "namespace", "table")
@@ -68,25 +88,32 @@ class RefreshSettings:
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> RefreshSettings:
-        """Settings from parsed JSON, in which `sources` is a list of objects."""
+        """Settings from parsed JSON, in which `sources` is a list of objects and `watermark` an object."""
         sources = tuple(_build(SourceSettings, source) for source in values.get("sources", ()))
-        return _build(cls, {**values, "sources": sources})
+        watermark = _build(WatermarkSettings, values.get("watermark", {}))
+        return _build(cls, {**values, "sources": sources, "watermark": watermark})
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> RefreshSettings:
-        """Settings for one source, from variables like `DEVICEBOOK_SOURCE_AGENT_FIELD` and `DEVICEBOOK_TABLE`."""
-
-        def given(kind: type, prefix: str) -> dict[str, Any]:
-            variables = {field.name: f"{prefix}_{field.name.upper()}" for field in fields(kind)}
-            return {name: environment[variable] for name, variable in variables.items() if variable in environment}
-
-        values = given(cls, "DEVICEBOOK")
-        for name in values.keys() & {"batch_size", "ordered_batches"}:
-            try:
-                values[name] = json.loads(values[name].lower())
-            except json.JSONDecodeError as error:
-                raise SettingsError(f"{name} can't be {values[name]!r}") from error
-        return cls.from_mapping({**values, "sources": [given(SourceSettings, "DEVICEBOOK_SOURCE")]})
+        """Settings for one source, from variables like `DEVICEBOOK_TABLE` and `DEVICEBOOK_SOURCE_AGENT_FIELD`."""
+        values = _variables(cls, "DEVICEBOOK", environment)
+        values["sources"] = [_variables(SourceSettings, "DEVICEBOOK_SOURCE", environment)]
+        values["watermark"] = _variables(WatermarkSettings, "DEVICEBOOK_WATERMARK", environment)
+        return cls.from_mapping(values)
+
+
+def _variables(kind: type, prefix: str, environment: Mapping[str, str]) -> dict[str, Any]:
+    """The fields of a settings class that the environment gives, with numbers and flags converted."""
+    values = {}
+    for field in fields(kind):
+        text = environment.get(f"{prefix}_{field.name.upper()}")
+        if text is None:
+            continue
+        try:
+            values[field.name] = json.loads(text.lower()) if isinstance(field.default, int) else text
+        except json.JSONDecodeError as error:
+            raise SettingsError(f"{field.name} can't be {text!r}") from error
+    return values
 
 
 def _build(kind: type, values: Mapping[str, Any]) -> Any:

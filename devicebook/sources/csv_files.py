@@ -6,11 +6,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from devicebook.functions.csv_text import write_flag
 from devicebook.sources.scratch import unique_name
-from devicebook.sources.tables import WriteMode, write_table
+from devicebook.sources.tables import WriteMode, current_rows, table_exists, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,8 @@ _READ_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]'+00:00'"
 
 @dataclass(frozen=True)
 class Upload:
+    """The folder that holds an upload's CSV files, and the number of rows loaded from them."""
+
     staged_at: str
     rows_loaded: int
 
@@ -36,8 +38,9 @@ class Upload:
 def stage_csv(rows: DataFrame, staging_dir: str, name: str = "upload") -> str:
     """Write CSV files with headers into a new folder under `staging_dir`, and return its path."""
     folder = f"{staging_dir.rstrip('/')}/{unique_name(name.removesuffix('.csv'))}.csv"
-    flags = {column: F.initcap(rows[column].cast("string")) for column, kind in rows.dtypes if kind == "boolean"}
+    flags = {column: write_flag(rows[column]) for column, kind in rows.dtypes if kind == "boolean"}
     rows.withColumns(flags).write.options(**_DIALECT, timestampNTZFormat=_WRITTEN_TIME, quoteAll=True).csv(folder)
+    log.info("Staged CSV files in %s", folder)
     return folder
 
 
@@ -51,11 +54,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, l
     return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
 
 
-def upload_via_csv(
-    rows: DataFrame, staging_dir: str, table: str, mode: WriteMode | str = WriteMode.EMPTY
-) -> Upload:
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    mode: WriteMode | str = WriteMode.EMPTY,
+    schema: StructType | None = None,
+) -> int:
+    """Load CSV files into a table, and return the number of rows.
+
+    Without a schema the files are read against the table's. Only for a new table are the types detected.
+    """
+    if schema is None and table_exists(spark, table):
+        schema = current_rows(spark, table).schema
+    return write_table(read_csv(spark, path, schema), table, mode)
+
+
+def upload_via_csv(rows: DataFrame, staging_dir: str, table: str, mode: WriteMode | str = WriteMode.EMPTY) -> Upload:
     """Stage rows as CSV and load the staged files into a table. Only empty text changes, into null."""
     folder = stage_csv(rows, staging_dir, table)
-    loaded = write_table(read_csv(rows.sparkSession, folder, rows.schema), table, mode)
-    log.info("Loaded %d rows into %s from %s", loaded, table, folder)
-    return Upload(folder, loaded)
+    return Upload(folder, load_csv(rows.sparkSession, folder, table, mode, rows.schema))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def unique_name(label: str) -> str:
+    """A name for a folder, table or view that no other job uses."""
     return f"{label}_{uuid4().hex[:12]}"
 
 
@@ -50,4 +51,5 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, also returning the number of rows."""
     return materialize_measured(rows, label, F.count("*"))

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from enum import Enum
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 
 class WriteMode(str, Enum):
+    """What a load does about rows that the table already has; see `write_table`."""
+
     TRUNCATE = "WRITE_TRUNCATE"
     APPEND = "WRITE_APPEND"
     EMPTY = "WRITE_EMPTY"
@@ -40,6 +42,10 @@ def _quote_value(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def namespace_exists(spark: SparkSession, namespace: str) -> bool:
+    return spark.catalog.databaseExists(quote_name(namespace))
+
+
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if it is missing, in the warehouse unless a location is given."""
     place = f" LOCATION {_quote_value(location)}" if location else ""
@@ -70,6 +76,21 @@ def current_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quote_name(table))
 
 
+def data_files(spark: SparkSession, table: str) -> set[str]:
+    """The names of the table's files. An append only adds files, so these tell its rows from later ones."""
+    return {path.rpartition("/")[2] for path in current_rows(spark, table).inputFiles()}
+
+
+def in_files(names: Collection[str]) -> Column:
+    """Whether a row of `current_rows` lies in one of the named files. As a filter it skips the other files."""
+    return F.col("_metadata.file_name").isin(sorted(names))
+
+
+def rows_added(spark: SparkSession, table: str, earlier_files: Collection[str]) -> DataFrame:
+    """The rows appended since the table's `data_files` were `earlier_files`."""
+    return current_rows(spark, table).where(~in_files(earlier_files))
+
+
 def open_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     """A table named in a setting: Parquet files if the text holds a '/', else a catalog table."""
     if "/" in name_or_path:
@@ -80,6 +101,7 @@ def open_table(spark: SparkSession, name_or_path: str) -> DataFrame:
 
 
 def get_property(spark: SparkSession, table: str, key: str) -> str | None:
+    """A table property, or None if it isn't set."""
     return dict(spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()).get(key)
 
 
@@ -122,7 +144,9 @@ def write_table(
         _replace_contents(spark, writer, table)
     else:
         writer.insertInto(quote_name(table))
-    return written.get["rows"]
+    count = written.get["rows"]
+    log.info("Wrote %d rows to %s", count, table)
+    return count
 
 
 def _replace_contents(spark: SparkSession, writer: DataFrameWriter, table: str) -> None:

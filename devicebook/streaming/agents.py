@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from devicebook.lookup.worklist import absent_from, stored_agents, usable
-from devicebook.operators.joins import Dimension
-from devicebook.parsing.records import Parser, to_lookup_rows
+from devicebook.lookup.refresh import append_absent
+from devicebook.lookup.worklist import stored_agents, usable
+from devicebook.operators.joins import Dimension, absent_keys
+from devicebook.parsing.records import Parser
 from devicebook.schema import AGENT, LAST_SEEN, LOOKUP_SCHEMA
 from devicebook.sources.tables import WriteMode, create_table, current_rows, write_table
-from devicebook.streaming.runner import StreamRun
+from devicebook.streaming.runner import StreamRun, cached
 from devicebook.streaming.upserts import UpsertTable
 
 ALERT_HITS = 10
@@ -27,21 +28,25 @@ def append_new_agents(hits: DataFrame, parser: Parser, table: str, run: StreamRu
     create_table(hits.sparkSession, table, LOOKUP_SCHEMA)
 
     def handle(batch: DataFrame, _: int) -> None:
-        agents = batch.groupBy(AGENT).agg(F.max("event_ts").alias(LAST_SEEN))
-        new = absent_from(agents, current_rows(batch.sparkSession, table))
-        write_table(to_lookup_rows(parser.parse(new)), table, WriteMode.APPEND)
+        append_absent(batch, parser, table)
 
-    return run.start(usable(hits).select(AGENT, "event_ts"), handle)
+    return run.start(usable(hits).select(AGENT, F.col("event_ts").alias(LAST_SEEN)), handle)
 
 
 def track_sightings(hits: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
-    """Keep each agent's first and last sighting and its number of rows. No hit is too late to count."""
-    sightings = usable(hits).groupBy(AGENT)
-    sightings = sightings.agg(
-        F.min("event_ts").alias("first_seen_timestamp"),
-        F.max("event_ts").alias(LAST_SEEN),
-        F.max("received_at").alias("last_received"),
-        F.count("*").alias("hit_rows"),
+    """Keep each agent's first and last sighting and its number of rows. No hit is too late to count.
+
+    The stream's state holds one row per agent, and only the agents that a micro-batch changes are written.
+    """
+    sightings = (
+        usable(hits)
+        .groupBy(AGENT)
+        .agg(
+            F.min("event_ts").alias("first_seen_timestamp"),
+            F.max("event_ts").alias(LAST_SEEN),
+            F.max("received_at").alias("last_received"),
+            F.count("*").alias("hit_rows"),
+        )
     )
     target = UpsertTable(table, sightings.schema, (AGENT,))
     target.create(hits.sparkSession)
@@ -59,22 +64,18 @@ def alert_on_unknown_agents(
     pending_table = f"{table}_pending"
     create_table(hits.sparkSession, table, StructType().add(AGENT, "string").add("hits_at_alert", "long"))
     create_table(hits.sparkSession, pending_table, StructType().add(AGENT, "string").add("hit_id", "long"))
+    known = Dimension.stored(stored_agents(lookup), AGENT, "known_agents")
 
     def handle(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        settled = current_rows(spark, table).select(AGENT).union(lookup.select(AGENT))
-        arrived = Dimension.measured(stored_agents(settled), AGENT, bound=settled).join(batch, "left_anti")
-        seen = (
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(current_rows(spark, pending_table).withColumn("is_new", F.lit(False)))
-            .groupBy(AGENT, "hit_id")
-            .agg(F.min("is_new").alias("is_new"))
-        )
-        counts = seen.groupBy(AGENT).agg(F.count("*").alias("hits_at_alert"))
-        write_table(counts.where(F.col("hits_at_alert") >= least_hits), table, WriteMode.APPEND)
-        # Alerts go first. If the run ends here, the next try skips those agents and stores the rest.
-        alerted = Dimension.measured(current_rows(spark, table).select(AGENT), AGENT)
-        waiting = alerted.join(seen.where("is_new").drop("is_new"), "left_anti", keys_like=batch)
-        write_table(waiting, pending_table, WriteMode.APPEND)
+        pending = current_rows(spark, pending_table)
+        with cached(known.join(batch, "left_anti")) as unknown:
+            counts = unknown.unionByName(pending).groupBy(AGENT).agg(F.count_distinct("hit_id").alias("hits_at_alert"))
+            due = counts.where(F.col("hits_at_alert") >= least_hits)
+            write_table(absent_keys(due, current_rows(spark, table), [AGENT]), table, WriteMode.APPEND)
+            # Alerts go first. If the run ends here, the next try skips those agents and stores the rest.
+            alerted = Dimension.measured(current_rows(spark, table).select(AGENT), AGENT)
+            waiting = absent_keys(alerted.join(unknown, "left_anti"), pending, [AGENT, "hit_id"])
+            write_table(waiting, pending_table, WriteMode.APPEND)
 
     return run.start(usable(hits).select(AGENT, "hit_id"), handle)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,3 +29,12 @@ class StreamRun:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(handle).start()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a micro-batch uses more than once. Their lineage stays, so a lost executor does no harm."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

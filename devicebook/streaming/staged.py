@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devicebook.lookup.staged import accepted_rows, check_files, rejected_files
+from devicebook.operators.joins import absent_keys
 from devicebook.sources.tables import WriteMode, create_table, current_rows, write_table
-from devicebook.streaming.runner import StreamRun
+from devicebook.streaming.runner import StreamRun, cached
 
 
 def load_staged_files(files: DataFrame, table: str, rejects_table: str, run: StreamRun) -> StreamingQuery:
@@ -23,14 +23,11 @@ def load_staged_files(files: DataFrame, table: str, rejects_table: str, run: Str
 
     def handle(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        try:
-            contents = batch.where("status = 'ok'").groupBy("digest").agg(F.first("body").alias("body"))
-            new = contents.join(current_rows(spark, table).select("digest").distinct(), "digest", "left_anti")
+        with cached(batch):
+            contents = batch.where("status = 'ok'").select("digest", "body")
+            new = absent_keys(contents, current_rows(spark, table), ["digest"])
             write_table(accepted_rows(new, "digest"), table, WriteMode.APPEND)
             rejects = rejected_files(batch).join(current_rows(spark, rejects_table), "file_id", "left_anti")
             write_table(rejects, rejects_table, WriteMode.APPEND)
-        finally:
-            batch.unpersist()
 
     return run.start(checked, handle)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from devicebook.functions.clock import hour_start, instant
-from devicebook.lookup.entries import attach, entry_dimension
+from devicebook.functions.clock import HOUR, instant, slice_start
+from devicebook.lookup.entries import entry_dimension, fill_gaps
+from devicebook.operators.joins import absent_keys
 from devicebook.schema import AGENT
 from devicebook.sources.tables import WriteMode, create_table, current_rows, write_table
 from devicebook.streaming.runner import StreamRun
@@ -43,7 +44,7 @@ def enrich_hits(hits: DataFrame, lookup: DataFrame, table: str, run: StreamRun)
             return
         stretch = F.col("received_day").isin(days) & F.col("received_at").between(instant(first), instant(last))
         written = current_rows(batch.sparkSession, table).where(stretch)
-        new = attach(batch, devices).drop(AGENT).distinct().join(written, delivery, "left_anti")
+        new = absent_keys(fill_gaps(devices.join(batch)).drop(AGENT), written, delivery)
         write_table(new, table, WriteMode.APPEND, partition_by=["received_day"])
 
     return run.start(hits.select(*delivery, AGENT, F.col("received_at").cast("date").alias("received_day")), handle)
@@ -61,7 +62,7 @@ def count_devices_hourly(hits: DataFrame, lookup: DataFrame, table: str, run: St
     devices = entry_dimension(lookup, "device_category", "is_bot", reused=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        agents = attach(batch.groupBy("hour_start", AGENT).count(), devices, keys_like=batch.limit(0))
+        agents = fill_gaps(devices.join_even(batch.groupBy("hour_start", AGENT).count()))
         added = agents.selectExpr(*keys, "count AS hit_rows", "if(is_bot, count, 0) AS bot_rows", "true AS changed")
         totals = (
             added.unionByName(target.before(batch.sparkSession, batch_id), allowMissingColumns=True)
@@ -72,4 +73,4 @@ def count_devices_hourly(hits: DataFrame, lookup: DataFrame, table: str, run: St
 
     lead = F.col("event_ts") - F.col("received_at")
     timely = hits.where(lead.between(F.lit(-LATE_ALLOWANCE), F.lit(EARLY_ALLOWANCE)))
-    return run.start(timely.select(hour_start("event_ts").alias("hour_start"), AGENT), handle)
+    return run.start(timely.select(slice_start("event_ts", HOUR).alias("hour_start"), AGENT), handle)

@@ -30,6 +30,7 @@ class UpsertTable:
         return f"{self.name}_changes"
 
     def create(self, spark: SparkSession) -> None:
+        """Create the table and the view if they are missing."""
         create_table(spark, self.changes, StructType([*self.schema, StructField("batch_id", LongType())]))
         spark.sql(f"CREATE VIEW IF NOT EXISTS {quote_name(self.name)} AS {self._newest_sql('true')}")
 

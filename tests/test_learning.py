@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from devicebook.learning.classifier import TEST_FROM
 from devicebook.plans import learning, refresh
 from devicebook.schema import CATEGORIES
 from tests import made_up
@@ -24,7 +23,7 @@ def labels_of(data_dir, column):
     """Each labelled agent's (split, label)."""
     reviews = sorted(rows_of(data_dir, "agent_reviews"), key=lambda row: (row["reviewed_at"], row["review_id"]))
     return {
-        row["user_agent"]: ("train" if row["reviewed_at"] < TEST_FROM else "test", row[column])
+        row["user_agent"]: ("train" if row["reviewed_at"] < learning.TEST_FROM else "test", row[column])
         for row in reviews
         if row[column] in (True, False, *CATEGORIES)
     }

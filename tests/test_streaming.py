@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from devicebook.plans import shop, streams, streams_sql
 from devicebook.plans.shared_sql import ABSENT, last_seen, lookup_rows, parsed
 from devicebook.sources.datasets import read_table, stream_table
-from devicebook.sources.tables import current_rows
+from devicebook.sources.tables import current_rows, data_files, rows_added
 from devicebook.streaming import agents, staged, traffic
 from devicebook.streaming.runner import StreamRun
 from devicebook.streaming.upserts import UpsertTable
@@ -90,8 +90,9 @@ def test_equal_files_are_loaded_once(spark, data_dir):
 
 def test_the_lookup_stream_resumes(spark, awkward_dir, run_in_pieces):
     table, rules = shop.lookup_copy(spark, awkward_dir), shop.rules(spark, awkward_dir)
+    stored_files = data_files(spark, table)
     run_in_pieces("page_hits", lambda hits, run: agents.append_new_agents(hits, rules, table, run))
-    appended = shop.appended_rows(spark, awkward_dir, table).collect()
+    appended = rows_added(spark, table, stored_files).collect()
     check_appended_agents(appended, awkward_dir)
     assert bag(current_rows(spark, table)) == bag(appended) + bag(read_table(spark, awkward_dir, "agent_lookup"))
 
