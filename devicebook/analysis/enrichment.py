@@ -93,5 +93,5 @@ def action_devices(actions: DataFrame, lookup: DataFrame, rules: RuleSet) -> Dat
         F.when(stored, "lookup").otherwise("parsed").alias("origin"),
         *[F.when(stored, filled(name)).otherwise(value).alias(name) for name, value in parsed.items()],
     )
-    described = Dimension.stored(devices, AGENT, "action_devices").join(rows)
+    described = Dimension.stored(devices, AGENT, "action_devices").join_scanned(rows)
     return described.drop(AGENT).fillna({"origin": "none", **dict.fromkeys(parsed, UNKNOWN)})

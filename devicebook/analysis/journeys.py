@@ -114,7 +114,7 @@ def order_devices(
 def browser_changes(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     """How often visitors go from one browser version to another between consecutive hits."""
     release = F.struct(filled("device_browser"), filled("device_browser_version")).alias("release")
-    rows = entry_dimension(lookup, release).join(hits.select("hit_id", "received_at", "visitor_id", AGENT))
+    rows = entry_dimension(lookup, release).join_scanned(hits.select("hit_id", "received_at", "visitor_id", AGENT))
     known = first_deliveries(rows, "visitor_id", "release").where("visitor_id IS NOT NULL AND release IS NOT NULL")
     return (
         timeline.changes(known, "visitor_id", "received_at", "hit_id", "release")

@@ -138,7 +138,7 @@ def account_device_mix(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     devices = entry_dimension(lookup, place.alias("place"), where=place > 0)
     rows = hits.where(F.isnotnull("account_id")).select(AGENT, "account_id", "received_at", "hit_id")
     accounts = (
-        devices.join(rows, "inner")
+        devices.join_scanned(rows, "inner")
         .groupBy("account_id")
         .agg(F.expr("bit_or(shiftleft(1, place)) AS used"), F.expr("min_by(place, (received_at, hit_id)) AS first"))
     )

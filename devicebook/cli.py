@@ -1,37 +1,93 @@
-"""The command line: `refresh` for a scheduler to call, and `run` and `list` for the named jobs."""
+"""The command line: `refresh`, `repair` and `load-csv` keep a lookup; `run` and `list` serve the named jobs."""
 
 from __future__ import annotations
 
 import argparse
-import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
-from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from devicebook import plans
+from devicebook.lookup import maintenance
 from devicebook.lookup.refresh import refresh_lookup
+from devicebook.lookup.worklist import Source
 from devicebook.parsing.community import CommunityRules
 from devicebook.parsing.records import Parser
 from devicebook.parsing.rules import RuleSet
+from devicebook.plans.catalogue import named_jobs, purpose
+from devicebook.schema import LOOKUP_SCHEMA
 from devicebook.session import build_session
 from devicebook.settings import RefreshSettings, SettingsError
-from devicebook.sources.tables import open_table
+from devicebook.sources.csv_files import load_csv
+from devicebook.sources.tables import TableNotEmptyError, WriteMode, open_table, table_exists
 
+log = logging.getLogger(__name__)
 
-def named_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job that a module of `devicebook.plans` defines, by name."""
-    jobs = {}
-    for name in plans.JOB_MODULES:
-        module = import_module(f"{plans.__name__}.{name}")
-        for job_name, job in vars(module).items():
-            if inspect.isfunction(job) and job.__module__ == module.__name__ and not job_name.startswith("_"):
-                jobs[job_name] = job
-    return jobs
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Progress is logged to standard error, and results are printed to standard output."""
+    parser = _argument_parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("devicebook").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except (SettingsError, TableNotEmptyError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _argument_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="devicebook", description="Keep and use a user-agent lookup on Spark.")
+    commands = parser.add_subparsers(required=True)
+
+    lookup = argparse.ArgumentParser(add_help=False)
+    lookup.add_argument("--settings", help="a JSON file; by default settings come from DEVICEBOOK_* variables")
+    rules = lookup.add_mutually_exclusive_group()
+    rules.add_argument("--rules", help="a rule table, by name or path; by default the bundled real-world rules")
+    rules.add_argument("--community-rules", help="a local rule file in the community's regexes.yaml format")
+
+    refresh = commands.add_parser("refresh", parents=[lookup], help="append the agents that the lookup lacks")
+    refresh.set_defaults(command=_refresh)
+
+    repair = commands.add_parser("repair", parents=[lookup], help="mend what append-only refreshes leave behind")
+    repair.add_argument("repair", choices=("backfill", "upsert", "reparse", "compact"))
+    repair.set_defaults(command=_repair)
+
+    load = commands.add_parser("load-csv", help="load CSV files with headers into a table")
+    load.add_argument("path", help="a file, folder or pattern on any Hadoop file system")
+    load.add_argument("table")
+    load.add_argument("--mode", choices=[mode.value for mode in WriteMode], default=WriteMode.EMPTY.value)
+    load.add_argument("--any-columns", action="store_true", help="use the table's columns, or detect a new table's")
+    load.set_defaults(command=_load_csv)
+
+    run = commands.add_parser("run", help="run a named job on a folder of tables")
+    run.add_argument("job", choices=named_jobs(), metavar="job")
+    run.add_argument("data_dir")
+    run.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
+    run.set_defaults(command=_run)
+
+    commands.add_parser("list", help="list the named jobs").set_defaults(command=_list)
+    return parser
+
+
+def _catalog_session() -> SparkSession:
+    """A session for commands whose tables must outlive it."""
+    spark = build_session()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning(
+            "The catalog is kept in memory, so the next run won't know this run's tables and will refuse to "
+            "touch their folders. For scheduled runs use a metastore: spark.sql.catalogImplementation=hive"
+        )
+    return spark
+
+
+def _settings(options: argparse.Namespace) -> RefreshSettings:
+    if options.settings:
+        return RefreshSettings.from_mapping(json.loads(Path(options.settings).read_text(encoding="utf-8")))
+    return RefreshSettings.from_environment()
 
 
 def _agent_parser(spark: SparkSession, options: argparse.Namespace) -> Parser:
@@ -43,15 +99,34 @@ def _agent_parser(spark: SparkSession, options: argparse.Namespace) -> Parser:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    if options.settings:
-        settings = RefreshSettings.from_mapping(json.loads(Path(options.settings).read_text(encoding="utf-8")))
-    else:
-        settings = RefreshSettings.from_environment()
-    spark = build_session()
+    settings = _settings(options)
+    spark = _catalog_session()
     report = refresh_lookup(spark, settings, _agent_parser(spark, options))
     print(json.dumps(asdict(report), default=str))
 
 
+def _repair(options: argparse.Namespace) -> None:
+    settings = _settings(options)
+    spark, table = _catalog_session(), settings.destination
+    if not table_exists(spark, table):
+        raise SettingsError(f"there is no table {table}")
+    if options.repair == "compact":
+        written = maintenance.compact(spark, table)
+    elif options.repair == "reparse":
+        written = maintenance.reparse(spark, table, _agent_parser(spark, options))
+    else:
+        repair = maintenance.backfill if options.repair == "backfill" else maintenance.upsert_last_seen
+        sources = [Source.open(spark, source) for source in settings.sources]
+        written = repair(spark, table, sources, _agent_parser(spark, options))
+    print(json.dumps({"rows_written": written}))
+
+
+def _load_csv(options: argparse.Namespace) -> None:
+    schema = None if options.any_columns else LOOKUP_SCHEMA
+    written = load_csv(_catalog_session(), options.path, options.table, options.mode, schema)
+    print(json.dumps({"rows_written": written}))
+
+
 def _run(options: argparse.Namespace) -> None:
     result = named_jobs()[options.job](build_session(), options.data_dir)
     if options.output:
@@ -62,32 +137,4 @@ def _run(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     for name, job in named_jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="devicebook", description="Keep and use a user-agent lookup on Spark.")
-    commands = parser.add_subparsers(required=True)
-
-    refresh = commands.add_parser("refresh", help="bring a lookup table up to date and print a report as JSON")
-    refresh.add_argument("--settings", help="a JSON file; by default settings come from DEVICEBOOK_* variables")
-    rules = refresh.add_mutually_exclusive_group()
-    rules.add_argument("--rules", help="a rule table, by name or path; by default the bundled real-world rules")
-    rules.add_argument("--community-rules", help="a local rule file in the community's regexes.yaml format")
-    refresh.set_defaults(command=_refresh)
-
-    run = commands.add_parser("run", help="run a named job on a folder of tables")
-    run.add_argument("job", choices=named_jobs(), metavar="job")
-    run.add_argument("data_dir")
-    run.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
-    run.set_defaults(command=_run)
-
-    commands.add_parser("list", help="list the named jobs").set_defaults(command=_list)
-
-    options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("devicebook").setLevel(logging.INFO)
-    try:
-        options.command(options)
-    except SettingsError as error:
-        parser.error(str(error))
+        print(f"{name}: {purpose(job)}")

@@ -13,8 +13,12 @@ def as_column(value: Column | str) -> Column:
 
 
 def sql_text(value: str | None) -> str:
-    """SQL for a string constant. Written in hex, so no quoting or variable substitution can alter it."""
-    return "CAST(NULL AS STRING)" if value is None else f"CAST(X'{value.encode().hex()}' AS STRING)"
+    """SQL for a string constant. Text that quoting or variable substitution could alter is written in hex."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    if "'" in value or "${" in value:
+        return f"CAST(X'{value.encode().hex()}' AS STRING)"
+    return f"r'{value}'"
 
 
 def has_text(value: Column | str) -> Column:

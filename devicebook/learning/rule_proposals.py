@@ -1,9 +1,10 @@
 """New parsing rules, induced from an outside parser's replies about agents that the rules miss.
 
 Every keyword in an agent suggests a rule. A rule is trusted with a label if the replies about all agents
-that hold its keyword agree on that label, which rules out the boilerplate that products share. Each missed
-agent then votes for its best trusted rule, so that one product yields one rule. Rules are matched to
-agents by joining on the keyword, never by trying each of them on every agent.
+that hold its keyword agree on that label, which rules out the boilerplate that products share. The missed
+ones among them, which are all that the rule would change, must agree as well. Each missed agent then votes
+for its best trusted rule, so that one product yields one rule. Rules are matched to agents by joining on
+the keyword, never by trying each of them on every agent.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicebook.analysis.hits import agent_traffic
-from devicebook.functions.aggregates import busiest, total
+from devicebook.functions.aggregates import total
 from devicebook.functions.text import distinct_matches
 from devicebook.lookup.worklist import usable
 from devicebook.operators.joins import Dimension
@@ -56,7 +57,7 @@ def propose_rules(
 ) -> DataFrame:
     """Rows to append to the rule table, each followed by its evidence.
 
-    `supporting_agents` voted for the rule, and `precision` is the share of answers that agree with it.
+    `supporting_agents` voted for the rule, and `precision` is the share of missed agents' answers that it meets.
     `agents_gained` and `hit_rows_gained` are the missed agents in `hits` that it matches, and their rows.
     """
     rules = RuleSet.load(rule_table)
@@ -121,21 +122,24 @@ def _candidates(agents: DataFrame, answer_fields: Mapping[str, str], carried: st
 
 def _trusted(evidence: DataFrame, least_precision: float) -> Dimension:
     """The candidate rules whose agents mostly have an answer, and nearly always the same one: its `label`."""
-    answered = F.when(F.isnotnull("answer"), F.col("count"))
+    answered = F.isnotnull("answer")
     trusted = (
         evidence.groupBy("rule", "answer")
-        .count()
+        .agg(F.count("*").alias("agents"), F.count_if("missed").alias("missed"))
         .groupBy("rule")
         .agg(
-            busiest("answer", "count").alias("label"),
-            F.max(answered).alias("answers"),
-            (F.max(answered) / F.sum(answered)).alias("precision"),
-            total("count").alias("agents"),
+            F.max(F.when(answered, F.struct("agents", "missed", "answer"))).alias("usual"),
+            total("agents").alias("agents"),
+            total("agents", answered).alias("all_answers"),
+            total("missed", answered).alias("missed_answers"),
         )
-        .where((F.col("precision") >= least_precision) & ~F.col("label").isin(*_DENIALS))
-        .where("2 * answers > agents")
+        .withColumn("precision", F.try_divide("usual.missed", "missed_answers"))
+        .where(F.try_divide("usual.agents", "all_answers") >= least_precision)
+        .where((F.col("precision") >= least_precision) & ~F.col("usual.answer").isin(*_DENIALS))
+        .where("2 * usual.agents > agents")
+        .selectExpr("rule", "usual.answer AS label", "usual.agents AS answers", "precision")
     )
-    return Dimension.stored(trusted.drop("agents"), "rule", "trusted_rules")
+    return Dimension.stored(trusted, "rule", "trusted_rules")
 
 
 def _elected(evidence: DataFrame, trusted: Dimension) -> DataFrame:

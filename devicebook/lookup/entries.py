@@ -54,5 +54,9 @@ def fill_gaps(joined: DataFrame) -> DataFrame:
 
 
 def with_devices(rows: DataFrame, lookup: DataFrame, *attributes: str, keys_like: DataFrame | None = None) -> DataFrame:
-    """Add `is_known` and attributes of each row's agent, without losing or multiplying rows."""
-    return fill_gaps(entry_dimension(lookup, *attributes).join(rows, keys_like=keys_like))
+    """Add `is_known` and attributes of each row's agent, without losing or multiplying rows.
+
+    Rows that don't come straight from a table need `keys_like`, as in `Dimension.join`.
+    """
+    devices = entry_dimension(lookup, *attributes)
+    return fill_gaps(devices.join_scanned(rows) if keys_like is None else devices.join(rows, keys_like=keys_like))

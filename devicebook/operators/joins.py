@@ -39,8 +39,8 @@ def absent_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 class Dimension:
     """Rows that many others look up by key, with only a few rows per key themselves.
 
-    A dimension is broadcast if it was measured to be small. Otherwise both sides are shuffled, and the
-    facts of each hot key are spread over several tasks that each get a copy of the key's dimension rows.
+    A dimension is broadcast only if it was measured to be small. Otherwise the facts must be shuffled,
+    and the four ways to join differ in how they keep that shuffle balanced and small.
 
     Attributes:
         rows: The dimension's rows.
@@ -87,27 +87,36 @@ class Dimension:
     def join(self, facts: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join `facts` to the dimension on its key; `how` is left, inner, left_semi or left_anti.
 
+        Each hot key's facts are spread over several tasks that each get a copy of its dimension rows.
         Hot keys are found by sampling `facts`. Where those are expensive to compute, `keys_like`
         offers cheaper rows in which each key is at least as frequent.
         """
-        hot = {} if self.is_small else _hot_keys(facts if keys_like is None else keys_like, self.key)
-        if not hot:
-            return self.join_even(facts, how)
-
-        # The partition number separates identical rows. Unlike a random number, it is the same on a retry.
-        spread = F.xxhash64(F.spark_partition_id(), *[name for name in facts.columns if name != self.key])
-        salted = _with_slot(facts, self.key, hot, salt=F.pmod(spread, F.col("_salts")))
-        copies = _with_slot(self.rows, self.key, hot, salt=F.expr("explode(sequence(0, _salts - 1))"))
-        return salted.join(copies, ["_slot", self.key], how).drop("_slot")
+        hot = None if self.is_small else _hot_keys(facts if keys_like is None else keys_like, self.key)
+        return self.join_even(facts, how) if hot is None else _salted_join(facts, self.rows, self.key, hot, how)
 
     def join_even(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Like `join`, for facts that can't have a hot key because they are already aggregated."""
+        """For facts that can't have a hot key, because they are already aggregated."""
         return facts.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, how)
 
     def join_any_copy(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Like `join`, where repeats of a fact don't matter. They are dropped if the facts must be shuffled."""
+        """For callers to whom repeats of a fact don't matter. They may be dropped before the shuffle."""
         return self.join(facts if self.is_small else facts.distinct(), how, keys_like=facts)
 
+    def join_scanned(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """For facts that come straight from a table, and so are cheaper to read twice than to shuffle.
+
+        The hot keys' dimension rows are broadcast if they are small, so that most facts never move.
+        """
+        hot = None if self.is_small else _hot_keys(facts, self.key)
+        if hot is None:
+            return self.join_even(facts, how)
+        hot_rows, other_rows = _split(self.rows, self.key, hot)
+        if not Dimension.measured(hot_rows, self.key).is_small:
+            return _salted_join(facts, self.rows, self.key, hot, how)
+        hot_facts, other_facts = _split(facts, self.key, hot)
+        others = _salted_join(other_facts, other_rows, self.key, hot, how)
+        return hot_facts.join(F.broadcast(hot_rows), self.key, how).unionByName(others)
+
 
 def _total_bytes(rows: DataFrame) -> Column:
     sizes = [_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema]
@@ -125,30 +134,40 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     return "8"
 
 
-def _hot_keys(facts: DataFrame, key: str) -> dict[int, int]:
-    """The number of salts for each hot key, by the key's hash. Null is a key like any other.
+def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
+    """The `_hash` of each hot key with its number of `_salts`, or None if no key is hot. Null is a key too.
 
-    A key for which the list has no room holds at most 1/20,000 of the rows. The estimate affects only
-    how evenly rows are spread, never which of them join.
+    They are estimated from a sample, which affects only how evenly rows are spread and never which of them
+    join. The list is short enough to broadcast; a key that finds no room in it has at most 1/20,000 of the rows.
     """
     rows_per_salt = tuning(facts.sparkSession, HOT_KEY_ROWS)
     per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
     counts = facts.select(key).sample(per_salt / rows_per_salt, seed=0).groupBy(F.xxhash64(key)).count()
     busiest = counts.where(F.col("count") > per_salt).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return {key_hash: min(math.ceil(count / per_salt), _MAX_SALTS) for key_hash, count in busiest}
+    if not busiest:
+        return None
+    values = [f"({key_hash}L, {min(math.ceil(count / per_salt), _MAX_SALTS)}L)" for key_hash, count in busiest]
+    return F.broadcast(facts.sparkSession.sql(f"VALUES {', '.join(values)} AS hot(_hash, _salts)"))
+
+
+def _split(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, and all others."""
+    is_hot = F.xxhash64(key) == F.col("_hash")
+    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
 
 
-def _with_slot(rows: DataFrame, key: str, hot: dict[int, int], salt: Column) -> DataFrame:
-    """Add `_slot`, the key's hash mixed with a `salt` below `_salts`, the key's number of salts.
+def _salted_join(facts: DataFrame, rows: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
+    """Join on the key and on a slot, which is the key's hash mixed with a salt.
 
     Sorting by the slot first also spares the join from comparing long keys that all begin alike.
     """
-    values = ", ".join(f"({key_hash}L, {salts}L)" for key_hash, salts in hot.items())
-    salt_counts = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot(_hash, _salts)"))
-    return (
-        rows.withColumn("_hash", F.xxhash64(key))
-        .join(salt_counts, "_hash", "left")
-        .fillna(1, ["_salts"])
-        .withColumn("_salt", salt)
-        .select(*rows.columns, F.expr("_hash ^ _salt AS _slot"))
-    )
+
+    def with_slot(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_hash", F.xxhash64(key)).join(hot, "_hash", "left").fillna(1, ["_salts"])
+        return counted.withColumn("_salt", salt).select(*side.columns, F.expr("_hash ^ _salt AS _slot"))
+
+    # The partition number separates identical rows. Unlike a random number, it is the same on a retry.
+    spread = F.xxhash64(F.spark_partition_id(), *[name for name in facts.columns if name != key])
+    salted = with_slot(facts, F.pmod(spread, F.col("_salts")))
+    copies = with_slot(rows, F.expr("explode(sequence(0, _salts - 1))"))
+    return salted.join(copies, ["_slot", key], how).drop("_slot")

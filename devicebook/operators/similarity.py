@@ -59,7 +59,7 @@ def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     return (
         Dimension.stored(vocabulary, "token", "vocabulary")
-        .join(tokens, "inner")
+        .join_scanned(tokens, "inner")
         .groupBy("id", "is_probe", "size")
         .agg(F.sort_array(F.collect_list(F.struct("stored", "code"))).code.alias("core"))
         .where(F.size("core") >= _least_overlap(threshold))

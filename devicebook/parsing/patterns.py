@@ -15,11 +15,18 @@ from pyspark.sql import SparkSession
 from devicebook.functions.text import sql_text
 from devicebook.schema import AGENT
 
-# One element of a plainly written pattern: a literal character or a piece of syntax, and its repetition.
+# One element of a pattern and its repetition. Flags, quoting and nested classes are deliberately not covered.
 _ELEMENT = re.compile(
-    r"(?:(?P<literal>\\[^A-Za-z0-9]|[^\\\[\](){}|*+?.^$])"
-    r"|(?P<syntax>\(\?:|\((?!\?)|[)|.^$]|\\[bBdDnrsStwW]|\[(?:\\[^Qc]|[^\\\[\]])+\]))"
-    r"(?P<repeat>(?:[*+?]|\{[0-9,]+\})*)"
+    r"""
+    (?: (?P<literal> \\[^A-Za-z0-9] | [^\\\[\](){}|*+?.^$] )
+      | (?P<group> \(\?: | \((?!\?) )
+      | (?P<look_around> \(\?<?[=!] )
+      | (?P<ending> [|)] )
+      | [.^$] | \\[AbBdDnrsStwWz] | \\[pP]\{\w+\} | \[ (?: \\[^Qc] | [^\\\[\]] )+ \]
+    )
+    (?P<repeat> (?: [*+?] | \{[0-9,]+\} )* )
+    """,
+    re.VERBOSE,
 )
 
 
@@ -49,18 +56,19 @@ def _group_keywords(elements: Iterator[re.Match[str]]) -> list[str]:
     chosen: list[str] = []
     options, run = [], ""
     for element in elements:
-        literal, syntax, repeat = element.groups()
-        if literal and not repeat:
-            run += literal[-1]
+        if element["literal"] and not element["repeat"]:
+            run += element["literal"][-1]
             continue
         options, run = [*options, [run]], ""
-        if syntax in ("(", "(?:"):
+        if element["group"]:
             options.append(_group_keywords(elements))
-        elif syntax in ("|", ")"):
+        elif element["look_around"]:
+            _group_keywords(elements)
+        elif element["ending"]:
             chosen += max(options, key=lambda texts: min(map(len, texts)))
             options = []
-        if syntax == ")":
-            return [""] if repeat else chosen
+            if element["ending"] == ")":
+                return [""] if element["repeat"] else chosen
     return [""]
 
 

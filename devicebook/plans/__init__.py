@@ -5,16 +5,3 @@ To keep tables of your own, call the functions that these jobs are made of.
 
 Beside most modules lies one ending in `_sql`, which states the same results in DuckDB's SQL for the tests.
 """
-
-JOB_MODULES = (
-    "refresh",
-    "maintenance",
-    "loading",
-    "monitoring",
-    "rules",
-    "traffic",
-    "journeys",
-    "streams",
-    "estimates",
-    "learning",
-)

@@ -14,12 +14,12 @@ from devicebook.sources.tables import WriteMode, current_rows, table_exists, wri
 
 log = logging.getLogger(__name__)
 
-# RFC 4180. Spark's defaults would escape with backslashes, trim values and rewrite quoted line breaks.
+# RFC 4180. Spark's defaults would escape with backslashes, trim values, and drop a NUL beside a quote.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -44,13 +44,13 @@ def stage_csv(rows: DataFrame, staging_dir: str, name: str = "upload") -> str:
     return folder
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with headers; empty fields are null and a malformed record fails the read.
 
-    Without a schema the types are detected from the values, which turns a version '17.10' into 17.1.
+    A file's lines may end in LF or CRLF, and that line end reads as LF inside quotes. Without a schema
+    the types are detected from the values, which turns a version '17.10' into 17.1.
     """
-    options = {**_DIALECT, "lineSep": line_end, "timestampNTZFormat": _READ_TIME}
-    reader = spark.read.options(**options, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, timestampNTZFormat=_READ_TIME, multiLine=True, mode="FAILFAST")
     return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
 
 

@@ -44,7 +44,7 @@ def enrich_hits(hits: DataFrame, lookup: DataFrame, table: str, run: StreamRun)
             return
         stretch = F.col("received_day").isin(days) & F.col("received_at").between(instant(first), instant(last))
         written = current_rows(batch.sparkSession, table).where(stretch)
-        new = absent_keys(fill_gaps(devices.join(batch)).drop(AGENT), written, delivery)
+        new = absent_keys(fill_gaps(devices.join_scanned(batch)).drop(AGENT), written, delivery)
         write_table(new, table, WriteMode.APPEND, partition_by=["received_day"])
 
     return run.start(hits.select(*delivery, AGENT, F.col("received_at").cast("date").alias("received_day")), handle)

@@ -20,10 +20,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Half an hour off UTC, with daylight saving: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("devicebook-tests", "local[*]", config)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("devicebook-tests", "local[*,2]", config)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -95,7 +95,8 @@ def test_clusters_are_tight_and_have_one_example_each(spark, data_dir):
     assert bag((row.user_agent, row.hit_rows, row.is_example) for row in rows) == bag(expected)
     assert set(clusters) <= set(range(1, 21))
     assert len({(words[row.user_agent], row.cluster_no) for row in rows}) == len(set(words.values()))
-    assert sum(spread([words[agent] for agent in agents]) for agents in clusters.values()) <= 0.6 * spread(words.values())
+    within_clusters = sum(spread([words[agent] for agent in agents]) for agents in clusters.values())
+    assert within_clusters <= 0.6 * spread(words.values())
 
 
 def test_proposed_rules_fit_the_rule_table_and_gain_what_they_claim(spark, data_dir):
@@ -110,6 +111,22 @@ def test_proposed_rules_fit_the_rule_table_and_gain_what_they_claim(spark, data_
             assert (rule.agents_gained, rule.hit_rows_gained) == (len(gained), sum(map(weights.get, gained)))
 
 
+def test_no_rule_is_proposed_that_is_wrong_about_the_agents_it_would_change(spark, tmp_path):
+    replies = [
+        {"user_agent": f"{product}/{number} ({device})", "is_mobile": is_mobile}
+        for product, device, is_mobile, agents in [
+            ("Chat", "Phone", True, 95),
+            ("Chat", "Odd handset", True, 2),
+            ("Chat", "Slab", False, 3),
+            ("Dialler", "Odd handset", True, 2),
+        ]
+        for number in range(agents)
+    ]
+    folder = made_up.write_folder(tmp_path, parser_records=replies, agent_rules=made_up.RULES)
+    [proposal] = learning.learn_parse_rules(spark, folder).collect()
+    assert proposal.kind == "mobile" and "Dialler" in proposal.pattern
+
+
 def test_proposed_rules_name_unseen_agents_as_the_outside_parser_does(spark, tmp_path):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rules = rows_of(source, "agent_rules")
@@ -130,7 +147,8 @@ def test_proposed_rules_name_unseen_agents_as_the_outside_parser_does(spark, tmp
         outcomes = Counter()
         for reply in halves[True]:
             agent, name = reply["user_agent"], (reply[field] or "").strip()
-            if agent in before and before[agent][attribute] == "Unknown" and name not in ("", "Other", "None", "nan", "n/a"):
+            is_named = name not in ("", "Other", "None", "nan", "n/a")
+            if agent in before and before[agent][attribute] == "Unknown" and is_named:
                 outcomes[{name: "right", "Unknown": "missed"}.get(after[agent][attribute], "wrong")] += 1
         assert outcomes["right"] >= 0.7 * outcomes.total() > 30
         assert outcomes["wrong"] <= 0.02 * outcomes.total()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from devicebook.operators import bloom
 from devicebook.operators.graph import chain_ends, connected_components
-from devicebook.operators.joins import Dimension
+from devicebook.operators.joins import Dimension, absent_keys
 from devicebook.operators.numbering import with_position
 from devicebook.operators.similarity import similar_partners
 from devicebook.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from devicebook.sources.scratch import materialize
-from tests.support import as_if_large, bag, plain_components, session_settings
+from tests.support import as_if_large, bag, plain_components, plan_of, session_settings
 
+JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -25,11 +26,38 @@ def either_path(request, spark):
         yield
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_dimension_joins_like_a_plain_join(spark, either_path, how):
-    facts = spark.range(600).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL WHEN 2 THEN 3 ELSE id END AS key")
-    rows = spark.range(0, 600, 3).selectExpr("nullif(id, 0) AS key", "id * 2 AS value")
-    assert bag(Dimension.measured(rows, "key").join(facts, how)) == bag(facts.join(rows, "key", how))
+@pytest.fixture
+def facts(spark):
+    """Three hot keys, of which one is null and one is in `dimension_rows`, and many rare ones."""
+    return spark.range(600).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL WHEN 2 THEN 3 ELSE id END AS key")
+
+
+@pytest.fixture
+def dimension_rows(spark):
+    return spark.range(0, 600, 3).selectExpr("nullif(id, 0) AS key", "id * 2 AS value")
+
+
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_a_dimension_joins_like_a_plain_join(facts, dimension_rows, either_path, how):
+    dimension, expected = Dimension.measured(dimension_rows, "key"), bag(facts.join(dimension_rows, "key", how))
+    assert bag(dimension.join(facts, how)) == bag(dimension.join_scanned(facts, how)) == expected
+    assert bag(dimension.join_any_copy(facts, how)).keys() == expected.keys()
+
+
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_only_the_hot_keys_of_a_large_dimension_are_broadcast(spark, facts, dimension_rows, how):
+    with session_settings(spark, {BROADCAST_BYTES: 1_000, HOT_KEY_ROWS: 10}):
+        dimension = Dimension.measured(dimension_rows, "key")
+        joined = dimension.join_scanned(facts, how)
+        assert not dimension.is_small and "Union" in plan_of(joined)
+    assert bag(joined) == bag(facts.join(dimension_rows, "key", how))
+
+
+def test_absent_keys_are_an_anti_join_of_the_grouped_rows(facts, dimension_rows):
+    rows = facts.selectExpr("key", "explode(array(1, NULL, 2)) AS time")
+    expected = rows.groupBy("key").max("time").join(dimension_rows, "key", "left_anti")
+    assert bag(absent_keys(rows, dimension_rows.union(dimension_rows), ["key"])) == bag(expected)
+    assert bag(expected)[None, 2] == 1
 
 
 def test_a_dimension_is_measured_in_bytes(spark):

@@ -1,8 +1,15 @@
+"""The two parsers, and the keyword search that guards their patterns."""
+
 import json
+import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from devicebook.parsing.community import CommunityRules
+from devicebook.parsing.patterns import found_sql, keywords
 from devicebook.parsing.records import to_lookup_rows
 from devicebook.parsing.rules import RuleSet
 from devicebook.plans import refresh, rules, shop
@@ -32,7 +39,9 @@ REAL_WORLD = {
     f"Mozilla/5.0 (X11; CrOS x86_64 14541.0.0) {_WEBKIT} Chrome/119.0.0.0 Safari/537.36": (
         "Chrome|119.0.0|Chrome OS|14541.0.0|Unknown|Unknown|False|False|Desktop"
     ),
-    f"{_IPHONE} Version/17.1 Mobile/15E148 Safari/604.1": "Mobile Safari|17.1|iOS|17.1.2|Apple|iPhone|True|False|Mobile",
+    f"{_IPHONE} Version/17.1 Mobile/15E148 Safari/604.1": (
+        "Mobile Safari|17.1|iOS|17.1.2|Apple|iPhone|True|False|Mobile"
+    ),
     f"{_IPHONE} CriOS/120.0.6099.119 Mobile/15E148 Safari/604.1": (
         "Chrome Mobile iOS|120.0.6099|iOS|17.1.2|Apple|iPhone|True|False|Mobile"
     ),
@@ -90,6 +99,57 @@ def test_patterns_are_judged_by_java_and_an_invalid_one_matches_nothing(spark, t
     assert [row.status for row in sorted(rules.rule_usage(spark, folder).collect())] == ["unused"] * 3 + ["live"]
 
 
+@pytest.mark.parametrize(
+    ("pattern", "expected"),
+    [
+        (r"[Bb]ot/", ["ot/"]),
+        (r"; (Slab [^;)]*?)(?: Build/|[;)])", ["Slab "]),
+        (r"\((?:Phone|Slab_\d+);", ["Phone", "Slab_"]),
+        (r"(?<!Longer word)Wrens?", ["Wren"]),
+        (r"Wren|\d", []),
+        (r"(?i)wren", []),
+    ],
+)
+def test_keywords_are_the_longest_texts_that_a_match_needs(pattern, expected):
+    assert keywords(pattern) == expected
+
+
+def _compound_patterns(parts):
+    opening, repeat = st.sampled_from(["(", "(?:", "(?=", "(?!"]), st.sampled_from(["", "", "?", "*", "+", "{0,2}"])
+    sequences = st.lists(parts, max_size=3)
+    return sequences.map("".join) | sequences.map("|".join) | st.builds("{}{}){}".format, opening, parts, repeat)
+
+
+_ATOMS = st.sampled_from(["a", "b", "ab", "ba?", "a*b", r"\.", r"\(", ".", "[a|]", "[^)]", r"\w", "^", "$"])
+
+
+@settings(max_examples=2_000, deadline=None, derandomize=True, database=None)
+@given(st.recursive(_ATOMS, _compound_patterns, max_leaves=6), st.lists(st.text("ab.(", max_size=5), min_size=10))
+def test_no_match_lacks_all_the_keywords(pattern, texts):
+    for text in filter(re.compile(pattern).search, texts):
+        assert any(keyword in text for keyword in keywords(pattern) or [""])
+
+
+def test_the_keyword_search_never_hides_a_match_of_java_only_syntax(spark):
+    patterns = [
+        r"(?i)WREN",
+        r"(?x) W r e n",
+        r"[x[W]y]ren",
+        r"[A-Z&&[^x]]ren",
+        r"[^]xyz]ren",
+        r"\QWren\E/",
+        r"\x57ren",
+        r"\u0057ren",
+        r"\p{Lu}ren",
+        r"M(o)\1r",
+        r"(?<name>W)(?>re)n",
+        r"it's|\$\{x}|Wren",
+        "\\\\?\n?Wren",
+    ]
+    agent = literal_rows(spark, [("Wren/1 (Moor)",)], "user_agent string")
+    assert all(agent.select(*[F.expr(found_sql(pattern)) for pattern in patterns]).first())
+
+
 def test_a_thousand_rules_still_compile(spark):
     table = spark.range(1000).selectExpr("id", "'browser'", "int(id)", "concat('^App', id, '/([0-9]+)')", "string(id)")
     parser = RuleSet.load(table.toDF(*[column.split()[0] for column in SCHEMAS["agent_rules"].split(",")]))

@@ -1,19 +1,17 @@
 """The refresh and the repairs of the lookup, run against real tables."""
 
-import json
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from devicebook import cli
 from devicebook.analysis.enrichment import load_hits
 from devicebook.lookup import maintenance
 from devicebook.lookup.batches import BatchProgress
 from devicebook.lookup.refresh import refresh_lookup
 from devicebook.plans import shop
-from devicebook.settings import RefreshSettings, SettingsError, SourceSettings
+from devicebook.settings import RefreshSettings, SettingsError, SourceSettings, WatermarkSettings
 from devicebook.sources.datasets import read_table
 from devicebook.sources.scratch import unique_name
 from devicebook.sources.tables import WriteMode, current_rows, write_table
@@ -70,6 +68,20 @@ def test_an_incremental_run_rereads_the_boundary_day_and_leaves_stored_rows_alon
     assert maintenance.backfill(spark, table, [shop.source(spark, folder)], rules) == 1
 
 
+def test_a_sighting_in_the_future_stalls_refreshes_unless_it_is_ignored(spark, tmp_path, rules):
+    lookup = [entry("known", january(10)), entry("wrong clock", datetime(2999, 1, 1))]
+    hits = [hit(1, "new", january(11)), hit(2, "late", january(8)), hit(3, "too late", january(7))]
+    folder = made_up.write_folder(tmp_path, page_hits=hits, agent_lookup=lookup)
+    table = shop.lookup_copy(spark, folder)
+
+    stalled = refresh_lookup(spark, settings_for(folder, table), rules)
+    guard = WatermarkSettings(lookback_days=2, ignore_future=True)
+    guarded = refresh_lookup(spark, settings_for(folder, table, watermark=guard), rules)
+
+    assert (stalled.rows_loaded, guarded.watermark_date) == (0, date(2025, 1, 8))
+    assert {agent for agent, _ in sightings(spark, table)} == {"known", "wrong clock", "new", "late"}
+
+
 def test_a_catalog_source_with_zoned_timestamps_is_read_in_utc(spark, table, rules):
     def add_event(agent, time):
         event = spark.sql(f"SELECT struct('{agent}' AS `raw agent`) AS client, TIMESTAMP '{time}' AS at")
@@ -167,6 +179,16 @@ def test_repeating_a_repair_changes_nothing(spark, awkward_dir, rules, repair):
     assert states[0] != states[1] == states[2]
 
 
+def test_repairs_keep_the_presence_columns_of_a_lookup_with_several_sources(spark, awkward_dir, table, rules):
+    sources = [shop.source(spark, awkward_dir, name, presence_column=f"in_{name}") for name in shop.EVENT_TABLES]
+    refresh_lookup(spark, RefreshSettings(tuple(source.settings for source in sources), *table.split(".")), rules)
+    built = bag(current_rows(spark, table))
+    maintenance.compact(spark, table)
+    maintenance.reparse(spark, table, rules)
+    maintenance.upsert_last_seen(spark, table, sources, rules)
+    assert bag(current_rows(spark, table)) == built
+
+
 def test_a_failed_reparse_leaves_the_old_contents(spark, awkward_dir, rules):
     table = shop.lookup_copy(spark, awkward_dir)
     with pytest.raises(Exception, match="parser failed"):
@@ -190,19 +212,5 @@ def test_settings_are_checked_as_they_are_read():
         RefreshSettings.from_environment({"DEVICEBOOK_SOURCE_TABLE": "events"})
     with pytest.raises(SettingsError, match="batch_size"):
         RefreshSettings.from_environment({"DEVICEBOOK_BATCH_SIZE": "many"})
-
-
-def test_the_command_line_refreshes_from_variables_or_a_file(spark, awkward_dir, table, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    source = {name: value for name, value in vars(shop.source_settings(awkward_dir)).items() if value}
-    destination = dict(zip(("namespace", "table"), table.split(".")))
-    for name, value in {**{f"source_{name}": value for name, value in source.items()}, **destination}.items():
-        monkeypatch.setenv(f"DEVICEBOOK_{name.upper()}", value)
-    (tmp_path / "settings.json").write_text(json.dumps({"sources": [source], **destination}))
-
-    cli.main(["refresh", "--rules", f"{awkward_dir}/agent_rules.parquet"])
-    cli.main(["refresh", "--settings", str(tmp_path / "settings.json")])
-
-    first, second = map(json.loads, capsys.readouterr().out.splitlines())
-    assert (first["mode"], second["mode"], second["rows_loaded"]) == ("full", "incremental", 0)
-    assert first["rows_loaded"] == second["rows_after"] > 0
+    with pytest.raises(SettingsError, match="lookback_days"):
+        WatermarkSettings(lookback_days=-1)

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from devicebook.cli import named_jobs
+from devicebook.plans.catalogue import named_jobs
 from tests.support import bag, run_sql
 
 

@@ -1,3 +1,5 @@
+"""Staged CSV files, against a plain character-by-character reader."""
+
 import re
 
 from hypothesis import given, settings

@@ -128,7 +128,8 @@ def test_the_alert_stream_resumes(spark, awkward_dir, table, run_in_pieces):
 def test_the_file_stream_resumes(spark, awkward_dir, table, run_in_pieces):
     rejects = f"{table}_rejects"
     run_in_pieces("staged_files", lambda files, run: staged.load_staged_files(files, table, rejects, run))
-    verdicts = [(file["file_id"], plain_csv.verdict(file["content"])[0]) for file in rows_of(awkward_dir, "staged_files")]
+    files = rows_of(awkward_dir, "staged_files")
+    verdicts = [(file["file_id"], plain_csv.verdict(file["content"])[0]) for file in files]
     assert bag(current_rows(spark, table).drop("digest")) == staged_rows(awkward_dir)
     assert bag(current_rows(spark, rejects).select("file_id", "reason")) == bag(v for v in verdicts if v[1] != "ok")
 
