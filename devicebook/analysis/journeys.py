@@ -96,7 +96,7 @@ def order_devices(
     probes = orders.where(traceable)
     buyers = Dimension.measured(probes.select("visitor_id").distinct(), "visitor_id", bound=probes)
     views = usable(hits).selectExpr("visitor_id", "event_ts AS occurred_at", "hit_id", "received_at", AGENT)
-    views = buyers.join(views.dropna(), "left_semi")
+    views = buyers.join_scanned(views.dropna(), "left_semi")
     traced = timeline.as_of(probes, views, "visitor_id", "occurred_at", ["hit_id", "received_at", AGENT])
 
     recent = F.col("latest.occurred_at") >= F.col("occurred_at") - F.lit(window)

@@ -1,8 +1,8 @@
 """Ordered operations on each key's events.
 
-A window over a whole key would put a busy visitor's events into one task. Here every window over
-events covers one key in one slice of time. A window over a whole key sees only a row or two per
-slice, so its size is set by the calendar and not by the traffic. Events without a time are left out.
+A window over a whole key would put a busy visitor's events into one task. Here the events are cut into
+slices, and a window over events covers one key in one slice. A window over a whole key then stitches the
+slices together, and sees only a row or two of each. Times must not be null.
 """
 
 from __future__ import annotations
@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 
 from devicebook.functions.clock import MICROSECOND, epoch_micros, slice_start
 
+# The slice of the operators that first reduce a key's events to one row per instant.
 SLICE = timedelta(minutes=15)
 
 
 def changes(events: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:
-    """The events at which a key's non-null `value` changes, with the `previous` one; null for its first event."""
+    """The events at which a key's non-null `value` changes, with the `previous` one; null for its first event.
+
+    The slices are the partitions of a range sort, which are even however many events share a key and a time.
+    """
+    sliced = events.repartitionByRange(key, time, tiebreak).withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, tiebreak)
-    marked = events.withColumn("_slice", slice_start(time, SLICE)).withColumns(
+    marked = sliced.withColumns(
         {"previous": F.lag(value).over(in_slice), "_closes": F.lead(time).over(in_slice).isNull()}
     )
     differs = ~F.equal_null(value, "previous")

@@ -69,7 +69,7 @@ def alert_on_unknown_agents(
     def handle(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         pending = current_rows(spark, pending_table)
-        with cached(known.join_scanned(batch, "left_anti")) as unknown:
+        with cached(known.join_scanned(batch, "left_anti").distinct()) as unknown:
             counts = unknown.unionByName(pending).groupBy(AGENT).agg(F.count_distinct("hit_id").alias("hits_at_alert"))
             due = counts.where(F.col("hits_at_alert") >= least_hits)
             write_table(absent_keys(due, current_rows(spark, table), [AGENT]), table, WriteMode.APPEND)

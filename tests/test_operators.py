@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from devicebook.operators import bloom
+from devicebook.operators import bloom, timeline
 from devicebook.operators.graph import chain_ends, connected_components
 from devicebook.operators.joins import Dimension, absent_keys
 from devicebook.operators.numbering import with_position
@@ -86,6 +86,17 @@ def test_positions_run_on_across_partitions(spark):
     assert bag(numbered) == bag((*row, place) for place, row in enumerate(expected, start=1))
 
 
+def test_changes_are_found_across_the_slices_of_a_flood_at_one_instant(spark):
+    columns = ["if(id % 3 = 0, id % 50, NULL) AS key", "id div 4000 AS time", "id", "pmod(hash(id), 3) AS value"]
+    events, last_values, expected = spark.range(5_000).selectExpr(*columns), {}, []
+    for event in events.collect():
+        if last_values.get(event.key) != event.value:
+            expected.append((*event, last_values.get(event.key)))
+        last_values[event.key] = event.value
+    with session_settings(spark, NO_COALESCING):
+        assert bag(timeline.changes(events, "key", "time", "id", "value")) == bag(expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark, either_path):
     draw = random.Random(0)
     edges = [(node, node + 1) for node in range(300)] + [(1_000, leaf) for leaf in range(1_001, 1_300)]
