@@ -59,6 +59,7 @@ def heavy_agents(hits: DataFrame, least_per_mille: int = 5) -> DataFrame:
     candidates = rows.coalesce(_MAX_SUMMARIES).freqItems(["hash"], support).collect()[0][0]
     is_candidate = F.expr(f"hash IN ({', '.join(map(str, candidates))})" if candidates else "false")
     counts = rows.groupBy(F.when(is_candidate, F.col(AGENT)).alias(AGENT)).agg(F.count("*").alias("estimated_rows"))
+    # The window holds one row per candidate, of which there are at most 1 / support.
     return counts.selectExpr("*", "sum(estimated_rows) OVER () AS total_rows").where(
         F.isnotnull(AGENT) & (F.col("estimated_rows") * 1000 >= F.col("total_rows") * least_per_mille)
     )

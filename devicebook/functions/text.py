@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
+    """A column, whether it is given as one or by its name."""
     return F.col(value) if isinstance(value, str) else value
 
 

@@ -14,11 +14,12 @@ from devicebook.operators.numbering import with_position
 from devicebook.parsing.records import Parser, to_lookup_rows
 from devicebook.schema import AGENT, LAST_SEEN
 from devicebook.settings import BATCH_SIZE
-from devicebook.sources.tables import WriteMode, write_table
+from devicebook.sources.tables import append_in_order
 
 log = logging.getLogger(__name__)
 
-MAX_COMMITS = 32
+MAX_WAVES = 32
+_AGENTS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -63,20 +64,19 @@ class Batches:
     ) -> int:
         """Parse and append the batches in order, all or the first `stop_after`; return the rows written.
 
-        One batch is one task's work, so committing them singly would leave a cluster idle. Each commit
-        takes a run of consecutive batches instead: at least one per core, and enough to finish within
-        `MAX_COMMITS`. A batch never spans two files, so it is stored whole or not at all.
+        One batch is one task's work, so a job per batch would leave a cluster idle. Each job parses a wave
+        of consecutive batches instead: at least one per core, and enough to finish within `MAX_WAVES`.
+        No batch spans two files and the files are published in order, so however the load ends, the table
+        has gained the first so many batches, each of them whole.
         """
         wanted = self.count if stop_after is None else min(stop_after, self.count)
         cores = self.agents.sparkSession.sparkContext.defaultParallelism
-        per_commit = max(cores, math.ceil(wanted / MAX_COMMITS))
+        per_wave = max(cores, math.ceil(wanted / MAX_WAVES))
         written = 0
-        for first in range(1, wanted + 1, per_commit):
-            run = range(first, min(first + per_commit, wanted + 1))
-            agents = self.agents.where(F.col("batch_no").between(run[0], run[-1]))
-            agents = agents.repartition(4 * min(len(run), cores), "batch_no").drop("position", "batch_no")
-            written += write_table(to_lookup_rows(parser.parse(agents)), table, WriteMode.APPEND)
-            for number in run:
+        for first in range(1, wanted + 1, per_wave):
+            wave = range(first, min(first + per_wave, wanted + 1))
+            written += append_in_order(to_lookup_rows(parser.parse(self._in_tasks(wave, cores))), table)
+            for number in wave:
                 total = min(number * self.size, self.agent_count)
                 on_batch(BatchProgress(number, self.count, total - (number - 1) * self.size, total))
         return written
@@ -93,3 +93,10 @@ class Batches:
             F.max(LAST_SEEN).alias("newest_seen"),
             F.count_if("is_bot").alias("bot_rows"),
         )
+
+    def _in_tasks(self, wave: range, cores: int) -> DataFrame:
+        """The agents of a wave, in partitions that each hold consecutive whole batches."""
+        tasks = min(len(wave), max(cores, len(wave) * self.size // _AGENTS_PER_TASK))
+        task = F.expr(f"int((batch_no - {wave[0]}) * {tasks} div {len(wave)})")
+        agents = self.agents.where(F.col("batch_no").between(wave[0], wave[-1]))
+        return agents.repartitionById(tasks, task).drop("position", "batch_no")

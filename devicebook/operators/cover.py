@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Pick:
+    """A chosen token, with the number and the weight of the items that it newly covers."""
+
     token: str
     items: int
     weight: int

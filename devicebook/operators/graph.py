@@ -41,9 +41,10 @@ def connected_components(edges: DataFrame) -> Dimension:
 
 def _lowest_neighbour(graph: DataFrame, seed: int) -> DataFrame:
     """Each node with the lowest-hashed of itself and its neighbours. No two numbers have the same hash."""
-    lower = f"if(xxhash64(node, {seed}) < xxhash64(neighbour, {seed}), node, neighbour)"
+    # As text the seed stays out of the generated code, which every pass can then reuse.
+    lower = f"if(xxhash64('{seed}', node) < xxhash64('{seed}', neighbour), node, neighbour)"
     offers = graph.selectExpr("node", f"{lower} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS component"))
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64('{seed}', offer)) AS component"))
 
 
 def _contracted(graph: DataFrame, names: Dimension) -> DataFrame:

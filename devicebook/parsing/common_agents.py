@@ -1,4 +1,4 @@
-"""A short rule set for today's common browsers, systems, devices and crawlers, under the community's names.
+"""A rule set for today's common browsers, systems, devices and crawlers, under the community's names.
 
 It is the default of `CommunityRules`. For the long tail, give that class the community's full file.
 """
@@ -16,6 +16,10 @@ def _browser(token: str, family: str = "$1", then: str = "") -> dict[str, str]:
     return {"regex": f"({token})[/ ]{_VERSION}{then}", "family_replacement": family}
 
 
+def _unversioned(token: str, family: str = "$1") -> dict[str, str]:
+    return {"regex": f"({token})", "family_replacement": family}
+
+
 def _system(regex: str, family: str = "$1", *version: str) -> dict[str, str]:
     parts = {f"os_v{place}_replacement": part for place, part in enumerate(version, start=1)}
     return {"regex": regex, "os_replacement": family, **parts}
@@ -33,10 +37,13 @@ def _handset(model: str, brand: str, family: str = "$1", prefix: str = "") -> di
 _BROWSERS = [
     _browser("Googlebot(?:-[A-Za-z]+)?|bingbot|BingPreview|Applebot|DuckDuckBot|YandexBot|Baiduspider|Twitterbot"),
     _browser("facebookexternalhit", "FacebookBot"),
-    {"regex": "(AdsBot-Google|Mediapartners-Google|Yahoo! Slurp)"},
+    _unversioned("AdsBot-Google|Mediapartners-Google|Yahoo! Slurp"),
     {"regex": rf"\b([A-Za-z][\w-]{{0,50}}{_CRAWLER})/{_VERSION}"},
     _browser("HeadlessChrome|PhantomJS|Electron"),
     _browser("FBAV", "Facebook"),
+    _unversioned("FBAN/|FB_IAB/", "Facebook"),
+    _unversioned("LinkedInApp", "LinkedIn"),
+    _unversioned("Twitter for iP|TwitterAndroid", "Twitter"),
     _browser("Instagram|Snapchat|Pinterest|WhatsApp"),
     _browser("Line", "LINE"),
     _browser("GSA", "Google"),
@@ -44,12 +51,19 @@ _BROWSERS = [
     _browser("Edge?", "Edge"),
     _browser("Opera Mini"),
     _browser(r"Mobile Safari/\S+ OPR", "Opera Mobile"),
-    _browser("OPR", "Opera"),
+    _browser("Opera Mobi.* Version", "Opera Mobile"),
+    _browser(r"OPR|Opera/9\.80.* Version", "Opera"),
+    _browser("HuaweiBrowser", "Huawei Browser"),
+    _browser("MQQBrowser", "QQ Browser Mobile"),
+    _browser("QQBrowser", "QQ Browser"),
+    _browser("Mobile.* DuckDuckGo", "DuckDuckGo Mobile"),
+    _browser("coc_coc_browser", "Coc Coc"),
+    _browser("PaleMoon", "Pale Moon"),
     _browser("SamsungBrowser", "Samsung Internet"),
     _browser("YaBrowser", "Yandex Browser"),
     _browser("UCBrowser", "UC Browser"),
     _browser("Silk", "Amazon Silk"),
-    _browser("MiuiBrowser|Vivaldi|Brave|Whale|Chromium|SeaMonkey|Thunderbird"),
+    _browser("MiuiBrowser|Vivaldi|Brave|Whale|Chromium|SeaMonkey|Thunderbird|Waterfox|Epiphany|Konqueror"),
     _browser("CriOS", "Chrome Mobile iOS"),
     _browser("FxiOS", "Firefox iOS"),
     _browser(r"(?:Mobile|Tablet); rv:\S+ Gecko/\S+ Firefox", "Firefox Mobile"),
@@ -59,9 +73,11 @@ _BROWSERS = [
     _browser("Chrome", "Chrome Mobile", then=r"\S* Mobile"),
     _browser("Chrome"),
     _browser(r"\(iP(?:hone|ad|od).* Version", "Mobile Safari", then=".* Safari"),
-    {"regex": r"\(iP(?:hone|ad|od).* AppleWebKit", "family_replacement": "Mobile Safari UI/WKWebView"},
+    _unversioned(r"\(iP(?:hone|ad|od).* AppleWebKit", "Mobile Safari UI/WKWebView"),
+    _browser("(?:BB10|BlackBerry|PlayBook);.* Version", "BlackBerry WebKit"),
     _browser("Android", then=".* Safari"),
     _browser("Version", "Safari", then=".* Safari/"),
+    _browser("Macintosh.* AppleWebKit", "Apple Mail", then=r" \(KHTML, like Gecko\)$"),
     _browser("MSIE", "IE"),
     {"regex": r"(Trident)/7\.0.*rv:(\d+)\.(\d+)", "family_replacement": "IE"},
     _browser("python-requests", "Python Requests"),
@@ -102,6 +118,9 @@ _DEVICES = [
     _handset("SM-|GT-|Galaxy ", "Samsung", "Samsung $1", prefix="(?:SAMSUNG )?"),
     _handset("Pixel", "Google"),
     _handset("Nexus [45]", "LG"),
+    _handset("Nexus 6P", "Huawei"),
+    _handset("Nexus 6", "Motorola"),
+    _handset("Nexus 7", "Asus", "Asus $1"),
     _handset("Redmi|POCO|Mi |MI ", "XiaoMi", "XiaoMi $1"),
     _handset("[A-Z]{3}-(?:L|AL|TL|W)", "Huawei", "Huawei $1", prefix="(?:HUAWEI )?"),
     _handset("ONEPLUS ", "OnePlus", "OnePlus $1"),
@@ -110,6 +129,11 @@ _DEVICES = [
     _handset(r"\w", "Lenovo", "Lenovo $1", prefix="Lenovo "),
     _handset(r"\w", "Nokia", "Nokia $1", prefix="Nokia "),
     _handset(r"\w", "LG", "LG $1", prefix="LG-"),
+    _handset(r"\w", "HTC", "HTC $1", prefix="HTC[ _]"),
+    _handset(r"\w", "Asus", "Asus $1", prefix="ASUS[ _]"),
+    _handset(r"\w", "Infinix", "Infinix $1", prefix="Infinix "),
+    _handset(r"\w", "Tecno", "Tecno $1", prefix="TECNO "),
+    _device(r"(?:BB10; |BlackBerry ?)(\w+)", "BlackBerry", "BlackBerry $1"),
     _device(r"; [Mm]oto ([^;/]+?)(?: Build|;|\) AppleWebKit)", "Motorola", "Motorola $1"),
     _device("; KF[A-Z]{2,6}[ ;)]", "Amazon", family="Kindle", model="Kindle"),
     _device(r"(PlayStation (?:\d|Vita))", "Sony"),

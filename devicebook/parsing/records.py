@@ -23,6 +23,8 @@ FACT_FIELDS = ("is_mobile", "is_tablet", "is_pc", "is_touch_capable", "is_bot")
 
 
 class Parser(Protocol):
+    """What the refresh needs of a parser."""
+
     def parse(self, agents: DataFrame) -> DataFrame:
         """Add the text fields and fact fields, uncleaned, to rows that have a `user_agent`."""
 

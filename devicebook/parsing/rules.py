@@ -39,6 +39,8 @@ FACT_KINDS = {
 
 @dataclass(frozen=True)
 class Rule:
+    """A row of the rule table, and whether its pattern has a group that `captures`."""
+
     rule_id: int
     kind: str
     priority: int
@@ -86,6 +88,7 @@ class RuleSet:
         return cleaned(F.expr(first_found_sql(branches, sql_text(None))))
 
     def category(self) -> Column:
+        """The device category that follows from the facts."""
         return device_category(*map(self.matches, ("mobile", "tablet", "pc", "bot")))
 
     def explain(self, agents: DataFrame) -> DataFrame:
@@ -100,6 +103,7 @@ class RuleSet:
         return agents.withColumns({**winners, **facts}).selectExpr("*", *unpacked).drop(*winners)
 
     def parse(self, agents: DataFrame) -> DataFrame:
+        """Add the winning rules' labels and captures, null where there is none, and the five facts."""
         return self.explain(agents).drop(*[f"{kind}_rule_id" for kind in NAMING_KINDS])
 
     def _winner(self, kind: str) -> Column:

@@ -45,6 +45,7 @@ VERDICTS = """(
 
 
 def last_seen(condition: str = "true") -> str:
+    """Each usable agent of the page hits that meet the condition, with its newest sighting."""
     return f"""(
         SELECT user_agent, max(event_ts) AS last_seen_timestamp FROM page_hits
         WHERE {USABLE} AND {condition} GROUP BY user_agent
@@ -85,6 +86,7 @@ def parsed(agents: str) -> str:
 
 
 def lookup_rows(records: str, extra: str = "") -> str:
+    """A parser's fields cleaned into the lookup's columns, followed by `extra` ones."""
     return f"""
         SELECT user_agent,
             {cleaned("browser_family")} AS device_browser, {cleaned("browser_version")} AS device_browser_version,

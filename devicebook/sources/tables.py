@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from enum import Enum
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devicebook.settings import SettingsError
+from devicebook.sources.folders import move_data_files, staging_folder
 from devicebook.sources.scratch import new_folder, unique_name
 
 log = logging.getLogger(__name__)
@@ -128,34 +130,63 @@ def write_table(
     created = not table_exists(spark, table)
     if created:
         create_table(spark, table, rows.schema, partition_by)
-    stored = current_rows(spark, table)
-    if sorted(stored.columns) != sorted(rows.columns):
-        raise ValueError(f"{table} has the columns {stored.columns}, but the load has {rows.columns}")
-    if mode is WriteMode.EMPTY and not created and not stored.isEmpty():
+    elif mode is WriteMode.EMPTY and not current_rows(spark, table).isEmpty():
         raise TableNotEmptyError(f"{table} already has rows")
-
-    rows = rows.to(stored.schema)
     if partition_by:
         # Gives few files per partition, while an oversized partition is still split between tasks.
         rows = rows.hint("rebalance", *partition_by)
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write
     if mode is WriteMode.TRUNCATE and not created:
-        _replace_contents(spark, writer, table)
-    else:
-        writer.insertInto(quote_name(table))
+        return _load(rows, table, _replace_contents)
+    return _load(rows, table, _insert)
+
+
+def append_in_order(rows: DataFrame, table: str) -> int:
+    """Append to an unpartitioned Parquet table so that the rows' partitions appear whole and one after another.
+
+    A plain append moves its files into place in any order, so an interrupted one may leave gaps.
+    """
+    return _load(rows, table, _insert_in_order)
+
+
+def _load(rows: DataFrame, table: str, store: Callable[[DataFrame, str], None]) -> int:
+    """Match the rows to the table's columns by name, `store` them, and count them as they are written."""
+    schema = rows.sparkSession.table(quote_name(table)).schema
+    if sorted(schema.names) != sorted(rows.columns):
+        raise ValueError(f"{table} has the columns {schema.names}, but the load has {rows.columns}")
+    written = Observation()
+    store(rows.to(schema).observe(written, F.count("*").alias("rows")), table)
     count = written.get["rows"]
     log.info("Wrote %d rows to %s", count, table)
     return count
 
 
-def _replace_contents(spark: SparkSession, writer: DataFrameWriter, table: str) -> None:
-    name = quote_name(table)
-    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-    retired = unquote(details["location"]).rstrip("/")
+def _describe(spark: SparkSession, table: str) -> dict[str, Any]:
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)} AS JSON").first()[0])
+    return {"partition_columns": [], **details, "location": unquote(details["location"]).rstrip("/")}
+
+
+def _insert(rows: DataFrame, table: str) -> None:
+    rows.write.insertInto(quote_name(table))
+
+
+def _insert_in_order(rows: DataFrame, table: str) -> None:
+    spark = rows.sparkSession
+    details = _describe(spark, table)
+    if details["provider"].lower() != "parquet" or details["partition_columns"]:
+        raise ValueError(f"{table} isn't an unpartitioned Parquet table")
+    with staging_folder(spark, details["location"]) as staging:
+        rows.write.option("maxRecordsPerFile", 0).parquet(staging)
+        move_data_files(spark, staging, details["location"])
+    spark.catalog.refreshTable(quote_name(table))
+
+
+def _replace_contents(rows: DataFrame, table: str) -> None:
+    spark, name = rows.sparkSession, quote_name(table)
+    details = _describe(spark, table)
+    retired = details["location"]
     folder = f"{retired.rpartition('/')[0]}/{unique_name(details['table_name'])}"
-    writer = writer.format(details["provider"])
-    if details.get("partition_columns"):
+    writer = rows.write.format(details["provider"])
+    if details["partition_columns"]:
         # The catalog keeps a location per partition, so here a whole new table takes over the name.
         successor = quote_name(unique_name(f"{table}_next"))
         writer.partitionBy(details["partition_columns"]).option("path", folder).saveAsTable(successor)

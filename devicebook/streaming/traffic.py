@@ -45,7 +45,8 @@ def enrich_hits(hits: DataFrame, lookup: DataFrame, table: str, run: StreamRun)
         stretch = F.col("received_day").isin(days) & F.col("received_at").between(instant(first), instant(last))
         written = current_rows(batch.sparkSession, table).where(stretch)
         new = absent_keys(fill_gaps(devices.join_scanned(batch)).drop(AGENT), written, delivery)
-        write_table(new, table, WriteMode.APPEND, partition_by=["received_day"])
+        # Only a backlog spans so many days that its rows need regrouping to avoid small files.
+        write_table(new, table, WriteMode.APPEND, partition_by=["received_day"] if len(days) > 2 else [])
 
     return run.start(hits.select(*delivery, AGENT, F.col("received_at").cast("date").alias("received_day")), handle)
 

@@ -69,6 +69,16 @@ REAL_WORLD = {
     f"Mozilla/5.0 (Linux; Android 6.0.1; Nexus 5X) {_WEBKIT} Chrome/120.0.0.0 Mobile Safari/537.36 (Googlebot/2.1)": (
         "Googlebot|2.1|Android|6.0.1|Spider|Smartphone|True|True|Mobile"
     ),
+    "Opera/9.80 (Windows NT 6.1; WOW64) Presto/2.12.388 Version/12.18": (
+        "Opera|12.18|Windows|7|Unknown|Unknown|False|False|Desktop"
+    ),
+    f"{_IPHONE} Mobile/15E148 [LinkedInApp]": "LinkedIn|Unknown|iOS|17.1.2|Apple|iPhone|True|False|Mobile",
+    "Mozilla/5.0 (Macintosh; Intel Mac OS X 10_15_7) AppleWebKit/605.1.15 (KHTML, like Gecko)": (
+        "Apple Mail|605.1.15|Mac OS X|10.15.7|Apple|Mac|False|False|Desktop"
+    ),
+    f"Mozilla/5.0 (Linux; Android 12; Infinix X669 Build/SP1A; wv) {_WEBKIT} Version/4.0 Chrome/119.0 Mobile Safari": (
+        "Chrome Mobile WebView|119.0|Android|12|Infinix|X669|True|False|Mobile"
+    ),
     "curl/8.04.0": "curl|8.4.0|Other|Unknown|Unknown|Unknown|False|False|Unknown",
     "-": "Other|Unknown|Other|Unknown|Unknown|Unknown|False|False|Unknown",
 }
@@ -167,6 +177,7 @@ def test_a_community_rule_file_is_followed(spark, tmp_path, suffix):
         "user_agent_parsers": [
             {"regex": "broken("},
             {"regex": r"(Wren)Beta/(\d+)", "family_replacement": "$1 (beta)", "v2_replacement": "b"},
+            {"regex": r"(Lark)", "family_replacement": "$10 \\ $ $9!"},
             {"regex": r"(Wren)/(\d+)\.(\d+)(?:\.(\d+)|)"},
         ],
         "os_parsers": [{"regex": r"(\d+) Moor", "os_replacement": "Moor", "os_v1_replacement": "$1"}],
@@ -178,6 +189,7 @@ def test_a_community_rule_file_is_followed(spark, tmp_path, suffix):
     path.write_text(dump(lists))
     expected = {
         "WrenBeta/3 (7 Moor; SLAB)": "Wren (beta)|3.b|Moor|7|Slabs|SLAB|False|False|Unknown",
+        "Lark Lark": "Lark0 \\ $ !|Unknown|Other|Unknown|Unknown|Unknown|False|False|Unknown",
         "Wren/1.2 (x; Slab4)": "Wren|1.2|Other|Unknown|Slabs|Slab 4|False|False|Unknown",
     }
     assert attributes(spark, CommunityRules.from_file(spark, str(path)), expected) == expected

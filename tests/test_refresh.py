@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from devicebook.analysis.enrichment import load_hits
 from devicebook.lookup import maintenance
-from devicebook.lookup.batches import BatchProgress
+from devicebook.lookup.batches import MAX_WAVES, BatchProgress
 from devicebook.lookup.refresh import refresh_lookup
 from devicebook.plans import shop
 from devicebook.settings import RefreshSettings, SettingsError, SourceSettings, WatermarkSettings
+from devicebook.sources import folders
 from devicebook.sources.datasets import read_table
 from devicebook.sources.scratch import unique_name
 from devicebook.sources.tables import WriteMode, current_rows, write_table
@@ -160,6 +161,22 @@ def test_a_failed_batched_load_keeps_the_earliest_batches_whole(spark, tmp_path,
     assert sorted(agent for agent, _ in sightings(spark, table).elements()) == agents
 
 
+def test_a_load_that_dies_while_publishing_leaves_no_gap(spark, tmp_path, table, rules, monkeypatch):
+    hits = [hit(number, f"agent {number:04}", january(1)) for number in range(2 * MAX_WAVES * 3)]
+    settings = settings_for(made_up.write_folder(tmp_path, page_hits=hits), table, batch_size=3, ordered_batches=True)
+    resolve = folders._path
+
+    def lose_the_second_file(session, path):
+        if "part-00001" in path:
+            raise ConnectionError("storage is down")
+        return resolve(session, path)
+
+    monkeypatch.setattr(folders, "_path", lose_the_second_file)
+    with pytest.raises(ConnectionError):
+        refresh_lookup(spark, settings, rules)
+    assert sightings(spark, table) == bag((row["user_agent"], january(1)) for row in hits[:3])
+
+
 @pytest.mark.parametrize("repair", ["upsert_last_seen", "compact", "backfill", "reparse", "apply_reviews", "expire"])
 def test_repeating_a_repair_changes_nothing(spark, awkward_dir, rules, repair):
     sources = [shop.source(spark, awkward_dir)]
