@@ -1,6 +1,6 @@
 """Staged CSV batch files, each held whole in the `content` column of one row.
 
-A file is judged within its own row, so its text is never shuffled and its records are loaded all or none.
+A file is checked within its own row, so its text is never shuffled and its records are loaded all or none.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def _fits_lookup(fields: Column) -> Column:
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Judge each file against the lookup's schema.
+    """Check each file against the lookup's schema.
 
     Adds `status`, the counts `records` and `bad_records`, and the content's `digest`. A file that is 'ok'
     has its records in `body` instead of its `content`; any other keeps its `content` for inspection.

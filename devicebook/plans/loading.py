@@ -15,9 +15,9 @@ from devicebook.schema import AGENT, ATTRIBUTES, LAST_SEEN
 from devicebook.session import side_by_side
 from devicebook.sources.csv_files import upload_via_csv
 from devicebook.sources.datasets import read_table, read_tables
-from devicebook.sources.scratch import materialize, new_folder, unique_name
+from devicebook.sources.scratch import materialize, new_folder
 from devicebook.sources.sql import run_query
-from devicebook.sources.tables import TableNotEmptyError, WriteMode, create_table, current_rows, write_table
+from devicebook.sources.tables import TableNotEmptyError, WriteMode, create_table, current_rows, temp_view, write_table
 
 TRAFFIC_OF_ONE_SYSTEM = """
 WITH agent_days AS (
@@ -88,7 +88,7 @@ def staged_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every staged file against the lookup's schema before loading, and set aside those that fail.
+    """Check every staged file against the lookup's schema before loading, and set aside those that fail.
 
     One row per file, with its `status` (bad_quoting, empty, bad_field_count, bad_value or ok), its `records`
     and `bad_records`, and the earlier file that it is a `copy_of`.
@@ -112,15 +112,11 @@ def sql_query_with_settings(spark: SparkSession, data_dir: str, system: str = "A
     One row per partition, with the rows and distinct agents that the lookup gives that system, and their newest
     event time.
     """
-    views = {"source": unique_name("page_hits"), "lookup": unique_name("agent_lookup")}
-    for view, rows in zip(views.values(), read_tables(spark, data_dir, "page_hits", "agent_lookup")):
-        rows.createTempView(view)
-    names = {**views, "agent_field": AGENT, "partition_field": "partition_date"}
-    try:
-        return run_query(spark, TRAFFIC_OF_ONE_SYSTEM, names, {"system": system})
-    finally:
-        for view in views.values():
-            spark.catalog.dropTempView(view)
+    hits, lookup = read_tables(spark, data_dir, "page_hits", "agent_lookup")
+    with temp_view(hits) as source_view, temp_view(lookup) as lookup_view:
+        tables = {"source": source_view, "lookup": lookup_view}
+        fields = {"agent_field": AGENT, "partition_field": "partition_date"}
+        return run_query(spark, TRAFFIC_OF_ONE_SYSTEM, names=tables | fields, values={"system": system})
 
 
 def hits_validate_and_load(spark: SparkSession, data_dir: str) -> DataFrame:

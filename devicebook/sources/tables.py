@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+import secrets
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from enum import Enum
 from typing import Any
 from urllib.parse import unquote
@@ -78,6 +80,17 @@ def current_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quote_name(table))
 
 
+@contextmanager
+def temp_view(rows: DataFrame) -> Iterator[str]:
+    """A name under which SQL can read the rows. A query that was built meanwhile stays valid afterwards."""
+    name = unique_name("rows")
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
+
+
 def data_files(spark: SparkSession, table: str) -> set[str]:
     """The names of the table's files. An append only adds files, so these tell its rows from later ones."""
     return {path.rpartition("/")[2] for path in current_rows(spark, table).inputFiles()}
@@ -166,7 +179,11 @@ def _describe(spark: SparkSession, table: str) -> dict[str, Any]:
 
 
 def _insert(rows: DataFrame, table: str) -> None:
-    rows.write.insertInto(quote_name(table))
+    # A commit takes every finished task's file under its attempt number. With the usual 0, that would
+    # include those of a run that was killed, whose rows the next run writes again.
+    attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+    with temp_view(rows) as view:
+        rows.sparkSession.sql(f"INSERT INTO {quote_name(table)} WITH ({attempt}) SELECT * FROM {view}")
 
 
 def _insert_in_order(rows: DataFrame, table: str) -> None:

@@ -13,7 +13,7 @@ from devicebook.functions.clock import HOUR, instant, slice_start
 from devicebook.lookup.entries import entry_dimension, fill_gaps
 from devicebook.operators.joins import absent_keys
 from devicebook.schema import AGENT
-from devicebook.sources.tables import WriteMode, create_table, current_rows, write_table
+from devicebook.sources.tables import WriteMode, create_table, current_rows, quote_name, write_table
 from devicebook.streaming.runner import StreamRun
 from devicebook.streaming.upserts import UpsertTable
 
@@ -35,6 +35,8 @@ def enrich_hits(hits: DataFrame, lookup: DataFrame, table: str, run: StreamRun)
     output. The same check makes a repeated micro-batch harmless.
     """
     create_table(hits.sparkSession, table, StructType.fromDDL(_ENRICHED), partition_by=["received_day"])
+    # A crash may have come between writing a new day's files and telling the catalog of that day.
+    hits.sparkSession.catalog.recoverPartitions(quote_name(table))
     devices = entry_dimension(lookup, "device_browser", "device_os", "device_category", "is_bot", reused=True)
     delivery = ["hit_id", "received_at"]
 

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 from dataclasses import dataclass
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -116,6 +118,19 @@ def test_the_traffic_streams_resume(spark, awkward_dir, table, run_in_pieces, st
     assert bag(current_rows(spark, table).select(columns)) == bag(rows)
 
 
+def test_hits_that_a_crash_kept_from_the_catalog_are_not_written_again(spark, awkward_dir, table, tmp_path):
+    hits, lookup = stream_table(spark, awkward_dir, "page_hits"), read_table(spark, awkward_dir, "agent_lookup")
+    traffic.enrich_hits(hits, lookup, table, StreamRun(str(tmp_path / "first"))).awaitTermination()
+    written = current_rows(spark, table).count()
+    location = Path(urlparse(current_rows(spark, table).inputFiles()[0]).path).parents[1]
+    layout = f"({current_rows(spark, table).schema.toDDL()}) USING parquet PARTITIONED BY (received_day)"
+    spark.sql(f"CREATE TABLE {table}_behind {layout} LOCATION '{location}'")
+    assert current_rows(spark, f"{table}_behind").isEmpty()
+
+    traffic.enrich_hits(hits, lookup, f"{table}_behind", StreamRun(str(tmp_path / "again"))).awaitTermination()
+    assert current_rows(spark, f"{table}_behind").count() == written
+
+
 def test_the_alert_stream_resumes(spark, awkward_dir, table, run_in_pieces):
     lookup = read_table(spark, awkward_dir, "agent_lookup")
     run_in_pieces("page_hits", lambda hits, run: agents.alert_on_unknown_agents(hits, lookup, table, run))
