@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from devicebook.functions.text import as_column
+from devicebook.functions.text import as_column, has_text
 from devicebook.schema import FLAGS, UNKNOWN
 
 
 def cleaned(value: Column | str) -> Column:
     """The value as text, untrimmed, with null and blank turned into 'Unknown'."""
     text = as_column(value).cast("string")
-    # Names the value only once, so an expensive expression passed in is evaluated only once.
-    return F.coalesce(F.regexp_replace(text, r"\A\p{IsWhite_Space}*+\z", UNKNOWN), F.lit(UNKNOWN))
+    return F.when(has_text(text), text).otherwise(UNKNOWN)
 
 
 def flag(value: Column | str) -> Column:

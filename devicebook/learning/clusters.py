@@ -23,7 +23,8 @@ def unrecognised_families(hits: DataFrame, rules: RuleSet, most_clusters: int =
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
     vectors = hashing.transform(agents.withColumn("words", words(AGENT)))
     if count:
-        clustered = KMeans(k=most_clusters, seed=seed, maxIter=10).fit(vectors).transform(vectors)
+        # The other solver fails if there are fewer distinct vectors than clusters.
+        clustered = KMeans(k=most_clusters, seed=seed, maxIter=10, solver="row").fit(vectors).transform(vectors)
     else:
         clustered = vectors.withColumn("prediction", F.lit(0))
     clustered = clustered.select(AGENT, (F.col("prediction") + 1).alias("cluster_no"), "hit_rows")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from devicebook.functions.attributes import cleaned, device_category
 from devicebook.functions.text import sql_text
 from devicebook.parsing.patterns import first_found_sql, found_sql, group_counts, group_sql
+from devicebook.schema import UNKNOWN
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +40,14 @@ FACT_KINDS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A row of the rule table, and whether its pattern has a group that `captures`."""
+    """A row of the rule table, with the `name` that its label is stored as and whether its pattern `captures`."""
 
     rule_id: int
     kind: str
     priority: int
     pattern: str
     label: str | None
+    name: str
     captures: bool
 
 
@@ -58,7 +60,7 @@ class RuleSet:
     @classmethod
     def load(cls, table: DataFrame) -> RuleSet:
         """Read a rule table. A rule with an invalid pattern is logged and matches nothing."""
-        rows = table.select("rule_id", "kind", "priority", "pattern", "label").take(MAX_RULES + 1)
+        rows = table.select("rule_id", "kind", "priority", "pattern", "label", cleaned("label")).take(MAX_RULES + 1)
         if len(rows) > MAX_RULES:
             raise ValueError(f"a rule table may hold at most {MAX_RULES} rules")
         groups = group_counts(table.sparkSession, (row.pattern for row in rows))
@@ -84,8 +86,8 @@ class RuleSet:
 
     def name(self, kind: str) -> Column:
         """The winning rule's label, or 'Unknown'."""
-        branches = ((rule.pattern, sql_text(rule.label)) for rule in self.of_kind(kind))
-        return cleaned(F.expr(first_found_sql(branches, sql_text(None))))
+        branches = ((rule.pattern, sql_text(rule.name)) for rule in self.of_kind(kind))
+        return F.expr(first_found_sql(branches, sql_text(UNKNOWN)))
 
     def category(self) -> Column:
         """The device category that follows from the facts."""

@@ -99,6 +99,15 @@ def test_clusters_are_tight_and_have_one_example_each(spark, data_dir):
     assert within_clusters <= 0.6 * spread(words.values())
 
 
+@pytest.mark.parametrize("families", [["-"], ["Wren"], ["Wren", "Lark Kit", "Finch", "-"]])
+def test_fewer_families_than_clusters_get_one_cluster_each(spark, tmp_path, families):
+    agents = [f"{family}/{version}" for family in families for version in range(30)]
+    hits = [made_up.hit(number, agent, None) for number, agent in enumerate(agents)]
+    rows = learning.learn_unparsed_agent_clusters(spark, made_up.write_folder(tmp_path, page_hits=hits)).collect()
+    clusters = {(row.user_agent.partition("/")[0], row.cluster_no) for row in rows}
+    assert len(clusters) == len({number for _, number in clusters}) == len(families)
+
+
 def test_proposed_rules_fit_the_rule_table_and_gain_what_they_claim(spark, data_dir):
     existing, weights = rows_of(data_dir, "agent_rules"), traffic_of(data_dir)
     proposals = learning.learn_parse_rules(spark, data_dir).collect()

@@ -1,12 +1,13 @@
-"""Every job that has a SQL statement returns exactly that statement's rows."""
+"""Every job that has a SQL statement returns exactly that statement's rows, without cross joins or Python."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from devicebook.plans.catalogue import named_jobs
-from tests.support import bag, run_sql
+from tests.support import bag, plan_of, run_sql
 
 
 def _statements():
@@ -23,3 +24,4 @@ def test_job_agrees_with_its_sql(spark, data_dir, job, statement):
     result = job(spark, data_dir)
     assert result.columns == columns
     assert bag(result) == bag(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))

@@ -99,6 +99,25 @@ def test_the_lookup_stream_resumes(spark, awkward_dir, run_in_pieces):
     assert bag(current_rows(spark, table)) == bag(appended) + bag(read_table(spark, awkward_dir, "agent_lookup"))
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, awkward_dir, table, tmp_path):
+    def deliver(agent):
+        made_up.write_file(tmp_path / "next.parquet", "page_hits", [made_up.hit(1, agent, None)])
+        (tmp_path / "next.parquet").rename(tmp_path / "page_hits.parquet" / f"{agent}.parquet")
+
+    (tmp_path / "page_hits.parquet").mkdir()
+    hits, run = stream_table(spark, str(tmp_path), "page_hits"), StreamRun(str(tmp_path / "progress"), "1 second")
+    query = agents.append_new_agents(hits, shop.rules(spark, awkward_dir), table, run)
+    try:
+        for count, agent in enumerate(("Wren", "Lark"), start=1):
+            deliver(agent)
+            # The first call may end on a trigger that looked for files just before this one landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert current_rows(spark, table).count() == count
+    finally:
+        query.stop()
+
+
 def test_the_sightings_stream_resumes(spark, awkward_dir, table, run_in_pieces):
     run_in_pieces("page_hits", lambda hits, run: agents.track_sightings(hits, table, run))
     assert bag(current_rows(spark, table)) == bag(run_sql(awkward_dir, streams_sql.STREAM_LAST_SEEN_UPSERT)[1])
