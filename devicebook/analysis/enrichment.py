@@ -17,7 +17,7 @@ from devicebook.operators.joins import Dimension
 from devicebook.parsing.rules import RuleSet
 from devicebook.schema import AGENT, ATTRIBUTES, UNKNOWN
 from devicebook.session import side_by_side
-from devicebook.sources.tables import WriteMode, write_table
+from devicebook.sources.writing import WriteMode, write_table
 
 CLOCK_AHEAD = timedelta(hours=1)
 CLOCK_BEHIND = timedelta(days=30)

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from devicebook.lookup import maintenance
-from devicebook.lookup.refresh import refresh_lookup
+from devicebook.lookup.refresh import prepare_lookup, refresh_lookup
 from devicebook.lookup.worklist import Source
 from devicebook.parsing.community import CommunityRules
 from devicebook.parsing.records import Parser
@@ -22,9 +22,8 @@ from devicebook.schema import LOOKUP_SCHEMA
 from devicebook.session import build_session
 from devicebook.settings import RefreshSettings, SettingsError
 from devicebook.sources.csv_files import load_csv
-from devicebook.sources.tables import TableNotEmptyError, WriteMode, open_table, table_exists
-
-log = logging.getLogger(__name__)
+from devicebook.sources.tables import create_namespace, open_table
+from devicebook.sources.writing import TableNotEmptyError, WriteMode
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -59,6 +58,7 @@ def _argument_parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load-csv", help="load CSV files with headers into a table")
     load.add_argument("path", help="a file, folder or pattern on any Hadoop file system")
     load.add_argument("table")
+    load.add_argument("--location", help="the folder of the table's namespace, if the catalog doesn't know it")
     load.add_argument("--mode", choices=[mode.value for mode in WriteMode], default=WriteMode.EMPTY.value)
     load.add_argument("--any-columns", action="store_true", help="use the table's columns, or detect a new table's")
     load.set_defaults(command=_load_csv)
@@ -73,17 +73,6 @@ def _argument_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _catalog_session() -> SparkSession:
-    """A session for commands whose tables must outlive it."""
-    spark = build_session()
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning(
-            "The catalog is kept in memory, so the next run won't know this run's tables and will refuse to "
-            "touch their folders. For scheduled runs use a metastore: spark.sql.catalogImplementation=hive"
-        )
-    return spark
-
-
 def _settings(options: argparse.Namespace) -> RefreshSettings:
     if options.settings:
         return RefreshSettings.from_mapping(json.loads(Path(options.settings).read_text(encoding="utf-8")))
@@ -100,16 +89,17 @@ def _agent_parser(spark: SparkSession, options: argparse.Namespace) -> Parser:
 
 def _refresh(options: argparse.Namespace) -> None:
     settings = _settings(options)
-    spark = _catalog_session()
+    spark = build_session()
     report = refresh_lookup(spark, settings, _agent_parser(spark, options))
     print(json.dumps(asdict(report), default=str))
 
 
 def _repair(options: argparse.Namespace) -> None:
     settings = _settings(options)
-    spark, table = _catalog_session(), settings.destination
-    if not table_exists(spark, table):
-        raise SettingsError(f"there is no table {table}")
+    spark, table = build_session(), settings.destination
+    _, table_existed = prepare_lookup(spark, settings)
+    if not table_existed:
+        raise SettingsError(f"there is nothing to repair, because {table} has never been loaded")
     if options.repair == "compact":
         written = maintenance.compact(spark, table)
     elif options.repair == "reparse":
@@ -122,8 +112,11 @@ def _repair(options: argparse.Namespace) -> None:
 
 
 def _load_csv(options: argparse.Namespace) -> None:
+    spark = build_session()
+    if namespace := options.table.rpartition(".")[0]:
+        create_namespace(spark, namespace, options.location)
     schema = None if options.any_columns else LOOKUP_SCHEMA
-    written = load_csv(_catalog_session(), options.path, options.table, options.mode, schema)
+    written = load_csv(spark, options.path, options.table, options.mode, schema)
     print(json.dumps({"rows_written": written}))
 
 

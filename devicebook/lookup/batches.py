@@ -14,7 +14,7 @@ from devicebook.operators.numbering import with_position
 from devicebook.parsing.records import Parser, to_lookup_rows
 from devicebook.schema import AGENT, LAST_SEEN
 from devicebook.settings import BATCH_SIZE
-from devicebook.sources.tables import append_in_order
+from devicebook.sources.writing import append_in_order
 
 log = logging.getLogger(__name__)
 

@@ -19,7 +19,8 @@ from devicebook.lookup.worklist import Source, absent_agents, last_seen, sightin
 from devicebook.operators.joins import Dimension
 from devicebook.parsing.records import Parser, to_lookup_rows
 from devicebook.schema import AGENT, ATTRIBUTES, LAST_SEEN
-from devicebook.sources.tables import WriteMode, current_rows, write_table
+from devicebook.sources.tables import current_rows
+from devicebook.sources.writing import WriteMode, write_table
 
 
 def upsert_last_seen(spark: SparkSession, table: str, sources: Sequence[Source], parser: Parser) -> int:

@@ -17,8 +17,9 @@ from devicebook.lookup.worklist import Source, absent_agents, usable
 from devicebook.operators.joins import Dimension
 from devicebook.parsing.records import Parser, to_lookup_rows
 from devicebook.schema import AGENT, LOOKUP_COLUMNS, LOOKUP_SCHEMA
-from devicebook.settings import RefreshSettings, SettingsError
+from devicebook.settings import RefreshSettings, SettingsError, presence_columns
 from devicebook.sources import tables
+from devicebook.sources.writing import WriteMode, write_table
 
 log = logging.getLogger(__name__)
 
@@ -73,14 +74,7 @@ def refresh_lookup(
     sources = [Source.open(spark, source) for source in settings.sources]
     table = settings.destination
 
-    namespace_existed = tables.namespace_exists(spark, settings.namespace)
-    if not namespace_existed:
-        tables.create_namespace(spark, settings.namespace, settings.location)
-    table_existed = tables.table_exists(spark, table)
-    if not table_existed:
-        marks = [StructField(name, BooleanType()) for name in worklist.presence_columns(sources)]
-        tables.create_table(spark, table, StructType([*LOOKUP_SCHEMA, *marks]))
-
+    namespace_existed, table_existed = prepare_lookup(spark, settings)
     since = _first_partition(spark, settings) if table_existed else None
     sightings = usable(worklist.sightings(sources, since))
     tables.set_property(spark, table, UNFINISHED_SINCE, since.isoformat() if since else _ALL_PARTITIONS)
@@ -106,6 +100,16 @@ def refresh_lookup(
     )
 
 
+def prepare_lookup(spark: SparkSession, settings: RefreshSettings) -> tuple[bool, bool]:
+    """Create the lookup's namespace and table where they are missing. Returns whether each of them existed."""
+    namespace_existed = tables.namespace_exists(spark, settings.namespace)
+    if not namespace_existed:
+        tables.create_namespace(spark, settings.namespace, settings.location)
+    marks = [StructField(name, BooleanType()) for name in presence_columns(settings.sources)]
+    table_existed = not tables.create_table(spark, settings.destination, StructType([*LOOKUP_SCHEMA, *marks]))
+    return namespace_existed or table_existed, table_existed
+
+
 def _first_partition(spark: SparkSession, settings: RefreshSettings) -> date | None:
     """Where an unfinished run started, or else where the watermark says."""
     if unfinished := tables.get_property(spark, settings.destination, UNFINISHED_SINCE):
@@ -117,11 +121,11 @@ def _first_partition(spark: SparkSession, settings: RefreshSettings) -> date | N
 def append_absent(sightings: DataFrame, parser: Parser, table: str) -> int:
     """Parse and append, once each, the sighted agents that the table lacks. Returns their number."""
     agents = absent_agents(sightings, tables.current_rows(sightings.sparkSession, table))
-    return tables.write_table(to_lookup_rows(parser.parse(agents)), table, tables.WriteMode.APPEND)
+    return write_table(to_lookup_rows(parser.parse(agents)), table, WriteMode.APPEND)
 
 
 def append_parser_records(records: DataFrame, source: Source, table: str) -> int:
     """Append an outside parser's replies about agents of the source, cleaned, with their last sightings."""
     seen = Dimension.stored(usable(worklist.last_seen([source])), AGENT, "last_seen")
     rows = to_lookup_rows(seen.join(records, "inner")).select(*LOOKUP_COLUMNS)
-    return tables.write_table(rows, table, tables.WriteMode.APPEND)
+    return write_table(rows, table, WriteMode.APPEND)

@@ -15,7 +15,7 @@ from devicebook.functions import csv_text
 from devicebook.operators.joins import Dimension
 from devicebook.schema import FLAGS, LAST_SEEN, LOOKUP_COLUMNS
 from devicebook.sources.scratch import materialize
-from devicebook.sources.tables import WriteMode, write_table
+from devicebook.sources.writing import WriteMode, write_table
 
 log = logging.getLogger(__name__)
 

@@ -19,8 +19,9 @@ from devicebook.functions.clock import as_utc, instant, on_or_after
 from devicebook.functions.text import has_text
 from devicebook.operators.joins import absent_keys
 from devicebook.schema import AGENT, LAST_SEEN
-from devicebook.settings import SettingsError, SourceSettings, WatermarkSettings
-from devicebook.sources.tables import open_table, quote_name
+from devicebook.settings import SettingsError, SourceSettings, WatermarkSettings, presence_columns
+from devicebook.sources.sql import quote_name
+from devicebook.sources.tables import open_table
 
 _TIME_TYPES = (TimestampNTZType, TimestampType, DateType, StringType)
 
@@ -82,15 +83,9 @@ def first_partition(lookup: DataFrame, settings: WatermarkSettings, now: datetim
     return newest - timedelta(days=settings.lookback_days) if newest else None
 
 
-def presence_columns(sources: Sequence[Source]) -> list[str]:
-    """The extra lookup columns that say which of the sources had an agent."""
-    names = (source.settings.presence_column for source in sources)
-    return list(dict.fromkeys(filter(None, names)))
-
-
 def sightings(sources: Sequence[Source], since: date | None = None) -> DataFrame:
     """The sightings of all the sources together, with their presence columns."""
-    marks = presence_columns(sources)
+    marks = presence_columns(source.settings for source in sources)
     parts = [
         source.sightings(since).withColumns({mark: F.lit(mark == source.settings.presence_column) for mark in marks})
         for source in sources
@@ -100,8 +95,8 @@ def sightings(sources: Sequence[Source], since: date | None = None) -> DataFrame
 
 def last_seen(sources: Sequence[Source]) -> DataFrame:
     """Each distinct agent of the sources, null and blank ones too, with its newest sighting."""
-    newest = [F.max(column).alias(column) for column in (LAST_SEEN, *presence_columns(sources))]
-    return sightings(sources).groupBy(AGENT).agg(*newest)
+    seen = sightings(sources)
+    return seen.groupBy(AGENT).agg(*[F.max(name).alias(name) for name in seen.columns if name != AGENT])
 
 
 def absent_agents(seen: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from devicebook.operators import bloom
 from devicebook.plans import shop
 from devicebook.schema import AGENT
 from devicebook.sources.datasets import read_table, read_tables
-from devicebook.sources.tables import current_rows, write_table
+from devicebook.sources.tables import current_rows
+from devicebook.sources.writing import write_table
 
 
 def approx_distinct_agents(spark: SparkSession, data_dir: str) -> DataFrame:

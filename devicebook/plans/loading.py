@@ -16,8 +16,9 @@ from devicebook.session import side_by_side
 from devicebook.sources.csv_files import upload_via_csv
 from devicebook.sources.datasets import read_table, read_tables
 from devicebook.sources.scratch import materialize, new_folder
-from devicebook.sources.sql import run_query
-from devicebook.sources.tables import TableNotEmptyError, WriteMode, create_table, current_rows, temp_view, write_table
+from devicebook.sources.sql import run_query, temp_view
+from devicebook.sources.tables import create_table, current_rows
+from devicebook.sources.writing import TableNotEmptyError, WriteMode, write_table
 
 TRAFFIC_OF_ONE_SYSTEM = """
 WITH agent_days AS (

@@ -10,7 +10,8 @@ from devicebook.lookup.worklist import Source
 from devicebook.parsing.rules import RuleSet
 from devicebook.settings import SourceSettings
 from devicebook.sources.datasets import read_table, table_path
-from devicebook.sources.tables import scratch_namespace, write_table
+from devicebook.sources.tables import scratch_namespace
+from devicebook.sources.writing import write_table
 
 # The agent, timestamp and partition field of each event table.
 _FIELDS = {

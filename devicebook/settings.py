@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
 from typing import Any
 
@@ -63,7 +63,7 @@ class RefreshSettings:
         sources: The event tables whose agents the lookup holds.
         namespace: The lookup's namespace, created if it is missing.
         table: The lookup's name within the namespace.
-        location: Where a newly created namespace keeps its files; by default in the warehouse.
+        location: The namespace's folder, if the catalog doesn't know it yet; by default in the warehouse.
         batch_size: Agents per batch.
         ordered_batches: Store batches oldest first and keep finished ones, instead of writing once.
         watermark: Where an incremental refresh starts reading.
@@ -102,6 +102,11 @@ class RefreshSettings:
         return cls.from_mapping(values)
 
 
+def presence_columns(sources: Iterable[SourceSettings]) -> list[str]:
+    """The extra lookup columns that say which of the sources had an agent."""
+    return list(dict.fromkeys(source.presence_column for source in sources if source.presence_column))
+
+
 def _variables(kind: type, prefix: str, environment: Mapping[str, str]) -> dict[str, Any]:
     """The fields of a settings class that the environment gives, with numbers and flags converted."""
     values = {}

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from devicebook.functions.csv_text import write_flag
 from devicebook.sources.scratch import unique_name
-from devicebook.sources.tables import WriteMode, current_rows, table_exists, write_table
+from devicebook.sources.tables import current_rows, find_table
+from devicebook.sources.writing import WriteMode, write_table
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ def load_csv(
 
     Without a schema the files are read against the table's. Only for a new table are the types detected.
     """
-    if schema is None and table_exists(spark, table):
+    if schema is None and find_table(spark, table):
         schema = current_rows(spark, table).schema
     return write_table(read_csv(spark, path, schema), table, mode)
 

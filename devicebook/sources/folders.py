@@ -1,4 +1,4 @@
-"""Publishing written files one by one, on any Hadoop file system."""
+"""The few file operations that Spark has no API for, on any Hadoop file system."""
 
 from __future__ import annotations
 
@@ -11,6 +11,19 @@ from pyspark.sql import SparkSession
 from devicebook.sources.scratch import unique_name
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it is missing."""
+    file_system, path = _file_system(spark, folder), _path(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents."""
+    if not _file_system(spark, folder).mkdirs(_path(spark, folder)):
+        raise OSError(f"can't create {folder}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """The path of a new folder that readers of `parent` don't see. Only that folder is removed afterwards."""
@@ -24,8 +37,7 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 def move_data_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the files of one write into another folder, in the order of the partitions that they came from."""
     file_system = _file_system(spark, source)
-    names = [status.getPath().getName() for status in file_system.listStatus(_path(spark, source))]
-    for name in sorted(name for name in names if name.startswith("part-")):
+    for name in (name for name in entry_names(spark, source) if name.startswith("part-")):
         if not file_system.rename(_path(spark, f"{source}/{name}"), _path(spark, f"{target}/{name}")):
             raise OSError(f"can't move {name} from {source} to {target}")
 

@@ -1,0 +1,65 @@
+"""Keeps tables usable from one process to the next when there is no metastore.
+
+Spark's default catalog lives in memory. The little that can't be read off a table's files is then noted in
+its namespace's folder. A note is an empty folder whose name holds a serial number and the value, so it
+appears in one step and nothing is ever overwritten.
+"""
+
+from __future__ import annotations
+
+from urllib.parse import quote, unquote
+
+from pyspark.sql import SparkSession
+
+from devicebook.sources import folders
+from devicebook.sources.sql import quote_name
+
+# The key under which a rewritten table's new folder is noted.
+_FOLDER = "folder"
+
+
+def are_needed(spark: SparkSession) -> bool:
+    """Whether the session's catalog is forgotten when the process ends."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+
+def read(spark: SparkSession, table: str, key: str) -> str | None:
+    """The value that was last noted under a key, or None."""
+    newest = max(folders.entry_names(spark, _topic(spark, table, key)), default="")
+    return unquote(newest.partition("-")[2]) or None
+
+
+def write(spark: SparkSession, table: str, key: str, value: str | None) -> None:
+    """Note a value that supersedes the earlier ones under its key."""
+    topic = _topic(spark, table, key)
+    serial = len(folders.entry_names(spark, topic))
+    folders.make_folder(spark, f"{topic}/{serial:010}-{quote(value or '', safe='')}")
+
+
+def note_new_folder(spark: SparkSession, table: str, folder: str) -> None:
+    """Note that the table's contents now lie in another folder of its namespace."""
+    write(spark, table, _FOLDER, folder.rpartition("/")[2])
+
+
+def leftover_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder in which an earlier process left a table that the catalog has forgotten, if there is one."""
+    if not are_needed(spark) or not spark.catalog.databaseExists(_namespace(spark, table)):
+        return None
+    parent, _, name = _usual_folder(spark, table).rpartition("/")
+    present = folders.entry_names(spark, parent)
+    if f"{name}.notes" in present:
+        name = read(spark, table, _FOLDER) or name
+    return f"{parent}/{name}" if name in present else None
+
+
+def _namespace(spark: SparkSession, table: str) -> str:
+    return quote_name(table.rpartition(".")[0] or spark.catalog.currentDatabase())
+
+
+def _usual_folder(spark: SparkSession, table: str) -> str:
+    parent = unquote(spark.catalog.getDatabase(_namespace(spark, table)).locationUri).rstrip("/")
+    return f"{parent}/{table.rpartition('.')[2].lower()}"
+
+
+def _topic(spark: SparkSession, table: str, key: str) -> str:
+    return f"{_usual_folder(spark, table)}.notes/{key}"

@@ -1,13 +1,35 @@
-"""A caller's own SQL, with names and values bound rather than pasted in."""
+"""Putting names and values into SQL so that they can't change its meaning."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devicebook.sources.tables import quote_name
+from devicebook.sources.scratch import unique_name
+
+
+def quote_name(name: str) -> str:
+    """A dotted name as a SQL identifier, with every part quoted."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def quote_value(value: str) -> str:
+    """Text as a SQL string, for statements that take no parameters."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@contextmanager
+def temp_view(rows: DataFrame) -> Iterator[str]:
+    """A name under which SQL can read the rows. A query that was built meanwhile stays valid afterwards."""
+    name = unique_name("rows")
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
 
 
 def run_query(

@@ -1,49 +1,21 @@
-"""Catalog tables: names, namespaces, properties and the three load modes.
-
-Plain Parquet tables have no transactions, so each table must have one writer at a time.
-"""
+"""Catalog tables: finding, creating and reading them."""
 
 from __future__ import annotations
 
 import json
-import logging
-import secrets
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
-from enum import Enum
+from collections.abc import Collection, Sequence
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devicebook.settings import SettingsError
-from devicebook.sources.folders import move_data_files, staging_folder
+from devicebook.sources import notes
+from devicebook.sources.folders import entry_names
 from devicebook.sources.scratch import new_folder, unique_name
-
-log = logging.getLogger(__name__)
-
-
-class WriteMode(str, Enum):
-    """What a load does about rows that the table already has; see `write_table`."""
-
-    TRUNCATE = "WRITE_TRUNCATE"
-    APPEND = "WRITE_APPEND"
-    EMPTY = "WRITE_EMPTY"
-
-
-class TableNotEmptyError(RuntimeError):
-    """A `WRITE_EMPTY` load met a table that has rows."""
-
-
-def quote_name(name: str) -> str:
-    """A dotted name as a SQL identifier, with every part quoted."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _quote_value(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from devicebook.sources.sql import quote_name, quote_value
 
 
 def namespace_exists(spark: SparkSession, namespace: str) -> bool:
@@ -52,7 +24,7 @@ def namespace_exists(spark: SparkSession, namespace: str) -> bool:
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if it is missing, in the warehouse unless a location is given."""
-    place = f" LOCATION {_quote_value(location)}" if location else ""
+    place = f" LOCATION {quote_value(location)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}{place}")
 
 
@@ -63,15 +35,36 @@ def scratch_namespace(spark: SparkSession) -> str:
     return namespace
 
 
-def create_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-    """Create the table without rows if it is missing."""
+def find_table(spark: SparkSession, table: str) -> bool:
+    """Whether the table exists. Without a metastore, one that an earlier process wrote is registered again."""
+    if spark.catalog.tableExists(quote_name(table)):
+        return True
+    folder = notes.leftover_folder(spark, table)
+    data = [name for name in entry_names(spark, folder) if not name.startswith(("_", "."))] if folder else []
+    if data:
+        spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION {quote_value(folder)}")
+    if any("=" in name for name in data):
+        spark.catalog.recoverPartitions(quote_name(table))
+    return bool(data)
+
+
+def create_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
+    """Create the table without rows if it is missing, and return whether it was."""
+    if find_table(spark, table):
+        return False
     columns = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({columns}) USING parquet{layout}")
+    # A process that was killed during the first write has left a folder without data.
+    folder = notes.leftover_folder(spark, table)
+    place = f" LOCATION {quote_value(folder)}" if folder else ""
+    spark.sql(f"CREATE TABLE {quote_name(table)} ({columns}) USING parquet{layout}{place}")
+    return True
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(quote_name(table))
+def describe(spark: SparkSession, table: str) -> dict[str, Any]:
+    """What the catalog knows of a table, such as its `provider`, `location` and `partition_columns`."""
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)} AS JSON").first()[0])
+    return {"partition_columns": [], **details, "location": unquote(details["location"]).rstrip("/")}
 
 
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -80,17 +73,6 @@ def current_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quote_name(table))
 
 
-@contextmanager
-def temp_view(rows: DataFrame) -> Iterator[str]:
-    """A name under which SQL can read the rows. A query that was built meanwhile stays valid afterwards."""
-    name = unique_name("rows")
-    rows.createTempView(name)
-    try:
-        yield name
-    finally:
-        rows.sparkSession.catalog.dropTempView(name)
-
-
 def data_files(spark: SparkSession, table: str) -> set[str]:
     """The names of the table's files. An append only adds files, so these tell its rows from later ones."""
     return {path.rpartition("/")[2] for path in current_rows(spark, table).inputFiles()}
@@ -110,107 +92,23 @@ def open_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     """A table named in a setting: Parquet files if the text holds a '/', else a catalog table."""
     if "/" in name_or_path:
         return spark.read.parquet(name_or_path)
-    if not table_exists(spark, name_or_path):
+    if not find_table(spark, name_or_path):
         raise SettingsError(f"there is no table {name_or_path}")
     return current_rows(spark, name_or_path)
 
 
 def get_property(spark: SparkSession, table: str, key: str) -> str | None:
     """A table property, or None if it isn't set."""
+    if notes.are_needed(spark):
+        return notes.read(spark, table, key)
     return dict(spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()).get(key)
 
 
 def set_property(spark: SparkSession, table: str, key: str, value: str | None) -> None:
     """Set a table property, or with None unset it."""
-    if value is None:
-        change = f"UNSET TBLPROPERTIES IF EXISTS ({_quote_value(key)})"
-    else:
-        change = f"SET TBLPROPERTIES ({_quote_value(key)} = {_quote_value(value)})"
-    spark.sql(f"ALTER TABLE {quote_name(table)} {change}")
-
-
-def write_table(
-    rows: DataFrame, table: str, mode: WriteMode | str = WriteMode.EMPTY, partition_by: Sequence[str] = ()
-) -> int:
-    """Load rows into a table, creating it if it is missing, and return how many were written.
-
-    `WRITE_APPEND` adds them. `WRITE_EMPTY` raises `TableNotEmptyError` unless the table has no rows.
-    `WRITE_TRUNCATE` writes a new folder and only then points the table at it, so the rows may be
-    computed from the table itself, a failure leaves the old contents, and running readers finish.
-    The retired folder is logged and left in place.
-    """
-    spark, mode = rows.sparkSession, WriteMode(mode)
-    created = not table_exists(spark, table)
-    if created:
-        create_table(spark, table, rows.schema, partition_by)
-    elif mode is WriteMode.EMPTY and not current_rows(spark, table).isEmpty():
-        raise TableNotEmptyError(f"{table} already has rows")
-    if partition_by:
-        # Gives few files per partition, while an oversized partition is still split between tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    if mode is WriteMode.TRUNCATE and not created:
-        return _load(rows, table, _replace_contents)
-    return _load(rows, table, _insert)
-
-
-def append_in_order(rows: DataFrame, table: str) -> int:
-    """Append to an unpartitioned Parquet table so that the rows' partitions appear whole and one after another.
-
-    A plain append moves its files into place in any order, so an interrupted one may leave gaps.
-    """
-    return _load(rows, table, _insert_in_order)
-
-
-def _load(rows: DataFrame, table: str, store: Callable[[DataFrame, str], None]) -> int:
-    """Match the rows to the table's columns by name, `store` them, and count them as they are written."""
-    schema = rows.sparkSession.table(quote_name(table)).schema
-    if sorted(schema.names) != sorted(rows.columns):
-        raise ValueError(f"{table} has the columns {schema.names}, but the load has {rows.columns}")
-    written = Observation()
-    store(rows.to(schema).observe(written, F.count("*").alias("rows")), table)
-    count = written.get["rows"]
-    log.info("Wrote %d rows to %s", count, table)
-    return count
-
-
-def _describe(spark: SparkSession, table: str) -> dict[str, Any]:
-    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)} AS JSON").first()[0])
-    return {"partition_columns": [], **details, "location": unquote(details["location"]).rstrip("/")}
-
-
-def _insert(rows: DataFrame, table: str) -> None:
-    # A commit takes every finished task's file under its attempt number. With the usual 0, that would
-    # include those of a run that was killed, whose rows the next run writes again.
-    attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
-    with temp_view(rows) as view:
-        rows.sparkSession.sql(f"INSERT INTO {quote_name(table)} WITH ({attempt}) SELECT * FROM {view}")
-
-
-def _insert_in_order(rows: DataFrame, table: str) -> None:
-    spark = rows.sparkSession
-    details = _describe(spark, table)
-    if details["provider"].lower() != "parquet" or details["partition_columns"]:
-        raise ValueError(f"{table} isn't an unpartitioned Parquet table")
-    with staging_folder(spark, details["location"]) as staging:
-        rows.write.option("maxRecordsPerFile", 0).parquet(staging)
-        move_data_files(spark, staging, details["location"])
-    spark.catalog.refreshTable(quote_name(table))
-
-
-def _replace_contents(rows: DataFrame, table: str) -> None:
-    spark, name = rows.sparkSession, quote_name(table)
-    details = _describe(spark, table)
-    retired = details["location"]
-    folder = f"{retired.rpartition('/')[0]}/{unique_name(details['table_name'])}"
-    writer = rows.write.format(details["provider"])
-    if details["partition_columns"]:
-        # The catalog keeps a location per partition, so here a whole new table takes over the name.
-        successor = quote_name(unique_name(f"{table}_next"))
-        writer.partitionBy(details["partition_columns"]).option("path", folder).saveAsTable(successor)
-        retired = unique_name(f"{table}_retired")
-        spark.sql(f"ALTER TABLE {name} RENAME TO {quote_name(retired)}")
-        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+    if notes.are_needed(spark):
+        notes.write(spark, table, key, value)
+    elif value is None:
+        spark.sql(f"ALTER TABLE {quote_name(table)} UNSET TBLPROPERTIES IF EXISTS ({quote_value(key)})")
     else:
-        writer.save(folder)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote_value(folder)}")
-    log.info("Replaced %s; its earlier contents remain in %s", table, retired)
+        spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ({quote_value(key)} = {quote_value(value)})")

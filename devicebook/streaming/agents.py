@@ -12,7 +12,8 @@ from devicebook.lookup.worklist import stored_agents, usable
 from devicebook.operators.joins import Dimension, absent_keys
 from devicebook.parsing.records import Parser
 from devicebook.schema import AGENT, LAST_SEEN, LOOKUP_SCHEMA
-from devicebook.sources.tables import WriteMode, create_table, current_rows, write_table
+from devicebook.sources.tables import create_table, current_rows
+from devicebook.sources.writing import WriteMode, write_table
 from devicebook.streaming.runner import StreamRun, cached
 from devicebook.streaming.upserts import UpsertTable
 

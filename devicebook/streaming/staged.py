@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devicebook.lookup.staged import accepted_rows, check_files, rejected_files
 from devicebook.operators.joins import absent_keys
-from devicebook.sources.tables import WriteMode, create_table, current_rows, write_table
+from devicebook.sources.tables import create_table, current_rows
+from devicebook.sources.writing import WriteMode, write_table
 from devicebook.streaming.runner import StreamRun, cached
 
 

@@ -13,7 +13,9 @@ from devicebook.functions.clock import HOUR, instant, slice_start
 from devicebook.lookup.entries import entry_dimension, fill_gaps
 from devicebook.operators.joins import absent_keys
 from devicebook.schema import AGENT
-from devicebook.sources.tables import WriteMode, create_table, current_rows, quote_name, write_table
+from devicebook.sources.sql import quote_name
+from devicebook.sources.tables import create_table, current_rows
+from devicebook.sources.writing import WriteMode, write_table
 from devicebook.streaming.runner import StreamRun
 from devicebook.streaming.upserts import UpsertTable
 

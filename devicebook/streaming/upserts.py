@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from devicebook.sources.tables import WriteMode, create_table, quote_name, write_table
+from devicebook.sources.sql import quote_name
+from devicebook.sources.tables import create_table
+from devicebook.sources.writing import WriteMode, write_table
 
 COMPACT_EVERY = 100
 

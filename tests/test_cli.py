@@ -8,7 +8,8 @@ from devicebook import cli
 from devicebook.plans import shop
 from devicebook.plans.catalogue import named_jobs
 from devicebook.sources.datasets import read_table
-from devicebook.sources.tables import current_rows, write_table
+from devicebook.sources.tables import current_rows
+from devicebook.sources.writing import write_table
 from tests import made_up
 from tests.support import bag
 

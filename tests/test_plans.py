@@ -9,7 +9,7 @@ from devicebook.lookup import worklist
 from devicebook.plans import monitoring, refresh, rules, shop, traffic
 from devicebook.settings import SourceSettings
 from devicebook.sources.datasets import read_table
-from devicebook.sources.tables import write_table
+from devicebook.sources.writing import write_table
 from tests.support import as_if_large, plan_of
 
 SINCE = date(2025, 3, 12)

@@ -15,7 +15,8 @@ from devicebook.settings import RefreshSettings, SettingsError, SourceSettings,
 from devicebook.sources import folders
 from devicebook.sources.datasets import read_table
 from devicebook.sources.scratch import unique_name
-from devicebook.sources.tables import WriteMode, current_rows, write_table
+from devicebook.sources.tables import current_rows
+from devicebook.sources.writing import WriteMode, write_table
 from tests import made_up
 from tests.made_up import entry, hit
 from tests.support import bag
@@ -146,6 +147,25 @@ def test_a_stopped_batched_load_resumes_without_losing_agents_behind_the_waterma
     assert (resumed.mode, refresh_lookup(spark, settings, rules).mode) == ("full", "incremental")
 
 
+def test_runs_carry_on_from_the_files_alone_when_the_catalog_has_forgotten_the_lookup(spark, tmp_path, rules):
+    hits = [hit(day, f"agent {day}", january(day)) for day in range(1, 6)]
+    hits.append(hit(6, "misfiled", january(6), partition_date=date(2024, 1, 1)))
+    source = shop.source_settings(made_up.write_folder(tmp_path / "shop", page_hits=hits))
+
+    def as_new_process():
+        namespace = unique_name("forgetful")
+        return RefreshSettings((source,), namespace, "Lookup", str(tmp_path / "100% kept"), 2, ordered_batches=True)
+
+    refresh_lookup(spark, as_new_process(), rules, stop_after=1)
+    settings = as_new_process()
+    resumed = refresh_lookup(spark, settings, rules)
+    write_table(current_rows(spark, settings.destination).limit(5), settings.destination, WriteMode.TRUNCATE)
+    later = refresh_lookup(spark, as_new_process(), rules)
+
+    assert (resumed.table_existed, resumed.mode, resumed.rows_loaded, resumed.rows_after) == (True, "full", 4, 6)
+    assert (later.mode, later.rows_after - later.rows_loaded) == ("incremental", 5)
+
+
 def test_a_failed_batched_load_keeps_the_earliest_batches_whole(spark, tmp_path, table, rules):
     count = 2 * spark.sparkContext.defaultParallelism + 4
     hits = [hit(number, f"agent {number:04}", january(1)) for number in range(count)]
