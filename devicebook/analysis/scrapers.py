@@ -58,7 +58,7 @@ def agent_rotation(hits: DataFrame, least_agents: int = 10) -> DataFrame:
         .where("is_own")
     )
     # Joining on the address as well spreads a common agent over all its addresses.
-    shown = rows.groupBy(*hour, AGENT).count().join(exclusive, [AGENT, "ip_address"], "left")
+    shown = rows.groupBy(*hour, AGENT).count().join(exclusive, ["ip_address", AGENT], "left")
     visitors = rows.select(*hour, "visitor_id").distinct()
     return (
         shown.unionByName(visitors, allowMissingColumns=True)

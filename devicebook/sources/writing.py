@@ -43,14 +43,15 @@ def write_table(
     `WRITE_TRUNCATE` writes a new folder and only then points the table at it, so the rows may be
     computed from the table itself, a failure leaves the old contents, and running readers finish.
     The retired folder is logged and left in place.
+
+    `partition_by` is the layout of a new table, and makes the rows be regrouped to suit it.
     """
     spark, mode = rows.sparkSession, WriteMode(mode)
     created = create_table(spark, table, rows.schema, partition_by)
     if mode is WriteMode.EMPTY and not created and not current_rows(spark, table).isEmpty():
         raise TableNotEmptyError(f"{table} already has rows")
     if partition_by:
-        # Gives few files per partition, while an oversized partition is still split between tasks.
-        rows = rows.hint("rebalance", *partition_by)
+        rows = _clustered(rows, partition_by)
     if mode is WriteMode.TRUNCATE and not created:
         return _load(rows, table, _replace_contents)
     return _load(rows, table, _insert)
@@ -64,6 +65,12 @@ def append_in_order(rows: DataFrame, table: str) -> int:
     return _load(rows, table, _insert_in_order)
 
 
+def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Regroup rows into even tasks that each write few files, with a large partition split between several."""
+    marked = rows.withColumn("_task", F.spark_partition_id())
+    return marked.repartitionByRange(*partition_by, "_task").drop("_task")
+
+
 def _load(rows: DataFrame, table: str, store: Callable[[DataFrame, str], None]) -> int:
     """Match the rows to the table's columns by name, `store` them, and count them as they are written."""
     schema = rows.sparkSession.table(quote_name(table)).schema
