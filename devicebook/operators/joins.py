@@ -7,6 +7,7 @@ and a de-duplicated lookup always does. So the balancing is done here.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from devicebook.session import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
+from devicebook.session import HOT_KEY_ROWS, broadcast_limit, tuning
 from devicebook.sources.scratch import materialize_measured
 
 _ROW_OVERHEAD_BYTES = 32
@@ -71,9 +72,7 @@ class Dimension:
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast, which they never are if the session turns broadcasts off."""
-        spark = self.rows.sparkSession
-        turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return not turned_off and self.size is not None and self.size < tuning(spark, BROADCAST_BYTES)
+        return self.size is not None and self.size < broadcast_limit(self.rows.sparkSession)
 
     def narrowed(self, rows: DataFrame) -> Dimension:
         """Other rows with the same key that are known to be no larger, and so need no measuring."""
@@ -167,7 +166,8 @@ def _salted_join(facts: DataFrame, rows: DataFrame, key: str, hot: DataFrame, ho
         return counted.withColumn("_salt", salt).select(*side.columns, F.expr("_hash ^ _salt AS _slot"))
 
     # The partition number separates identical rows. Unlike a random number, it is the same on a retry.
-    spread = F.xxhash64(F.spark_partition_id(), *[name for name in facts.columns if name != key])
+    hashable = [name for name, data_type in facts.dtypes if name != key and not re.search("map<|variant", data_type)]
+    spread = F.xxhash64(F.spark_partition_id(), *hashable)
     salted = with_slot(facts, F.pmod(spread, F.col("_salts")))
     copies = with_slot(rows, F.expr("explode(sequence(0, _salts - 1))"))
     return salted.join(copies, ["_slot", key], how).drop("_slot")

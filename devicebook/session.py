@@ -38,6 +38,14 @@ def tuning(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_TUNING_DEFAULTS[name])))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured size below which rows are broadcast. A session that sets Spark's own threshold lowers it."""
+    limit = tuning(spark, BROADCAST_BYTES)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return limit
+    return min(limit, spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
