@@ -72,6 +72,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def positions_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The index of each value among the known ones, or -1."""
+    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values scrambled one to one, so that they pass for random."""
     values = values ^ (values >> np.uint64(30))

@@ -17,10 +17,14 @@ from devicebook.llm.boilerplate import remove_cross_site_lines
 from devicebook.llm.columns import text_or_empty
 from devicebook.llm.decontamination import decontaminate
 from devicebook.llm.mixing import Mix, plan_mix, repeating_weights
+from devicebook.llm.near_duplicates.classes import classify_near_duplicates
+from devicebook.llm.personal_data.detection import find_personal_data, train_span_model
+from devicebook.llm.personal_data.patterns import PATTERN_KINDS
 from devicebook.llm.quality import MEASURES, judge_quality
 from devicebook.llm.sharding import shard_documents
 from devicebook.llm.tables import read_corpus_table
 from devicebook.llm.token_files import read_tokens, write_tokens
+from devicebook.llm.toxicity import score_toxicity, train_toxicity_model
 from devicebook.llm.url_filter import UrlRule, judge_urls
 from devicebook.sources.scratch import new_folder
 
@@ -46,6 +50,15 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity. The labels of a fifth of the ids are held out, to judge the scores by."""
+    documents, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(documents, train_toxicity_model(documents, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def cross_site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the lines that five or more sources have."""
     cleaned = remove_cross_site_lines(_documents(spark, data_dir))
@@ -80,6 +93,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data as `kind:start:end`, with counts and a digest of the patterns' matches."""
+    documents = _documents(spark, data_dir)
+    matches = F.filter("spans", lambda span: span["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(documents, train_span_model(documents)).select(
+        "doc_id",
+        *map(count_of, PATTERN_KINDS),
+        _list_digest(listed(matches)).alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the lowest id among its exact and near copies."""
+    return classify_near_duplicates(_documents(spark, data_dir)).select("doc_id", "class_id", "is_kept")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents' token ids as Parquet, and give each one's place and checksum as read from the files.
 
