@@ -11,7 +11,6 @@ import re
 from collections.abc import Sequence
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from devicebook.llm.personal_data.patterns import pattern_spans
 from devicebook.llm.personal_data.semi_crf import Example
 
 # In a format, {w} is a word, {W} a capitalised one, {b} a number up to 255, and {one|other} a choice. A letter of
@@ -103,8 +102,9 @@ _LOOK_ALIKES = (
     '{w} = "{w}"',
     "{U2-3} {U2}-{U2} {d1}.{d1}",
     f"{{https://|www.|at |}}{{w}}.{_DOMAIN}",
-    "{W} {W}",
-    "the {W} {W} {W}",
+    *(" ".join(["{W}"] * count) for count in (2, 2, 3, 4, 6, 9)),
+    "{w}. {W} {W}{ |-}{W}",
+    "{W}: {W} {W}",
     "the {password|token|secret|key|name|address|phone|card|email|dot|street|road} {is|of|was} {w}",
     "{call|born|dear|at} {w}",
 )
@@ -121,9 +121,8 @@ def generated_examples(passages: Sequence[str], count: int, seed: int = 0) -> li
         cut = draw.randint(0, len(words))
         before = "".join(f"{word} " for word in words[:cut])
         after = draw.choice(["", "", "", ".", ",", "!"]) + "".join(f" {word}" for word in words[cut:])
-        if draw.random() < 0.35:
-            text = before + _filled(draw.choice(_LOOK_ALIKES), draw) + after
-            examples.append((text, pattern_spans(text)))
+        if draw.random() < 0.4:
+            examples.append((before + _filled(draw.choice(_LOOK_ALIKES), draw) + after, []))
             continue
         kind, phrases, formats = draw.choices(_ENTITIES, [len(entry[1]) + len(entry[2]) for entry in _ENTITIES])[0]
         lead, _, trail = _filled(draw.choice(phrases), draw).partition("_")

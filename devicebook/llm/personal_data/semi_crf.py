@@ -33,6 +33,7 @@ class SemiMarkovCrf:
     """Finds and types entities. It is trained on construction, from texts with all their spans.
 
     A span that doesn't begin and end with a token, or that has more than `max_tokens`, can't be learned or found.
+    No entity has more tokens than the longest example of its kind.
     """
 
     def __init__(self, examples: Sequence[Example], max_tokens: int = 16, epochs: int = 3, seed: int = 0) -> None:
@@ -40,7 +41,9 @@ class SemiMarkovCrf:
         if not self.kinds:
             raise ValueError("the examples have no spans to learn from")
         self._steps = np.arange(max_tokens)
-        tokens, (firsts, steps, _) = self._labelled(examples)
+        tokens, (firsts, steps, kinds) = self._labelled(examples)
+        longest = np.array([steps[kinds == kind].max(initial=-1) for kind in range(len(self.kinds))])
+        self._too_long = self._steps[:, None] > longest
         words, counts = np.unique(tokens.words[np.diff(tokens.digits_before) == 0], return_counts=True)
         self._words = words[counts >= _MIN_WORD_COUNT]
         self._signatures = np.unique(self._span_signatures(tokens, firsts)[np.arange(len(firsts)), steps])
@@ -75,7 +78,7 @@ class SemiMarkovCrf:
         return found
 
     def all_scores(self, tokens: Tokens) -> np.ndarray:
-        """The score of every span, by first token, further tokens and kind. It is -inf if the span leaves its text."""
+        """The score of every span, by first token, further tokens and kind. It is -inf for an impossible one."""
         firsts = np.arange(len(tokens))
         by_token = self._token_scores(self._token_features(tokens))
         return self._span_scores(tokens, by_token, firsts, self._span_features(tokens, firsts))
@@ -122,12 +125,13 @@ class SemiMarkovCrf:
         scores = by_token[_FIRST, firsts, None] + as_last + as_any.cumsum(1)
         for feature in features:
             scores += self._weights.take(feature, axis=0)
-        scores[self._steps >= tokens.room(firsts)[:, None]] = -np.inf
+        scores[self._steps >= tokens.room(firsts)[:, None]] = scores[:, self._too_long] = -np.inf
         return scores
 
     def _best_possible(self, by_token: np.ndarray) -> np.ndarray:
         """Per first token and kind, a score that no span exceeds: it gets the best of each whole-span feature."""
         by_length, *others = np.split(self._weights, self._span_bases)[1:]
+        by_length = np.where(self._too_long, np.float32(-np.inf), by_length)
         best = by_token[_EACH] + by_token[_LAST] + by_length[-1]
         for bonus in by_length[-2::-1]:
             shorter = by_token[_LAST] + bonus
