@@ -62,9 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the lines that five or more sources have."""
     cleaned = remove_cross_site_lines(_documents(spark, data_dir))
-    return cleaned.selectExpr(
-        "doc_id", "clean_text AS text", "CAST(size(removed_lines) AS BIGINT) AS n_removed_lines"
-    )
+    return cleaned.selectExpr("doc_id", "clean_text AS text", "CAST(size(removed_lines) AS BIGINT) AS n_removed_lines")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +86,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         _list_digest(F.col("item_ids")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
-        F.coalesce(F.length("clean_text"), F.lit(0)).cast("long").alias("n_chars_left"),
     )
 
 
