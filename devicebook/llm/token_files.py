@@ -7,7 +7,6 @@ it is an unfinished one.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
@@ -19,16 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from devicebook.llm.arrays import binary_array, bytes_and_offsets, list_array, offsets_of, text_slices
+from devicebook.llm.arrays import list_array, text_slices
+from devicebook.llm.piece_encoder import PieceEncoder
 
 _TOKENS_SCHEMA = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
 _PARTS_SCHEMA = "part int, part_start bigint"
-_ID_TYPE = np.dtype("<i4")
-_SLICE_BYTES = 4 * 1024**2
-_REMEMBERED_PIECES = 500_000
-_LONGEST_REMEMBERED_PIECE = 32
-# The first UTF-8 bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_SLICE_BYTES = 6 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -83,16 +78,16 @@ def write_tokens(
     spark, tokenizer = documents.sparkSession, Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    word_starts = _word_starts(tokenizer)
     # A Python worker keeps its copy of a broadcast from task to task, and with it the pieces it has encoded.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared.value.setdefault("encoder", PieceEncoder(shared.value["tokenizer"]))
         part, written = TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for texts in text_slices(batch["text"], _SLICE_BYTES):
-                ids, offsets = _encode_texts(texts, word_starts, *shared.value)
+                ids, offsets = encoder.encode(texts)
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
                 yield pa.record_batch(
                     {
@@ -127,57 +122,3 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def _token_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_TOKENS_SCHEMA).parquet(f"{folder}/tokens")
-
-
-def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before the ASCII white space that precedes it.
-
-    A plain byte-level tokenizer never joins the last white space before a word with anything to its left, so the
-    pieces give the same ids as the whole. For any other tokenizer nothing is known, and texts aren't cut.
-    """
-    config = json.loads(tokenizer.to_str())
-    splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
-    is_plain = (
-        config["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not config["model"].get("dropout")
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
-    )
-    allowed = np.full(256, is_plain)
-    allowed[[*range(33), *_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return allowed
-
-
-def _encode_texts(
-    texts: pa.LargeBinaryArray, word_starts: np.ndarray, tokenizer: Tokenizer, known: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts and each text's offsets into them. The tokenizer sees each distinct piece only once."""
-    data, text_offsets = bytes_and_offsets(texts)
-    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = word_starts[data[spaces + 1]]
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-
-    pieces = binary_array(data, cuts).dictionary_encode()
-    encoded = pa.array(_encode_pieces(pieces.dictionary.to_pylist(), tokenizer, known), pa.large_binary())
-    ids, piece_offsets = bytes_and_offsets(encoded.take(pieces.indices))
-    return ids.view(_ID_TYPE), piece_offsets[np.searchsorted(cuts, text_offsets)] // _ID_TYPE.itemsize
-
-
-def _encode_pieces(pieces: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
-    """The packed ids of each piece. Short pieces are remembered in `known` while there is room."""
-    encoded = list(map(known.get, pieces))
-    missing = [index for index, ids in enumerate(encoded) if ids is None]
-    words = [pieces[index].decode() for index in missing]
-    result = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    packed = np.array(result.ids, _ID_TYPE).tobytes()
-    counts = np.bincount(np.array(result.word_ids, np.int64), minlength=len(missing))
-    offsets = (offsets_of(counts) * _ID_TYPE.itemsize).tolist()
-    for index, start, end in zip(missing, offsets, offsets[1:]):
-        encoded[index] = packed[start:end]
-        if len(known) < _REMEMBERED_PIECES and len(pieces[index]) <= _LONGEST_REMEMBERED_PIECE:
-            known[pieces[index]] = encoded[index]
-    return encoded
