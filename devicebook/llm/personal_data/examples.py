@@ -15,7 +15,14 @@ from devicebook.llm.personal_data.semi_crf import Example
 
 # In a format, {w} is a word, {W} a capitalised one, {b} a number up to 255, and {one|other} a choice. A letter of
 # `_ALPHABETS` with a length or a range of lengths, like {d3} or {x1-4}, is that many random characters.
-_ALPHABETS = {"d": digits, "x": digits + "abcdef", "U": digits + ascii_uppercase, "a": digits + ascii_letters}
+_ALPHABETS = {
+    "d": digits,
+    "x": digits + "abcdef",
+    "l": ascii_lowercase,
+    "L": ascii_uppercase,
+    "U": digits + ascii_uppercase,
+    "a": digits + ascii_letters,
+}
 _FIELD = re.compile(r"\{([^}]*)\}")
 _DOMAIN = "{com|org|net|de|fr|es|edu}"
 _MONTH = "{January|February|March|April|May|June|July|August|September|October|November|December}"
@@ -102,11 +109,19 @@ _LOOK_ALIKES = (
     '{w} = "{w}"',
     "{U2-3} {U2}-{U2} {d1}.{d1}",
     f"{{https://|www.|at |}}{{w}}.{_DOMAIN}",
-    *(" ".join(["{W}"] * count) for count in (2, 2, 3, 4, 6, 9)),
-    "{w}. {W} {W}{ |-}{W}",
-    "{W}: {W} {W}",
     "the {password|token|secret|key|name|address|phone|card|email|dot|street|road} {is|of|was} {w}",
     "{call|born|dear|at} {w}",
+    f"{{to|from}} {{w}} {{at|of|in}} {{w}} {{and|the|con}} {_DOMAIN}",
+)
+# Capitals without a title. Prose has far more of these than names, so they are shown as often as all of the above.
+_CAPITALS = (
+    *(" ".join(["{W}"] * count) for count in (1, 2, 3, 6)),
+    "{w}. {W}{ |-|. }{W}",
+    "{L1}{l1-3}. {W}",
+    "{w}. {L1}{l1-3}. {W}",
+    "{L1}{l1-3}. {W} {W}",
+    "{W}: {W} {W}",
+    "{w} is {W} {W}",
 )
 
 
@@ -121,8 +136,8 @@ def generated_examples(passages: Sequence[str], count: int, seed: int = 0) -> li
         cut = draw.randint(0, len(words))
         before = "".join(f"{word} " for word in words[:cut])
         after = draw.choice(["", "", "", ".", ",", "!"]) + "".join(f" {word}" for word in words[cut:])
-        if draw.random() < 0.4:
-            examples.append((before + _filled(draw.choice(_LOOK_ALIKES), draw) + after, []))
+        if draw.random() < 0.45:
+            examples.append((before + _filled(draw.choice(draw.choice([_LOOK_ALIKES, _CAPITALS])), draw) + after, []))
             continue
         kind, phrases, formats = draw.choices(_ENTITIES, [len(entry[1]) + len(entry[2]) for entry in _ENTITIES])[0]
         lead, _, trail = _filled(draw.choice(phrases), draw).partition("_")

@@ -25,7 +25,7 @@ _ROLES = ((_FIRST, -3), (_FIRST, -2), (_FIRST, -1), (_FIRST, 0), (_LAST, 0), (_L
 _MOST_DIGITS, _MOST_BYTES = 24, 48
 _MIN_WORD_COUNT = 6
 _BATCH_EXAMPLES = 48
-_LEARNING_RATE, _DECAY = 0.4, 1e-3
+_LEARNING_RATE, _DECAY = 0.8, 1e-4
 _SPANS_AT_ONCE = 4096
 
 
@@ -56,10 +56,14 @@ class SemiMarkovCrf:
         self._weights = np.zeros((bases[-1], len(self.kinds)), np.float32)
         self._train(random.Random(seed).sample(list(examples), len(examples)), epochs)
 
-    def find(self, texts: Sequence[bytes]) -> list[list[Span]]:
-        """The entities of each UTF-8 text's best segmentation."""
+    def find(self, texts: Sequence[bytes], entity_cost: float = 1.5) -> list[list[Span]]:
+        """The entities of each UTF-8 text's best segmentation.
+
+        Entities are far rarer in a corpus than among examples, so `entity_cost` is taken off each one's log-odds.
+        """
         tokens = Tokens(texts)
         by_token = self._token_scores(self._token_features(tokens))
+        by_token[_FIRST] -= entity_cost
         # A span that scores no more than plain tokens is in no best segmentation, so only the others are listed.
         starts = np.unique(np.flatnonzero(self._best_possible(by_token) > 0) // len(self.kinds))
         candidates = []
