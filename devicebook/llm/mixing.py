@@ -23,6 +23,8 @@ from devicebook.sources.scratch import materialize, materialize_measured, unique
 
 _LARGEST_BLOCK = 2048
 _BLOCKS_PER_SOURCE = 1000
+# Parts of documents are counted in whole numbers, whose sums don't depend on how rows are partitioned.
+_WHOLE = 2**20
 
 
 @dataclass(frozen=True)
@@ -49,20 +51,30 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: `doc_id`, `size`, `source_size`, the source's `target`, the words `taken`, and `source`."""
-        taken = self._pieces.groupBy("key", "copy").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
-        rows = self._layout.join(taken, ["key", "copy"], "left").fillna(0, ["taken"])
-        return rows.select("key.doc_id", "size", "source_size", "target", "taken", "origin.source")
+        return self._taken().select("key.doc_id", "size", "source_size", "target", "taken", "origin.source")
 
     def whole_documents(self) -> DataFrame:
-        """The mix as uncut input rows: a document appears once for each drawn block that holds its middle word."""
-        middle = whole_division(F.col("size"), 2)
-        drawn = self._pieces.where((F.col("first_word") <= middle) & (middle < F.col("end_word")))
+        """The mix as uncut input rows, each as many times as its words are taken, rounded up or down.
+
+        A source's documents are rounded in order of size, each passing its remainder on to the next. So long and
+        short ones have their fair chance, and the source gains or loses no more words than its longest one has.
+        """
+        portion = F.expr(f"taken * {_WHOLE} div size")
+        portions = materialize(self._taken().where("taken > 0").select("key", "copy", "origin", "size", "taken"), "taken")
+        portions = with_totals_before(portions, ["size", "key", "copy"], ["origin"], before=portion)
+        before = F.col("before") + _WHOLE // 2
+        rounded = whole_division(before + portion, _WHOLE) - whole_division(before, _WHOLE)
+
         key, times, copy = unique_name("key"), unique_name("times"), unique_name("copy")
-        counts = drawn.groupBy("key").count().toDF(key, times)
+        counts = portions.where(rounded > 0).groupBy("key").agg(F.sum(rounded)).toDF(key, times)
         rows = self.documents.withColumn(key, document_key("source")).join(counts, key)
         rows = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
         return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).drop(key, times, copy)
 
+    def _taken(self) -> DataFrame:
+        taken = self._pieces.groupBy("key", "copy").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+        return self._layout.join(taken, ["key", "copy"], "left").fillna(0, ["taken"])
+
 
 def plan_mix(
     documents: DataFrame,
