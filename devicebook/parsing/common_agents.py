@@ -8,8 +8,14 @@ from __future__ import annotations
 _VERSION = r"(\d+)(?:\.(\d+))?(?:\.(\d+))?"
 _APPLE_VERSION = r"(\d+)[_.](\d+)(?:[_.](\d+))?"
 _MODEL_END = r"(?: Build|[;)])"
-_CRAWLER = r"(?:[Bb]ot|[Cc]rawler|[Ss]pider)"
-_SPIDER = rf"{_CRAWLER}[/;)-]|BingPreview|facebookexternalhit|Mediapartners-Google|Scrapy|Slurp|^WhatsApp"
+# The endings of crawlers' names. Cubot makes phones.
+_CRAWLER = r"(?:(?<![Cc][Uu])(?:[Bb]ot|BOT)|[Cc]rawler|[Ss]pider|[Ss]craper|[Aa]rchiver|[Ii]ndexer)(?![A-Za-z])"
+# Crawlers, link previewers and monitors whose names don't say so.
+_OTHER_CRAWLERS = (
+    "BingPreview|ChatGPT-User|Feedfetcher-Google|Feedly|Google-InspectionTool|GoogleOther|heritrix|Mediapartners-Google"
+    "|meta-externalagent|NewRelicPinger|Nutch|Qwantify|Scrapy|Site24x7|StatusCake|Yahoo! Slurp|Yandex(?:Images|Metrika)"
+)
+_SPIDER = f"{_CRAWLER}|{_OTHER_CRAWLERS}|facebookexternalhit|^WhatsApp"
 
 
 def _browser(token: str, family: str = "$1", then: str = "") -> dict[str, str]:
@@ -20,6 +26,10 @@ def _unversioned(token: str, family: str = "$1") -> dict[str, str]:
     return {"regex": f"({token})", "family_replacement": family}
 
 
+def _crawler(token: str, family: str = "$1") -> dict[str, str]:
+    return {"regex": f"({token})(?:[/ _]v?{_VERSION})?", "family_replacement": family}
+
+
 def _system(regex: str, family: str = "$1", *version: str) -> dict[str, str]:
     parts = {f"os_v{place}_replacement": part for place, part in enumerate(version, start=1)}
     return {"regex": regex, "os_replacement": family, **parts}
@@ -35,10 +45,13 @@ def _handset(model: str, brand: str, family: str = "$1", prefix: str = "") -> di
 
 # Browsers name the engines that they build on as well, so the specific ones come first.
 _BROWSERS = [
-    _browser("Googlebot(?:-[A-Za-z]+)?|bingbot|BingPreview|Applebot|DuckDuckBot|YandexBot|Baiduspider|Twitterbot"),
-    _browser("facebookexternalhit", "FacebookBot"),
-    _unversioned("AdsBot-Google|Mediapartners-Google|Yahoo! Slurp"),
-    {"regex": rf"\b([A-Za-z][\w-]{{0,50}}{_CRAWLER})/{_VERSION}"},
+    _crawler("(?:Googlebot|Slackbot)(?:-[A-Za-z]+)?|AdsBot-Google(?:-Mobile)?"),
+    _crawler("facebookexternalhit", "FacebookBot"),
+    _crawler(r"Pingdom\.com_bot(?:_version)?", "PingdomBot"),
+    _crawler(_OTHER_CRAWLERS),
+    # A name with a version goes first, since the address of a crawler's help page often ends in 'bot' too.
+    _browser(rf"\b[A-Za-z0-9][\w.-]{{0,50}}{_CRAWLER}"),
+    _unversioned(rf"(?<![\w./-])[A-Za-z0-9][\w.-]{{0,50}}{_CRAWLER}"),
     _browser("HeadlessChrome|PhantomJS|Electron"),
     _browser("FBAV", "Facebook"),
     _unversioned("FBAN/|FB_IAB/", "Facebook"),
@@ -53,6 +66,8 @@ _BROWSERS = [
     _browser(r"Mobile Safari/\S+ OPR", "Opera Mobile"),
     _browser("Opera Mobi.* Version", "Opera Mobile"),
     _browser(r"OPR|Opera/9\.80.* Version", "Opera"),
+    _browser("NokiaBrowser", "Nokia Browser"),
+    _browser("Dolfin|Maemo Browser|NetFront|Kindle"),
     _browser("HuaweiBrowser", "Huawei Browser"),
     _browser("MQQBrowser", "QQ Browser Mobile"),
     _browser("QQBrowser", "QQ Browser"),
@@ -91,9 +106,11 @@ _WINDOWS_RELEASES = {"5.0": "2000", "5.1": "XP", "6.0": "Vista", "6.1": "7", "6.
 
 _SYSTEMS = [
     _system(f"(Windows Phone)(?: OS)? {_VERSION}"),
+    _system("(Windows Mobile)"),
+    _system("(Windows CE)"),
     _system(r"(Windows) NT 6\.[23]; ARM;", "$1", "RT"),
     *[_system(rf"(Windows) NT \Q{nt}\E", "$1", *sold.split(".")) for nt, sold in _WINDOWS_RELEASES.items()],
-    _system("(Windows)(?: (95|98|ME|CE))?"),
+    _system("(Windows)(?: (95|98|ME))?"),
     _system(f"(Android)(?:[ /]{_VERSION})?"),
     _system(f"(iPhone OS|CPU OS|iOS|iPadOS)[ /]{_APPLE_VERSION}", "iOS"),
     _system("iPhone|iPad|iPod", "iOS"),
@@ -101,9 +118,13 @@ _SYSTEMS = [
     _system(r"CFNetwork/\S+ Darwin/\S+ \((?:x86_64|arm64)\)", "Mac OS X"),
     _system(r"CFNetwork/\S+ Darwin/", "iOS"),
     _system(rf"(CrOS) \w+ {_VERSION}", "Chrome OS"),
+    _system(f"(RIM Tablet OS) {_VERSION}", "BlackBerry Tablet OS"),
     _system("BlackBerry|BB10", "BlackBerry OS"),
     _system("Symbian", "Symbian OS"),
     _system(f"(KAIOS)/{_VERSION}", "KaiOS"),
+    _system(r"\((?:Mobile|Tablet);[^)]*rv:\S+ Gecko/\S+ Firefox/", "Firefox OS"),
+    _system(f"(Bada|Kindle|webOS)/{_VERSION}"),
+    _system("(Maemo|MeeGo)"),
     _system("SunOS", "Solaris"),
     _system(f"(Tizen|Ubuntu|Fedora|Debian|FreeBSD|OpenBSD|NetBSD)(?:[ /]{_VERSION})?"),
     _system("(Linux)"),
@@ -115,6 +136,11 @@ _DEVICES = [
     _device(r"\b(iP(?:hone|ad|od)\d+,\d+)", "Apple"),
     _device(r"\((iPhone|iPad|iPod)", "Apple"),
     _device("(Mac)intosh", "Apple"),
+    _device(r"CFNetwork/\S+ Darwin/\S+ \((?:x86_64|arm64)\)", "Apple", family="Mac", model="Mac"),
+    _device(r"CFNetwork/\S+ Darwin/", "Apple", family="iOS-Device", model="iOS-Device"),
+    _device(f"; (Galaxy Tab){_MODEL_END}", "Samsung"),
+    _device("; Dell (Streak)", "Dell", "Dell $1"),
+    _device("; (Xoom)", "Motorola"),
     _handset("SM-|GT-|Galaxy ", "Samsung", "Samsung $1", prefix="(?:SAMSUNG )?"),
     _handset("Pixel", "Google"),
     _handset("Nexus [45]", "LG"),
@@ -133,13 +159,21 @@ _DEVICES = [
     _handset(r"\w", "Asus", "Asus $1", prefix="ASUS[ _]"),
     _handset(r"\w", "Infinix", "Infinix $1", prefix="Infinix "),
     _handset(r"\w", "Tecno", "Tecno $1", prefix="TECNO "),
+    _handset(r"\w", "Cubot", "Cubot $1", prefix="(?:CUBOT|Cubot)[ _]"),
+    _device("PlayBook", "BlackBerry", family="BlackBerry Playbook", model="Playbook"),
     _device(r"(?:BB10; |BlackBerry ?)(\w+)", "BlackBerry", "BlackBerry $1"),
     _device(r"; [Mm]oto ([^;/]+?)(?: Build|;|\) AppleWebKit)", "Motorola", "Motorola $1"),
-    _device("; KF[A-Z]{2,6}[ ;)]", "Amazon", family="Kindle", model="Kindle"),
+    _device("; (?:KFOT|Kindle Fire)[ ;)]", "Amazon", family="Kindle Fire", model="Kindle Fire"),
+    _device("; KFTT[ ;)]", "Amazon", family="Kindle Fire HD", model='Kindle Fire HD 7"'),
+    _device("; KF[A-Z]{2,6}[ ;)]|Kindle/", "Amazon", family="Kindle", model="Kindle"),
     _device(r"(PlayStation (?:\d|Vita))", "Sony"),
-    _device(r"Android[^;]*; Mobile;", "Generic", family="Generic Smartphone", model="Smartphone"),
-    _device(r"Android[^;]*; Tablet;", "Generic", family="Generic Tablet", model="Tablet"),
+    _device(r"(?:Android[^;]*; |\()Mobile;", "Generic", family="Generic Smartphone", model="Smartphone"),
+    _device(r"(?:Android[^;]*; |\()Tablet;", "Generic", family="Generic Tablet", model="Tablet"),
     _device(rf"Android [^;]+; (?:[a-z]{{2}}[-_][A-Za-z]{{2}}; )?([^;)]+?){_MODEL_END}", "Generic_Android"),
+    _device(r"SAMSUNG[; -]+((?:GT|SGH)-\w+)", "Samsung", "Samsung $1"),
+    _device(r"Nokia ?((?!Browser)[A-Z0-9][\w-]*)", "Nokia", "Nokia $1"),
+    _device("Bada/|Maemo|Symbian|Windows (?:CE|Mobile|Phone)", "Generic", "Generic Smartphone", "Smartphone"),
+    _device("J2ME|MIDP|NetFront", "Generic", family="Generic Feature Phone", model="Feature Phone"),
 ]
 
 COMMON_RULES = {"user_agent_parsers": _BROWSERS, "os_parsers": _SYSTEMS, "device_parsers": _DEVICES}

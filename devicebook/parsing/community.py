@@ -92,6 +92,10 @@ class CommunityRules:
 
     def parse(self, agents: DataFrame) -> DataFrame:
         """Add the parser's fields. A browser or system that no rule names is 'Other'."""
+        return self.name(agents).withColumns(_facts()).drop("device_family")
+
+    def name(self, agents: DataFrame) -> DataFrame:
+        """Add the text fields, and the `device_family` from which some of the facts follow."""
         browser, system, device = _REPLACEMENTS
         names = {
             "browser_family": F.coalesce(_field(browser, 1), F.lit(OTHER)),
@@ -102,8 +106,7 @@ class CommunityRules:
             "brand": _field(device, 2),
             "model": _field(device, 3),
         }
-        named = agents.withColumns(self._fields).withColumns(names)
-        return named.withColumns(_facts()).drop("device_family", *self._fields)
+        return agents.withColumns(self._fields).withColumns(names).drop(*self._fields)
 
 
 def _winning_fields(spark: SparkSession, rules: Sequence[Mapping[str, Any]], replacements: Mapping[str, str]) -> Column:

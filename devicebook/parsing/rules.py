@@ -20,8 +20,6 @@ from devicebook.schema import UNKNOWN
 
 log = logging.getLogger(__name__)
 
-MAX_RULES = 10_000
-
 # Kinds whose first matching rule names something: the fields that its label and its capture group fill.
 NAMING_KINDS = {
     "browser": ("browser_family", "browser_version"),
@@ -60,9 +58,7 @@ class RuleSet:
     @classmethod
     def load(cls, table: DataFrame) -> RuleSet:
         """Read a rule table. A rule with an invalid pattern is logged and matches nothing."""
-        rows = table.select("rule_id", "kind", "priority", "pattern", "label", cleaned("label")).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"a rule table may hold at most {MAX_RULES} rules")
+        rows = table.select("rule_id", "kind", "priority", "pattern", "label", cleaned("label")).collect()
         groups = group_counts(table.sparkSession, (row.pattern for row in rows))
         if invalid := [row.rule_id for row in rows if row.pattern not in groups]:
             log.warning("Rules with an invalid pattern are skipped: %s", invalid)

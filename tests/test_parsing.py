@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from devicebook.parsing import community
 from devicebook.parsing.community import CommunityRules
 from devicebook.parsing.patterns import found_sql, keywords
 from devicebook.parsing.records import to_lookup_rows
@@ -79,6 +80,77 @@ REAL_WORLD = {
     f"Mozilla/5.0 (Linux; Android 12; Infinix X669 Build/SP1A; wv) {_WEBKIT} Version/4.0 Chrome/119.0 Mobile Safari": (
         "Chrome Mobile WebView|119.0|Android|12|Infinix|X669|True|False|Mobile"
     ),
+    "Googlebot": "Googlebot|Unknown|Other|Unknown|Spider|Desktop|False|True|Bot",
+    "Slackbot 1.0 (+https://chat.example/robots)": "Slackbot|1.0|Other|Unknown|Spider|Desktop|False|True|Bot",
+    "ia_archiver (+https://archive.example/)": "ia_archiver|Unknown|Other|Unknown|Spider|Desktop|False|True|Bot",
+    "Pingdom.com_bot_version_1.4_(https://up.example/)": "PingdomBot|1.4|Other|Unknown|Spider|Desktop|False|True|Bot",
+    "Mozilla/5.0 (compatible; PetalBot;+https://search.example/petalbot)": (
+        "PetalBot|Unknown|Other|Unknown|Spider|Desktop|False|True|Bot"
+    ),
+    f"Mozilla/5.0 (Linux; Android 10; CUBOT X30) {_WEBKIT} Chrome/120.0.0.0 Mobile Safari/537.36": (
+        "Chrome Mobile|120.0.0|Android|10|Cubot|X30|True|False|Mobile"
+    ),
+    f"Mozilla/5.0 (Linux; Android 11; Cubot 7) {_WEBKIT} Chrome/120.0.0.0 Mobile Safari/537.36 OPR/79.1": (
+        "Opera Mobile|79.1|Android|11|Cubot|7|True|False|Mobile"
+    ),
+    "Mozilla/5.0 (Mobile; rv:26.0) Gecko/26.0 Firefox/26.0": (
+        "Firefox Mobile|26.0|Firefox OS|Unknown|Generic|Smartphone|True|False|Mobile"
+    ),
+    "Mozilla/5.0 (PlayBook; U; RIM Tablet OS 2.1.0; en-US) AppleWebKit/536.2+ Version/7.2.1.0 Safari/536.2+": (
+        "BlackBerry WebKit|7.2.1|BlackBerry Tablet OS|2.1.0|BlackBerry|Playbook|True|False|Tablet"
+    ),
+    "Mozilla/5.0 (BlackBerry; U; BlackBerry 9900; en) AppleWebKit/534.11+ Version/7.1.0.346 Mobile Safari/534.11+": (
+        "BlackBerry WebKit|7.1.0|BlackBerry OS|Unknown|BlackBerry|9900|True|False|Mobile"
+    ),
+    "Mozilla/5.0 (SAMSUNG; SAMSUNG-GT-S8500/S8500XXJL2; U; Bada/1.2; en-us) AppleWebKit/533.1 Dolfin/2.2 Mobile": (
+        "Dolfin|2.2|Bada|1.2|Samsung|GT-S8500|False|False|Mobile"
+    ),
+    "Mozilla/5.0 (X11; U; Linux armv7l; rv:1.9.2) Gecko/20100723 Firefox/3.5 Maemo Browser 1.7.4 RX-51 N900": (
+        "Maemo Browser|1.7.4|Maemo|Unknown|Generic|Smartphone|False|False|Mobile"
+    ),
+    "Mozilla/5.0 (MeeGo; NokiaN9) AppleWebKit/534.13 NokiaBrowser/8.5.0 Mobile Safari/534.13": (
+        "Nokia Browser|8.5.0|MeeGo|Unknown|Nokia|N9|True|False|Mobile"
+    ),
+    "Mozilla/5.0 (Symbian/3; Series60/5.3 NokiaE7-00/111.040) AppleWebKit/535.1 NokiaBrowser/8.3.1 Mobile": (
+        "Nokia Browser|8.3.1|Symbian OS|Unknown|Nokia|E7-00|False|False|Mobile"
+    ),
+    "Mozilla/4.0 (compatible; MSIE 6.0; Windows CE; IEMobile 7.11)": (
+        "IE Mobile|7.11|Windows CE|Unknown|Generic|Smartphone|True|False|Mobile"
+    ),
+    "Opera/9.80 (Windows Mobile; WCE; Opera Mobi/WMD-50433; U; en) Presto/2.4.13 Version/10.00": (
+        "Opera Mobile|10.0|Windows Mobile|Unknown|Generic|Smartphone|True|False|Mobile"
+    ),
+    "Mozilla/5.0 (compatible; MSIE 10.0; Windows Phone 8.0; Trident/6.0; IEMobile/10.0; ARM; Touch)": (
+        "IE Mobile|10.0|Windows Phone|8.0|Generic|Smartphone|True|False|Mobile"
+    ),
+    "Opera/9.80 (J2ME/MIDP; Opera Mini/4.2.14912/870; U; en) Presto/2.4.15": (
+        "Opera Mini|4.2.14912|Other|Unknown|Generic|Feature Phone|False|False|Mobile"
+    ),
+    "Mozilla/5.0 (iPod touch; CPU iPhone OS 15_7 like Mac OS X) AppleWebKit/605.1.15 Version/15.6 Safari/604.1": (
+        "Mobile Safari|15.6|iOS|15.7|Apple|iPod|True|False|Mobile"
+    ),
+    "Shop/3.1 CFNetwork/1485 Darwin/23.1.0": "Shop|3.1|iOS|Unknown|Apple|iOS-Device|True|False|Mobile",
+    "Mozilla/5.0 (PlayStation Vita 3.61) AppleWebKit/537.73 (KHTML, like Gecko) Silk/3.2": (
+        "Amazon Silk|3.2|Other|Unknown|Sony|PlayStation Vita|False|False|Mobile"
+    ),
+    "Mozilla/5.0 (X11; SunOS i86pc; rv:102.0) Gecko/20100101 Firefox/102.0": (
+        "Firefox|102.0|Solaris|Unknown|Unknown|Unknown|False|False|Desktop"
+    ),
+    "Mozilla/5.0 (Linux; U; en-US) AppleWebKit/528.5+ Version/4.0 Kindle/3.0 (screen 600x800; rotate)": (
+        "Kindle|3.0|Kindle|3.0|Amazon|Kindle|False|False|Tablet"
+    ),
+    **{
+        f"Mozilla/5.0 (Linux; U; Android 4.0; en-us; {token} Build/IML74K) {_WEBKIT} Version/4.0 Safari/534.30": (
+            f"Android|4.0|Android|4.0|{device}|True|False|Tablet"
+        )
+        for token, device in {
+            "Dell Streak 7": "Dell|Streak",
+            "Galaxy Tab": "Samsung|Galaxy Tab",
+            "Kindle Fire": "Amazon|Kindle Fire",
+            "KFTT": 'Amazon|Kindle Fire HD 7"',
+            "Xoom": "Motorola|Xoom",
+        }.items()
+    },
     "curl/8.04.0": "curl|8.4.0|Other|Unknown|Unknown|Unknown|False|False|Unknown",
     "-": "Other|Unknown|Other|Unknown|Unknown|Unknown|False|False|Unknown",
 }
@@ -89,6 +161,15 @@ def attributes(spark, parser, agents):
     return {row[0]: "|".join(map(str, row[1:])) for row in rows.collect()}
 
 
+def test_every_name_that_settles_a_fact_can_come_from_the_bundled_rules(spark):
+    agents = literal_rows(spark, [(agent,) for agent in REAL_WORLD], "user_agent string")
+    named = CommunityRules(spark).name(agents).select("browser_family", "os_family", "device_family")
+    browsers, systems, devices = map(set, zip(*named.collect()))
+    for ending, found in (("_BROWSERS", browsers), ("_SYSTEMS", systems), ("_DEVICES", devices)):
+        lists = [names for key, names in vars(community).items() if key.endswith(ending) and isinstance(names, tuple)]
+        assert lists and set().union(*lists) - found == set()
+
+
 def test_rules_decide_by_priority_then_id_and_facts_by_precedence(spark, awkward_dir):
     expected = {
         "Wren/2.5 Wren/9 (Moor)": "Wren|2.5|Moor|Unknown|Unknown|Unknown|False|False|Desktop",
