@@ -50,7 +50,7 @@ def rollup(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     # An agent lies in one finest group, so agents add up. Only visitors need counting at each level.
     by_agent = fill_gaps(devices.join_even(hits.groupBy(AGENT).count()))
     sums = by_agent.rollup(*levels).agg(F.sum("count").alias("hit_rows"), F.count(AGENT).alias("agents"))
-    by_visitor = fill_gaps(devices.join_any_copy(hits.select(AGENT, "visitor_id"))).select(*levels, "visitor_id")
+    by_visitor = fill_gaps(devices.join_scanned(hits.select(AGENT, "visitor_id"))).select(*levels, "visitor_id")
     visitors = by_visitor.distinct().rollup(*levels).agg(F.count_distinct("visitor_id").alias("visitors"))
     grand_total = literal_rows(hits.sparkSession, [(0,)], "hit_rows bigint")
     return (
@@ -71,7 +71,7 @@ def version_adoption(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     browser_week = Window.partitionBy("week_start", "device_browser")
     everyone = F.sum("visitors").over(browser_week)
     return (
-        browsers.join_any_copy(hits.where(F.isnotnull("visitor_id")).select(AGENT, "visitor_id", week), "inner")
+        browsers.join_scanned(hits.where(F.isnotnull("visitor_id")).select(AGENT, "visitor_id", week), "inner")
         .groupBy("week_start", "device_browser", "visitor_id")
         .agg(F.max("major").alias("major"))
         .groupBy("week_start", "device_browser", "major")
@@ -113,7 +113,7 @@ def top_models(hits: DataFrame, lookup: DataFrame, top: int = 5) -> DataFrame:
     brand, model = F.col("device_brand"), F.col("device_model")
     named = has_text(brand) & has_text(model) & (brand != UNKNOWN) & (model != UNKNOWN)
     devices = entry_dimension(lookup, "device_brand", "device_model", where=named & ~flag("is_bot"))
-    owners = devices.join_any_copy(hits.where(F.isnotnull("visitor_id")).select(AGENT, "visitor_id"), "inner")
+    owners = devices.join_scanned(hits.where(F.isnotnull("visitor_id")).select(AGENT, "visitor_id"), "inner")
     # A null model stands for the whole brand. No model has more visitors, so that line ranks first.
     lines = (
         owners.select(brand, F.explode(F.array(model, F.lit(None))).alias("device_model"), "visitor_id")

@@ -1,7 +1,7 @@
 """Joins in which a single key may hold a large share of the rows.
 
 Adaptive execution can't split a skewed join whose other side ends in an aggregation on the join key,
-and a de-duplicated lookup always does. So the balancing is done here.
+as a de-duplicated lookup does. So that side is either stored first, or the balancing is done here.
 """
 
 from __future__ import annotations
@@ -9,14 +9,14 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from devicebook.session import HOT_KEY_ROWS, broadcast_limit, tuning
-from devicebook.sources.scratch import materialize_measured
+from devicebook.sources.scratch import materialize, materialize_measured
 
 _ROW_OVERHEAD_BYTES = 32
 _SAMPLED_ROWS_PER_SALT = 20
@@ -47,11 +47,15 @@ class Dimension:
         rows: The dimension's rows.
         key: The column that facts are joined on.
         size: An upper bound on the rows' size in bytes, or None if there is none.
+        is_stored: Whether the rows are read straight from files.
+        is_hashed: Whether a shuffled join builds hash tables of the rows instead of sorting both sides.
     """
 
     rows: DataFrame
     key: str
     size: int | None = None
+    is_stored: bool = False
+    is_hashed: bool = False
 
     @classmethod
     def measured(cls, rows: DataFrame, key: str, bound: DataFrame | None = None) -> Dimension:
@@ -63,7 +67,12 @@ class Dimension:
     def stored(cls, rows: DataFrame, key: str, label: str) -> Dimension:
         """Write expensive rows to scratch storage once, measuring them on the way."""
         rows, size = materialize_measured(rows, label, _total_bytes(rows))
-        return cls(rows, key, size)
+        return cls(rows, key, size, is_stored=True)
+
+    @classmethod
+    def keys_of(cls, batch: DataFrame, key: str) -> Dimension:
+        """The measured keys of a batch that is cheap to read again, for picking what concerns it from a large table."""
+        return cls.measured(batch.select(key).distinct(), key)
 
     @property
     def is_empty(self) -> bool:
@@ -81,7 +90,7 @@ class Dimension:
     def renamed(self, **names: str) -> Dimension:
         """The same rows with columns renamed, given as old=new."""
         rows = self.rows.toDF(*[names.get(column, column) for column in self.rows.columns])
-        return Dimension(rows, names.get(self.key, self.key), self.size)
+        return replace(self, rows=rows, key=names.get(self.key, self.key))
 
     def join(self, facts: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """Join `facts` to the dimension on its key; `how` is left, inner, left_semi or left_anti.
@@ -91,30 +100,59 @@ class Dimension:
         offers cheaper rows in which each key is at least as frequent.
         """
         hot = None if self.is_small else _hot_keys(facts if keys_like is None else keys_like, self.key)
-        return self.join_even(facts, how) if hot is None else _salted_join(facts, self.rows, self.key, hot, how)
+        return self.join_even(facts, how) if hot is None else self._salted_join(facts, hot, how)
 
     def join_even(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """For facts that can't have a hot key, because they are already aggregated."""
-        return facts.join(F.broadcast(self.rows) if self.is_small else self.rows, self.key, how)
-
-    def join_any_copy(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """For callers to whom repeats of a fact don't matter. They may be dropped before the shuffle."""
-        return self.join(facts if self.is_small else facts.distinct(), how, keys_like=facts)
+        return facts.join(F.broadcast(self.rows) if self.is_small else self._shuffled(self.rows), self.key, how)
 
     def join_scanned(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """For facts that come straight from a table, and so are cheaper to read twice than to shuffle.
+        """For facts that come straight from a large table, which is read only once.
+
+        A dimension that can't be broadcast is stored. Both sides are then plain scans, and adaptive execution splits
+        a hot key's rows, exact copies included, by their actual size. Where it is turned off, they are salted.
+        """
+        if self.is_small or not _splits_skewed_joins(facts):
+            return self.join(facts, how)
+        return facts.join(self.rows if self.is_stored else materialize(self.rows, "dimension"), self.key, how)
+
+    def join_batch(self, facts: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
+        """For a cached micro-batch, or facts out of the one in `keys_like`.
 
-        The hot keys' dimension rows are broadcast if they are small, so that most facts never move.
+        If the batch has few keys, only the dimension's rows for those are shuffled.
         """
-        hot = None if self.is_small else _hot_keys(facts, self.key)
-        if hot is None:
-            return self.join_even(facts, how)
-        hot_rows, other_rows = _split(self.rows, self.key, hot)
-        if not Dimension.measured(hot_rows, self.key).is_small:
-            return _salted_join(facts, self.rows, self.key, hot, how)
-        hot_facts, other_facts = _split(facts, self.key, hot)
-        others = _salted_join(other_facts, other_rows, self.key, hot, how)
-        return hot_facts.join(F.broadcast(hot_rows), self.key, how).unionByName(others)
+        keys = None if self.is_small else Dimension.keys_of(facts if keys_like is None else keys_like, self.key)
+        if keys is None or not keys.is_small:
+            return self.join_scanned(facts, how)
+        return replace(self, rows=keys.matching(self.rows)).join_scanned(facts, how)
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """The rows of a table without hot keys whose key the dimension has. If that is small, none is shuffled."""
+        return self.join_even(table, "left_semi")
+
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("shuffle_hash") if self.is_hashed else rows
+
+    def _salted_join(self, facts: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+        """Join on the key and on a slot, which is the key's hash mixed with a salt.
+
+        Sorting by the slot first also spares the join from comparing long keys that all begin alike.
+        """
+
+        def with_slot(side: DataFrame, salt: Column) -> DataFrame:
+            counted = side.withColumn("_hash", F.xxhash64(self.key)).join(hot, "_hash", "left").fillna(1, ["_salts"])
+            return counted.withColumn("_salt", salt).select(*side.columns, F.expr("_hash ^ _salt AS _slot"))
+
+        hashable = [name for name, kind in facts.dtypes if name != self.key and not re.search("map<|variant", kind)]
+        # The partition number separates identical rows. Unlike a random number, it is the same on a retry.
+        salted = with_slot(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_salts")))
+        copies = with_slot(self.rows, F.expr("explode(sequence(0, _salts - 1))"))
+        return salted.join(self._shuffled(copies), ["_slot", self.key], how).drop("_slot")
+
+
+def _splits_skewed_joins(rows: DataFrame) -> bool:
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)
 
 
 def _total_bytes(rows: DataFrame) -> Column:
@@ -147,27 +185,3 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
         return None
     values = [f"({key_hash}L, {min(math.ceil(count / per_salt), _MAX_SALTS)}L)" for key_hash, count in busiest]
     return F.broadcast(facts.sparkSession.sql(f"VALUES {', '.join(values)} AS hot(_hash, _salts)"))
-
-
-def _split(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the hot keys, and all others."""
-    is_hot = F.xxhash64(key) == F.col("_hash")
-    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
-
-
-def _salted_join(facts: DataFrame, rows: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
-    """Join on the key and on a slot, which is the key's hash mixed with a salt.
-
-    Sorting by the slot first also spares the join from comparing long keys that all begin alike.
-    """
-
-    def with_slot(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.withColumn("_hash", F.xxhash64(key)).join(hot, "_hash", "left").fillna(1, ["_salts"])
-        return counted.withColumn("_salt", salt).select(*side.columns, F.expr("_hash ^ _salt AS _slot"))
-
-    # The partition number separates identical rows. Unlike a random number, it is the same on a retry.
-    hashable = [name for name, data_type in facts.dtypes if name != key and not re.search("map<|variant", data_type)]
-    spread = F.xxhash64(F.spark_partition_id(), *hashable)
-    salted = with_slot(facts, F.pmod(spread, F.col("_salts")))
-    copies = with_slot(rows, F.expr("explode(sequence(0, _salts - 1))"))
-    return salted.join(copies, ["_slot", key], how).drop("_slot")

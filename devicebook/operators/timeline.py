@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicebook.functions.clock import MICROSECOND, epoch_micros, slice_start
+from devicebook.operators.joins import Dimension
 
 # The slice of the operators that first reduce a key's events to one row per instant.
 SLICE = timedelta(minutes=15)
@@ -45,9 +46,11 @@ def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, carried: Se
     """Each probe with `latest`: its key's last event at or before its time, or null.
 
     `latest` is a struct of the event's time and the `carried` columns, which also break ties, highest first.
+    Probes are read several times. Those of one key and instant ask only once, so a flood can't fill a slice.
     """
     instants = events.groupBy(key, time).agg(F.max(F.struct(time, *carried)).alias("latest"))
-    timeline = instants.unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True)
+    questions = probes.select(key, time).distinct().withColumn("_probe", F.lit(True))
+    timeline = instants.unionByName(questions, allowMissingColumns=True)
     timeline = timeline.withColumn("_slice", slice_start(time, SLICE))
 
     # A probed slice opens with a row without a time that carries over the last event of earlier slices.
@@ -60,12 +63,13 @@ def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, carried: Se
         .drop("_probed")
     )
     so_far = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_first(time))
-    return (
+    answers = (
         timeline.unionByName(openings, allowMissingColumns=True)
         .withColumn("latest", F.max("latest").over(so_far))
         .where("_probe")
-        .drop("_slice", "_probe")
+        .select(F.struct(key, time).alias("_question"), "latest")
     )
+    return Dimension(answers, "_question").join(probes.withColumn("_question", F.struct(key, time))).drop("_question")
 
 
 def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from dataclasses import dataclass
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -40,10 +43,10 @@ def unrecognised_agents(data_dir: str) -> set[str]:
     return {agent for agent in traffic_of(data_dir) if not any(re.search(pattern, agent) for pattern in patterns)}
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = tuple(SCHEMAS)) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over the folder's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
@@ -75,6 +78,41 @@ def as_if_large(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS: 10})
 
 
+def as_if_heavy(spark: SparkSession, task_bytes: int) -> AbstractContextManager[None]:
+    """So few bytes fill a task that adaptive execution treats small tables as it would large ones."""
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    settings = {**dict.fromkeys(sizes, task_bytes), "coalescePartitions.enabled": "false"}
+    return session_settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in settings.items()})
+
+
+@dataclass(frozen=True)
+class TaskRows:
+    """The rows that one task read from files or a cache, received from a shuffle, and sent into one."""
+
+    scanned: int
+    received: int
+    sent: int
+
+
+@contextmanager
+def recorded_tasks(spark: SparkSession) -> Iterator[list[TaskRows]]:
+    """A list that, once the block ends, describes the tasks that ran in it, from the session's event log."""
+    [log_file] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    listeners, tasks = spark.sparkContext._jsc.sc().listenerBus(), []
+    listeners.waitUntilEmpty()
+    start = log_file.stat().st_size
+    yield tasks
+    listeners.waitUntilEmpty()
+    with log_file.open("rb") as lines:
+        lines.seek(start)
+        for line in lines:
+            if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
+                metrics = json.loads(line)["Task Metrics"]
+                scanned, received = metrics["Input Metrics"], metrics["Shuffle Read Metrics"]
+                sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                tasks.append(TaskRows(scanned["Records Read"], received["Total Records Read"], sent))
+
+
 def plain_components(edges: Iterable[tuple]) -> list[set]:
     """The connected sets of nodes, by merging sets."""
     components: dict[object, set] = {}

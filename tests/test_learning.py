@@ -136,8 +136,8 @@ def test_no_rule_is_proposed_that_is_wrong_about_the_agents_it_would_change(spar
     assert proposal.kind == "mobile" and "Dialler" in proposal.pattern
 
 
-def test_proposed_rules_name_unseen_agents_as_the_outside_parser_does(spark, tmp_path):
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_proposed_rules_name_unseen_agents_as_the_outside_parser_does(spark, tables_root, tmp_path):
+    source = os.path.join(tables_root, "sf0.1")
     rules = rows_of(source, "agent_rules")
     halves = defaultdict(list)
     for reply in rows_of(source, "parser_records"):
