@@ -76,5 +76,5 @@ def stand_ins(hits: DataFrame, lookup: DataFrame, threshold: Fraction = SIMILAR)
     agents = Dimension.stored(agents.withColumn("id", F.monotonically_increasing_id()), "id", "agents")
     sets = agents.rows.withColumn("tokens", text.distinct_matches(AGENT, "[A-Za-z0-9.]+"))
     names = agents.narrowed(agents.rows.select("id", AGENT))
-    pairs = names.renamed(id="partner", user_agent="known_agent").join(similar_partners(sets, threshold))
+    pairs = names.renamed(id="partner", user_agent="known_agent").join(similar_partners(sets, threshold).pairs)
     return names.join_even(pairs).select(AGENT, "known_agent", "similarity")

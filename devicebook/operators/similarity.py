@@ -1,67 +1,71 @@
-"""For each probing token set, one stored set whose Jaccard similarity reaches a threshold, if any exists.
+"""For each probing token set, one stored set whose Jaccard similarity reaches a threshold.
 
-This is prefix filtering with prefixes that grow where needed (Wang, Li and Feng, 2012). With tokens
-ordered rarest first, two similar sets must both reach their first shared token within a few places,
-then their second, and so on. Sets that agree on such a run of tokens form a block.
+Two sets are compared only if they agree on a band of MinHash values and also share one of their few rarest tokens,
+as all similar sets do. Each condition covers the other's weakness: rare tokens tell apart sets that fill in the same
+template, and bands tell apart sets that draw on the same small vocabulary.
 
-Where a block has only a few probes or only a few stored sets, those few are compared with the other
-side. In a crowded block a probe is compared with the shortest stored set alone, and if that fails it
-goes on to finer blocks that agree on one more token. Once a run holds all the tokens that a similar pair
-shares, the block's shortest set is at least as similar. So no partner is missed, and the work in a block
-is linear in its size.
+A probe first meets only the shortest stored set of each of its blocks, which settles a crowd of similar sets in
+linear time. The probes still unmatched then meet the rest of their blocks, each set once. No block is capped.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicebook.operators.joins import Dimension
-from devicebook.sources.scratch import materialize, materialize_measured
+from devicebook.sources.scratch import materialize, materialize_counted
 
-SMALL_BLOCK = 256
+# Bands are made so long that a pair at the threshold agrees on at most this share of them.
+_BAND_AGREEMENT = 0.2
 
 
-def similar_partners(sets: DataFrame, threshold: Fraction, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Return (`id`, `similarity`, `partner`) for each probe that has a partner.
+@dataclass(frozen=True)
+class Matches:
+    """The `pairs` of (`id`, `similarity`, `partner`) that a search found, and the `comparisons` that it took."""
+
+    pairs: DataFrame
+    comparisons: int
+
+
+def similar_partners(sets: DataFrame, threshold: Fraction, miss_chance: float = 0.01) -> Matches:
+    """Find a partner for the probes that have one. Similarities are exact.
 
     `sets` is read several times. It has a unique `id`, distinct `tokens`, and `is_probe`, false if stored.
+    A pair right at the threshold is overlooked with `miss_chance`, and a more similar one far less often.
     """
-    runs = materialize(_cores(sets, threshold), "cores").selectExpr("*", "0L AS block", "0 AS used")
-    found = []
-    for length in count(1):
-        runs = _in_blocks(_extended(runs, length, threshold), small_block)
-        runs, crowded_probes = materialize_measured(runs, "runs", F.expr("count_if(crowded AND is_probe)"))
-        found.append(materialize(_best_partner(_candidates(runs), threshold), "partners"))
-        if not crowded_probes:
-            break
-        crowded = runs.where("crowded").select("id", "is_probe", "size", "core", "block", "used")
-        runs = crowded.join(found[-1], "id", "left_anti")
-    return reduce(DataFrame.unionByName, found)
+    cores = Dimension.stored(_cores(sets, threshold), "id", "cores")
+    members = materialize(_in_blocks(cores.rows, threshold, miss_chance), "blocks")
+    probes, stored = members.where("is_probe"), members.where("NOT is_probe")
+
+    shortest = stored.groupBy("block").agg(F.min(F.struct("size", "id", "reach")).alias("set")).select("block", "set.*")
+    first = _compare(probes, shortest, cores, threshold)
+    second = _compare(probes.join(first.pairs, "id", "left_anti"), stored, cores, threshold)
+    return Matches(first.pairs.unionByName(second.pairs), first.comparisons + second.comparisons)
 
 
 def _cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's `size` and its `core`: codes of the tokens that occur on both sides, rarest first.
+    """Each set's `size` and its `core`: hashes of the tokens that occur on both sides, rarest first.
 
     Build numbers make most agents unique, but drop out here, so many stored sets have the same core.
     Only the shortest of those is kept, since it is the most similar to every probe.
     """
     tokens = sets.selectExpr("id", "is_probe", "size(tokens) AS size", "explode_outer(tokens) AS token")
+    tokens = tokens.where(F.isnotnull("token")).withColumn("token", F.xxhash64("token"))
     vocabulary = (
         tokens.groupBy("token")
         .agg(F.count_if("is_probe").alias("probes"), F.count_if(~F.col("is_probe")).alias("stored"))
         .where("probes > 0 AND stored > 0")
-        .select("token", "stored", F.monotonically_increasing_id().alias("code"))
     )
     return (
-        Dimension.stored(vocabulary, "token", "vocabulary")
+        Dimension.stored(vocabulary.drop("probes"), "token", "vocabulary")
         .join_scanned(tokens, "inner")
         .groupBy("id", "is_probe", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("stored", "code"))).code.alias("core"))
+        .agg(F.sort_array(F.collect_list(F.struct("stored", "token")))["token"].alias("core"))
         .where(F.size("core") >= _least_overlap(threshold))
         .groupBy("core", "is_probe", F.when(F.col("is_probe"), F.col("id")))
         .agg(F.min_by("id", "size").alias("id"), F.min("size").alias("size"))
@@ -79,55 +83,39 @@ def _longest_partner(overlap: Column, threshold: Fraction) -> Column:
     return F.floor(overlap * (threshold.numerator + threshold.denominator) / threshold.numerator) - F.col("size")
 
 
-def _extended(runs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
-    """Every way to add a `length`-th token to a run, which has `used` the core up to its last token.
+def _in_blocks(cores: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
+    """Each set in one `block` per band and token that could be the first it shares with a partner.
 
-    Tokens that a run passes over count as not shared, which limits its `reach`: its longest possible partner.
+    The tokens before that one count as not shared, which limits the set's `reach`: its longest possible partner.
     """
-    last = F.least(F.size("core"), F.size("core") + length - _least_overlap(threshold))
-    places = F.when(F.col("used") < last, F.sequence(F.col("used") + 1, last))
-    return runs.withColumn("used", F.explode(places)).withColumns(
-        {
-            "block": F.xxhash64("block", F.element_at("core", F.col("used"))),
-            "reach": _longest_partner(length + F.size("core") - F.col("used"), threshold),
-        }
-    )
-
-
-def _in_blocks(runs: DataFrame, small_block: int) -> DataFrame:
-    """The runs whose block may hold a partner, with facts about that block."""
-    blocks = (
-        runs.groupBy("block")
-        .agg(
-            F.expr("count_if(is_probe) AS probes"),
-            F.expr("count_if(NOT is_probe) AS stored"),
-            F.expr("min(size) FILTER (WHERE is_probe) AS least_probe_size"),
-            F.expr("min(size) FILTER (WHERE NOT is_probe) AS least_stored_size"),
-            F.expr("min_by(id, size) FILTER (WHERE NOT is_probe) AS shortest"),
-        )
-        .where("probes > 0 AND stored > 0")
-        .withColumn("crowded", F.least("probes", "stored") > small_block)
+    similarity = min(float(threshold), 0.95)
+    length = math.ceil(math.log(_BAND_AGREEMENT, similarity))
+    bands = math.ceil(math.log(miss_chance, 1 - similarity**length))
+
+    # Tokens outside the core still lower the similarity, so stand-ins that no other set has take part in the hashing.
+    own = "transform(array_repeat(0, size - size(core)), (_, number) -> xxhash64(core, is_probe, number))"
+    seeds = [f"band * {length} + {row}" for row in range(length)]
+    lowest = [f"array_min(transform(tokens, token -> xxhash64({seed}, token)))" for seed in seeds]
+    rarest = F.slice("core", 1, F.size("core") - _least_overlap(threshold) + 1)
+    return (
+        cores.selectExpr("*", f"concat(core, {own}) AS tokens")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("band", F.expr(f"xxhash64({', '.join(lowest)})"))
+        .select("*", F.posexplode(rarest).alias("passed", "token"))
+        .withColumn("reach", _longest_partner(F.size("core") - F.col("passed"), threshold))
+        .select(F.xxhash64("band", "token").alias("block"), "id", "is_probe", "size", "reach")
     )
-    described = Dimension.stored(blocks, "block", "blocks").join(runs, "inner")
-    return described.where("reach >= if(is_probe, least_stored_size, least_probe_size)")
 
 
-def _candidates(runs: DataFrame) -> DataFrame:
-    """Runs paired with each `other` one that their block offers: its smaller side, or if crowded one set."""
-    offered = F.expr("if(crowded, id = shortest, is_probe = (probes < stored))")
-    offers = runs.where(offered).selectExpr("block", "struct(id, size, core, reach) AS other")
-    takers = runs.where("is_probe = (crowded OR probes >= stored)")
-    pairs = Dimension(offers, "block").join(takers.select("block", "id", "is_probe", "size", "core", "reach"), "inner")
-    return pairs.where("reach >= other.size AND other.reach >= size")
+def _compare(probes: DataFrame, stored: DataFrame, cores: Dimension, threshold: Fraction) -> Matches:
+    """Each probe's best partner among the stored sets in its blocks. A pair is compared once, wherever it meets."""
+    offers = Dimension(stored.selectExpr("block", "struct(id, size, reach) AS other"), "block")
+    candidates = offers.join(probes, "inner").where("reach >= other.size AND other.reach >= size")
+    candidates, count = materialize_counted(candidates.selectExpr("id", "other.id AS partner").distinct(), "candidates")
 
-
-def _best_partner(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    partners = Dimension(cores.rows.selectExpr("id AS partner", "struct(size, core) AS other"), "partner", cores.size)
     shared = F.size(F.array_intersect("core", "other.core"))
-    similar = pairs.where(F.col("other.size") <= _longest_partner(shared, threshold)).select(
-        F.expr("if(is_probe, id, other.id) AS id"),
-        F.expr("if(is_probe, other.id, id) AS partner"),
-        (shared / (F.col("size") + F.col("other.size") - shared)).alias("similarity"),
-    )
-    return similar.groupBy("id").agg(
-        F.max("similarity").alias("similarity"), F.max_by("partner", "similarity").alias("partner")
-    )
+    similar = cores.join_even(partners.join(candidates, "inner"), "inner")
+    similar = similar.where(F.col("other.size") <= _longest_partner(shared, threshold))
+    best = F.max(F.struct((shared / (F.col("size") + F.col("other.size") - shared)).alias("similarity"), "partner"))
+    return Matches(materialize(similar.groupBy("id").agg(best.alias("best")).select("id", "best.*"), "partners"), count)

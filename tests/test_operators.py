@@ -14,7 +14,7 @@ from devicebook.operators.numbering import with_position
 from devicebook.operators.similarity import similar_partners
 from devicebook.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from devicebook.sources.scratch import materialize
-from tests.support import as_if_large, bag, plain_components, plan_of, session_settings
+from tests.support import as_if_large, bag, plain_components, plan_of, recorded_tasks, session_settings
 
 JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -41,16 +41,17 @@ def dimension_rows(spark):
 def test_a_dimension_joins_like_a_plain_join(facts, dimension_rows, either_path, how):
     dimension, expected = Dimension.measured(dimension_rows, "key"), bag(facts.join(dimension_rows, "key", how))
     assert bag(dimension.join(facts, how)) == bag(dimension.join_scanned(facts, how)) == expected
-    assert bag(dimension.join_any_copy(facts, how)).keys() == expected.keys()
+    assert bag(dimension.join_batch(facts, how)) == expected
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
-def test_only_the_hot_keys_of_a_large_dimension_are_broadcast(spark, facts, dimension_rows, how):
-    with session_settings(spark, {BROADCAST_BYTES: 1_000, HOT_KEY_ROWS: 10}):
-        dimension = Dimension.measured(dimension_rows, "key")
-        joined = dimension.join_scanned(facts, how)
-        assert not dimension.is_small and "Union" in plan_of(joined)
-    assert bag(joined) == bag(facts.join(dimension_rows, "key", how))
+def test_a_small_batch_joins_a_large_dimension_like_a_plain_join(spark, facts, dimension_rows, how):
+    batch = facts.where("key IS NULL OR key < 20")
+    with session_settings(spark, {BROADCAST_BYTES: 1_000}):
+        dimension = Dimension.stored(dimension_rows, "key", "dimension")
+        joined = dimension.join_batch(batch, how)
+        assert not dimension.is_small and "LeftSemi" in plan_of(joined)
+    assert bag(joined) == bag(batch.join(dimension_rows, "key", how))
 
 
 def test_absent_keys_are_an_anti_join_of_the_grouped_rows(facts, dimension_rows):
@@ -97,6 +98,17 @@ def test_changes_are_found_across_the_slices_of_a_flood_at_one_instant(spark):
         assert bag(timeline.changes(events, "key", "time", "id", "value")) == bag(expected)
 
 
+def test_a_flood_of_probes_at_one_instant_is_spread_over_tasks(spark):
+    time = "TIMESTAMP_NTZ '2025-01-10 12:00:00'"
+    probes = spark.range(20_000, numPartitions=8).selectExpr("id", "1 AS key", f"{time} AS time")
+    events = spark.range(3).selectExpr("1 AS key", f"{time} + INTERVAL 1 HOUR * (id - 1) AS time", "id AS event")
+    with as_if_large(spark), session_settings(spark, {**NO_COALESCING, HOT_KEY_ROWS: 500}):
+        with recorded_tasks(spark) as tasks:
+            answers = bag(timeline.as_of(probes, events, "key", "time", ["event"]).select("latest.event"))
+    assert answers == {(1,): 20_000}
+    assert max(task.received for task in tasks) < 7_000
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark, either_path):
     draw = random.Random(0)
     edges = [(node, node + 1) for node in range(300)] + [(1_000, leaf) for leaf in range(1_001, 1_300)]
@@ -119,9 +131,9 @@ def test_chains_are_followed_to_their_ends(spark, either_path):
     assert bag(chain_ends(spark.createDataFrame(links.items(), "node long, next long"))) == bag(expected)
 
 
-@pytest.mark.parametrize("small_block", [1, 64])
-def test_every_probe_with_a_similar_set_gets_one_however_crowded_the_blocks(spark, either_path, small_block):
-    draw, threshold = random.Random(small_block), Fraction(7, 10)
+@pytest.mark.parametrize("seed", [1, 64])
+def test_every_probe_with_a_similar_set_gets_one_however_crowded_the_blocks(spark, either_path, seed):
+    draw, threshold = random.Random(seed), Fraction(7, 10)
     sets = {number: frozenset(draw.sample("abcdefghijkl", draw.randint(1, 7))) for number in range(400)}
     probes, stored = range(150), range(150, 400)
     rows = [(number, sorted(tokens), number in probes) for number, tokens in sets.items()]
@@ -130,13 +142,28 @@ def test_every_probe_with_a_similar_set_gets_one_however_crowded_the_blocks(spar
     def jaccard(one, other):
         return Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]))
 
-    found = similar_partners(rows, threshold, small_block).collect()
+    found = similar_partners(rows, threshold).pairs.collect()
     matchable = [probe for probe in probes if any(jaccard(probe, other) >= threshold for other in stored)]
     assert 20 < len(matchable) < 130
     assert sorted(row.id for row in found) == matchable
     assert all(row.partner in stored and row.similarity == float(jaccard(row.id, row.partner)) >= 0.7 for row in found)
 
 
+def test_sets_out_of_one_small_vocabulary_are_not_all_compared(spark):
+    draw, vocabulary, count = random.Random(0), {f"token{number}" for number in range(50)}, 500
+    stored = [set(draw.sample(sorted(vocabulary), 30)) for _ in range(count)]
+    probes = [set(draw.sample(sorted(vocabulary), 30)) for _ in range(count - 100)]
+    probes += [{*draw.sample(sorted(near), 28), *draw.sample(sorted(vocabulary - near), 2)} for near in stored[:100]]
+    rows = [(number, sorted(tokens), number < count) for number, tokens in enumerate(probes + stored)]
+    rows = materialize(spark.createDataFrame(rows, "id long, tokens array<string>, is_probe boolean"), "sets")
+
+    matches = similar_partners(rows, Fraction(85, 100))
+
+    matchable = sum(any(len(probe & other) >= 0.85 * len(probe | other) for other in stored) for probe in probes)
+    assert matches.pairs.count() >= 0.9 * matchable >= 90
+    assert matches.comparisons < 0.02 * count**2
+
+
 def test_the_bloom_filter_is_small_and_seldom_wrong(spark):
     keys = spark.range(200_000).selectExpr("concat('agent ', id) AS key", "id < 100000 AS stored")
     blocks = materialize(bloom.build_filter(keys.where("stored"), "key"), "filter")
