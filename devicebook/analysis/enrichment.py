@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicebook.functions.attributes import filled
+from devicebook.functions.clock import is_any_day_of
 from devicebook.functions.text import has_text
-from devicebook.lookup.entries import entries, with_devices
+from devicebook.lookup.entries import entries, entry_dimension, fill_gaps, with_devices
 from devicebook.lookup.worklist import usable
 from devicebook.operators.joins import Dimension
 from devicebook.parsing.rules import RuleSet
 from devicebook.schema import AGENT, ATTRIBUTES, UNKNOWN
 from devicebook.session import side_by_side
-from devicebook.sources.writing import WriteMode, write_table
+from devicebook.sources.scratch import materialize
+from devicebook.sources.tables import create_table, current_rows, prepare_partitioned
+from devicebook.sources.writing import WriteMode, replace_partitions, write_table
 
 CLOCK_AHEAD = timedelta(hours=1)
 CLOCK_BEHIND = timedelta(days=30)
@@ -31,36 +34,57 @@ class HitLoad:
     rows_quarantined: int
 
 
-def with_status(raw: DataFrame) -> DataFrame:
+def with_status(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `status` to hits read straight from Parquet files: 'ok', or the first fault that a row has.
 
-    Exact copies are told apart by their place in the files. Only ids are aggregated to find the row that
-    stands for each repeated hit, and no window gathers a hit's rows, however many copies there are.
+    One row stands for each hit, and all its others are repeats. If `stored` has the hit, that is the stored
+    delivery, which is left out here; otherwise it is the earliest. Exact copies are told apart by their place
+    in the files. Only ids are aggregated, and no window gathers a hit's rows, however many copies there are.
     """
     rows = raw.withColumn("place", F.expr("xxhash64(_metadata.file_path) ^ _metadata.row_index"))
-    repeated = rows.groupBy("hit_id").agg(F.min_by("place", "received_at").alias("kept"), F.count("*").alias("rows"))
-    repeated = Dimension.stored(repeated.where("rows > 1").drop("rows"), "hit_id", "repeated_hits")
+    earlier = stored.select("hit_id", F.col("received_at").alias("stored_at"))
+    marks = rows.select("hit_id", "received_at", "place").unionByName(earlier, allowMissingColumns=True)
+    hits = marks.groupBy("hit_id").agg(
+        F.min_by("place", "received_at").alias("kept"),
+        F.min("stored_at").alias("stored_at"),
+        F.count("*").alias("rows"),
+    )
+    repeated = Dimension.stored(hits.where("rows > 1 AND kept IS NOT NULL").drop("rows"), "hit_id", "repeated_hits")
+    is_stored = F.equal_null("place", "kept") & F.equal_null("received_at", "stored_at")
     lead = F.col("event_ts") - F.col("received_at")
     status = (
-        F.when(F.col("place") != F.col("kept"), "repeat")
+        F.when((F.col("place") != F.col("kept")) | F.isnotnull("stored_at"), "repeat")
         .when(~has_text(AGENT), "no_agent")
         .when(F.isnull("event_ts") | F.isnull("partition_date"), "no_time")
         .when(lead > F.lit(CLOCK_AHEAD), "clock_ahead")
         .when(lead < F.lit(-CLOCK_BEHIND), "clock_behind")
         .otherwise("ok")
     )
-    return repeated.join(rows).select(*raw.columns, status.alias("status"))
+    return repeated.join_scanned(rows).where(~is_stored).select(*raw.columns, status.alias("status"))
 
 
 def load_hits(raw: DataFrame, table: str, quarantine: str) -> HitLoad:
-    """Rebuild the date-partitioned source table from the sound hits, and a quarantine from the others."""
-    rows = with_status(raw)
+    """Append the sound hits to the date-partitioned source table, and the others to a quarantine.
+
+    Deliveries that an earlier load stored are skipped, so loads may overlap, and one that broke off can be
+    repeated. A retry of a hit that an earlier load stored is a repeat.
+    """
+    spark, delivery = raw.sparkSession, F.struct("hit_id", "received_at").alias("delivery")
+    prepare_partitioned(spark, table, raw.schema, ["partition_date"])
+    create_table(spark, quarantine, raw.withColumn("status", F.lit("")).schema)
+    set_aside, is_repeat = current_rows(spark, quarantine), F.col("status") == "repeat"
+    standing = current_rows(spark, table).unionByName(set_aside.where(~is_repeat).drop("status"))
+    rows = materialize(with_status(raw, standing), "checked_hits")
+
+    known_repeats = Dimension.stored(set_aside.where(is_repeat).select(delivery).distinct(), "delivery", "repeats")
+    repeats = known_repeats.join_scanned(rows.where(is_repeat).select("*", delivery), "left_anti").drop("delivery")
+    faulty = rows.where("status NOT IN ('ok', 'repeat')").unionByName(repeats)
     sound = rows.where("status = 'ok'").drop("status")
     writes = [
-        partial(write_table, sound, table, WriteMode.TRUNCATE, partition_by=["partition_date"]),
-        partial(write_table, rows.where("status != 'ok'"), quarantine, WriteMode.TRUNCATE),
+        partial(write_table, sound, table, WriteMode.APPEND, partition_by=["partition_date"]),
+        partial(write_table, faulty, quarantine, WriteMode.APPEND),
     ]
-    return HitLoad(*side_by_side(raw.sparkSession, writes))
+    return HitLoad(*side_by_side(spark, writes))
 
 
 def load_summary(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -72,11 +96,32 @@ def load_summary(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 
 def write_enriched_hits(hits: DataFrame, lookup: DataFrame, table: str) -> int:
-    """Rebuild a date-partitioned table of the hits, with the nine attributes in place of the agent."""
-    enriched = with_devices(hits, lookup, *ATTRIBUTES).drop(AGENT)
+    """Rebuild a date-partitioned table of the hits, with the nine attributes in place of the agent.
+
+    Only an agent that the lookup lacks is kept, as `missed_agent`, so that its rows can be repaired later.
+    """
+    enriched = with_devices(hits, lookup, *ATTRIBUTES)
+    enriched = enriched.withColumn("missed_agent", F.when(~F.col("is_known"), F.col(AGENT))).drop(AGENT)
     return write_table(enriched, table, WriteMode.TRUNCATE, partition_by=["partition_date"])
 
 
+def repair_enriched_hits(lookup: DataFrame, table: str) -> int:
+    """Give their attributes to the rows whose agent the lookup has gained since. Returns the partitions rewritten.
+
+    Partitions without such rows aren't touched, and if the repair fails each of the others is wholly old or new.
+    """
+    hits = current_rows(lookup.sparkSession, table).withColumn(AGENT, F.col("missed_agent"))
+    waiting = materialize(hits.where("NOT is_known").select(AGENT, "partition_date").distinct(), "waiting")
+    awaited = Dimension.keys_of(waiting, AGENT).join_scanned(lookup, "left_semi")
+    gained = entry_dimension(awaited, *ATTRIBUTES, reused=True)
+    days = [row[0] for row in gained.matching(waiting).select("partition_date").distinct().collect()]
+    if days:
+        touched = hits.where(is_any_day_of("partition_date", days))
+        repaired = fill_gaps(gained.join_scanned(touched.where("NOT is_known").drop("is_known", *ATTRIBUTES)))
+        replace_partitions(repaired.unionByName(touched.where("is_known")).drop(AGENT), table)
+    return len(days)
+
+
 def action_devices(actions: DataFrame, lookup: DataFrame, rules: RuleSet) -> DataFrame:
     """Each action's device, and its `origin`: the lookup, else the rules, or none without an agent."""
     rows = actions.select("action_id", "received_at", F.col("context.agent").alias(AGENT))

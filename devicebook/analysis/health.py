@@ -87,23 +87,43 @@ def lookback_gain(hits: DataFrame, lookup: DataFrame, lookbacks: Sequence[int] =
 
 
 def stalling_agents(hits: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The agents that the next refresh would store with a sighting beyond the source's newest partition.
+    """The agents that the next refresh would store with a sighting later than the day of the last arrival.
 
     Any of them would carry the watermark `days_ahead`, and refreshes would find nothing until that day.
+    Arrivals are timed by the collector, so unlike a partition's date no client's clock can move them.
     """
     since = watermark(lookup)
     in_scope = hits if since is None else hits.where(F.col("partition_date") >= day(since))
-    newest_partition = day(in_scope.agg(F.max("partition_date")).collect()[0][0])
+    today = day(hits.agg(F.max("received_at").cast("date")).collect()[0][0])
     ahead = (
         usable(in_scope)
-        .where(F.col("event_ts").cast("date") > newest_partition)
+        .where(F.col("event_ts").cast("date") > today)
         .groupBy(AGENT)
         .agg(F.max("event_ts").alias(LAST_SEEN), F.count("*").alias("rows_ahead"))
-        .withColumn("days_ahead", F.datediff(LAST_SEEN, newest_partition))
+        .withColumn("days_ahead", F.datediff(LAST_SEEN, today))
     )
     return with_is_known(ahead, lookup).where("NOT is_known").drop("is_known")
 
 
+def turnover(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row on a rebuilt lookup: its size, the usable agents gained and lost, its bots and newest sighting."""
+    old = usable(before).select(AGENT, F.lit(True).alias("is_old"))
+    agents = old.unionByName(after.select(AGENT, "is_bot", LAST_SEEN), allowMissingColumns=True).groupBy(AGENT)
+    agents = agents.agg(
+        F.count("is_old").alias("old_rows"),
+        F.count_if(F.isnull("is_old")).alias("new_rows"),
+        F.count_if("is_bot").alias("bot_rows"),
+        F.max(LAST_SEEN).alias(LAST_SEEN),
+    )
+    return agents.agg(
+        total("new_rows").alias("rows_after"),
+        F.count_if(F.col("old_rows") == 0).alias("agents_added"),
+        F.count_if(F.col("new_rows") == 0).alias("agents_removed"),
+        total("bot_rows").alias("bot_rows"),
+        F.max(LAST_SEEN).alias("newest_seen"),
+    )
+
+
 def daily_coverage(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per source partition, the rows without an agent, with a stored one and with an unknown one."""
     agents = with_is_known(hits.groupBy("partition_date", AGENT).count(), lookup)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicebook.analysis.hits import first_deliveries
@@ -154,3 +154,31 @@ def upgrade_chains(hits: DataFrame) -> DataFrame:
     return debuts.rows.join(chains, AGENT, "left").selectExpr(
         AGENT, "next AS next_agent", f"coalesce(end, {AGENT}) AS final_agent", "coalesce(steps, 0) AS steps"
     )
+
+
+def retention(hits: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per week and category of visitors' first human hit, how many of them were active in each week since."""
+    rows = with_devices(hits.select("hit_id", "received_at", "visitor_id", AGENT), lookup, "device_category", "is_bot")
+    human = first_deliveries(rows, "visitor_id", "device_category", "is_bot")
+    human = human.where("NOT is_bot AND visitor_id IS NOT NULL")
+    week = F.trunc(F.col("received_at").cast("date"), "week").alias("week")
+    # Visitors are reduced to one row per week before a window gathers them.
+    earliest = F.min(F.struct("received_at", "hit_id", "device_category"))
+    visits = human.groupBy("visitor_id", week).agg(earliest.alias("hit"))
+    first = F.min(F.struct("week", "hit.device_category")).over(Window.partitionBy("visitor_id"))
+    active = visits.withColumn("first", first).groupBy("first", "week").count()
+
+    weeks_later = (F.datediff("week", "first.week") / 7).cast("int")
+    cohorts = active.groupBy("first").agg(
+        F.map_from_entries(F.collect_list(F.struct(weeks_later, "count"))).alias("active"), F.max("week").alias("week")
+    )
+    cohorts = cohorts.withColumn("week", F.max("week").over(Window.partitionBy()))
+    size, came = F.col("active")[0], F.coalesce(F.try_element_at("active", "weeks_later"), F.lit(0))
+    return cohorts.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), weeks_later))).select(
+        F.col("first.week").alias("cohort_week"),
+        "first.device_category",
+        "weeks_later",
+        size.alias("cohort_visitors"),
+        came.alias("active_visitors"),
+        (came / size).alias("retention"),
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicebook.analysis.hits import agent_traffic, unrecognised
-from devicebook.functions.aggregates import total
-from devicebook.functions.attributes import filled
+from devicebook.functions.aggregates import busiest, total
+from devicebook.functions.attributes import cleaned, device_category, filled, flag
 from devicebook.functions.text import distinct_matches
 from devicebook.lookup.entries import entries
 from devicebook.lookup.reviews import verdicts
@@ -148,3 +148,27 @@ def gap_tokens(hits: DataFrame, rules: RuleSet, picks: int = 10) -> DataFrame:
         lines.append((number, pick.token, pick.items, pick.weight, weight_left))
     schema = "round_no int, token string, agents bigint, hit_rows bigint, hit_rows_left bigint"
     return literal_rows(hits.sparkSession, lines, schema)
+
+
+def name_crosswalk(records: DataFrame, rules: RuleSet) -> DataFrame:
+    """For each value that the rules give an attribute, what an outside parser mostly says of the same agents."""
+    replies = usable(records).dropna("all", subset=records.drop(AGENT).columns).distinct()
+    sides = {
+        **{kind: (rules.name(kind), cleaned(field)) for kind, (field, _) in NAMING_KINDS.items()},
+        "category": (rules.category(), device_category(*map(flag, ("is_mobile", "is_tablet", "is_pc", "is_bot")))),
+        "touch": (rules.matches("touch").cast("string"), flag("is_touch_capable").cast("string")),
+        "bot": (rules.matches("bot").cast("string"), flag("is_bot").cast("string")),
+    }
+    lines = [F.struct(F.lit(name), ours.alias("ours"), its.alias("its")) for name, (ours, its) in sides.items()]
+    pairs = replies.select(F.inline(F.array(*lines))).toDF("attribute", "rule_value", "parser_value")
+    return (
+        pairs.groupBy(*pairs.columns)
+        .count()
+        .groupBy("attribute", "rule_value")
+        .agg(
+            total("count").alias("replies"),
+            total("count", F.col("parser_value") == F.col("rule_value")).alias("equal_replies"),
+            busiest("parser_value", "count").alias("parser_value"),
+            (F.max("count") / F.sum("count")).alias("parser_share"),
+        )
+    )

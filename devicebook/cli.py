@@ -6,12 +6,14 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from devicebook.lookup import maintenance
+from devicebook.lookup.journal import refresh_with_journal
 from devicebook.lookup.refresh import prepare_lookup, refresh_lookup
 from devicebook.lookup.worklist import Source
 from devicebook.parsing.community import CommunityRules
@@ -22,9 +24,11 @@ from devicebook.schema import LOOKUP_SCHEMA
 from devicebook.session import build_session
 from devicebook.settings import RefreshSettings, SettingsError
 from devicebook.sources.csv_files import load_csv
-from devicebook.sources.tables import create_namespace, open_table
+from devicebook.sources.tables import adopt_table, create_namespace, describe, open_table
 from devicebook.sources.writing import TableNotEmptyError, WriteMode
 
+log = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Progress is logged to standard error, and results are printed to standard output."""
@@ -49,6 +53,8 @@ def _argument_parser() -> argparse.ArgumentParser:
     rules.add_argument("--community-rules", help="a local rule file in the community's regexes.yaml format")
 
     refresh = commands.add_parser("refresh", parents=[lookup], help="append the agents that the lookup lacks")
+    refresh.add_argument("--rebuild", action="store_true", help="replace the lookup by parsing all agents anew")
+    refresh.add_argument("--journal", help="load in ordered batches, and record each of them in this table")
     refresh.set_defaults(command=_refresh)
 
     repair = commands.add_parser("repair", parents=[lookup], help="mend what append-only refreshes leave behind")
@@ -59,6 +65,7 @@ def _argument_parser() -> argparse.ArgumentParser:
     load.add_argument("path", help="a file, folder or pattern on any Hadoop file system")
     load.add_argument("table")
     load.add_argument("--location", help="the folder of the table's namespace, if the catalog doesn't know it")
+    load.add_argument("--adopt-folder", help="the folder of the table's files, if the catalog doesn't know the table")
     load.add_argument("--mode", choices=[mode.value for mode in WriteMode], default=WriteMode.EMPTY.value)
     load.add_argument("--any-columns", action="store_true", help="use the table's columns, or detect a new table's")
     load.set_defaults(command=_load_csv)
@@ -89,9 +96,9 @@ def _agent_parser(spark: SparkSession, options: argparse.Namespace) -> Parser:
 
 def _refresh(options: argparse.Namespace) -> None:
     settings = _settings(options)
-    spark = build_session()
-    report = refresh_lookup(spark, settings, _agent_parser(spark, options))
-    print(json.dumps(asdict(report), default=str))
+    spark, settings = build_session(), replace(settings, rebuild=settings.rebuild or options.rebuild)
+    refresh = partial(refresh_with_journal, journal=options.journal) if options.journal else refresh_lookup
+    _report(spark, settings.destination, **asdict(refresh(spark, settings, _agent_parser(spark, options))))
 
 
 def _repair(options: argparse.Namespace) -> None:
@@ -108,16 +115,25 @@ def _repair(options: argparse.Namespace) -> None:
         repair = maintenance.backfill if options.repair == "backfill" else maintenance.upsert_last_seen
         sources = [Source.open(spark, source) for source in settings.sources]
         written = repair(spark, table, sources, _agent_parser(spark, options))
-    print(json.dumps({"rows_written": written}))
+    _report(spark, table, rows_written=written)
 
 
 def _load_csv(options: argparse.Namespace) -> None:
     spark = build_session()
     if namespace := options.table.rpartition(".")[0]:
         create_namespace(spark, namespace, options.location)
+    if options.adopt_folder:
+        adopt_table(spark, options.table, options.adopt_folder)
     schema = None if options.any_columns else LOOKUP_SCHEMA
     written = load_csv(spark, options.path, options.table, options.mode, schema)
-    print(json.dumps({"rows_written": written}))
+    _report(spark, options.table, rows_written=written)
+
+
+def _report(spark: SparkSession, table: str, **figures: object) -> None:
+    print(json.dumps(figures, default=str))
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        folder = describe(spark, table)["location"]
+        log.warning("Without a metastore, %s is forgotten on exit. To go on with it, adopt %s", table, folder)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ zone, which shifts results around daylight-saving changes.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -30,6 +31,11 @@ def day(value: date | None) -> Column:
     return F.lit(value and value.isoformat()).cast("date")
 
 
+def is_any_day_of(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date is among the days, of which null may be one. As a filter it prunes partitions."""
+    return F.col(column).isin(*[day(value) for value in days if value]) | (F.isnull(column) & F.lit(None in days))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Exact seconds, as a decimal with microseconds."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")

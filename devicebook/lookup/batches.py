@@ -5,36 +5,51 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from devicebook.operators.numbering import with_position
 from devicebook.parsing.records import Parser, to_lookup_rows
 from devicebook.schema import AGENT, LAST_SEEN
+from devicebook.session import results_in_order
 from devicebook.settings import BATCH_SIZE
-from devicebook.sources.writing import append_in_order
+from devicebook.sources.scratch import new_folder
+from devicebook.sources.writing import StagingArea, staging_area
 
 log = logging.getLogger(__name__)
 
-MAX_WAVES = 32
-_AGENTS_PER_TASK = 1_000_000
-
 
 @dataclass(frozen=True)
 class BatchProgress:
-    """A batch that has been stored: its number out of `batch_count`, its rows, and the run's rows so far."""
+    """What became of one batch, as observed while it was written.
+
+    Attributes:
+        batch_no, batch_count: Its number, and that of all batches.
+        rows_loaded: Its stored rows.
+        rows_total: The rows that the load has stored so far.
+        newest_seen: Its newest stored sighting.
+        failed: Whether the load broke off at this batch, of which nothing is stored then.
+    """
 
     batch_no: int
     batch_count: int
     rows_loaded: int
     rows_total: int
+    newest_seen: datetime | None = None
+    failed: bool = False
 
 
 def log_progress(progress: BatchProgress) -> None:
-    """The default way to report a stored batch."""
-    log.info("Stored batch %d of %d with %d rows", progress.batch_no, progress.batch_count, progress.rows_loaded)
+    """The default way to report a batch."""
+    if progress.failed:
+        log.error("Batch %d of %d failed; the earlier ones are kept", progress.batch_no, progress.batch_count)
+    else:
+        log.info("Stored batch %d of %d with %d rows", progress.batch_no, progress.batch_count, progress.rows_loaded)
 
 
 @dataclass(frozen=True)
@@ -64,21 +79,36 @@ class Batches:
     ) -> int:
         """Parse and append the batches in order, all or the first `stop_after`; return the rows written.
 
-        One batch is one task's work, so a job per batch would leave a cluster idle. Each job parses a wave
-        of consecutive batches instead: at least one per core, and enough to finish within `MAX_WAVES`.
-        No batch spans two files and the files are published in order, so however the load ends, the table
-        has gained the first so many batches, each of them whole.
+        Many batches are parsed at once, each into a file that readers don't see yet. A batch is published and
+        reported as soon as it and all earlier ones are complete. So if one fails, exactly the earlier ones are
+        stored; it is reported as failed, and its error is raised.
         """
-        wanted = self.count if stop_after is None else min(stop_after, self.count)
-        cores = self.agents.sparkSession.sparkContext.defaultParallelism
-        per_wave = max(cores, math.ceil(wanted / MAX_WAVES))
-        written = 0
-        for first in range(1, wanted + 1, per_wave):
-            wave = range(first, min(first + per_wave, wanted + 1))
-            written += append_in_order(to_lookup_rows(parser.parse(self._in_tasks(wave, cores))), table)
-            for number in wave:
-                total = min(number * self.size, self.agent_count)
-                on_batch(BatchProgress(number, self.count, total - (number - 1) * self.size, total))
+        spark, written = self.agents.sparkSession, 0
+        numbers = range(1, 1 + (self.count if stop_after is None else min(stop_after, self.count)))
+        if not numbers:
+            return 0
+        # With a folder per batch, no batch has to scan the others' agents.
+        folder, work = new_folder(spark, "batches"), self.agents.drop("position")
+        work.where(F.col("batch_no") <= numbers[-1]).write.partitionBy("batch_no").parquet(folder)
+        schema = work.drop("batch_no").schema
+
+        def stage(area: StagingArea, number: int) -> tuple[str, int, datetime | None]:
+            agents, seen = spark.read.schema(schema).parquet(f"{folder}/batch_no={number}"), Observation()
+            measures = F.count("*").alias("rows"), F.max(LAST_SEEN).alias("newest")
+            staged = area.stage(to_lookup_rows(parser.parse(agents)).observe(seen, *measures))
+            return staged, seen.get["rows"], seen.get["newest"]
+
+        with staging_area(spark, table) as area:
+            with closing(results_in_order(spark, (partial(stage, area, number) for number in numbers))) as results:
+                for number in numbers:
+                    try:
+                        staged, rows, newest = next(results)
+                        area.publish(staged)
+                    except Exception:
+                        on_batch(BatchProgress(number, self.count, 0, written, failed=True))
+                        raise
+                    written += rows
+                    on_batch(BatchProgress(number, self.count, rows, written, newest))
         return written
 
     def summary(self, lookup: DataFrame) -> DataFrame:
@@ -93,10 +123,3 @@ class Batches:
             F.max(LAST_SEEN).alias("newest_seen"),
             F.count_if("is_bot").alias("bot_rows"),
         )
-
-    def _in_tasks(self, wave: range, cores: int) -> DataFrame:
-        """The agents of a wave, in partitions that each hold consecutive whole batches."""
-        tasks = min(len(wave), max(cores, len(wave) * self.size // _AGENTS_PER_TASK))
-        task = F.expr(f"int((batch_no - {wave[0]}) * {tasks} div {len(wave)})")
-        agents = self.agents.where(F.col("batch_no").between(wave[0], wave[-1]))
-        return agents.repartitionById(tasks, task).drop("position", "batch_no")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,15 @@ from devicebook.parsing.records import Parser
 from devicebook.schema import AGENT, LAST_SEEN, LOOKUP_SCHEMA
 from devicebook.settings import WatermarkSettings
 from devicebook.sources.scratch import materialize
-from devicebook.sources.tables import create_table, current_rows, data_files, in_files
+from devicebook.sources.tables import create_table, current_rows
 
-MAX_RUNS = 10_000
+# The runs whose hits one scan of the source sorts out. It bounds the size of an expression, not the schedule.
+RUNS_PER_SCAN = 512
 
 
 def run_times(triggers: DataFrame) -> list[datetime]:
     """The distinct publishing times of a scheduler's messages, so one delivered twice starts one run."""
-    times = [row[0] for row in triggers.select("published_at").distinct().take(MAX_RUNS + 1)]
-    if len(times) > MAX_RUNS:
-        raise ValueError(f"at most {MAX_RUNS} runs can be replayed at once")
-    return sorted(times)
+    return sorted(row[0] for row in triggers.select("published_at").distinct().collect())
 
 
 def replay_runs(
@@ -37,25 +36,41 @@ def replay_runs(
 
     The watermark never moves back, so a hit that doesn't count in the first run to see it counts in no
     later one, and one that does count has its agent stored from then on. Each run therefore needs only
-    the hits that arrived since the run before, and a single scan of the source serves all of them.
+    the hits that arrived since the run before, and one scan of the source serves hundreds of runs.
     """
-    spark = hits.sparkSession
-    first_run = _runs_before(times, 0, len(times)).alias("run")
-    arrivals = usable(hits).groupBy(first_run, AGENT, "partition_date").agg(F.max("event_ts").alias(LAST_SEEN))
-    arrivals = materialize(arrivals.sortWithinPartitions("run"), "arrivals")
+    create_table(hits.sparkSession, table, LOOKUP_SCHEMA)
+    counted = [hits.limit(0).select(AGENT, F.col("received_at").alias("run_at"))]
+    for first in range(0, len(times), RUNS_PER_SCAN):
+        unseen = hits.where(F.col("received_at") >= instant(times[first - 1])) if first else hits
+        counted.append(_replay(unseen, times[first : first + RUNS_PER_SCAN], parser, table, watermark))
+    stored_at = reduce(DataFrame.union, counted).groupBy(AGENT).agg(F.min("run_at").alias("run_at"))
+    return current_rows(hits.sparkSession, table).join(stored_at, AGENT)
 
-    create_table(spark, table, LOOKUP_SCHEMA)
-    stored_at = [F.lit(None).cast("timestamp_ntz")]
+
+def _replay(
+    hits: DataFrame, times: Sequence[datetime], parser: Parser, table: str, watermark: WatermarkSettings
+) -> DataFrame:
+    """Carry out consecutive runs, and return the agents that each `run_at` counted."""
+    arrived = usable(hits).where(F.col("received_at") < instant(times[-1]))
+    arrivals = arrived.groupBy(_runs_before(times, 0, len(times) - 1).alias("run"), AGENT, "partition_date")
+    arrivals = materialize(arrivals.agg(F.max("event_ts").alias(LAST_SEEN)).sortWithinPartitions("run"), "arrivals")
+    newest_partitions = dict(arrivals.groupBy("run").agg(F.max("partition_date")).collect())
+
+    starts, since, has_grown = [], None, True
     for run, time in enumerate(times):
-        counted = arrivals.where(F.col("run") == run)
-        if since := first_partition(current_rows(spark, table), watermark, time):
-            counted = counted.where(F.col("partition_date") >= day(since))
-        if counted.isEmpty():
-            continue
-        earlier_files = data_files(spark, table)
-        append_absent(counted.select(AGENT, LAST_SEEN), parser, table)
-        stored_at.append(F.when(in_files(data_files(spark, table) - earlier_files), instant(time)))
-    return current_rows(spark, table).withColumn("run_at", F.coalesce(*stored_at))
+        if run in newest_partitions:
+            if has_grown or watermark.ignore_future:
+                since, has_grown = first_partition(current_rows(hits.sparkSession, table), watermark, time), False
+            if since is None or (newest_partitions[run] or date.min) >= since:
+                counted = arrivals.where((F.col("run") == run) & _counts(day(since)))
+                has_grown = append_absent(counted.select(AGENT, LAST_SEEN), parser, table) > 0
+        starts.append(since)
+    run_at = F.array(*map(instant, times))[F.col("run")]
+    return arrivals.where(_counts(F.array(*map(day, starts))[F.col("run")])).select(AGENT, run_at.alias("run_at"))
+
+
+def _counts(since: Column) -> Column:
+    return since.isNull() | (F.col("partition_date") >= since)
 
 
 def _runs_before(times: Sequence[datetime], low: int, high: int) -> Column:

@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -67,23 +67,29 @@ def refresh_lookup(
     The run after an unfinished one covers the same partitions again: the watermark has moved meanwhile,
     and would hide agents whose rows were filed under earlier days.
 
-    With `ordered_batches`, `on_batch` hears of each stored batch and `stop_after` ends the run after that many.
+    A lookup that was dropped from the catalog is built anew, and so is one whose settings say `rebuild`.
+    The latter keeps its old contents until the new ones are complete.
+
+    With `ordered_batches`, `on_batch` hears of each batch and `stop_after` ends the run after that many.
     """
-    if stop_after is not None and not settings.ordered_batches:
-        raise SettingsError("stop_after needs ordered_batches")
+    if stop_after is not None and (settings.rebuild or not settings.ordered_batches):
+        raise SettingsError("stop_after needs ordered_batches, and can't stop a rebuild")
     sources = [Source.open(spark, source) for source in settings.sources]
     table = settings.destination
 
     namespace_existed, table_existed = prepare_lookup(spark, settings)
-    since = _first_partition(spark, settings) if table_existed else None
-    sightings = usable(worklist.sightings(sources, since))
+    since = _first_partition(spark, settings) if table_existed and not settings.rebuild else None
+    sightings, finished = usable(worklist.sightings(sources, since)), True
     tables.set_property(spark, table, UNFINISHED_SINCE, since.isoformat() if since else _ALL_PARTITIONS)
-    if settings.ordered_batches:
+    if settings.rebuild:
+        rows = to_lookup_rows(parser.parse(usable(worklist.last_seen(sources))))
+        loaded = write_table(rows, table, WriteMode.TRUNCATE)
+    elif settings.ordered_batches:
         batches = Batches.cut(absent_agents(sightings, tables.current_rows(spark, table)), settings.batch_size)
         loaded = batches.load(parser, table, on_batch, stop_after)
         finished = loaded == batches.agent_count
     else:
-        loaded, finished = append_absent(sightings, parser, table), True
+        loaded = append_absent(sightings, parser, table)
     if finished:
         tables.set_property(spark, table, UNFINISHED_SINCE, None)
 
@@ -105,17 +111,21 @@ def prepare_lookup(spark: SparkSession, settings: RefreshSettings) -> tuple[bool
     namespace_existed = tables.namespace_exists(spark, settings.namespace)
     if not namespace_existed:
         tables.create_namespace(spark, settings.namespace, settings.location)
+    if settings.adopt_folder and not tables.table_exists(spark, settings.destination):
+        tables.adopt_table(spark, settings.destination, settings.adopt_folder)
+        # Files don't say whether the run that wrote them finished.
+        tables.set_property(spark, settings.destination, UNFINISHED_SINCE, _ALL_PARTITIONS)
     marks = [StructField(name, BooleanType()) for name in presence_columns(settings.sources)]
     table_existed = not tables.create_table(spark, settings.destination, StructType([*LOOKUP_SCHEMA, *marks]))
-    return namespace_existed or table_existed, table_existed
+    return namespace_existed, table_existed
 
 
 def _first_partition(spark: SparkSession, settings: RefreshSettings) -> date | None:
     """Where an unfinished run started, or else where the watermark says."""
     if unfinished := tables.get_property(spark, settings.destination, UNFINISHED_SINCE):
         return None if unfinished == _ALL_PARTITIONS else date.fromisoformat(unfinished)
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    return worklist.first_partition(tables.current_rows(spark, settings.destination), settings.watermark, now)
+    lookup = tables.current_rows(spark, settings.destination)
+    return worklist.first_partition(lookup, settings.watermark, settings.started_at())
 
 
 def append_absent(sightings: DataFrame, parser: Parser, table: str) -> int:

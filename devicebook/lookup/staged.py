@@ -6,6 +6,7 @@ A file is checked within its own row, so its text is never shuffled and its reco
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from devicebook.sources.writing import WriteMode, write_table
 log = logging.getLogger(__name__)
 
 _READERS = {**dict.fromkeys(FLAGS, csv_text.read_flag), LAST_SEEN: csv_text.read_time}
+# A file without records loads nothing, but isn't damaged.
+_LOADABLE = ("ok", "empty")
 
 
 @dataclass(frozen=True)
@@ -81,29 +84,29 @@ def accepted_rows(checked: DataFrame, *carried: str) -> DataFrame:
     return checked.select(F.explode("body").alias("fields"), *carried).select(*columns, *carried)
 
 
-def rejected_files(checked: DataFrame) -> DataFrame:
-    """The files that give no rows, with their content and the reason."""
-    reason = F.col("status").alias("reason")
-    return checked.where(F.col("status") != "ok").select("file_id", "file_name", "uploaded_at", reason, "content")
+def rejected_files(checked: DataFrame, passing: Collection[str] = _LOADABLE) -> DataFrame:
+    """The files whose status isn't a passing one, with their content and the reason."""
+    rejects = checked.where(~F.col("status").isin(*passing))
+    return rejects.select("file_id", "file_name", "uploaded_at", F.col("status").alias("reason"), "content")
 
 
-def _set_aside(checked: DataFrame, rejects_table: str) -> int:
-    rejected = write_table(rejected_files(checked), rejects_table, WriteMode.APPEND)
+def _set_aside(rejects: DataFrame, rejects_table: str) -> int:
+    rejected = write_table(rejects, rejects_table, WriteMode.APPEND)
     log.info("Set %d files aside in %s", rejected, rejects_table)
     return rejected
 
 
 def append_files(files: DataFrame, table: str, rejects_table: str) -> StagedLoad:
-    """Append every record of every sound file to the lookup, and set the other files aside."""
+    """Append every record of every sound file to the lookup, and set the damaged files aside."""
     checked = materialize(check_files(files).drop("digest"), "checked_files")
-    rejected = _set_aside(checked, rejects_table)
+    rejected = _set_aside(rejected_files(checked), rejects_table)
     return StagedLoad(write_table(accepted_rows(checked), table, WriteMode.APPEND), rejected)
 
 
 def validate_files(files: DataFrame, rejects_table: str) -> DataFrame:
-    """Set unsound files aside, and return each file's verdict and the earlier file that it is a `copy_of`."""
+    """Set damaged and empty files aside, and return each file's verdict and the earlier file it is a `copy_of`."""
     checked = materialize(check_files(files).drop("body"), "checked_files")
-    _set_aside(checked, rejects_table)
+    _set_aside(rejected_files(checked, passing=["ok"]), rejects_table)
     originals = checked.groupBy("digest").agg(F.min("file_id").alias("original"))
     originals = Dimension.measured(originals, "digest", bound=checked.select("digest", "file_id"))
     verdict = ["file_id", "status", "records", "bad_records"]

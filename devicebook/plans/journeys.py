@@ -59,3 +59,11 @@ def person_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     group's visitors, accounts and agents.
     """
     return identity.person_groups(*read_tables(spark, data_dir, "page_hits", "tracked_actions"))
+
+
+def device_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each week's new visitors come back in later weeks, by the device that they first came on.
+
+    One row per cohort and week up to the last with any human hit, even if nobody of the cohort came.
+    """
+    return journeys.retention(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))

@@ -96,3 +96,23 @@ paths (user_agent, reached, steps) AS (
 SELECT user_agent, next_agent, arg_max(reached, steps) AS final_agent, max(steps) AS steps
 FROM paths LEFT JOIN links USING (user_agent) GROUP BY ALL
 """
+
+DEVICE_RETENTION_COHORTS = f"""
+WITH human AS (
+    SELECT visitor_id, hit_id, received_at, date_trunc('week', received_at)::DATE AS week, {filled("device_category")}
+    FROM {FIRST_DELIVERIES} LEFT JOIN {ENTRIES} USING (user_agent) WHERE visitor_id IS NOT NULL AND is_bot IS NOT TRUE
+),
+visitors AS (
+    SELECT min(week) AS cohort_week, first(device_category ORDER BY received_at, hit_id) AS device_category,
+        list(DISTINCT week) AS weeks
+    FROM human GROUP BY visitor_id
+),
+chances AS (
+    SELECT *, unnest(generate_series(0, ((SELECT max(week) FROM human) - cohort_week) // 7))::INT AS weeks_later
+    FROM visitors
+)
+SELECT cohort_week, device_category, weeks_later, count(*) AS cohort_visitors,
+    count(*) FILTER (list_contains(weeks, cohort_week + 7 * weeks_later)) AS active_visitors,
+    active_visitors / cohort_visitors AS retention
+FROM chances GROUP BY cohort_week, device_category, weeks_later
+"""

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicebook.analysis import enrichment
+from devicebook.analysis.daily_figures import TrafficTables, run_traffic_load
+from devicebook.functions.clock import instant
 from devicebook.lookup import staged
+from devicebook.lookup.history import run_times
+from devicebook.lookup.refresh import append_absent
 from devicebook.lookup.worklist import last_seen, usable
 from devicebook.plans import shop
 from devicebook.schema import AGENT, ATTRIBUTES, LAST_SEEN
@@ -17,9 +21,11 @@ from devicebook.sources.csv_files import upload_via_csv
 from devicebook.sources.datasets import read_table, read_tables
 from devicebook.sources.scratch import materialize, new_folder
 from devicebook.sources.sql import run_query, temp_view
-from devicebook.sources.tables import create_table, current_rows
+from devicebook.sources.tables import create_table, current_rows, scratch_namespace
 from devicebook.sources.writing import TableNotEmptyError, WriteMode, write_table
 
+_DELIVERY = ("hit_id", "received_at", "partition_date")
+
 TRAFFIC_OF_ONE_SYSTEM = """
 WITH agent_days AS (
     SELECT IDENTIFIER(:partition_field) AS partition_date, IDENTIFIER(:agent_field) AS agent,
@@ -140,9 +146,44 @@ def hits_enrich_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = shop.new_table(spark, "enriched_hits")
     hits, lookup = read_tables(spark, data_dir, "page_hits", "agent_lookup")
-    delivery = ["hit_id", "received_at", "partition_date"]
-    enrichment.write_enriched_hits(hits.select(*delivery, AGENT), lookup, table)
-    return current_rows(spark, table).select(*delivery, "is_known", *ATTRIBUTES)
+    enrichment.write_enriched_hits(hits.select(*_DELIVERY, AGENT), lookup, table)
+    return current_rows(spark, table).select(*_DELIVERY, "is_known", *ATTRIBUTES)
+
+
+def hits_repair_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the hits, let the lookup catch up, and repair the rows that were enriched before their agent was known.
+
+    One row per partition and device category of the repaired table, with its rows, and the rows and distinct
+    agents that were repaired.
+    """
+    hits, lookup = read_table(spark, data_dir, "page_hits"), shop.lookup_copy(spark, data_dir)
+    table = shop.new_table(spark, "enriched_hits")
+    enrichment.write_enriched_hits(hits.select(*_DELIVERY, AGENT), current_rows(spark, lookup), table)
+    append_absent(usable(shop.source(spark, data_dir).sightings()), shop.rules(spark, data_dir), lookup)
+    enrichment.repair_enriched_hits(current_rows(spark, lookup), table)
+    repaired = F.when(F.col("is_known"), F.col("missed_agent"))
+    lines = current_rows(spark, table).groupBy("partition_date", "device_category")
+    return lines.agg(
+        F.count("*").alias("hit_rows"),
+        F.count(repaired).alias("repaired_rows"),
+        F.count_distinct(repaired).alias("repaired_agents"),
+    )
+
+
+def traffic_scheduled_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job once per scheduler message: store new hits, parse new agents, republish the days touched.
+
+    Returns all that was published: per `run_at`, day and device category, the hits and visitors stored so far, and
+    the `new_hits` of that run.
+    """
+    hits, triggers = read_tables(spark, data_dir, "page_hits", "run_triggers")
+    tables, rules, undelivered = TrafficTables.within(scratch_namespace(spark)), shop.rules(spark, data_dir), hits
+    tables.create(spark)
+    for run_at in run_times(triggers):
+        has_arrived = F.col("received_at") < instant(run_at)
+        run_traffic_load(undelivered.where(has_arrived), run_at, rules, tables)
+        undelivered = hits.where(~has_arrived)
+    return current_rows(spark, tables.published)
 
 
 def actions_enrich_parse_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """The results of the loading jobs, in DuckDB's SQL. Staged files are checked against a plain reader instead."""
 
-from devicebook.plans.shared_sql import ACTIONS, ENTRIES, USABLE, filled, last_seen, lookup_rows, parsed
+from devicebook.plans.shared_sql import (
+    ABSENT,
+    ACTIONS,
+    ENTRIES,
+    FIRST_DELIVERIES,
+    USABLE,
+    filled,
+    last_seen,
+    lookup_rows,
+    parsed,
+)
 from devicebook.schema import AGENT, ATTRIBUTES, FLAGS
 
 LOOKUP_WRITE_MODES = f"""
@@ -64,3 +74,26 @@ SELECT action_id, received_at, coalesce(origin, 'none') AS origin,
     {filled("device_browser", "device_os", "device_category")}
 FROM {ACTIONS} LEFT JOIN devices USING (user_agent)
 """
+
+HITS_REPAIR_DEVICES = f"""
+SELECT partition_date, coalesce(gained.device_category, stored.device_category, 'Unknown') AS device_category,
+    count(*) AS hit_rows, count(gained.user_agent) AS repaired_rows,
+    count(DISTINCT gained.user_agent) AS repaired_agents
+FROM page_hits
+LEFT JOIN {ENTRIES} AS stored ON stored.user_agent = page_hits.user_agent
+LEFT JOIN ({lookup_rows(parsed(last_seen(ABSENT)))}) AS gained ON gained.user_agent = page_hits.user_agent
+GROUP BY 1, 2
+"""
+
+TRAFFIC_SCHEDULED_LOAD = f"""
+WITH stored AS (
+    SELECT partition_date, visitor_id, {filled("device_category")},
+        (SELECT min(published_at) FROM run_triggers WHERE published_at > received_at) AS stored_at
+    FROM {FIRST_DELIVERIES} LEFT JOIN ({lookup_rows(parsed(last_seen()))}) USING (user_agent)
+),
+republished AS (SELECT DISTINCT stored_at AS run_at, partition_date AS day FROM stored)
+SELECT run_at, partition_date, device_category, count(*) AS hits, count(DISTINCT visitor_id) AS visitors,
+    count(*) FILTER (stored_at = run_at) AS new_hits
+FROM republished JOIN stored ON partition_date IS NOT DISTINCT FROM day AND stored_at <= run_at
+GROUP BY ALL
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicebook.lookup import maintenance
+from devicebook.lookup.label_history import write_label_history
 from devicebook.plans import shop
 from devicebook.schema import AGENT
-from devicebook.sources.datasets import read_table
+from devicebook.sources.datasets import read_table, read_tables
 from devicebook.sources.tables import current_rows, data_files, rows_added
 
 EXPIRY_CUT_OFF = datetime(2025, 2, 1)
@@ -81,3 +82,14 @@ def lookup_expire_unseen(spark: SparkSession, data_dir: str, cut_off: datetime =
     sources = [shop.source(spark, data_dir, name, timestamp_field="received_at") for name in shop.EVENT_TABLES]
     maintenance.expire(spark, table, sources, cut_off)
     return current_rows(spark, table)
+
+
+def lookup_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each agent's bot flag and category, so that past reports can be reproduced.
+
+    Returns the history table. Version 1 is the stored entry and has no `valid_from`; the current one has no
+    `valid_to`. Reviews that change nothing start no version.
+    """
+    table = shop.new_table(spark, "label_history")
+    write_label_history(*read_tables(spark, data_dir, "agent_lookup", "agent_reviews"), table)
+    return current_rows(spark, table)

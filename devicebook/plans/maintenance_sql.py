@@ -47,3 +47,28 @@ SELECT * FROM agent_lookup WHERE user_agent IN (
     UNION SELECT user_agent FROM {ACTIONS} WHERE received_at >= '2025-02-01'
 )
 """
+
+LOOKUP_LABEL_HISTORY = f"""
+WITH stored AS (SELECT user_agent, is_bot, device_category FROM {ENTRIES} WHERE {USABLE}),
+instants AS (SELECT DISTINCT user_agent, reviewed_at AS valid_from FROM agent_reviews),
+states AS (
+    SELECT *, NULL::TIMESTAMP AS valid_from FROM stored
+    UNION ALL
+    SELECT user_agent,
+        coalesce(last(bot_label ORDER BY reviewed_at, review_id) FILTER (bot_label IS NOT NULL), is_bot),
+        coalesce(
+            last(category_label ORDER BY reviewed_at, review_id) FILTER (category_label IS NOT NULL), device_category
+        ),
+        valid_from
+    FROM stored JOIN instants USING (user_agent) JOIN agent_reviews USING (user_agent)
+    WHERE reviewed_at <= valid_from GROUP BY user_agent, is_bot, device_category, valid_from
+),
+changes AS (
+    SELECT * FROM states
+    QUALIFY lag([is_bot::VARCHAR, device_category]) OVER (PARTITION BY user_agent ORDER BY valid_from NULLS FIRST)
+        IS DISTINCT FROM [is_bot::VARCHAR, device_category]
+)
+SELECT user_agent, row_number() OVER versions AS version_no, is_bot, device_category, valid_from,
+    lead(valid_from) OVER versions AS valid_to
+FROM changes WINDOW versions AS (PARTITION BY user_agent ORDER BY valid_from NULLS FIRST)
+"""

@@ -38,7 +38,7 @@ def watermark_lookback_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_stalling_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of new agents whose clocks are so far ahead that storing them would stall all later refreshes.
 
-    One row per such agent, with the sighting that would be stored, its `rows_ahead` of the newest partition,
+    One row per such agent, with the sighting that would be stored, its `rows_ahead` of the last arrival's day,
     and the `days_ahead` for which refreshes would then find nothing.
     """
     return health.stalling_agents(*read_tables(spark, data_dir, "page_hits", "agent_lookup"))

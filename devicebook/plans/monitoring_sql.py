@@ -49,7 +49,7 @@ GROUP BY lookback_days, from_date
 WATERMARK_STALLING_AGENTS = f"""
 SELECT user_agent, max(event_ts) AS last_seen_timestamp, count(*) FILTER (lead > 0) AS rows_ahead,
     max(lead)::INT AS days_ahead
-FROM (SELECT *, event_ts::DATE - max(partition_date) OVER () AS lead FROM page_hits)
+FROM (SELECT *, event_ts::DATE - (max(received_at) OVER ())::DATE AS lead FROM page_hits)
 WHERE {USABLE} AND ({WATERMARK} IS NULL OR partition_date >= {WATERMARK}) AND {ABSENT}
 GROUP BY user_agent HAVING days_ahead > 0
 """

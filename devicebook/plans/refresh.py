@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, replace
+from contextlib import suppress
+from dataclasses import astuple, dataclass, replace
+from functools import partial
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicebook.lookup import history, worklist
+from devicebook.analysis import health
+from devicebook.lookup import history, maintenance, worklist
 from devicebook.lookup.batches import Batches
+from devicebook.lookup.journal import refresh_with_journal
 from devicebook.lookup.refresh import RefreshReport, append_parser_records, refresh_lookup
 from devicebook.parsing.community import CommunityRules
-from devicebook.parsing.records import to_lookup_rows
+from devicebook.parsing.records import Parser, to_lookup_rows
 from devicebook.plans import shop
 from devicebook.schema import AGENT, LAST_SEEN, LOOKUP_SCHEMA
 from devicebook.session import side_by_side
@@ -19,7 +24,8 @@ from devicebook.settings import RefreshSettings, SourceSettings, WatermarkSettin
 from devicebook.sources.datasets import read_table, read_tables
 from devicebook.sources.literals import literal_rows
 from devicebook.sources.scratch import new_folder, unique_name
-from devicebook.sources.tables import create_table, current_rows, data_files, in_files, rows_added
+from devicebook.sources.sql import quote_name
+from devicebook.sources.tables import create_table, current_rows, data_files, rows_added, rows_in
 
 # The shop's hits arrive up to six days late, and some come from clocks that are years ahead.
 GUARDED_WATERMARK = WatermarkSettings(lookback_days=7, ignore_future=True)
@@ -81,10 +87,13 @@ def lookup_configured_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """An incremental refresh that late hits don't escape and that a wrong clock can't stall.
 
-    It starts a week before the newest stored sighting that isn't in the future. Returns the appended rows.
+    It starts a week before the newest stored sighting that isn't later than the run. The run's time is that of the
+    last arrival, so the result doesn't depend on the day it is computed. Returns the appended rows.
     """
     settings = _later_run(shop.lookup_copy(spark, data_dir), shop.source_settings(data_dir))
-    return _rows_appended(spark, data_dir, replace(settings, watermark=GUARDED_WATERMARK))
+    last_arrival = read_table(spark, data_dir, "page_hits").agg(F.max("received_at")).first()[0]
+    settings = replace(settings, watermark=GUARDED_WATERMARK, run_time=last_arrival and last_arrival.isoformat())
+    return _rows_appended(spark, data_dir, settings)
 
 
 def lookup_multi_source_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +132,27 @@ def lookup_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, lines, _REPORT_SCHEMA)
 
 
+def lookup_forced_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a compacted lookup from the page hits in both ways there are, to see which agents come and go.
+
+    One row per `route`: 'drop' drops the table before an ordinary refresh, and 'setting' asks the refresh to
+    rebuild. It has what the refresh reported, and what the table holds afterwards compared with before.
+    """
+    source, rules = shop.source_settings(data_dir), shop.rules(spark, data_dir)
+
+    def rebuild(route: str) -> DataFrame:
+        table = shop.lookup_copy(spark, data_dir)
+        maintenance.compact(spark, table)
+        if route == "drop":
+            spark.sql(f"DROP TABLE {quote_name(table)}")
+        report = refresh_lookup(spark, replace(_later_run(table, source), rebuild=route == "setting"), rules)
+        change = health.turnover(read_table(spark, data_dir, "agent_lookup"), current_rows(spark, table))
+        reported = {"route": route, "table_existed": report.table_existed, "mode": report.mode}
+        return change.select(*[F.lit(value).alias(name) for name, value in reported.items()], "*")
+
+    return DataFrame.union(*side_by_side(spark, [partial(rebuild, "drop"), partial(rebuild, "setting")]))
+
+
 def lookup_batched_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lookup in batches of 10,000 agents, oldest first, so that a failure keeps the finished ones.
 
@@ -144,9 +174,26 @@ def lookup_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = replace(_first_run(spark, shop.source_settings(data_dir)), ordered_batches=True)
     rules = shop.rules(spark, data_dir)
     refresh_lookup(spark, settings, rules, stop_after=1)
-    in_first_run = in_files(data_files(spark, settings.destination))
+    table, first_files = settings.destination, data_files(spark, settings.destination)
     refresh_lookup(spark, settings, rules)
-    return current_rows(spark, settings.destination).withColumn("loaded_by_run", F.when(in_first_run, 1).otherwise(2))
+    first, second = rows_in(spark, table, first_files), rows_added(spark, table, first_files)
+    return first.withColumn("loaded_by_run", F.lit(1)).union(second.withColumn("loaded_by_run", F.lit(2)))
+
+
+def lookup_load_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a failed load: three journalled runs, of which the first meets a parser error in its last batch.
+
+    Returns the journal: a row per run and batch with its `status`, and the lookup's size and newest sighting then.
+    """
+    settings, rules = _first_run(spark, shop.source_settings(data_dir)), shop.rules(spark, data_dir)
+    journal = f"{settings.destination}_journal"
+    agents = worklist.usable(worklist.sightings([shop.source(spark, data_dir)]))
+    last_agent = agents.agg(F.max(F.struct(LAST_SEEN, AGENT))[AGENT]).first()[0]
+    with suppress(SparkRuntimeException):
+        refresh_with_journal(spark, settings, _FailingOn(last_agent, rules), journal)
+    for _ in range(2):
+        refresh_with_journal(spark, settings, rules, journal)
+    return current_rows(spark, journal)
 
 
 def lookup_scheduled_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +232,18 @@ def agent_parse_community_rules(spark: SparkSession, data_dir: str) -> DataFrame
     return to_lookup_rows(CommunityRules(spark).parse(agents))
 
 
+@dataclass(frozen=True)
+class _FailingOn:
+    """A parser whose task fails when it meets one agent."""
+
+    agent: str | None
+    parser: Parser
+
+    def parse(self, agents: DataFrame) -> DataFrame:
+        failure = F.when(F.col(AGENT) == self.agent, F.raise_error("rehearsed parser failure"))
+        return self.parser.parse(agents.where(failure.isNull()))
+
+
 def _first_run(spark: SparkSession, *sources: SourceSettings) -> RefreshSettings:
     """Settings for a lookup whose namespace doesn't exist yet."""
     return RefreshSettings(sources, unique_name("devicebook"), "agent_lookup", new_folder(spark, "tables"))

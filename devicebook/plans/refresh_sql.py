@@ -28,7 +28,8 @@ _NEW_IN_ACTIONS = f"""(
 LOOKUP_CONFIGURED_SOURCE = lookup_rows(parsed(_NEW_IN_ACTIONS))
 
 _GUARDED_START = """(
-    SELECT max(last_seen_timestamp)::DATE - 7 FROM agent_lookup WHERE epoch(last_seen_timestamp) <= epoch(now())
+    SELECT max(last_seen_timestamp)::DATE - 7 FROM agent_lookup
+    WHERE last_seen_timestamp <= (SELECT max(received_at) FROM page_hits)
 )"""
 _NEW_IN_LAST_WEEK = last_seen(f"({_GUARDED_START} IS NULL OR partition_date >= {_GUARDED_START}) AND {ABSENT}")
 LOOKUP_GUARDED_REFRESH = lookup_rows(parsed(_NEW_IN_LAST_WEEK))
@@ -66,6 +67,29 @@ SELECT (place + 9999) // 10000 AS batch_no, count(*) OVER () AS batch_count, cou
 FROM {_NUMBERED_LOOKUP} GROUP BY batch_no
 """
 
+LOOKUP_FORCED_REBUILD = f"""
+SELECT unnest(['drop', 'setting']) AS route, unnest([false, true]) AS table_existed, 'full' AS mode, *
+FROM (
+    SELECT count(*) AS rows_after, count(*) FILTER ({ABSENT}) AS agents_added,
+        (SELECT count(*) FROM (
+            SELECT user_agent FROM agent_lookup WHERE {USABLE} EXCEPT SELECT user_agent FROM page_hits
+        )) AS agents_removed,
+        count(*) FILTER (is_bot) AS bot_rows, max(last_seen_timestamp) AS newest_seen
+    FROM ({LOOKUP_FULL_REFRESH})
+)
+"""
+
+LOOKUP_LOAD_JOURNAL = f"""
+WITH batches AS (SELECT *, lag(newest_seen) OVER (ORDER BY batch_no) AS newest_before FROM ({LOOKUP_BATCHED_LOAD})),
+ending AS (SELECT count(*) AS batches, coalesce(max(rows_total), 0) AS size, max(newest_seen) AS newest FROM batches)
+SELECT 1 AS run_no, batch_no, batch_count, 'stored' AS status, rows_loaded, rows_total, newest_seen
+FROM batches WHERE batch_no < batch_count
+UNION ALL SELECT 1, batch_no, batch_count, 'failed', 0, rows_total - rows_loaded, newest_before
+FROM batches WHERE batch_no = batch_count
+UNION ALL SELECT 2, 1, 1, 'stored', rows_loaded, rows_total, newest_seen FROM batches WHERE batch_no = batch_count
+UNION ALL SELECT unnest(if(batches = 0, [1, 2, 3], [3])), 0, 0, 'nothing_new', 0, size, newest FROM ending
+"""
+
 LOOKUP_RESUME_AFTER_STOP = f"""
 SELECT * EXCLUDE (place), CASE WHEN place <= 10000 THEN 1 ELSE 2 END AS loaded_by_run FROM {_NUMBERED_LOOKUP}
 """

@@ -45,6 +45,15 @@ def rule_accuracy_against_reviews(spark: SparkSession, data_dir: str) -> DataFra
     return rule_quality.confusion_with_reviews(rows, shop.rules(spark, data_dir))
 
 
+def parser_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each value that the rules give to the outside parser's name for it, before the rules replace that parser.
+
+    One row per attribute and value, with its distinct replies, those that say the same, and the parser's most
+    frequent value with its share.
+    """
+    return rule_quality.name_crosswalk(read_table(spark, data_dir, "parser_records"), shop.rules(spark, data_dir))
+
+
 def lookup_reparse_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what parsing the stored agents again would change, before doing it.
 

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from devicebook.plans.shared_sql import CATEGORY, ENTRIES, USABLE, VERDICTS, lookup_rows, matches, parsed
+from devicebook.plans.shared_sql import CATEGORY, ENTRIES, USABLE, VERDICTS, cleaned, lookup_rows, matches, parsed
 
 _TRAFFIC = f"""(
     SELECT user_agent, count(*) AS hit_rows, count(DISTINCT visitor_id) AS visitors,
@@ -97,3 +97,25 @@ SELECT user_agent, first(user_agent) OVER (PARTITION BY folded ORDER BY hit_rows
 FROM (SELECT *, translate(trim({_SPACED}, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS folded FROM {_TRAFFIC})
 WHERE folded != '' QUALIFY spellings > 1
 """
+
+_ATTRIBUTE_VALUES = f"""[
+    {cleaned("browser_family")}, {cleaned("os_family")}, {cleaned("brand")}, {CATEGORY},
+    coalesce(is_touch_capable, false)::VARCHAR, coalesce(is_bot, false)::VARCHAR
+]"""
+
+PARSER_NAME_CROSSWALK = f"""
+WITH replies AS (
+    SELECT * FROM parser_records WHERE {USABLE}
+    EXCEPT SELECT * FROM parser_records WHERE COLUMNS(* EXCLUDE (user_agent)) IS NULL
+),
+ours AS (SELECT user_agent, {_ATTRIBUTE_VALUES} AS by_rules FROM {parsed("(SELECT DISTINCT user_agent FROM replies)")}),
+pairs AS (
+    SELECT unnest(['browser', 'os', 'device', 'category', 'touch', 'bot']) AS attribute,
+        unnest(by_rules) AS rule_value, unnest({_ATTRIBUTE_VALUES}) AS own
+    FROM replies JOIN ours USING (user_agent)
+)
+SELECT attribute, rule_value, sum(times)::BIGINT AS replies,
+    coalesce(sum(times) FILTER (own = rule_value), 0)::BIGINT AS equal_replies,
+    first(own ORDER BY times DESC, own) AS parser_value, max(times) / sum(times) AS parser_share
+FROM (SELECT *, count(*) AS times FROM pairs GROUP BY ALL) GROUP BY attribute, rule_value
+"""

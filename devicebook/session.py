@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ BROADCAST_BYTES = "spark.devicebook.broadcastBytes"
 # The number of rows beyond which one key of a shuffled join is split between tasks.
 HOT_KEY_ROWS = "spark.devicebook.hotKeyRows"
 _TUNING_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 20_000}
+# Each action that is under way occupies a thread of the calling process.
+_MOST_THREADS = 256
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,3 +55,18 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def results_in_order(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
+    """Run any number of one-task actions, about one per core at a time, and yield each result in its turn.
+
+    An action's error is raised in its turn too. Closing the iterator waits for the actions that have begun.
+    """
+    threads = min(spark.sparkContext.defaultParallelism, _MOST_THREADS)
+    with ThreadPoolExecutor(threads) as pool:
+        submitted = (pool.submit(inheritable_thread_target(spark)(action)) for action in actions)
+        running = deque(islice(submitted, threads))
+        while running:
+            result = running.popleft().result()
+            running.extend(islice(submitted, 1))
+            yield result

@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
+from datetime import datetime, timezone
 from typing import Any
 
 BATCH_SIZE = 10_000
@@ -67,6 +68,9 @@ class RefreshSettings:
         batch_size: Agents per batch.
         ordered_batches: Store batches oldest first and keep finished ones, instead of writing once.
         watermark: Where an incremental refresh starts reading.
+        run_time: When the run counts as happening, in ISO format and by default in UTC. Without it, now.
+        rebuild: Replace the lookup by newly parsed rows for all agents of the sources, in one step at the end.
+        adopt_folder: If the catalog lacks the lookup, register this folder's files as it instead of starting anew.
     """
 
     sources: tuple[SourceSettings, ...] = ()
@@ -76,11 +80,23 @@ class RefreshSettings:
     batch_size: int = BATCH_SIZE
     ordered_batches: bool = False
     watermark: WatermarkSettings = WatermarkSettings()
+    run_time: str | None = None
+    rebuild: bool = False
+    adopt_folder: str | None = None
 
     def __post_init__(self) -> None:
         _require(self, "sources", "namespace", "table")
         if not isinstance(self.batch_size, int) or self.batch_size < 1:
             raise SettingsError("batch_size must be a positive whole number")
+        try:
+            self.started_at()
+        except (TypeError, ValueError) as error:
+            raise SettingsError(f"run_time can't be {self.run_time!r}") from error
+
+    def started_at(self) -> datetime:
+        """The run's time in UTC, without a zone."""
+        time = datetime.fromisoformat(self.run_time) if self.run_time else datetime.now(timezone.utc)
+        return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
     @property
     def destination(self) -> str:

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devicebook.functions.csv_text import write_flag
+from devicebook.sources.folders import exact_path
 from devicebook.sources.scratch import unique_name
-from devicebook.sources.tables import current_rows, find_table
+from devicebook.sources.tables import current_rows, table_exists
 from devicebook.sources.writing import WriteMode, write_table
 
 log = logging.getLogger(__name__)
@@ -48,11 +52,26 @@ def stage_csv(rows: DataFrame, staging_dir: str, name: str = "upload") -> str:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with headers; empty fields are null and a malformed record fails the read.
 
-    A file's lines may end in LF or CRLF, and that line end reads as LF inside quotes. Without a schema
-    the types are detected from the values, which turns a version '17.10' into 17.1.
+    A file's lines end as its header does, in LF or CRLF, and line breaks inside quotes stay as they are. Without
+    a schema the types are detected from the values, which turns a version '17.10' into 17.1.
     """
+    groups = _files_by_line_end(spark, path) or {"\n": [path]}
+    return reduce(DataFrame.union, [_read(spark, files, line_end, schema) for line_end, files in groups.items()])
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Left to detect CRLF by itself, the reader would turn it into LF inside quotes as well."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    line_end = F.first(F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n"))
+    groups: dict[str, list[str]] = {}
+    for file, ending in sorted(lines.groupBy("_metadata.file_path").agg(line_end).collect()):
+        groups.setdefault(ending, []).append(exact_path(unquote(file)))
+    return groups
+
+
+def _read(spark: SparkSession, paths: list[str], line_end: str, schema: StructType | None) -> DataFrame:
     reader = spark.read.options(**_DIALECT, timestampNTZFormat=_READ_TIME, multiLine=True, mode="FAILFAST")
-    return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
+    return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(paths, lineSep=line_end)
 
 
 def load_csv(
@@ -66,7 +85,7 @@ def load_csv(
 
     Without a schema the files are read against the table's. Only for a new table are the types detected.
     """
-    if schema is None and find_table(spark, table):
+    if schema is None and table_exists(spark, table):
         schema = current_rows(spark, table).schema
     return write_table(read_csv(spark, path, schema), table, mode)
 
@@ -74,4 +93,4 @@ def load_csv(
 def upload_via_csv(rows: DataFrame, staging_dir: str, table: str, mode: WriteMode | str = WriteMode.EMPTY) -> Upload:
     """Stage rows as CSV and load the staged files into a table. Only empty text changes, into null."""
     folder = stage_csv(rows, staging_dir, table)
-    return Upload(folder, load_csv(rows.sparkSession, folder, table, mode, rows.schema))
+    return Upload(folder, write_table(_read(rows.sparkSession, [folder], "\n", rows.schema), table, mode))

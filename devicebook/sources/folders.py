@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,11 @@ from pyspark.sql import SparkSession
 from devicebook.sources.scratch import unique_name
 
 
+def exact_path(path: str) -> str:
+    """The path as a pattern that matches only itself, since readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what a folder holds; none if it is missing."""
     file_system, path = _file_system(spark, folder), _path(spark, folder)
@@ -35,7 +41,7 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files of one write into another folder, in the order of the partitions that they came from."""
+    """Move the files of one write into another folder."""
     file_system = _file_system(spark, source)
     for name in (name for name in entry_names(spark, source) if name.startswith("part-")):
         if not file_system.rename(_path(spark, f"{source}/{name}"), _path(spark, f"{target}/{name}")):

@@ -7,13 +7,11 @@ from collections.abc import Collection, Sequence
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from devicebook.settings import SettingsError
-from devicebook.sources import notes
-from devicebook.sources.folders import entry_names
+from devicebook.sources.folders import entry_names, exact_path, make_folder
 from devicebook.sources.scratch import new_folder, unique_name
 from devicebook.sources.sql import quote_name, quote_value
 
@@ -35,32 +33,48 @@ def scratch_namespace(spark: SparkSession) -> str:
     return namespace
 
 
-def find_table(spark: SparkSession, table: str) -> bool:
-    """Whether the table exists. Without a metastore, one that an earlier process wrote is registered again."""
-    if spark.catalog.tableExists(quote_name(table)):
-        return True
-    folder = notes.leftover_folder(spark, table)
-    data = [name for name in entry_names(spark, folder) if not name.startswith(("_", "."))] if folder else []
-    if data:
-        spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION {quote_value(folder)}")
-    if any("=" in name for name in data):
-        spark.catalog.recoverPartitions(quote_name(table))
-    return bool(data)
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog has the table. Files that a dropped table left behind don't count."""
+    return spark.catalog.tableExists(quote_name(table))
+
+
+def fresh_folder(spark: SparkSession, table: str) -> str:
+    """A place for a table's contents, in its namespace's folder, that no earlier table has used."""
+    namespace, _, name = table.rpartition(".")
+    parent = spark.catalog.getDatabase(quote_name(namespace or spark.catalog.currentDatabase())).locationUri
+    return f"{unquote(parent).rstrip('/')}/{unique_name(name.lower())}"
 
 
 def create_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
-    """Create the table without rows if it is missing, and return whether it was."""
-    if find_table(spark, table):
+    """Create the table without rows, in a fresh folder, if it is missing. Returns whether it was."""
+    if table_exists(spark, table):
         return False
     columns = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
-    # A process that was killed during the first write has left a folder without data.
-    folder = notes.leftover_folder(spark, table)
-    place = f" LOCATION {quote_value(folder)}" if folder else ""
-    spark.sql(f"CREATE TABLE {quote_name(table)} ({columns}) USING parquet{layout}{place}")
+    folder = fresh_folder(spark, table)
+    make_folder(spark, folder)
+    spark.sql(f"CREATE TABLE {quote_name(table)} ({columns}) USING parquet{layout} LOCATION {quote_value(folder)}")
     return True
 
 
+def prepare_partitioned(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
+    """Create a partitioned table, or else find the partitions that a crash kept from reaching the catalog."""
+    if not create_table(spark, table, schema, partition_by):
+        spark.catalog.recoverPartitions(quote_name(table))
+
+
+def adopt_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Register the Parquet files of a folder as the table, unless the catalog has that table already."""
+    if table_exists(spark, table):
+        return
+    data = [name for name in entry_names(spark, folder) if not name.startswith(("_", "."))]
+    if not data:
+        raise SettingsError(f"{folder} holds no table to adopt")
+    spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION {quote_value(folder)}")
+    if any("=" in name for name in data):
+        spark.catalog.recoverPartitions(quote_name(table))
+
+
 def describe(spark: SparkSession, table: str) -> dict[str, Any]:
     """What the catalog knows of a table, such as its `provider`, `location` and `partition_columns`."""
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)} AS JSON").first()[0])
@@ -74,41 +88,38 @@ def current_rows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def data_files(spark: SparkSession, table: str) -> set[str]:
-    """The names of the table's files. An append only adds files, so these tell its rows from later ones."""
-    return {path.rpartition("/")[2] for path in current_rows(spark, table).inputFiles()}
+    """The paths of the table's files. An append only adds files, so these tell its rows from later ones."""
+    return set(map(unquote, current_rows(spark, table).inputFiles()))
 
 
-def in_files(names: Collection[str]) -> Column:
-    """Whether a row of `current_rows` lies in one of the named files. As a filter it skips the other files."""
-    return F.col("_metadata.file_name").isin(sorted(names))
+def rows_in(spark: SparkSession, table: str, files: Collection[str]) -> DataFrame:
+    """The rows of an unpartitioned Parquet table that lie in some of its `data_files`."""
+    rows = spark.table(quote_name(table))
+    return spark.read.schema(rows.schema).parquet(*map(exact_path, files)) if files else rows.limit(0)
 
 
 def rows_added(spark: SparkSession, table: str, earlier_files: Collection[str]) -> DataFrame:
-    """The rows appended since the table's `data_files` were `earlier_files`."""
-    return current_rows(spark, table).where(~in_files(earlier_files))
+    """The rows appended since the table's `data_files` were `earlier_files`. Only the new files are read."""
+    return rows_in(spark, table, data_files(spark, table).difference(earlier_files))
 
 
 def open_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     """A table named in a setting: Parquet files if the text holds a '/', else a catalog table."""
     if "/" in name_or_path:
         return spark.read.parquet(name_or_path)
-    if not find_table(spark, name_or_path):
+    if not table_exists(spark, name_or_path):
         raise SettingsError(f"there is no table {name_or_path}")
     return current_rows(spark, name_or_path)
 
 
 def get_property(spark: SparkSession, table: str, key: str) -> str | None:
     """A table property, or None if it isn't set."""
-    if notes.are_needed(spark):
-        return notes.read(spark, table, key)
     return dict(spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()).get(key)
 
 
 def set_property(spark: SparkSession, table: str, key: str, value: str | None) -> None:
     """Set a table property, or with None unset it."""
-    if notes.are_needed(spark):
-        notes.write(spark, table, key, value)
-    elif value is None:
+    if value is None:
         spark.sql(f"ALTER TABLE {quote_name(table)} UNSET TBLPROPERTIES IF EXISTS ({quote_value(key)})")
     else:
         spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ({quote_value(key)} = {quote_value(value)})")

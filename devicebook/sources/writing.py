@@ -7,20 +7,25 @@ from __future__ import annotations
 
 import logging
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from enum import Enum
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from devicebook.sources import notes
-from devicebook.sources.folders import move_data_files, staging_folder
+from devicebook.sources.folders import entry_names, make_folder, move_data_files, staging_folder
 from devicebook.sources.scratch import unique_name
 from devicebook.sources.sql import quote_name, quote_value, temp_view
-from devicebook.sources.tables import create_table, current_rows, describe
+from devicebook.sources.tables import create_table, current_rows, describe, fresh_folder
 
 log = logging.getLogger(__name__)
 
+# How Spark writes null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class WriteMode(str, Enum):
     """What a load does about rows that the table already has; see `write_table`."""
@@ -42,7 +47,8 @@ def write_table(
     `WRITE_APPEND` adds them. `WRITE_EMPTY` raises `TableNotEmptyError` unless the table has no rows.
     `WRITE_TRUNCATE` writes a new folder and only then points the table at it, so the rows may be
     computed from the table itself, a failure leaves the old contents, and running readers finish.
-    The retired folder is logged and left in place.
+    The retired folder is logged and left in place. A partitioned table is pointed there partition by
+    partition, so it stays readable throughout, with each partition wholly old or wholly new.
 
     `partition_by` is the layout of a new table, and makes the rows be regrouped to suit it.
     """
@@ -57,27 +63,66 @@ def write_table(
     return _load(rows, table, _insert)
 
 
-def append_in_order(rows: DataFrame, table: str) -> int:
-    """Append to an unpartitioned Parquet table so that the rows' partitions appear whole and one after another.
+def replace_partitions(rows: DataFrame, table: str) -> int:
+    """Replace the partitions that occur among the rows, as `WRITE_TRUNCATE` would, and leave all others untouched."""
+    partition_by = describe(rows.sparkSession, table)["partition_columns"]
+    if not partition_by:
+        raise ValueError(f"{table} has no partitions")
+    return _load(_clustered(rows, partition_by), table, _write_aside)
 
-    A plain append moves its files into place in any order, so an interrupted one may leave gaps.
-    """
-    return _load(rows, table, _insert_in_order)
+
+@dataclass(frozen=True)
+class StagingArea:
+    """Appends in two steps: slow writes that may overlap, and publications that take one rename each."""
+
+    spark: SparkSession
+    table: str
+    location: str
+    folder: str
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write one task's worth of rows as a single file that readers don't see, and return its folder."""
+        staged = f"{self.folder}/{unique_name('rows')}"
+        _matched(rows, self.table).coalesce(1).write.option("maxRecordsPerFile", 0).parquet(staged)
+        return staged
+
+    def publish(self, staged: str) -> None:
+        move_data_files(self.spark, staged, self.location)
+        self.spark.catalog.refreshTable(quote_name(self.table))
+
+
+@contextmanager
+def staging_area(spark: SparkSession, table: str) -> Iterator[StagingArea]:
+    """A `StagingArea` of an unpartitioned Parquet table. What isn't published by the end is discarded."""
+    details = describe(spark, table)
+    if details["provider"].lower() != "parquet" or details["partition_columns"]:
+        raise ValueError(f"{table} isn't an unpartitioned Parquet table")
+    with staging_folder(spark, details["location"]) as folder:
+        yield StagingArea(spark, table, details["location"], folder)
 
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Regroup rows into even tasks that each write few files, with a large partition split between several."""
-    marked = rows.withColumn("_task", F.spark_partition_id())
-    return marked.repartitionByRange(*partition_by, "_task").drop("_task")
+    """Regroup rows, in one pass, into even tasks that each write few files. A large partition is split by its size.
+
+    Each row carries its place through the shuffle. That keeps the rows' order, and keeps a flood of exact copies from
+    compressing to a size that seems to need no splitting.
+    """
+    placed = rows.withColumn("_place", F.monotonically_increasing_id()).hint("rebalance", *partition_by)
+    return placed.sortWithinPartitions(*partition_by, "_place").drop("_place")
 
 
-def _load(rows: DataFrame, table: str, store: Callable[[DataFrame, str], None]) -> int:
-    """Match the rows to the table's columns by name, `store` them, and count them as they are written."""
+def _matched(rows: DataFrame, table: str) -> DataFrame:
+    """The rows in the table's columns, matched by name."""
     schema = rows.sparkSession.table(quote_name(table)).schema
     if sorted(schema.names) != sorted(rows.columns):
         raise ValueError(f"{table} has the columns {schema.names}, but the load has {rows.columns}")
+    return rows.to(schema)
+
+
+def _load(rows: DataFrame, table: str, store: Callable[[DataFrame, str], object]) -> int:
+    """`store` the rows in the table, and count them as they are written."""
     written = Observation()
-    store(rows.to(schema).observe(written, F.count("*").alias("rows")), table)
+    store(_matched(rows, table).observe(written, F.count("*").alias("rows")), table)
     count = written.get["rows"]
     log.info("Wrote %d rows to %s", count, table)
     return count
@@ -91,33 +136,36 @@ def _insert(rows: DataFrame, table: str) -> None:
         rows.sparkSession.sql(f"INSERT INTO {quote_name(table)} WITH ({attempt}) SELECT * FROM {view}")
 
 
-def _insert_in_order(rows: DataFrame, table: str) -> None:
+def _replace_contents(rows: DataFrame, table: str) -> None:
     spark = rows.sparkSession
-    details = describe(spark, table)
-    if details["provider"].lower() != "parquet" or details["partition_columns"]:
-        raise ValueError(f"{table} isn't an unpartitioned Parquet table")
-    with staging_folder(spark, details["location"]) as staging:
-        rows.write.option("maxRecordsPerFile", 0).parquet(staging)
-        move_data_files(spark, staging, details["location"])
-    spark.catalog.refreshTable(quote_name(table))
+    retired, folder = describe(spark, table)["location"], _write_aside(rows, table, empty_others=True)
+    spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION {quote_value(folder)}")
+    log.info("%s now lies in %s; its earlier contents remain in %s", table, folder, retired)
 
 
-def _replace_contents(rows: DataFrame, table: str) -> None:
+def _write_aside(rows: DataFrame, table: str, empty_others: bool = False) -> str:
+    """Write a fresh folder, point each of the rows' partitions at it in one step, and return the folder."""
     spark, name = rows.sparkSession, quote_name(table)
-    details = describe(spark, table)
-    retired = details["location"]
-    folder = f"{retired.rpartition('/')[0]}/{unique_name(details['table_name'])}"
-    writer = rows.write.format(details["provider"])
-    if details["partition_columns"]:
-        # The catalog keeps a location per partition, so here a whole new table takes over the name.
-        successor = quote_name(unique_name(f"{table}_next"))
-        writer.partitionBy(details["partition_columns"]).option("path", folder).saveAsTable(successor)
-        retired = unique_name(f"{table}_retired")
-        spark.sql(f"ALTER TABLE {name} RENAME TO {quote_name(retired)}")
-        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
-    else:
-        writer.save(folder)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_value(folder)}")
-    if notes.are_needed(spark):
-        notes.note_new_folder(spark, table, folder)
-    log.info("Replaced %s; its earlier contents remain in %s", table, retired)
+    details, folder = describe(spark, table), fresh_folder(spark, table)
+    rows.write.format(details["provider"]).partitionBy(details["partition_columns"]).save(folder)
+    if not details["partition_columns"]:
+        return folder
+
+    paths = [""]
+    for _ in details["partition_columns"]:
+        paths = [f"{path}/{entry}" for path in paths for entry in entry_names(spark, folder + path) if "=" in entry]
+    written = {path.removeprefix("/") for path in paths}
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    # Other partitions are emptied and not dropped, because dropping a managed table's would delete its files.
+    for partition in sorted(written | known if empty_others else written):
+        which, place = _partition_clause(partition), f"LOCATION {quote_value(f'{folder}/{partition}')}"
+        make_folder(spark, f"{folder}/{partition}")
+        spark.sql(f"ALTER TABLE {name} " + (f"{which} SET {place}" if partition in known else f"ADD {which} {place}"))
+    return folder
+
+
+def _partition_clause(partition: str) -> str:
+    """The SQL for a partition whose folder is named like `day=2025-01-10/hour=7`."""
+    parts = [map(unquote, part.split("=")) for part in partition.split("/")]
+    values = [f"{quote_name(key)} = {'NULL' if text == _NULL_PARTITION else quote_value(text)}" for key, text in parts]
+    return f"PARTITION ({', '.join(values)})"

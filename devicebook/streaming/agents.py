@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from devicebook.lookup.refresh import append_absent
-from devicebook.lookup.worklist import stored_agents, usable
+from devicebook.lookup.worklist import absent_agents, stored_agents, usable
 from devicebook.operators.joins import Dimension, absent_keys
-from devicebook.parsing.records import Parser
+from devicebook.parsing.records import Parser, to_lookup_rows
 from devicebook.schema import AGENT, LAST_SEEN, LOOKUP_SCHEMA
 from devicebook.sources.tables import create_table, current_rows
 from devicebook.sources.writing import WriteMode, write_table
 from devicebook.streaming.runner import StreamRun, cached
-from devicebook.streaming.upserts import UpsertTable
+from devicebook.streaming.upserts import COMPACT_EVERY, UpsertTable
 
 ALERT_HITS = 10
 
@@ -24,12 +23,15 @@ def append_new_agents(hits: DataFrame, parser: Parser, table: str, run: StreamRu
     """Append each agent to the lookup in the micro-batch that first shows it.
 
     The lookup is the only state, so a repeated micro-batch finds nothing new. The stream's progress takes
-    the watermark's place, and late hits are therefore not missed.
+    the watermark's place, and late hits are therefore not missed. Of the lookup's keys, only a small batch's own
+    are shuffled.
     """
     create_table(hits.sparkSession, table, LOOKUP_SCHEMA)
 
     def handle(batch: DataFrame, _: int) -> None:
-        append_absent(batch, parser, table)
+        with cached(batch.groupBy(AGENT).agg(F.max(LAST_SEEN).alias(LAST_SEEN))) as seen:
+            stored = Dimension.keys_of(seen, AGENT).matching(current_rows(batch.sparkSession, table))
+            write_table(to_lookup_rows(parser.parse(absent_agents(seen, stored))), table, WriteMode.APPEND)
 
     return run.start(usable(hits).select(AGENT, F.col("event_ts").alias(LAST_SEEN)), handle)
 
@@ -55,28 +57,40 @@ def track_sightings(hits: DataFrame, table: str, run: StreamRun) -> StreamingQue
 
 
 def alert_on_unknown_agents(
-    hits: DataFrame, lookup: DataFrame, table: str, run: StreamRun, least_hits: int = ALERT_HITS
+    hits: DataFrame,
+    lookup: DataFrame,
+    table: str,
+    run: StreamRun,
+    least_hits: int = ALERT_HITS,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Append one alert for each agent that the lookup lacks, once it has `least_hits` distinct hits.
 
     The hit ids of agents still under the threshold wait in `<table>_pending`, so the state holds fewer
-    than `least_hits` rows per unknown agent, however busy the agent becomes.
+    than `least_hits` rows per unknown agent, however busy the agent becomes. A micro-batch works only on
+    its own agents' state, and one in `compact_every` clears out the agents that have had their alert.
     """
     pending_table = f"{table}_pending"
     create_table(hits.sparkSession, table, StructType().add(AGENT, "string").add("hits_at_alert", "long"))
     create_table(hits.sparkSession, pending_table, StructType().add(AGENT, "string").add("hit_id", "long"))
     known = Dimension.stored(stored_agents(lookup), AGENT, "known_agents")
 
-    def handle(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        pending = current_rows(spark, pending_table)
-        with cached(known.join_scanned(batch, "left_anti").distinct()) as unknown:
-            counts = unknown.unionByName(pending).groupBy(AGENT).agg(F.count_distinct("hit_id").alias("hits_at_alert"))
-            due = counts.where(F.col("hits_at_alert") >= least_hits)
-            write_table(absent_keys(due, current_rows(spark, table), [AGENT]), table, WriteMode.APPEND)
-            # Alerts go first. If the run ends here, the next try skips those agents and stores the rest.
-            alerted = Dimension.measured(current_rows(spark, table).select(AGENT), AGENT)
-            waiting = absent_keys(alerted.join(unknown, "left_anti"), pending, [AGENT, "hit_id"])
-            write_table(waiting, pending_table, WriteMode.APPEND)
+    def count_and_alert(unknown: DataFrame) -> None:
+        spark, concerned = unknown.sparkSession, Dimension.keys_of(unknown, AGENT)
+        pending = concerned.matching(current_rows(spark, pending_table))
+        counts = unknown.unionByName(pending).groupBy(AGENT).agg(F.count_distinct("hit_id").alias("hits_at_alert"))
+        due = counts.where(F.col("hits_at_alert") >= least_hits)
+        write_table(absent_keys(due, concerned.matching(current_rows(spark, table)), [AGENT]), table, WriteMode.APPEND)
+        # Alerts go first. If the run ends here, the next try skips those agents and stores the rest.
+        alerted = concerned.narrowed(concerned.matching(current_rows(spark, table).select(AGENT)))
+        waiting = absent_keys(alerted.join(unknown, "left_anti"), pending, [AGENT, "hit_id"])
+        write_table(waiting, pending_table, WriteMode.APPEND)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(known.join_batch(batch, "left_anti").distinct()) as unknown:
+            count_and_alert(unknown)
+        if batch_id and batch_id % compact_every == 0:
+            pending, alerts = (current_rows(batch.sparkSession, name) for name in (pending_table, table))
+            write_table(pending.join(alerts, AGENT, "left_anti"), pending_table, WriteMode.TRUNCATE)
 
     return run.start(usable(hits).select(AGENT, "hit_id"), handle)

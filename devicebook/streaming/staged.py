@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from devicebook.lookup.staged import accepted_rows, check_files, rejected_files
-from devicebook.operators.joins import absent_keys
+from devicebook.operators.joins import Dimension, absent_keys
 from devicebook.sources.tables import create_table, current_rows
 from devicebook.sources.writing import WriteMode, write_table
 from devicebook.streaming.runner import StreamRun, cached
@@ -25,10 +25,13 @@ def load_staged_files(files: DataFrame, table: str, rejects_table: str, run: Str
     def handle(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         with cached(batch):
-            contents = batch.where("status = 'ok'").select("digest", "body")
-            new = absent_keys(contents, current_rows(spark, table), ["digest"])
+            sound, damaged = batch.where("status = 'ok'"), rejected_files(batch)
+            # Files are chosen by their ids alone, so that no records are shuffled.
+            loaded = Dimension.keys_of(sound, "digest").matching(current_rows(spark, table).select("digest"))
+            winners = absent_keys(sound.select("digest", "file_id"), loaded, ["digest"]).select("file_id")
+            new = Dimension.measured(winners, "file_id", bound=sound.select("file_id")).matching(sound)
             write_table(accepted_rows(new, "digest"), table, WriteMode.APPEND)
-            rejects = rejected_files(batch).join(current_rows(spark, rejects_table), "file_id", "left_anti")
-            write_table(rejects, rejects_table, WriteMode.APPEND)
+            set_aside = Dimension.keys_of(damaged, "file_id").matching(current_rows(spark, rejects_table))
+            write_table(damaged.join(set_aside, "file_id", "left_anti"), rejects_table, WriteMode.APPEND)
 
     return run.start(checked, handle)

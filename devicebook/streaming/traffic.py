@@ -13,10 +13,9 @@ from devicebook.functions.clock import HOUR, instant, slice_start
 from devicebook.lookup.entries import entry_dimension, fill_gaps
 from devicebook.operators.joins import absent_keys
 from devicebook.schema import AGENT
-from devicebook.sources.sql import quote_name
-from devicebook.sources.tables import create_table, current_rows
+from devicebook.sources.tables import current_rows, prepare_partitioned
 from devicebook.sources.writing import WriteMode, write_table
-from devicebook.streaming.runner import StreamRun
+from devicebook.streaming.runner import StreamRun, cached
 from devicebook.streaming.upserts import UpsertTable
 
 LATE_ALLOWANCE = timedelta(hours=24)
@@ -36,21 +35,22 @@ def enrich_hits(hits: DataFrame, lookup: DataFrame, table: str, run: StreamRun)
     But it has its original's `received_at`, so a micro-batch is checked against only that stretch of the
     output. The same check makes a repeated micro-batch harmless.
     """
-    create_table(hits.sparkSession, table, StructType.fromDDL(_ENRICHED), partition_by=["received_day"])
-    # A crash may have come between writing a new day's files and telling the catalog of that day.
-    hits.sparkSession.catalog.recoverPartitions(quote_name(table))
+    prepare_partitioned(hits.sparkSession, table, StructType.fromDDL(_ENRICHED), ["received_day"])
     devices = entry_dimension(lookup, "device_browser", "device_os", "device_category", "is_bot", reused=True)
     delivery = ["hit_id", "received_at"]
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def append_new(batch: DataFrame) -> None:
         days, first, last = batch.agg(F.collect_set("received_day"), F.min("received_at"), F.max("received_at")).first()
         if not days:
             return
         stretch = F.col("received_day").isin(days) & F.col("received_at").between(instant(first), instant(last))
-        written = current_rows(batch.sparkSession, table).where(stretch)
-        new = absent_keys(fill_gaps(devices.join_scanned(batch)).drop(AGENT), written, delivery)
-        # Only a backlog spans so many days that its rows need regrouping to avoid small files.
-        write_table(new, table, WriteMode.APPEND, partition_by=["received_day"] if len(days) > 2 else [])
+        new = absent_keys(batch, current_rows(batch.sparkSession, table).where(stretch), delivery)
+        enriched = fill_gaps(devices.join_batch(new, keys_like=batch)).drop(AGENT)
+        write_table(enriched, table, WriteMode.APPEND, partition_by=["received_day"])
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            append_new(batch)
 
     return run.start(hits.select(*delivery, AGENT, F.col("received_at").cast("date").alias("received_day")), handle)
 

@@ -71,7 +71,7 @@ def test_repairs_report_the_rows_that_they_wrote(spark, call, awkward_dir, table
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_files_are_loaded_in_the_chosen_mode(spark, call, table, tmp_path, line_end):
     file = tmp_path / "batch.csv"
-    file.write_bytes(line_end.join([made_up.HEADER, made_up.csv_record('"two\nlines"'), ""]).encode())
+    file.write_bytes(line_end.join([made_up.HEADER, made_up.csv_record('"two\r\nlines\n"'), ""]).encode())
 
     assert json.loads(call("load-csv", file, table)) == {"rows_written": 1}
     with pytest.raises(SystemExit):
@@ -79,7 +79,7 @@ def test_csv_files_are_loaded_in_the_chosen_mode(spark, call, table, tmp_path, l
     call("load-csv", file, table, "--mode", "WRITE_APPEND", "--any-columns")
 
     loaded = current_rows(spark, table).select("user_agent", "device_browser_version")
-    assert bag(loaded) == {("two\nlines", "17.10"): 2}
+    assert bag(loaded) == {("two\r\nlines\n", "17.10"): 2}
 
 
 def test_named_jobs_can_be_listed_and_run(spark, call, awkward_dir, tmp_path):

@@ -6,17 +6,16 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from devicebook.analysis.enrichment import load_hits
-from devicebook.lookup import maintenance
-from devicebook.lookup.batches import MAX_WAVES, BatchProgress
+from devicebook.lookup import history, maintenance
+from devicebook.lookup.batches import BatchProgress
+from devicebook.lookup.journal import refresh_with_journal
 from devicebook.lookup.refresh import refresh_lookup
-from devicebook.plans import shop
+from devicebook.plans import refresh, shop
 from devicebook.settings import RefreshSettings, SettingsError, SourceSettings, WatermarkSettings
-from devicebook.sources import folders
 from devicebook.sources.datasets import read_table
 from devicebook.sources.scratch import unique_name
-from devicebook.sources.tables import current_rows
-from devicebook.sources.writing import WriteMode, write_table
+from devicebook.sources.tables import current_rows, describe
+from devicebook.sources.writing import StagingArea, WriteMode, write_table
 from tests import made_up
 from tests.made_up import entry, hit
 from tests.support import bag
@@ -84,6 +83,40 @@ def test_a_sighting_in_the_future_stalls_refreshes_unless_it_is_ignored(spark, t
     assert {agent for agent, _ in sightings(spark, table)} == {"known", "wrong clock", "new", "late"}
 
 
+def test_the_guard_goes_by_the_time_of_the_run_and_not_by_the_wall_clock(spark, tmp_path, rules):
+    lookup = [entry("known", january(10)), entry("a month ahead", datetime(2025, 2, 20))]
+    folder = made_up.write_folder(tmp_path, page_hits=[hit(1, "new", january(11))], agent_lookup=lookup)
+    guard = {"watermark": WatermarkSettings(ignore_future=True), "run_time": "2025-02-20T00:30+01:00"}
+
+    report = refresh_lookup(spark, settings_for(folder, shop.lookup_copy(spark, folder), **guard), rules)
+
+    assert (report.watermark_date, report.rows_loaded) == (date(2025, 1, 10), 1)
+    assert bag(refresh.lookup_guarded_refresh(spark, folder).select("user_agent")) == bag([("new",)])
+
+
+@pytest.mark.parametrize("runs_per_scan", [2, history.RUNS_PER_SCAN])
+def test_a_replay_under_the_guard_saves_late_agents_and_outlives_a_wrong_clock(
+    spark, tmp_path, monkeypatch, runs_per_scan
+):
+    monkeypatch.setattr(history, "RUNS_PER_SCAN", runs_per_scan)
+    hits = [
+        hit(1, "first", january(10)),
+        hit(2, "late", january(5), received_at=january(12)),
+        hit(3, "too late", january(2), received_at=january(12)),
+        hit(4, "wrong clock", datetime(2038, 1, 1), received_at=january(13), partition_date=date(2025, 1, 13)),
+        hit(5, "afterwards", january(16)),
+        hit(6, "after the last run", january(17)),
+    ]
+    triggers = [{"message_id": day, "published_at": january(day)} for day in (1, 11, 13, 15, 17)]
+    folder = made_up.write_folder(tmp_path, page_hits=hits, run_triggers=triggers)
+    plain, guarded = (
+        dict(job(spark, folder).select("user_agent", "run_at").collect())
+        for job in (refresh.lookup_scheduled_history, refresh.lookup_guarded_history)
+    )
+    assert plain == {"first": january(11), "wrong clock": january(15)}
+    assert guarded == {**plain, "late": january(13), "afterwards": january(17)}
+
+
 def test_a_catalog_source_with_zoned_timestamps_is_read_in_utc(spark, table, rules):
     def add_event(agent, time):
         event = spark.sql(f"SELECT struct('{agent}' AS `raw agent`) AS client, TIMESTAMP '{time}' AS at")
@@ -143,11 +176,15 @@ def test_a_stopped_batched_load_resumes_without_losing_agents_behind_the_waterma
 
     assert sightings(spark, table) == bag((row["user_agent"], row["event_ts"]) for row in hits)
     assert first_files < set(current_rows(spark, table).inputFiles())
-    assert progress == [BatchProgress(1, 3, 3, 3), BatchProgress(1, 2, 3, 3), BatchProgress(2, 2, 2, 5)]
+    assert progress == [
+        BatchProgress(1, 3, 3, 3, january(2)),
+        BatchProgress(1, 2, 3, 3, january(5)),
+        BatchProgress(2, 2, 2, 5, january(7)),
+    ]
     assert (resumed.mode, refresh_lookup(spark, settings, rules).mode) == ("full", "incremental")
 
 
-def test_runs_carry_on_from_the_files_alone_when_the_catalog_has_forgotten_the_lookup(spark, tmp_path, rules):
+def test_an_adopted_lookup_is_completed_and_once_dropped_it_is_built_anew(spark, tmp_path, rules):
     hits = [hit(day, f"agent {day}", january(day)) for day in range(1, 6)]
     hits.append(hit(6, "misfiled", january(6), partition_date=date(2024, 1, 1)))
     source = shop.source_settings(made_up.write_folder(tmp_path / "shop", page_hits=hits))
@@ -156,47 +193,97 @@ def test_runs_carry_on_from_the_files_alone_when_the_catalog_has_forgotten_the_l
         namespace = unique_name("forgetful")
         return RefreshSettings((source,), namespace, "Lookup", str(tmp_path / "100% kept"), 2, ordered_batches=True)
 
-    refresh_lookup(spark, as_new_process(), rules, stop_after=1)
-    settings = as_new_process()
-    resumed = refresh_lookup(spark, settings, rules)
-    write_table(current_rows(spark, settings.destination).limit(5), settings.destination, WriteMode.TRUNCATE)
-    later = refresh_lookup(spark, as_new_process(), rules)
+    first, second = as_new_process(), as_new_process()
+    refresh_lookup(spark, first, rules, stop_after=1)
+    adopting = replace(second, adopt_folder=describe(spark, first.destination)["location"])
+    resumed, later = (refresh_lookup(spark, adopting, rules) for _ in range(2))
+    spark.sql(f"DROP TABLE {second.destination}")
+    anew = refresh_lookup(spark, second, rules)
 
     assert (resumed.table_existed, resumed.mode, resumed.rows_loaded, resumed.rows_after) == (True, "full", 4, 6)
-    assert (later.mode, later.rows_after - later.rows_loaded) == ("incremental", 5)
+    assert (later.mode, later.rows_loaded) == ("incremental", 0)
+    assert (anew.table_existed, anew.mode, anew.rows_loaded) == (False, "full", 6)
+    assert sightings(spark, second.destination) == bag((row["user_agent"], row["event_ts"]) for row in hits)
+
+
+def test_dropping_a_compacted_lookup_starts_a_full_refresh(spark, awkward_dir, table, rules):
+    refresh_lookup(spark, settings_for(awkward_dir, table), rules)
+    complete = bag(current_rows(spark, table))
+    maintenance.compact(spark, table)
+    spark.sql(f"DROP TABLE {table}")
+
+    report = refresh_lookup(spark, settings_for(awkward_dir, table), rules)
+
+    assert (report.table_existed, report.mode) == (False, "full")
+    assert bag(current_rows(spark, table)) == complete
 
 
-def test_a_failed_batched_load_keeps_the_earliest_batches_whole(spark, tmp_path, table, rules):
-    count = 2 * spark.sparkContext.defaultParallelism + 4
-    hits = [hit(number, f"agent {number:04}", january(1)) for number in range(count)]
-    agents = [row["user_agent"] for row in hits]
+def test_a_rebuild_keeps_the_old_contents_until_it_succeeds(spark, awkward_dir, rules):
+    table = shop.lookup_copy(spark, awkward_dir)
+    settings = settings_for(awkward_dir, table, rebuild=True)
+    with pytest.raises(Exception, match="parser failed"):
+        refresh_lookup(spark, settings, FailingParser(rules, made_up.PLAIN_AGENTS[0]))
+    assert bag(current_rows(spark, table)) == bag(read_table(spark, awkward_dir, "agent_lookup"))
+
+    rebuilt, afterwards = (refresh_lookup(spark, replace(settings, rebuild=flag), rules) for flag in (True, False))
+    assert (afterwards.rows_loaded, afterwards.rows_after) == (0, rebuilt.rows_loaded)
+
+
+@pytest.mark.parametrize(("batches_beyond_cores", "failing"), [(-1, -1), (-1, 1), (3, -1), (3, 2)])
+def test_a_failed_batch_keeps_and_reports_exactly_the_earlier_ones(
+    spark, tmp_path, table, rules, batches_beyond_cores, failing
+):
+    count = max(2, spark.sparkContext.defaultParallelism + batches_beyond_cores)
+    hits = [hit(number, f"agent {number:04}", january(1)) for number in range(2 * count)]
+    agents, kept, progress = [row["user_agent"] for row in hits], failing % count, []
     settings = settings_for(made_up.write_folder(tmp_path, page_hits=hits), table, batch_size=2, ordered_batches=True)
 
+    def on_batch(batch):
+        progress.append((batch.batch_no, batch.failed, batch.rows_total, current_rows(spark, table).count()))
+
     with pytest.raises(Exception, match="parser failed"):
-        refresh_lookup(spark, settings, FailingParser(rules, agents[-1]))
-    kept = sorted(agent for agent, _ in sightings(spark, table).elements())
-    assert kept and len(kept) % 2 == 0 and kept == agents[: len(kept)]
+        refresh_lookup(spark, settings, FailingParser(rules, agents[2 * kept + 1]), on_batch)
+    assert sorted(agent for agent, _ in sightings(spark, table).elements()) == agents[: 2 * kept]
+    assert progress[:-1] == [(number, False, 2 * number, 2 * number) for number in range(1, kept + 1)]
+    assert progress[-1] == (kept + 1, True, 2 * kept, 2 * kept)
 
     refresh_lookup(spark, replace(settings, ordered_batches=False), rules)
     assert sorted(agent for agent, _ in sightings(spark, table).elements()) == agents
 
 
 def test_a_load_that_dies_while_publishing_leaves_no_gap(spark, tmp_path, table, rules, monkeypatch):
-    hits = [hit(number, f"agent {number:04}", january(1)) for number in range(2 * MAX_WAVES * 3)]
+    hits = [hit(number, f"agent {number:04}", january(1)) for number in range(192)]
     settings = settings_for(made_up.write_folder(tmp_path, page_hits=hits), table, batch_size=3, ordered_batches=True)
-    resolve = folders._path
+    publish, published = StagingArea.publish, []
 
-    def lose_the_second_file(session, path):
-        if "part-00001" in path:
+    def lose_the_second_file(area, staged):
+        published.append(staged)
+        if len(published) == 2:
             raise ConnectionError("storage is down")
-        return resolve(session, path)
+        publish(area, staged)
 
-    monkeypatch.setattr(folders, "_path", lose_the_second_file)
+    monkeypatch.setattr(StagingArea, "publish", lose_the_second_file)
     with pytest.raises(ConnectionError):
         refresh_lookup(spark, settings, rules)
     assert sightings(spark, table) == bag((row["user_agent"], january(1)) for row in hits[:3])
 
 
+def test_the_journal_shows_what_a_failed_load_kept(spark, tmp_path, table, rules):
+    folder = made_up.write_folder(tmp_path, page_hits=[hit(day, f"agent {day}", january(day)) for day in range(1, 6)])
+    settings, journal = settings_for(folder, table, batch_size=2), f"{table}_journal"
+    with pytest.raises(Exception, match="parser failed"):
+        refresh_with_journal(spark, settings, FailingParser(rules, "agent 4"), journal)
+    for _ in range(2):
+        refresh_with_journal(spark, settings, rules, journal)
+    assert sorted(map(tuple, current_rows(spark, journal).collect())) == [
+        (1, 1, 3, "stored", 2, 2, january(2)),
+        (1, 2, 3, "failed", 0, 2, january(2)),
+        (2, 1, 2, "stored", 2, 4, january(4)),
+        (2, 2, 2, "stored", 1, 5, january(5)),
+        (3, 0, 0, "nothing_new", 0, 5, january(5)),
+    ]
+
+
 @pytest.mark.parametrize("repair", ["upsert_last_seen", "compact", "backfill", "reparse", "apply_reviews", "expire"])
 def test_repeating_a_repair_changes_nothing(spark, awkward_dir, rules, repair):
     sources = [shop.source(spark, awkward_dir)]
@@ -233,15 +320,6 @@ def test_a_failed_reparse_leaves_the_old_contents(spark, awkward_dir, rules):
     assert bag(current_rows(spark, table)) == bag(read_table(spark, awkward_dir, "agent_lookup"))
 
 
-def test_loading_hits_again_doubles_nothing(spark, awkward_dir, table):
-    raw = read_table(spark, awkward_dir, "page_hits")
-    first, second = (load_hits(raw, table, f"{table}_quarantine") for _ in range(2))
-    loaded, quarantined = (current_rows(spark, name).select(raw.columns) for name in (table, f"{table}_quarantine"))
-    assert first == second
-    assert bag(loaded) + bag(quarantined) == bag(raw)
-    assert all("partition_date=" in file for file in loaded.inputFiles())
-
-
 def test_settings_are_checked_as_they_are_read():
     with pytest.raises(SettingsError, match="unknown settings: tabel"):
         RefreshSettings.from_mapping({"tabel": "lookup"})
@@ -251,3 +329,5 @@ def test_settings_are_checked_as_they_are_read():
         RefreshSettings.from_environment({"DEVICEBOOK_BATCH_SIZE": "many"})
     with pytest.raises(SettingsError, match="lookback_days"):
         WatermarkSettings(lookback_days=-1)
+    with pytest.raises(SettingsError, match="run_time"):
+        settings_for("shop", "marketing.lookup", run_time="yesterday")

@@ -53,12 +53,22 @@ def test_detected_types_agree_with_a_plain_reader(spark, data_dir):
 def test_rejected_files_are_kept_with_content_and_reason(spark, awkward_dir, table):
     report = staged.append_files(read_table(spark, awkward_dir, "staged_files"), table, f"{table}_rejects")
     verdicts = [(plain_csv.verdict(content)[0], content) for content in made_up.STAGED_CONTENTS]
-    rejected = [verdict for verdict in verdicts if verdict[0] != "ok"]
-    assert {reason for reason, _ in rejected} == {"bad_quoting", "empty", "bad_field_count", "bad_value"}
+    rejected = [verdict for verdict in verdicts if verdict[0] not in ("ok", "empty")]
+    assert {reason for reason, _ in rejected} == {"bad_quoting", "bad_field_count", "bad_value"}
     assert bag(current_rows(spark, f"{table}_rejects").select("reason", "content")) == bag(rejected)
     assert (report.files_rejected, report.rows_loaded) == (len(rejected), current_rows(spark, table).count())
 
 
+def test_files_without_records_are_set_aside_by_validation_but_not_by_a_load(spark, tmp_path, table):
+    # The last file is damaged on purpose.
+    contents = [None, "", made_up.HEADER, f"{made_up.HEADER}\n{made_up.csv_record()}", f"{made_up.HEADER}\ntoo,few"]
+    files = [{"file_id": number, "content": content} for number, content in enumerate(contents)]
+    files = read_table(spark, made_up.write_folder(tmp_path, staged_files=files), "staged_files")
+    staged.validate_files(files, f"{table}_invalid")
+    assert staged.append_files(files, table, f"{table}_rejects") == staged.StagedLoad(rows_loaded=1, files_rejected=1)
+    assert sorted(row.file_id for row in current_rows(spark, f"{table}_invalid").collect()) == [0, 1, 2, 4]
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text('"",,\r\n1a ', max_size=9), min_size=200, max_size=200))
 def test_arbitrary_text_is_split_like_a_plain_reader_does(spark, tmp_path_factory, contents):

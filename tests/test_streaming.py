@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -152,11 +153,13 @@ def test_hits_that_a_crash_kept_from_the_catalog_are_not_written_again(spark, aw
 
 def test_the_alert_stream_resumes(spark, awkward_dir, table, run_in_pieces):
     lookup = read_table(spark, awkward_dir, "agent_lookup")
-    run_in_pieces("page_hits", lambda hits, run: agents.alert_on_unknown_agents(hits, lookup, table, run))
+    alert = partial(agents.alert_on_unknown_agents, compact_every=1)
+    run_in_pieces("page_hits", lambda hits, run: alert(hits, lookup, table, run))
     alerts = current_rows(spark, table).collect()
     assert alerts
     check_alerts(alerts, awkward_dir)
     assert max(bag(current_rows(spark, f"{table}_pending").select("user_agent")).values()) < 10
+    assert current_rows(spark, f"{table}_pending").join(current_rows(spark, table), "user_agent").isEmpty()
 
 
 def test_the_file_stream_resumes(spark, awkward_dir, table, run_in_pieces):
@@ -165,7 +168,8 @@ def test_the_file_stream_resumes(spark, awkward_dir, table, run_in_pieces):
     files = rows_of(awkward_dir, "staged_files")
     verdicts = [(file["file_id"], plain_csv.verdict(file["content"])[0]) for file in files]
     assert bag(current_rows(spark, table).drop("digest")) == staged_rows(awkward_dir)
-    assert bag(current_rows(spark, rejects).select("file_id", "reason")) == bag(v for v in verdicts if v[1] != "ok")
+    damaged = [(file_id, status) for file_id, status in verdicts if status not in ("ok", "empty")]
+    assert bag(current_rows(spark, rejects).select("file_id", "reason")) == bag(damaged)
 
 
 def test_compaction_drops_only_superseded_versions(spark, table):
