@@ -65,7 +65,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[UrlRule] = (
     rows = with_computed(rows, canonical_url(F.col("url")), lambda value: {"canonical_url": value})
 
     asked = with_possible_hits(rows, keys, max(1, math.ceil(key_count * bits_per_url / (64 * _BLOCK_WORDS))))
-    exact = Dimension(keys.withColumn("is_listed", F.lit(True)).hint("shuffle_hash"), "canonical_url")
+    exact = Dimension(keys.withColumn("is_listed", F.lit(True)), "canonical_url", is_hashed=True)
     checked = exact.join(asked.where("is_possible"))
     rows = checked.unionByName(asked.where("NOT is_possible"), allowMissingColumns=True).fillna(False, ["is_listed"])
 
