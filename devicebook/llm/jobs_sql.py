@@ -6,7 +6,8 @@ _WORD = r"'[^\x20\x09-\x0D]+'"
 
 _LINES = rf"""(
     SELECT *, len(regexp_extract_all(line, {_WORD})) AS n_words,
-        lower(trim(regexp_replace(regexp_replace(line, '[\x20\x09-\x0D]+', ' ', 'g'), '[0-9]+', '0', 'g'), ' ')) AS plain
+        lower(trim(regexp_replace(regexp_replace(line, '[\x20\x09-\x0D]+', ' ', 'g'), '[0-9]+', '0', 'g'), ' '))
+            AS plain
     FROM (
         SELECT doc_id, [source] AS site, md5(text) AS content, unnest(string_split(text, chr(10))) AS line,
             generate_subscripts(string_split(text, chr(10)), 1) AS line_no
@@ -80,7 +81,8 @@ WITH windows AS (
 ),
 runs AS (
     SELECT id AS doc_id, place, run[1:size] AS run
-    FROM {_next_ten_words("documents", "doc_id")} JOIN (SELECT DISTINCT len(run) AS size FROM windows) ON size <= len(run)
+    FROM {_next_ten_words("documents", "doc_id")}
+    JOIN (SELECT DISTINCT len(run) AS size FROM windows) ON size <= len(run)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS hit_words, list_sort(list(DISTINCT item_id)) AS items

@@ -60,8 +60,8 @@ class Mix:
         short ones have their fair chance, and the source gains or loses no more words than its longest one has.
         """
         portion = F.expr(f"taken * {_WHOLE} div size")
-        portions = materialize(self._taken().where("taken > 0").select("key", "copy", "origin", "size", "taken"), "taken")
-        portions = with_totals_before(portions, ["size", "key", "copy"], ["origin"], before=portion)
+        taken = materialize(self._taken().where("taken > 0").select("key", "copy", "origin", "size", "taken"), "taken")
+        portions = with_totals_before(taken, ["size", "key", "copy"], ["origin"], before=portion)
         before = F.col("before") + _WHOLE // 2
         rounded = whole_division(before + portion, _WHOLE) - whole_division(before, _WHOLE)
 

@@ -62,9 +62,8 @@ def _tiles_with_outsiders(members: DataFrame, settings: NearDuplicateSettings) -
     texts = members.groupBy("node", "size", "anchor").agg(F.max("is_outsider").alias("is_ever_outsider"))
     chunks = _with_chunks(texts, ["is_ever_outsider", "anchor", "node"], settings).select("node", "chunk")
     seat = F.struct("node", "label")
-    cells = members.join(chunks, "node").groupBy("bucket", "chunk")
-    cells = cells.agg(F.collect_list(seat).alias("all"), F.collect_list(F.when(F.col("is_outsider"), seat)).alias("out"))
-    cells = materialize(cells, "cells")
+    seats = [F.collect_list(seat).alias("all"), F.collect_list(F.when(F.col("is_outsider"), seat)).alias("out")]
+    cells = materialize(members.join(chunks, "node").groupBy("bucket", "chunk").agg(*seats), "cells")
 
     outsiders = cells.where("size(out) > 0").selectExpr("bucket", "chunk AS other", "out")
     meetings = Dimension(outsiders, "bucket").join(cells.drop("out"), "inner")
