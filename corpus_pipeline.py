@@ -21,7 +21,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rejected documents, null and empty ones among them, and strip their source's stock lines off the rest."""
+    """Drop the rejected documents, null and empty ones among them, and strip stock lines off the rest."""
     kept = judge_quality(docs).where("kept")
     cleaned = kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")})
     return cleaned.select(*DOCUMENT_COLUMNS)
