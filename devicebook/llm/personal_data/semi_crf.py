@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -18,6 +18,9 @@ from devicebook.llm.personal_data.patterns import Span
 from devicebook.llm.personal_data.tokens import SHAPES, Tokens
 
 Example = tuple[str, Sequence[Span]]
+Attributes = tuple[np.ndarray, np.ndarray]
+# A span's end and first token, the number of its kind, and its score.
+Candidate = tuple[int, int, int, float]
 
 # Where a span looks for words and shapes: at an offset from its first token, its last token or each of its tokens.
 _FIRST, _LAST, _EACH = range(3)
@@ -26,14 +29,14 @@ _MOST_DIGITS, _MOST_BYTES = 24, 48
 _MIN_WORD_COUNT = 6
 _BATCH_EXAMPLES = 48
 _LEARNING_RATE, _DECAY = 0.8, 1e-4
-_SPANS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 8192
 
 
 class SemiMarkovCrf:
     """Finds and types entities. It is trained on construction, from texts with all their spans.
 
     A span that doesn't begin and end with a token, or that has more than `max_tokens`, can't be learned or found.
-    No entity has more tokens than the longest example of its kind.
+    No entity has more tokens than the longest example of its kind, or lacks digits if all of those have some.
     """
 
     def __init__(self, examples: Sequence[Example], max_tokens: int = 16, epochs: int = 3, seed: int = 0) -> None:
@@ -55,6 +58,9 @@ class SemiMarkovCrf:
         self._token_bases, self._span_bases = bases[: len(token_tables)].reshape(-1, 2), bases[len(token_tables) : -1]
         self._weights = np.zeros((bases[-1], len(self.kinds)), np.float32)
         self._train(random.Random(seed).sample(list(examples), len(examples)), epochs)
+        is_plain = tokens.digits_before[firsts + steps + 1] == tokens.digits_before[firsts]
+        _, _, without_digits, _ = self._span_bases
+        self._weights[without_digits, np.setdiff1d(kinds, kinds[is_plain])] = -np.inf
 
     def find(self, texts: Sequence[bytes], entity_cost: float = 1.5) -> list[list[Span]]:
         """The entities of each UTF-8 text's best segmentation.
@@ -62,17 +68,9 @@ class SemiMarkovCrf:
         Entities are far rarer in a corpus than among examples, so `entity_cost` is taken off each one's log-odds.
         """
         tokens = Tokens(texts)
-        by_token = self._token_scores(self._token_features(tokens))
-        by_token[_FIRST] -= entity_cost
-        # A span that scores no more than plain tokens is in no best segmentation, so only the others are listed.
-        starts = np.unique(np.flatnonzero(self._best_possible(by_token) > 0) // len(self.kinds))
-        candidates = []
-        for firsts in np.split(starts, range(_SPANS_AT_ONCE, len(starts), _SPANS_AT_ONCE)):
-            scores = self._span_scores(tokens, by_token, firsts, self._span_features(tokens, firsts))
-            at, step, kind = np.nonzero(scores > 0)
-            columns = (firsts[at] + step + 1, firsts[at], kind, scores[at, step, kind])
-            candidates += zip(*(column.tolist() for column in columns))
-
+        attributes, candidates = self._attributes(tokens), []
+        for begin in range(0, len(tokens), _TOKENS_AT_ONCE):
+            candidates += self._candidates(tokens, attributes, begin, entity_cost)
         ends, firsts, kinds = np.array(best_segmentation(candidates), np.int64).reshape(-1, 3).T
         owners = tokens.text_no[firsts]
         edges = (tokens.code_points(edge, owners).tolist() for edge in (tokens.starts[firsts], tokens.ends[ends - 1]))
@@ -84,14 +82,30 @@ class SemiMarkovCrf:
     def all_scores(self, tokens: Tokens) -> np.ndarray:
         """The score of every span, by first token, further tokens and kind. It is -inf for an impossible one."""
         firsts = np.arange(len(tokens))
-        by_token = self._token_scores(self._token_features(tokens))
-        return self._span_scores(tokens, by_token, firsts, self._span_features(tokens, firsts))
-
-    def _token_features(self, tokens: Tokens) -> list[tuple[int, np.ndarray]]:
-        """Per role and attribute: the role's anchor, and the feature that a span has if that anchor is each token."""
-        attributes = (positions_in(tokens.words, self._words) + 1, tokens.shapes)
+        by_token = self._token_scores(self._token_features(tokens, self._attributes(tokens), firsts))
+        return self._span_scores(by_token, firsts, self._span_features(tokens, firsts), tokens.room(firsts))
+
+    def _candidates(self, tokens: Tokens, attributes: Attributes, begin: int, cost: float) -> Iterator[Candidate]:
+        """The spans that start in one stretch of tokens and beat plain ones. No others are in a best segmentation."""
+        reached = np.arange(begin, min(len(tokens), begin + _TOKENS_AT_ONCE + len(self._steps)))
+        by_token = self._token_scores(self._token_features(tokens, attributes, reached))
+        by_token[_FIRST] -= cost
+        rows = np.unique(np.flatnonzero(self._best_possible(by_token)[:_TOKENS_AT_ONCE] > 0) // len(self.kinds))
+        firsts = reached[rows]
+        scores = self._span_scores(by_token, rows, self._span_features(tokens, firsts), tokens.room(firsts))
+        at, step, kind = np.nonzero(scores > 0)
+        return zip(*(column.tolist() for column in (firsts[at] + step + 1, firsts[at], kind, scores[at, step, kind])))
+
+    def _attributes(self, tokens: Tokens) -> Attributes:
+        """Each token's number among the known words, which is 0 for any other, and its shape."""
+        return positions_in(tokens.words, self._words) + 1, tokens.shapes
+
+    def _token_features(
+        self, tokens: Tokens, attributes: Attributes, positions: np.ndarray
+    ) -> list[tuple[int, np.ndarray]]:
+        """Per role and attribute: the role's anchor, and a span's feature if that anchor is at each position."""
         # Looking past the start of a text finds its boundary, never the text before it.
-        positions, text_starts = np.arange(len(tokens)), tokens.boundaries[tokens.text_no]
+        text_starts = tokens.boundaries[tokens.text_no[positions]]
         features = []
         for (anchor, offset), bases in zip(_ROLES, self._token_bases):
             seen = np.maximum(positions + offset, text_starts)
@@ -123,13 +137,14 @@ class SemiMarkovCrf:
         return scores
 
     def _span_scores(
-        self, tokens: Tokens, by_token: np.ndarray, firsts: np.ndarray, features: list[np.ndarray]
+        self, by_token: np.ndarray, rows: np.ndarray, features: list[np.ndarray], room: np.ndarray
     ) -> np.ndarray:
-        as_last, as_any = (by_token[at].take(firsts[:, None] + self._steps, 0, mode="clip") for at in (_LAST, _EACH))
-        scores = by_token[_FIRST, firsts, None] + as_last + as_any.cumsum(1)
+        """The scores of the spans that start at some rows of the token scores, and have `room` tokens at most."""
+        as_last, as_any = (by_token[at].take(rows[:, None] + self._steps, 0, mode="clip") for at in (_LAST, _EACH))
+        scores = by_token[_FIRST, rows, None] + as_last + as_any.cumsum(1)
         for feature in features:
             scores += self._weights.take(feature, axis=0)
-        scores[self._steps >= tokens.room(firsts)[:, None]] = scores[:, self._too_long] = -np.inf
+        scores[self._steps >= room[:, None]] = scores[:, self._too_long] = -np.inf
         return scores
 
     def _best_possible(self, by_token: np.ndarray) -> np.ndarray:
@@ -176,8 +191,9 @@ class SemiMarkovCrf:
     def _gradient(self, tokens: Tokens, truth: tuple[np.ndarray, ...]) -> np.ndarray:
         """How often the model expects each feature, less how often the true spans have it."""
         firsts = np.arange(len(tokens))
-        token_features, span_features = self._token_features(tokens), self._span_features(tokens, firsts)
-        scores = self._span_scores(tokens, self._token_scores(token_features), firsts, span_features)
+        token_features = self._token_features(tokens, self._attributes(tokens), firsts)
+        span_features = self._span_features(tokens, firsts)
+        scores = self._span_scores(self._token_scores(token_features), firsts, span_features, tokens.room(firsts))
         surplus = span_chances(scores, tokens.boundaries)
         surplus[truth] -= 1
 
@@ -194,8 +210,8 @@ class SemiMarkovCrf:
         return gradient
 
 
-def best_segmentation(candidates: list[tuple[int, int, int, float]]) -> list[tuple[int, int, int]]:
-    """Of spans (end, first, kind, score), those that don't overlap and have the highest sum, without their scores.
+def best_segmentation(candidates: list[Candidate]) -> list[tuple[int, int, int]]:
+    """The candidates that don't overlap and have the highest sum, without their scores.
 
     This is the semi-Markov Viterbi recursion, evaluated only where a candidate ends.
     """

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from devicebook.llm import jobs
+from devicebook.llm.personal_data import semi_crf
 from devicebook.llm.personal_data.detection import find_personal_data
 from devicebook.llm.personal_data.examples import generated_examples
 from devicebook.llm.personal_data.patterns import pattern_spans
@@ -92,6 +93,13 @@ def test_the_recursions_agree_with_listing_every_segmentation(model):
     assert np.allclose(span_chances(scores, tokens.boundaries), expected, atol=1e-6)
 
 
+def test_an_entity_is_found_wherever_it_lies_across_two_stretches(model, monkeypatch):
+    texts = [text.encode() for text, _ in generated_examples([], 200, seed=2)]
+    whole = model.find(texts)
+    monkeypatch.setattr(semi_crf, "_TOKENS_AT_ONCE", 7)
+    assert model.find(texts) == whole
+
+
 def test_the_model_adds_to_the_patterns_and_leaves_look_alikes_alone(spark, model):
     filler = prose("filler", 30_000)
     masked = {
@@ -101,7 +109,8 @@ def test_the_model_adds_to_the_patterns_and_leaves_look_alikes_alone(spark, mode
         "both +1 (202) 555-0143 4111111111111111 together": "both [PHONE] [CARD] together",
         f"{filler} password=9f8e7d6c5b4a392817 done": f"{filler} password=[SECRET] done",
     }
-    masked |= {text: text for text in ["under the Open Table License version 2.0 since 1999-2004", "Buy " * 40]}
+    harmless = ["under the Open Table License version 2.0 since 1999-2004", "Buy " * 40, "incomprehensible. " * 20]
+    masked |= {text: text for text in harmless}
     found = by_id(find_personal_data(documents_of(spark, enumerate(masked)), model), "masked_text", "spans")
     assert [found[number][0] for number in range(len(masked))] == list(masked.values())
     assert [found[0][1], found[1][1]] == [[("email", 13, 35, True)], [("email", 21, 47, False)]]

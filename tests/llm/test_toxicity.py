@@ -47,6 +47,15 @@ def test_the_end_of_a_very_long_text_counts_and_an_empty_text_is_harmless(spark,
     assert scores[1] > 0.5 > scores[0] and 0 < scores[2] == scores[3] < 0.5
 
 
+def test_the_ordinary_dictionary_excuses_an_insult_that_is_only_quoted(spark):
+    endings = ["blorf"] * 2 + ["blorf quoted verbatim"] + ["quoted verbatim"] * 3 + [""] * 4
+    texts = {number: f"{endings[number % 10]} {text_of(number, False)}" for number in range(600)}
+    labels = frame(spark, [(number, int(number % 10 < 2)) for number in range(500)], "doc_id bigint, toxic int")
+    documents = documents_of(spark, texts.items())
+    scores = by_id(score_toxicity(documents.where("doc_id >= 500"), train_toxicity_model(documents, labels)), "score")
+    assert {number % 10 for number, score in scores.items() if score >= 0.5} == {0, 1}
+
+
 def test_held_out_labels_have_no_effect(spark, tmp_path):
     def scores_with(name, held_out_label):
         (tmp_path / name).mkdir()
