@@ -114,7 +114,8 @@ class Dimension:
         """
         if self.is_small or not _splits_skewed_joins(facts):
             return self.join(facts, how)
-        return facts.join(self.rows if self.is_stored else materialize(self.rows, "dimension"), self.key, how)
+        rows = self.rows if self.is_stored else materialize(self.rows, "dimension")
+        return facts.join(self._shuffled(rows), self.key, how)
 
     def join_batch(self, facts: DataFrame, how: str = "left", keys_like: DataFrame | None = None) -> DataFrame:
         """For a cached micro-batch, or facts out of the one in `keys_like`.
