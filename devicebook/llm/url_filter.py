@@ -65,8 +65,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[UrlRule] = (
     rows = with_computed(rows, canonical_url(F.col("url")), lambda value: {"canonical_url": value})
 
     asked = with_possible_hits(rows, keys, max(1, math.ceil(key_count * bits_per_url / (64 * _BLOCK_WORDS))))
-    exact = Dimension(keys.withColumn("is_listed", F.lit(True)), "canonical_url", is_hashed=True)
-    checked = exact.join(asked.where("is_possible"))
+    exact = Dimension(keys.withColumn("is_listed", F.lit(True)), "canonical_url", is_stored=True, is_hashed=True)
+    checked = exact.join_scanned(asked.where("is_possible"))
     rows = checked.unionByName(asked.where("NOT is_possible"), allowMissingColumns=True).fillna(False, ["is_listed"])
 
     rows = rows.withColumns({"host": host_of(F.col("url")), "path": _part(F.col("url"), 2)})
@@ -97,7 +97,7 @@ def canonical_url(url: Column) -> Column:
 def with_possible_hits(rows: DataFrame, keys: DataFrame, block_count: int) -> DataFrame:
     """Add `is_possible`, which is false only where a row's `canonical_url` is surely not among the keys.
 
-    The filter is broadcast if it measures small enough. Otherwise rows go to their block, salted where it is hot.
+    The filter is broadcast if it measures small enough. Otherwise rows go to their block, and a hot one is split.
     """
     block = F.pmod(F.xxhash64(F.lit("block"), "canonical_url"), F.lit(block_count))
     bits = F.xxhash64("canonical_url")
@@ -108,7 +108,7 @@ def with_possible_hits(rows: DataFrame, keys: DataFrame, block_count: int) -> Da
         for word in range(_BLOCK_WORDS)
     }
     blocks = keys.groupBy(block.alias("block")).agg(*[F.bit_or(mask).alias(word) for word, mask in masks.items()])
-    asked = Dimension.stored(blocks, "block", "bloom").join(rows.withColumn("block", block))
+    asked = Dimension.stored(blocks, "block", "bloom").join_scanned(rows.withColumn("block", block))
     all_set = reduce(and_, [F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items()])
     is_possible = F.isnotnull("canonical_url") & F.coalesce(all_set, F.lit(False))
     return asked.select(*rows.columns, is_possible.alias("is_possible"))
