@@ -54,6 +54,15 @@ def shard_documents(
     return documents.withColumn(key, identity).join(places, key).withColumns(results).drop(key, place)
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write each shard to `shard=<number>` in a new folder.
+
+    Many tasks may write one shard. Its files, taken in the order of their names, hold its rows in the order of slots.
+    """
+    ranges = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ranges.write.partitionBy("shard").parquet(folder)
+
+
 def largest_differencing(sizes: Sequence[int], loads: Sequence[float]) -> list[int]:
     """The shard of each size, given the load that each shard already has.
 

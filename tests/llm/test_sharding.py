@@ -4,13 +4,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from devicebook.llm import jobs
-from devicebook.llm.sharding import largest_differencing, shard_documents
+from devicebook.llm.sharding import largest_differencing, shard_documents, write_shards
 from tests.llm.corpus import by_id, documents_of, spread_out
 from tests.support import rows_of
 
@@ -75,6 +76,16 @@ def test_any_column_can_be_the_group_and_ties_do_not_depend_on_partitioning(spar
     assert Counter(shard for _, shard, _ in first.values()) == {0: 6, 1: 6, 2: 6}
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_slot_order(spark, tmp_path):
+    with spread_out(spark):
+        sharded = shard_documents(documents_of(spark, [(number, f"{number:03}") for number in range(200)]), 2)
+        write_shards(sharded, str(tmp_path / "shards"))
+    for shard in range(2):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        assert len(files) > 1
+        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(100))
+
+
 def test_the_corpus_is_dealt_to_eight_even_shards(spark, shop_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in rows_of(shop_dir, "documents")}
     rows = jobs.balanced_shards(spark, shop_dir).collect()
