@@ -39,6 +39,15 @@ def whole_division(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def repeatable_sample(rows: DataFrame, draw: Column, size: int, population: int) -> DataFrame:
+    """At most `size` of about `population` rows, chosen by the hash `draw`.
+
+    The rows are thinned out first. Otherwise every task would hand on its own best `size`, however many there are.
+    """
+    place = F.pmod(draw, F.lit(2**52)) / 2**52
+    return rows.where(place * population < 2 * size + 100).orderBy(place).limit(size)
+
+
 def with_computed(rows: DataFrame, value: Column, outputs: Outputs) -> DataFrame:
     """Add the columns that `outputs` derives from a costly value, which a later filter won't compute again."""
     name = unique_name("value")
