@@ -59,6 +59,11 @@ _BROWSERS = [
     _unversioned("Twitter for iP|TwitterAndroid", "Twitter"),
     _browser("Instagram|Snapchat|Pinterest|WhatsApp"),
     _browser("Line", "LINE"),
+    _browser("MicroMessenger", "WeChat"),
+    _unversioned("musical_ly|BytedanceWebview", "TikTok"),
+    _browser("Flipboard|Spotify|iTunes"),
+    _unversioned("Microsoft Outlook", "Outlook"),
+    _browser("baiduboxapp", "Baidu Explorer"),
     _browser("GSA", "Google"),
     _browser("EdgA|EdgiOS", "Edge Mobile"),
     _browser("Edge?", "Edge"),
@@ -66,6 +71,11 @@ _BROWSERS = [
     _browser(r"Mobile Safari/\S+ OPR", "Opera Mobile"),
     _browser("Opera Mobi.* Version", "Opera Mobile"),
     _browser(r"OPR|Opera/9\.80.* Version", "Opera"),
+    _browser("OPT", "Opera Touch"),
+    _browser("Opera"),
+    _browser("Focus|Klar", "Firefox Focus"),
+    _browser("Maxthon|Puffin|HeyTapBrowser|VivoBrowser|Midori|Falkon|Iceweasel|Camino|Lynx|Dillo"),
+    _browser("Netscape6?|Navigator", "Netscape"),
     _browser("NokiaBrowser", "Nokia Browser"),
     _browser("Dolfin|Maemo Browser|NetFront|Kindle"),
     _browser("HuaweiBrowser", "Huawei Browser"),
@@ -97,6 +107,8 @@ _BROWSERS = [
     {"regex": r"(Trident)/7\.0.*rv:(\d+)\.(\d+)", "family_replacement": "IE"},
     _browser("python-requests", "Python Requests"),
     _browser("curl|Wget|okhttp|Go-http-client|Python-urllib|Apache-HttpClient|PostmanRuntime|axios|Scrapy"),
+    _browser("aiohttp", "Python aiohttp"),
+    _browser("^(?:Java|libwww-perl|GuzzleHttp|node-fetch|Dart|HTTPie|RestSharp)"),
     _browser("^[^/]{1,100}", then=r"\S* CFNetwork"),
     _browser("Android"),
 ]
@@ -111,6 +123,11 @@ _SYSTEMS = [
     _system(r"(Windows) NT 6\.[23]; ARM;", "$1", "RT"),
     *[_system(rf"(Windows) NT \Q{nt}\E", "$1", *sold.split(".")) for nt, sold in _WINDOWS_RELEASES.items()],
     _system("(Windows)(?: (95|98|ME))?"),
+    _system(f"(CrKey)(?:/{_VERSION})?", "Chromecast"),
+    _system(f"(HarmonyOS|OpenHarmony)(?: {_VERSION})?", "HarmonyOS"),
+    _system(f"(tvOS|watchOS|Sailfish)[ /]{_VERSION}"),
+    _system(f"(Roku)/DVP-{_VERSION}"),
+    _system("(Web0S|Fuchsia|Haiku)"),
     _system(f"(Android)(?:[ /]{_VERSION})?"),
     _system(f"(iPhone OS|CPU OS|iOS|iPadOS)[ /]{_APPLE_VERSION}", "iOS"),
     _system("iPhone|iPad|iPod", "iOS"),
@@ -127,6 +144,7 @@ _SYSTEMS = [
     _system("(Maemo|MeeGo)"),
     _system("SunOS", "Solaris"),
     _system(f"(Tizen|Ubuntu|Fedora|Debian|FreeBSD|OpenBSD|NetBSD)(?:[ /]{_VERSION})?"),
+    _system("(Linux Mint|Arch Linux|CentOS|Gentoo|Kubuntu|Mageia|openSUSE|Red Hat|Slackware)"),
     _system("(Linux)"),
 ]
 
@@ -136,6 +154,7 @@ _DEVICES = [
     _device(r"\b(iP(?:hone|ad|od)\d+,\d+)", "Apple"),
     _device(r"\((iPhone|iPad|iPod)", "Apple"),
     _device("(Mac)intosh", "Apple"),
+    _device("(AppleTV)", "Apple"),
     _device(r"CFNetwork/\S+ Darwin/\S+ \((?:x86_64|arm64)\)", "Apple", family="Mac", model="Mac"),
     _device(r"CFNetwork/\S+ Darwin/", "Apple", family="iOS-Device", model="iOS-Device"),
     _device(f"; (Galaxy Tab){_MODEL_END}", "Samsung"),
@@ -151,6 +170,12 @@ _DEVICES = [
     _handset("[A-Z]{3}-(?:L|AL|TL|W)", "Huawei", "Huawei $1", prefix="(?:HUAWEI )?"),
     _handset("ONEPLUS ", "OnePlus", "OnePlus $1"),
     _handset("CPH", "Oppo", "Oppo $1"),
+    _handset("RMX", "realme", "realme $1"),
+    _handset("Xperia|XQ-|SO-0", "Sony"),
+    _handset(r"\w", "ZTE", "ZTE $1", prefix="ZTE[ _-]"),
+    _handset(r"\w", "Meizu", "Meizu $1", prefix="(?:MEIZU|Meizu)[ _]"),
+    _handset(r"\w", "Alcatel", "Alcatel $1", prefix="(?:ALCATEL|Alcatel)[ _]"),
+    _handset("Lumia", "Nokia", prefix="(?:NOKIA|Microsoft); "),
     _handset(r"\w", "vivo", "vivo $1", prefix="vivo "),
     _handset(r"\w", "Lenovo", "Lenovo $1", prefix="Lenovo "),
     _handset(r"\w", "Nokia", "Nokia $1", prefix="Nokia "),
@@ -167,6 +192,8 @@ _DEVICES = [
     _device("; KFTT[ ;)]", "Amazon", family="Kindle Fire HD", model='Kindle Fire HD 7"'),
     _device("; KF[A-Z]{2,6}[ ;)]|Kindle/", "Amazon", family="Kindle", model="Kindle"),
     _device(r"(PlayStation (?:\d|Vita))", "Sony"),
+    _device("Nintendo (Switch|WiiU|Wii|3DS)", "Nintendo", "Nintendo $1"),
+    _device("; (Xbox (?:One|Series [SX]))", "Microsoft"),
     _device(r"(?:Android[^;]*; |\()Mobile;", "Generic", family="Generic Smartphone", model="Smartphone"),
     _device(r"(?:Android[^;]*; |\()Tablet;", "Generic", family="Generic Tablet", model="Tablet"),
     _device(rf"Android [^;]+; (?:[a-z]{{2}}[-_][A-Za-z]{{2}}; )?([^;)]+?){_MODEL_END}", "Generic_Android"),

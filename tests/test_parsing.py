@@ -129,6 +129,17 @@ REAL_WORLD = {
     "Mozilla/5.0 (iPod touch; CPU iPhone OS 15_7 like Mac OS X) AppleWebKit/605.1.15 Version/15.6 Safari/604.1": (
         "Mobile Safari|15.6|iOS|15.7|Apple|iPod|True|False|Mobile"
     ),
+    f"{_IPHONE} Mobile/15E148 MicroMessenger/8.0.44": "WeChat|8.0.44|iOS|17.1.2|Apple|iPhone|True|False|Mobile",
+    f"Mozilla/5.0 (Linux; Android 13; XQ-CT54) {_WEBKIT} Chrome/120.0.0.0 Mobile Safari/537.36 OPT/2.9": (
+        "Opera Touch|2.9|Android|13|Sony|XQ-CT54|True|False|Mobile"
+    ),
+    f"Mozilla/5.0 (Web0S; Linux/SmartTV) {_WEBKIT} Chrome/87.0.4280.88 Safari/537.36": (
+        "Chrome|87.0.4280|Web0S|Unknown|Unknown|Unknown|False|False|Unknown"
+    ),
+    "Microsoft Office/16.0 (Windows NT 10.0; Microsoft Outlook 16.0.17029; Pro)": (
+        "Outlook|Unknown|Windows|10|Unknown|Unknown|False|False|Desktop"
+    ),
+    "Java/17.0.9": "Java|17.0.9|Other|Unknown|Unknown|Unknown|False|False|Unknown",
     "Shop/3.1 CFNetwork/1485 Darwin/23.1.0": "Shop|3.1|iOS|Unknown|Apple|iOS-Device|True|False|Mobile",
     "Mozilla/5.0 (PlayStation Vita 3.61) AppleWebKit/537.73 (KHTML, like Gecko) Silk/3.2": (
         "Amazon Silk|3.2|Other|Unknown|Sony|PlayStation Vita|False|False|Mobile"
