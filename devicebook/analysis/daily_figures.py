@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from devicebook.analysis.hits import may_be_repeated_by
 from devicebook.functions.clock import instant, is_any_day_of
 from devicebook.lookup.entries import with_devices
 from devicebook.lookup.refresh import append_absent
@@ -51,11 +52,18 @@ class TrafficTables:
         create_table(spark, self.published, StructType.fromDDL(_FIGURES))
 
 
-def run_traffic_load(deliveries: DataFrame, run_at: datetime, parser: Parser, tables: TrafficTables) -> None:
+def run_traffic_load(
+    deliveries: DataFrame,
+    run_at: datetime,
+    parser: Parser,
+    tables: TrafficTables,
+    retry_window: timedelta | None = None,
+) -> None:
     """One run, given the rows delivered since the run before. Missing tables are created.
 
     Each step starts from what the step before has stored and skips what it has done already. So a run that broke
     off anywhere is finished by starting it again with the same `run_at`, before the next one.
+    With a `retry_window`, deliveries are checked only against the hits stored that long before them.
     """
     spark = deliveries.sparkSession
     tables.create(spark)
@@ -63,7 +71,7 @@ def run_traffic_load(deliveries: DataFrame, run_at: datetime, parser: Parser, ta
     if not current_rows(spark, tables.published).where(is_own).isEmpty():
         return
 
-    _append_hits(deliveries.withColumn("run_at", instant(run_at)), tables.hits)
+    _append_hits(deliveries.withColumn("run_at", instant(run_at)), tables.hits, retry_window)
     own = current_rows(spark, tables.hits).where(is_own)
     days = [row[0] for row in own.select("partition_date").distinct().collect()]
     if not days:
@@ -75,10 +83,11 @@ def run_traffic_load(deliveries: DataFrame, run_at: datetime, parser: Parser, ta
     write_table(current_rows(spark, tables.figures).where(is_own).coalesce(1), tables.published, WriteMode.APPEND)
 
 
-def _append_hits(deliveries: DataFrame, table: str) -> None:
+def _append_hits(deliveries: DataFrame, table: str, retry_window: timedelta | None) -> None:
     spark = deliveries.sparkSession
     prepare_partitioned(spark, table, deliveries.schema, ["partition_date"])
-    stored = Dimension.keys_of(deliveries, "hit_id").matching(current_rows(spark, table).select("hit_id"))
+    recent = current_rows(spark, table).where(may_be_repeated_by(deliveries, retry_window))
+    stored = Dimension.keys_of(deliveries, "hit_id").matching(recent.select("hit_id"))
     # A stored hit takes part as a delivery without a time, which beats any retry.
     rows = deliveries.unionByName(stored, allowMissingColumns=True)
     first = F.min_by(F.struct(*deliveries.columns), F.struct("received_at")).alias("first")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devicebook.analysis.hits import may_be_repeated_by
 from devicebook.functions.attributes import filled
 from devicebook.functions.clock import is_any_day_of
 from devicebook.functions.text import has_text
@@ -63,17 +64,19 @@ def with_status(raw: DataFrame, stored: DataFrame) -> DataFrame:
     return repeated.join_scanned(rows).where(~is_stored).select(*raw.columns, status.alias("status"))
 
 
-def load_hits(raw: DataFrame, table: str, quarantine: str) -> HitLoad:
+def load_hits(raw: DataFrame, table: str, quarantine: str, retry_window: timedelta | None = None) -> HitLoad:
     """Append the sound hits to the date-partitioned source table, and the others to a quarantine.
 
     Deliveries that an earlier load stored are skipped, so loads may overlap, and one that broke off can be
-    repeated. A retry of a hit that an earlier load stored is a repeat.
+    repeated. A retry of a hit that an earlier load stored is a repeat. Give a `retry_window` if clients
+    stop retrying at some point, so that a load needn't compare its ids with all of history.
     """
     spark, delivery = raw.sparkSession, F.struct("hit_id", "received_at").alias("delivery")
     prepare_partitioned(spark, table, raw.schema, ["partition_date"])
     create_table(spark, quarantine, raw.withColumn("status", F.lit("")).schema)
-    set_aside, is_repeat = current_rows(spark, quarantine), F.col("status") == "repeat"
-    standing = current_rows(spark, table).unionByName(set_aside.where(~is_repeat).drop("status"))
+    is_recent, is_repeat = may_be_repeated_by(raw, retry_window), F.col("status") == "repeat"
+    loaded, set_aside = (current_rows(spark, name).where(is_recent) for name in (table, quarantine))
+    standing = loaded.unionByName(set_aside.where(~is_repeat).drop("status"))
     rows = materialize(with_status(raw, standing), "checked_hits")
 
     known_repeats = Dimension.stored(set_aside.where(is_repeat).select(delivery).distinct(), "delivery", "repeats")

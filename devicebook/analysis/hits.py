@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devicebook.functions.clock import instant
 from devicebook.lookup.worklist import usable
 from devicebook.parsing.rules import RuleSet
 from devicebook.schema import AGENT
@@ -16,6 +19,15 @@ def first_deliveries(rows: DataFrame, *columns: str, message_id: str = "hit_id")
     return rows.groupBy(message_id).agg(earliest.alias("first")).select(message_id, "first.*")
 
 
+def may_be_repeated_by(deliveries: DataFrame, retry_window: timedelta | None) -> Column:
+    """Whether a stored row is recent enough to recur among the deliveries. As a filter it skips older files.
+
+    Without a `retry_window`, the longest that a client goes on retrying, every stored row may.
+    """
+    earliest = None if retry_window is None else deliveries.agg(F.min("received_at")).first()[0]
+    return F.col("received_at") >= instant(earliest - retry_window) if earliest else F.lit(True)
+
+
 def agent_traffic(hits: DataFrame, *measures: Column) -> DataFrame:
     """Each usable agent with `hit_rows`, its number of rows, and any further aggregates."""
     return usable(hits).groupBy(AGENT).agg(F.count("*").alias("hit_rows"), *measures)

@@ -66,16 +66,20 @@ def count_devices_hourly(hits: DataFrame, lookup: DataFrame, table: str, run: St
     target.create(hits.sparkSession)
     devices = entry_dimension(lookup, "device_category", "is_bot", reused=True)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        agents = fill_gaps(devices.join_even(batch.groupBy("hour_start", AGENT).count()))
+    def add_up(counts: DataFrame, batch_id: int) -> None:
+        agents = fill_gaps(devices.join_batch(counts))
         added = agents.selectExpr(*keys, "count AS hit_rows", "if(is_bot, count, 0) AS bot_rows", "true AS changed")
         totals = (
-            added.unionByName(target.before(batch.sparkSession, batch_id), allowMissingColumns=True)
+            added.unionByName(target.before(counts.sparkSession, batch_id), allowMissingColumns=True)
             .groupBy(*keys)
             .agg(*[F.sum(name).alias(name) for name in ("hit_rows", "bot_rows")], F.max("changed").alias("changed"))
         )
         target.upsert(totals.where("changed").drop("changed"), batch_id)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.groupBy("hour_start", AGENT).count()) as counts:
+            add_up(counts, batch_id)
+
     lead = F.col("event_ts") - F.col("received_at")
     timely = hits.where(lead.between(F.lit(-LATE_ALLOWANCE), F.lit(EARLY_ALLOWANCE)))
     return run.start(timely.select(slice_start("event_ts", HOUR).alias("hour_start"), AGENT), handle)

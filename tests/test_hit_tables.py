@@ -1,6 +1,6 @@
 """Tables of hits that grow load by load, are repaired in place, and feed the daily figures."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -40,13 +40,14 @@ def test_loading_hits_again_doubles_nothing_even_if_only_one_table_was_written(s
     assert all("partition_date=" in file for file in loaded.inputFiles())
 
 
-def test_a_second_days_load_keeps_the_first_and_knows_its_hits(spark, table, delivered):
+@pytest.mark.parametrize("window", [None, timedelta(days=1)])
+def test_a_second_days_load_keeps_the_first_and_knows_its_hits(spark, table, delivered, window):
     quarantine = f"{table}_quarantine"
     load_hits(delivered(hit(1, "Wren", MONDAY), hit(2, None, MONDAY)), table, quarantine)
     first_files = data_files(spark, table)
     retries = [hit(number, "Wren", MONDAY, received_at=TUESDAY) for number in (1, 2)]
 
-    assert load_hits(delivered(*retries, hit(3, "Lark", TUESDAY)), table, quarantine) == HitLoad(1, 2)
+    assert load_hits(delivered(*retries, hit(3, "Lark", TUESDAY)), table, quarantine, window) == HitLoad(1, 2)
     assert first_files < data_files(spark, table)
     assert bag(current_rows(spark, table).select("hit_id")) == bag([(1,), (3,)])
     set_aside = current_rows(spark, quarantine).select("hit_id", "status")
