@@ -13,8 +13,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from devicebook.llm.arrays import binary_array, bytes_and_offsets
 
 _ID_TYPE = np.dtype("<i4")
-_MEMORY_BYTES = 64 * 1024**2
+_MEMORY_BYTES = 32 * 1024**2
 _WORDS_PER_CALL = 256
+_PLAIN_WORD = r"^ ?[\pL\pN][\pL\pN\pP\pS]*$"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -69,7 +70,7 @@ class PieceEncoder:
         known, is_new = places.drop_null().to_numpy(), np.ones(len(pieces), bool)
         is_new[known] = False
         new = np.flatnonzero(is_new)
-        is_word = pc.match_substring_regex(pieces.take(new).view(pa.large_string()), r"^ ?\pL+$")
+        is_word = pc.match_substring_regex(pieces.take(new).view(pa.large_string()), _PLAIN_WORD)
         is_word = is_word.to_numpy(zero_copy_only=False) & self._may_cut
         words, others = new[is_word], new[~is_word]
 

@@ -23,7 +23,7 @@ from devicebook.llm.piece_encoder import PieceEncoder
 
 _TOKENS_SCHEMA = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
 _PARTS_SCHEMA = "part int, part_start bigint"
-_SLICE_BYTES = 6 * 1024**2
+_SLICE_BYTES = 3 * 1024**2
 
 
 @dataclass(frozen=True)
