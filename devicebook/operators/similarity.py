@@ -94,15 +94,15 @@ def _in_blocks(cores: DataFrame, threshold: Fraction, miss_chance: float) -> Dat
 
     # Tokens outside the core still lower the similarity, so stand-ins that no other set has take part in the hashing.
     own = "transform(array_repeat(0, size - size(core)), (_, number) -> xxhash64(core, is_probe, number))"
-    seeds = [f"band * {length} + {row}" for row in range(length)]
-    lowest = [f"array_min(transform(tokens, token -> xxhash64({seed}, token)))" for seed in seeds]
     rarest = F.slice("core", 1, F.size("core") - _least_overlap(threshold) + 1)
+    openings = cores.select("*", F.posexplode(rarest).alias("passed", "token"))
+    openings = openings.withColumn("reach", _longest_partner(F.size("core") - F.col("passed"), threshold)).drop("core")
     return (
-        cores.selectExpr("*", f"concat(core, {own}) AS tokens")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("band", F.expr(f"xxhash64({', '.join(lowest)})"))
-        .select("*", F.posexplode(rarest).alias("passed", "token"))
-        .withColumn("reach", _longest_partner(F.size("core") - F.col("passed"), threshold))
+        cores.selectExpr("id", f"explode(concat(core, {own})) AS token")
+        .withColumn("band_no", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("id", "band_no")
+        .agg(F.xxhash64(*[F.min(F.xxhash64("token", "band_no", F.lit(row))) for row in range(length)]).alias("band"))
+        .join(openings, "id")
         .select(F.xxhash64("band", "token").alias("block"), "id", "is_probe", "size", "reach")
     )
 

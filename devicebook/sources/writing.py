@@ -156,11 +156,13 @@ def _write_aside(rows: DataFrame, table: str, empty_others: bool = False) -> str
         paths = [f"{path}/{entry}" for path in paths for entry in entry_names(spark, folder + path) if "=" in entry]
     written = {path.removeprefix("/") for path in paths}
     known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    places = {partition: f"LOCATION {quote_value(f'{folder}/{partition}')}" for partition in written | known}
+    if added := [f"{_partition_clause(partition)} {places[partition]}" for partition in written - known]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
     # Other partitions are emptied and not dropped, because dropping a managed table's would delete its files.
-    for partition in sorted(written | known if empty_others else written):
-        which, place = _partition_clause(partition), f"LOCATION {quote_value(f'{folder}/{partition}')}"
+    for partition in sorted(known if empty_others else known & written):
         make_folder(spark, f"{folder}/{partition}")
-        spark.sql(f"ALTER TABLE {name} " + (f"{which} SET {place}" if partition in known else f"ADD {which} {place}"))
+        spark.sql(f"ALTER TABLE {name} {_partition_clause(partition)} SET {places[partition]}")
     return folder
 
 
