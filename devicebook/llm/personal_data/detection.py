@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from devicebook.llm.arrays import text_slices
-from devicebook.llm.columns import with_computed
+from devicebook.llm.columns import repeatable_sample, with_computed
 from devicebook.llm.personal_data.examples import generated_examples
 from devicebook.llm.personal_data.patterns import PATTERN_KINDS, Span, pattern_spans
 from devicebook.llm.personal_data.semi_crf import SemiMarkovCrf
@@ -31,8 +31,9 @@ def train_span_model(documents: DataFrame, examples: int = 6000, seed: int = 0)
     passages = documents.where(F.col("text") != "").select(
         F.xxhash64(draw, "doc_id").alias("draw"), F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage")
     )
-    sample = [row.passage for row in passages.orderBy("draw", "passage").take(examples)]
-    return SemiMarkovCrf(generated_examples(list(dict.fromkeys(sample)), examples, seed), seed=seed)
+    sample = repeatable_sample(passages, F.col("draw"), examples, documents.count()).collect()
+    distinct = list(dict.fromkeys(row.passage for row in sample))
+    return SemiMarkovCrf(generated_examples(distinct, examples, seed), seed=seed)
 
 
 def find_personal_data(documents: DataFrame, model: SemiMarkovCrf) -> DataFrame:
