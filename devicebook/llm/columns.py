@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicebook.sources.scratch import unique_name
@@ -59,7 +59,16 @@ def with_joined(rows: DataFrame, key: Column, results: DataFrame, outputs: Outpu
 
     `results` has at most one row per `key`. `outputs` gets that row as a struct, or null if there is none.
     """
+    return with_joined_repeats(rows, key, results, lambda result, _: outputs(result))
+
+
+def with_joined_repeats(
+    rows: DataFrame, key: Column, results: DataFrame, outputs: Callable[[Column, Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Like `with_joined`, but `outputs` also gets the row's number, from 0, among the rows with its key."""
     key_name, name = unique_name("key"), unique_name("result")
     packed = results.select(F.col("key").alias(key_name), F.struct(*results.drop("key").columns).alias(name))
-    joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
-    return joined.withColumns(dict(outputs(F.col(name)))).drop(key_name, name)
+    # Only if both keys have the very same type, down to nullability, can the numbering use the join's shuffle.
+    joined = rows.withColumn(key_name, key.cast(results.schema["key"].dataType)).join(packed, key_name, "left")
+    repeat = F.row_number().over(Window.partitionBy(key_name).orderBy(key_name)) - 1
+    return joined.withColumns(dict(outputs(F.col(name), repeat))).drop(key_name, name)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicebook.llm.columns import WORD, document_key, text_or_empty, whole_division
+from devicebook.llm.columns import WORD, document_key, text_or_empty, whole_division, with_joined_repeats
 from devicebook.llm.totals import with_totals_before
 from devicebook.operators.joins import Dimension
 from devicebook.sources.scratch import materialize, materialize_measured, unique_name
@@ -64,12 +64,14 @@ class Mix:
         portions = with_totals_before(taken, ["size", "key", "copy"], ["origin"], before=portion)
         before = F.col("before") + _WHOLE // 2
         rounded = whole_division(before + portion, _WHOLE) - whole_division(before, _WHOLE)
+        counts = portions.groupBy("key").agg(F.sum(rounded).cast("int").alias("times"))
+        copies = unique_name("copies")
 
-        key, times, copy = unique_name("key"), unique_name("times"), unique_name("copy")
-        counts = portions.where(rounded > 0).groupBy("key").agg(F.sum(rounded)).toDF(key, times)
-        rows = self.documents.withColumn(key, document_key("source")).join(counts, key)
-        rows = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
-        return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).drop(key, times, copy)
+        def once_per_key(count: Column, repeat: Column) -> dict[str, Column]:
+            return {copies: F.array_repeat(repeat, F.when(repeat == 0, count["times"]))}
+
+        rows = with_joined_repeats(self.documents, document_key("source"), counts, once_per_key)
+        return rows.withColumn(copies, F.explode(copies)).drop(copies)
 
     def _taken(self) -> DataFrame:
         taken = self._pieces.groupBy("key", "copy").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicebook.llm.columns import document_key, text_digest, text_or_empty
+from devicebook.llm.columns import document_key, text_digest, text_or_empty, with_joined_repeats
 from devicebook.llm.near_duplicates.linking import label_components
 from devicebook.llm.near_duplicates.settings import NearDuplicateSettings
 from devicebook.llm.near_duplicates.vectors import sketched_vectors
 from devicebook.operators.joins import Dimension
-from devicebook.sources.scratch import materialize, materialize_counted, materialize_measured, unique_name
+from devicebook.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # What a row weighs in a block besides its text, which bounds the number of very short texts in one.
 _ROW_OVERHEAD_BYTES = 128
@@ -40,9 +40,10 @@ def classify_near_duplicates(
     firsts = Dimension(linked.groupBy("label").agg(F.min("key").alias("first")), "label").join(linked, "inner")
     firsts = texts.join(firsts.select("node", "first"), "node", "left")
     firsts = Dimension(firsts.select("digest", F.coalesce("first", "key").alias("first")), "digest")
+    copies = firsts.join(members, "inner").where("key != first").select("key", "first.doc_id")
 
-    key, first = unique_name("key"), unique_name("first")
-    copies = firsts.join(members, "inner").where("key != first").select("key", "first").toDF(key, first)
-    is_first_repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) == 1
-    results = {"class_id": F.coalesce(first, key)["doc_id"], "is_kept": F.isnull(first) & is_first_repeat}
-    return documents.withColumn(key, document_key()).join(copies, key, "left").withColumns(results).drop(key, first)
+    def results(first: Column, repeat: Column) -> dict[str, Column]:
+        class_id = F.when(first.isNull(), F.col("doc_id")).otherwise(first["doc_id"])
+        return {"class_id": class_id, "is_kept": first.isNull() & (repeat == 0)}
+
+    return with_joined_repeats(documents, document_key(), copies, results)

@@ -7,13 +7,13 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicebook.llm.columns import text_digest, text_or_empty
+from devicebook.llm.columns import text_digest, text_or_empty, with_joined_repeats
 from devicebook.llm.totals import with_totals_before
 from devicebook.operators.joins import Dimension
-from devicebook.sources.scratch import materialize, materialize_measured, unique_name
+from devicebook.sources.scratch import materialize, materialize_measured
 
 # A group is heavy beyond this many times the mean size, so fewer than one in this many can be.
 _HEAVY_TIMES_MEAN = 16
@@ -47,11 +47,10 @@ def shard_documents(
     placed = Dimension(_place(groups, shards, groups_per_task).drop("bytes"), "group").join(members, "inner")
     slots = with_totals_before(placed.drop("group"), ["key"], ["shard"], first_slot=F.col("copies"))
 
-    key, place = unique_name("key"), unique_name("place")
-    places = slots.select("key", F.struct("shard", "first_slot")).toDF(key, place)
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    results = {"size": F.col(key)["size"], "shard": F.col(place)["shard"], "slot": F.col(place)["first_slot"] + repeat}
-    return documents.withColumn(key, identity).join(places, key).withColumns(results).drop(key, place)
+    def results(place: Column, repeat: Column) -> dict[str, Column]:
+        return {"size": place["size"], "shard": place["shard"], "slot": place["first_slot"] + repeat}
+
+    return with_joined_repeats(documents, identity, slots.select("key", "key.size", "shard", "first_slot"), results)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """Each stage's decisions take effect, on ordinary and on odd documents."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from devicebook.sources.scratch import materialize
-from tests.llm.corpus import documents_of, items_of, prose
-from tests.support import bag
+from tests.llm.corpus import documents_of, items_of, prose, spread_out
+from tests.support import bag, plan_of
 
 QUESTION = prose("question", 20)
 CLEAN = [(number, prose(number, 60), "abc"[number % 3]) for number in range(90)]
@@ -78,5 +79,12 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, corpus_dir, name, k
     assert result.columns[5:] == (["size", "shard", "slot"] if name == "sharding" else [])
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "near_duplicates", "source_mix", "sharding"])
+def test_handing_texts_their_results_shuffles_them_once(spark, corpus_dir, name):
+    with spread_out(spark):
+        result = dict(corpus_pipeline.STAGES)[name](spark, full_documents(spark, CLEAN[:3]), corpus_dir)
+        assert len(re.findall(r"\) Exchange\nInput .*text#", plan_of(result, "formatted"))) == 1
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir).collect() == []
