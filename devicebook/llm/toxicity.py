@@ -16,11 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicebook.llm.arrays import mixed, ranges, text_slices, word_hashes
-from devicebook.llm.columns import text_or_empty, with_computed
+from devicebook.llm.columns import repeatable_sample, text_or_empty, with_computed
 from devicebook.sources.scratch import materialize_measured
 
 _WINDOW_WORDS = 16
@@ -63,7 +63,11 @@ def train_toxicity_model(
     labelled = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
     class_counts = F.array(*[F.count_if(F.col("toxic") == label) for label in (0, 1)])
     labelled, population = materialize_measured(labelled, "labelled", class_counts)
-    sample = _sample(documents, labelled, sample_rows, sample_bytes)
+    ordinary, toxic = (
+        repeatable_sample(labelled.where(F.col("toxic") == label), F.xxhash64("doc_id"), sample_rows, population[label])
+        for label in (0, 1)
+    )
+    sample = _texts_of(ordinary.union(toxic), documents, sample_bytes)
     texts = [words for some in text_slices(sample["text"]) for words in _words(some)]
     return _fit(texts, sample["toxic"].to_numpy(), np.array(population))
 
@@ -93,10 +97,9 @@ def window_gains(texts: Sequence[Words], dictionaries: tuple[bytes, bytes]) -> t
     return ordinary - toxic, counts
 
 
-def _sample(documents: DataFrame, labelled: DataFrame, rows: int, size: int) -> pa.Table:
-    order: list[Column | str] = [F.xxhash64("doc_id"), "doc_id"]
-    ordinary, toxic = (labelled.where(F.col("toxic") == label).orderBy(*order).limit(rows) for label in (0, 1))
-    texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(ordinary.union(toxic)), "doc_id")
+def _texts_of(chosen: DataFrame, documents: DataFrame, size: int) -> pa.Table:
+    """The distinct texts of the sampled labels, up to `size` bytes of each class."""
+    texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = texts.where(F.octet_length("text") <= size).select("toxic", "text").distinct()
     used = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
     sample = texts.select("*", used.alias("used")).where(F.col("used") <= size).toArrow()
