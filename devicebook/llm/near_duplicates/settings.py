@@ -12,8 +12,8 @@ class NearDuplicateSettings:
     Attributes:
         shingle_words: The words in a shingle. A shorter text is one shingle.
         threshold: The weighted Jaccard similarity from which two texts are linked.
-        idf_smoothing: A shingle in `n` of `N` distinct texts has the IDF `1 + ln((N + s) / (n + s))`. A larger `s`
-            keeps a family of near copies from making its own common text look like boilerplate.
+        idf_smoothing: A shingle in `n` of `N` distinct texts has the IDF `1 + ln((N + s) / (n + s))`. So a family
+            of up to about `s` near copies doesn't make its own common text look like boilerplate.
         bands, band_rows: Texts are compared if they agree in all samples of a band. With 32 bands of 4, a pair at
             0.8 is overlooked once in 20 million times.
         block_bytes: About how much text one task shingles at a time.
@@ -22,7 +22,7 @@ class NearDuplicateSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    idf_smoothing: float = 100.0
+    idf_smoothing: float = 1000.0
     bands: int = 32
     band_rows: int = 4
     block_bytes: int = 8 * 1024**2
