@@ -25,7 +25,7 @@ class NearDuplicateSettings:
     idf_smoothing: float = 1000.0
     bands: int = 32
     band_rows: int = 4
-    block_bytes: int = 8 * 1024**2
+    block_bytes: int = 4 * 1024**2
     chunk_shingles: int = 250_000
 
     def __post_init__(self) -> None:

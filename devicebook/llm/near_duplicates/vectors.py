@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,8 +31,8 @@ _TAIL_BITS = 8 * _TAIL_BYTES
 _MAX_RANGES = 2 ** (63 - _TAIL_BITS)
 _PRIVATE_MARK = 2**63
 
-_COUNTS = pa.schema({"range": pa.int64(), "block": pa.int64(), "tails": pa.binary(), "counts": pa.list_(pa.int32())})
-_TOTALS = pa.schema({"block": pa.int64(), "shingles": pa.list_(pa.int64()), "totals": pa.list_(pa.int64())})
+_COUNTS = pa.schema({"range": pa.int32(), "block": pa.int32(), "tails": pa.binary(), "counts": pa.list_(pa.int32())})
+_TOTALS = pa.schema({"block": pa.int32(), "shingles": pa.list_(pa.int64()), "totals": pa.list_(pa.int64())})
 _VECTORS = pa.schema(
     {
         "node": pa.int64(),
@@ -68,7 +68,7 @@ def sketched_vectors(
 
     def dealt(keyed: DataFrame, value: str) -> DataFrame:
         # A key includes the document's id, so copies of one text go to different blocks.
-        return keyed.select(F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"), "key.content", value)
+        return keyed.select(F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int").alias("block"), "key.content", value)
 
     def count(texts: pa.Table, chosen: pa.Table) -> pa.Table:
         shingled = _shingled(texts, chosen, settings.shingle_words, id_count)
@@ -79,12 +79,15 @@ def sketched_vectors(
         shingled = _shingled(texts, mail.filter(is_node), settings.shingle_words, id_count)
         return _block_vectors(list(shingled), mail.filter(pc.invert(is_node)), node_count, settings)
 
+    def one_to_a_task(numbered: DataFrame, number: str) -> GroupedData:
+        return numbered.repartitionById(blocks, number).groupBy(number)
+
     # Both passes read the same shuffle of the texts.
-    counts = dealt(rows, "text").groupBy("block").cogroup(dealt(nodes, "node").groupBy("block"))
+    counts = one_to_a_task(dealt(rows, "text"), "block").cogroup(one_to_a_task(dealt(nodes, "node"), "block"))
     counts = counts.applyInArrow(count, from_arrow_schema(_COUNTS))
-    totals = counts.groupBy("range").applyInArrow(_range_totals, from_arrow_schema(_TOTALS))
+    totals = one_to_a_task(counts, "range").applyInArrow(_range_totals, from_arrow_schema(_TOTALS))
     mail = dealt(nodes, "node").unionByName(totals, allowMissingColumns=True)
-    vectors = dealt(rows, "text").groupBy("block").cogroup(mail.groupBy("block"))
+    vectors = one_to_a_task(dealt(rows, "text"), "block").cogroup(one_to_a_task(mail, "block"))
     return vectors.applyInArrow(weigh, from_arrow_schema(_VECTORS))
 
 
