@@ -1,7 +1,7 @@
 """Joins texts that share a band and are similar enough, without listing the pairs in a bucket.
 
 Texts are verified in tiles of bounded size, and a tile reports only which of its texts hang together. The first
-round brings every text together with the leader of each of its buckets, which settles a family of near copies of any
+pass brings every text together with the leader of each of its buckets, which settles a family of near copies of any
 size in linear time. The second takes the buckets that still hold several classes, and brings each text outside a
 bucket's largest class together with all of the bucket. So no bucket is capped and no link is lost.
 """

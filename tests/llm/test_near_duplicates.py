@@ -71,8 +71,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(seed):
 
 def test_tiny_blocks_and_tiles_lose_no_link(spark, tangled_texts, monkeypatch):
     settings = NearDuplicateSettings(idf_smoothing=1, block_bytes=20_000, chunk_shingles=500)
-    second_round, calls = linking._tiles_with_outsiders, []
-    monkeypatch.setattr(linking, "_tiles_with_outsiders", lambda *given: calls.append(given) or second_round(*given))
+    second_pass, calls = linking._tiles_with_outsiders, []
+    monkeypatch.setattr(linking, "_tiles_with_outsiders", lambda *given: calls.append(given) or second_pass(*given))
     documents = documents_of(spark, tangled_texts.items())
     with spread_out(spark):
         found = by_id(classify_near_duplicates(documents, settings), "class_id", "is_kept")
