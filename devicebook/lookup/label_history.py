@@ -10,7 +10,7 @@ from devicebook.lookup.worklist import usable
 from devicebook.schema import AGENT
 from devicebook.sources.writing import WriteMode, write_table
 
-# Each attribute that reviewers correct, and their label for it.
+# Each attribute that can be corrected by hand, and the label that does so.
 _LABELS = {"is_bot": "bot_label", "device_category": "category_label"}
 
 
