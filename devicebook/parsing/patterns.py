@@ -92,6 +92,10 @@ def group_sql(pattern: str, group: int) -> str:
 
 
 def first_found_sql(branches: Iterable[tuple[str, str]], otherwise: str) -> str:
-    """The result of the first (pattern, result) branch whose pattern is found; later ones aren't tried."""
+    """The result of the first (pattern, result) branch whose pattern is found; later ones aren't tried.
+
+    The `transform` keeps the branches out of the stage's generated code. There they would all land in one method,
+    which soon is too long for the JVM to optimise, and then too long to compile.
+    """
     cases = " ".join(f"WHEN {found_sql(pattern)} THEN {result}" for pattern, result in branches)
-    return f"CASE {cases} ELSE {otherwise} END" if cases else otherwise
+    return f"transform(array(CASE {cases} ELSE {otherwise} END), found -> found)[0]" if cases else otherwise

@@ -17,7 +17,7 @@ from devicebook.plans import refresh, rules, shop
 from devicebook.sources.datasets import SCHEMAS
 from devicebook.sources.literals import literal_rows
 from tests import made_up
-from tests.support import is_usable, rows_of
+from tests.support import is_usable, rows_of, session_settings
 
 _WEBKIT = "AppleWebKit/537.36 (KHTML, like Gecko)"
 _IPHONE = "Mozilla/5.0 (iPhone; CPU iPhone OS 17_1_2 like Mac OS X) AppleWebKit/605.1.15 (KHTML, like Gecko)"
@@ -258,6 +258,11 @@ def test_a_thousand_rules_still_compile(spark):
     assert attributes(spark, parser, ["App999/7"])["App999/7"].startswith("999|7|")
 
 
+def test_the_bundled_rules_leave_a_stage_small_enough_to_compile(spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        assert refresh.agent_parse_community_rules(spark, awkward_dir).collect()
+
+
 def test_the_bundled_rules_know_common_real_world_agents(spark):
     assert attributes(spark, CommunityRules(spark), REAL_WORLD) == REAL_WORLD
 
