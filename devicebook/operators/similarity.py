@@ -91,6 +91,8 @@ def _in_blocks(cores: DataFrame, threshold: Fraction, miss_chance: float) -> Dat
     similarity = min(float(threshold), 0.95)
     length = math.ceil(math.log(_BAND_AGREEMENT, similarity))
     bands = math.ceil(math.log(miss_chance, 1 - similarity**length))
+    # Sets move once, as single rows. They grow a lot from here on, so their partitions mustn't be merged by size.
+    cores = cores.repartition(int(cores.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
 
     # Tokens outside the core still lower the similarity, so stand-ins that no other set has take part in the hashing.
     own = "transform(array_repeat(0, size - size(core)), (_, number) -> xxhash64(core, is_probe, number))"
