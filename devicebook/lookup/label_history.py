@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicebook.lookup.entries import entries
 from devicebook.lookup.worklist import usable
+from devicebook.operators import timeline
 from devicebook.schema import AGENT
 from devicebook.sources.writing import WriteMode, write_table
 
@@ -17,7 +18,7 @@ _LABELS = {"is_bot": "bot_label", "device_category": "category_label"}
 def label_versions(lookup: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per stored agent, its entry's values as version 1, and a version for each instant at which reviews changed them.
 
-    Reviews are reduced to one row per agent and instant before an agent's rows meet.
+    Reviews are reduced to one row per agent and instant, and a much-reviewed agent's rows are split by time.
     """
 
     def last_given(label: str) -> Column:
@@ -26,17 +27,8 @@ def label_versions(lookup: DataFrame, reviews: DataFrame) -> DataFrame:
     instants = reviews.groupBy(AGENT, F.col("reviewed_at").alias("valid_from"))
     instants = instants.agg(*[last_given(label).alias(name) for name, label in _LABELS.items()])
     stored = entries(usable(lookup)).select(AGENT, *_LABELS)
-
-    in_order, values = Window.partitionBy(AGENT).orderBy(F.asc_nulls_first("valid_from")), F.struct(*_LABELS)
-    return (
-        stored.unionByName(instants, allowMissingColumns=True)
-        .withColumns({name: F.last(name, ignorenulls=True).over(in_order) for name in _LABELS})
-        .withColumn("is_stored", F.first("valid_from").over(in_order).isNull())
-        .withColumn("has_changed", ~F.equal_null(values, F.lag(values).over(in_order)))
-        .where("is_stored AND has_changed")
-        .withColumns({"version_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
-        .select(AGENT, "version_no", *_LABELS, "valid_from", "valid_to")
-    )
+    updates = stored.unionByName(instants, allowMissingColumns=True)
+    return timeline.versions(updates, AGENT, "valid_from", list(_LABELS)).withColumnRenamed("until", "valid_to")
 
 
 def write_label_history(lookup: DataFrame, reviews: DataFrame, table: str) -> int:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from devicebook.functions.clock import MICROSECOND, epoch_micros, slice_start
 from devicebook.operators.joins import Dimension
+from devicebook.sources.scratch import materialize
 
 # The slice of the operators that first reduce a key's events to one row per instant.
 SLICE = timedelta(minutes=15)
@@ -72,6 +73,45 @@ def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, carried: Se
     return Dimension(answers, "_question").join(probes.withColumn("_question", F.struct(key, time))).drop("_question")
 
 
+def versions(updates: DataFrame, key: str, time: str, fields: Sequence[str]) -> DataFrame:
+    """The states that each key's `fields` go through, with a `version_no` from 1 and the time `until` the next.
+
+    `updates` has one row per key and instant, in which null leaves a field as it was. A key starts from its row
+    without a time, and has no versions if it lacks that row.
+    """
+    # Within a struct, the slice of the rows without a time joins like any other.
+    own_slice = F.struct(F.floor(epoch_micros(time) / (SLICE // MICROSECOND)).alias("number"))
+    sliced = materialize(updates.withColumn("_slice", own_slice), "updates")
+    in_slice, slices = Window.partitionBy(key, "_slice").orderBy(time), Window.partitionBy(key).orderBy("_slice")
+    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+
+    closing = [F.max(F.when(F.isnotnull(name), F.struct(time, name)))[name].alias(name) for name in fields]
+    opening = F.struct(*[F.last(name, ignorenulls=True).over(earlier_slices).alias(name) for name in fields])
+    openings = (
+        sliced.groupBy(key, "_slice")
+        .agg(*closing)
+        .select(key, "_slice", opening.alias("_opening"), F.first("_slice.number").over(slices).alias("_first"))
+        .where(F.isnull("_first"))
+    )
+    filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(in_slice), f"_opening.{name}") for name in fields}
+    states = (
+        sliced.join(openings, [key, "_slice"])
+        .withColumns(filled)
+        .withColumn("_previous", F.coalesce(F.lag(F.struct(*fields)).over(in_slice), "_opening"))
+        .where(F.isnull(time) | ~F.equal_null(F.struct(*fields), "_previous"))
+    )
+    states = materialize(states.select(key, "_slice", time, *fields), "states")
+
+    borders = (
+        states.groupBy(key, "_slice")
+        .agg(F.count("*").alias("_states"), F.min(time).alias("_begin"))
+        .withColumns({"_earlier": F.sum("_states").over(earlier_slices), "_next": F.lead("_begin").over(slices)})
+    )
+    number = (F.zeroifnull("_earlier") + F.row_number().over(in_slice)).cast("int").alias("version_no")
+    until = F.coalesce(F.lead(time).over(in_slice), "_next").alias("until")
+    return states.join(borders, [key, "_slice"]).select(key, number, *fields, time, until)
+
+
 def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Add `session_start`, where a pause of more than `gap` begins a new session.
 

@@ -98,6 +98,33 @@ def test_changes_are_found_across_the_slices_of_a_flood_at_one_instant(spark):
         assert bag(timeline.changes(events, "key", "time", "id", "value")) == bag(expected)
 
 
+def test_the_versions_of_a_much_updated_key_are_numbered_across_tasks(spark):
+    columns = [
+        "if(id < 3, id, if(id % 10 = 0, id div 10 % 4, 0)) AS key",
+        "if(id < 3, NULL, TIMESTAMP_NTZ '2025-01-10 12:00:00' + INTERVAL 10 SECONDS * id) AS time",
+        "if(id > 0 AND pmod(hash(id, 1), 2) = 0, pmod(hash(id, 2), 2), NULL) AS often",
+        "if(id = 1 OR pmod(hash(id, 3), 400) = 0, pmod(hash(id, 4), 3), NULL) AS seldom",
+    ]
+    updates, histories = spark.range(10_000).selectExpr(*columns), {}
+    for key, time, *given in updates.collect():
+        if time is None:
+            histories[key] = [(*given, time)]
+        elif key in histories:
+            before = histories[key][-1][:2]
+            after = tuple(old if new is None else new for old, new in zip(before, given))
+            if after != before:
+                histories[key].append((*after, time))
+    expected = [
+        (key, number, *state, states[number][-1] if number < len(states) else None)
+        for key, states in histories.items()
+        for number, state in enumerate(states, start=1)
+    ]
+    with as_if_large(spark), session_settings(spark, NO_COALESCING), recorded_tasks(spark) as tasks:
+        found = bag(timeline.versions(updates, "key", "time", ["often", "seldom"]))
+    assert found == bag(expected)
+    assert max(task.received for task in tasks) < 3_000
+
+
 def test_a_flood_of_probes_at_one_instant_is_spread_over_tasks(spark):
     time = "TIMESTAMP_NTZ '2025-01-10 12:00:00'"
     probes = spark.range(20_000, numPartitions=8).selectExpr("id", "1 AS key", f"{time} AS time")
