@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from devicebook.llm.arrays import FOLDING, text_slices
 from devicebook.llm.columns import document_key, whole_division, with_computed, with_joined
 from devicebook.llm.suffix_automaton import SuffixAutomaton
 from devicebook.llm.totals import with_totals_before
+from devicebook.llm.window_screen import add_windows, may_quote
 from devicebook.sources.scratch import materialize, materialize_measured, unique_name
 
 # Stands where a passage was. It counts as a word, so the words on its two sides can't join to a new passage.
@@ -35,7 +37,12 @@ _FINDINGS = pa.struct(
 
 
 def decontaminate(
-    documents: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5, bytes_per_pass: int = 2**20
+    documents: DataFrame,
+    items: DataFrame,
+    window: int = 10,
+    max_coverage: float = 0.5,
+    bytes_per_pass: int = 2**20,
+    screen_bytes: int = 2**26,
 ) -> DataFrame:
     """Stream every document through a suffix automaton of the test items, and remove the passages that match.
 
@@ -49,7 +56,10 @@ def decontaminate(
         window: The length limit, in words.
         max_coverage: A document isn't kept if more than this share of its words is removed.
         bytes_per_pass: How much item text goes into one automaton, which takes some 200 times that in each Python
-            worker. Items that fit cost one scan and no shuffle. More cost further scans, with the same result.
+            worker. Items that fit cost one scan and no shuffle. Any number more cost a second scan, which screens
+            the documents so that the further automata read only those that may quote them. The result is the same.
+        screen_bytes: The most that this screen may take. The smaller it is against the items, the more clean
+            documents are read again.
 
     Adds these columns:
         n_words, n_hit: All words, and those in removed passages.
@@ -59,11 +69,11 @@ def decontaminate(
         clean_text: The text with an ellipsis in place of each passage.
         kept: Whether the coverage is within the limit.
     """
-    *first_passes, last_pass = [_scanner(share, window) for share in _shares(items, bytes_per_pass)]
+    *first_shares, last_share = _shares(items, bytes_per_pass)
     nothing, earlier = F.lit(None).cast("array<int>"), unique_name("earlier")
 
-    def found_by(scan: Callable[..., Column]) -> DataFrame:
-        rows = documents.select(document_key().alias("key"), F.explode(F.array(scan("text", nothing))).alias("found"))
+    def found_in(suspects: DataFrame, share: DataFrame) -> DataFrame:
+        rows = suspects.select("key", F.explode(F.array(_scanner(share, window)("text", nothing))).alias("found"))
         rows = rows.where("found.n_hit > 0").withColumn("found", F.col("found").dropFields("clean_text"))
         return materialize(rows, "found")
 
@@ -74,13 +84,16 @@ def decontaminate(
             "kept": found["n_hit"] <= max_coverage * found["n_words"],
         }
 
-    if first_passes:
-        found = reduce(DataFrame.unionByName, map(found_by, first_passes))
+    if first_shares:
+        is_suspect = _screen(first_shares, window, min(screen_bytes, len(first_shares) * bytes_per_pass))
+        suspects = documents.where(is_suspect("text")).select(document_key().alias("key"), "text")
+        suspects = materialize(suspects, "suspects")
+        found = reduce(DataFrame.unionByName, (found_in(suspects, share) for share in first_shares))
         found = found.groupBy("key").agg(F.collect_set("found").alias("all"))
         documents = with_joined(documents, document_key(), found, lambda row: {earlier: row["all"]})
     else:
         documents = documents.withColumn(earlier, nothing)
-    return with_computed(documents, last_pass("text", earlier), results).drop(earlier)
+    return with_computed(documents, _scanner(last_share, window)("text", earlier), results).drop(earlier)
 
 
 def _shares(items: DataFrame, share_bytes: int) -> list[DataFrame]:
@@ -95,6 +108,22 @@ def _shares(items: DataFrame, share_bytes: int) -> list[DataFrame]:
     return [items.where(F.col("share") == number).select("item_id", "text") for number in numbers]
 
 
+def _screen(shares: list[DataFrame], window: int, size: int) -> Callable[..., Column]:
+    """A function from a text to whether it may quote any of these items, by a filter of `size` bytes."""
+    bits, lengths = np.zeros(max(1, size), np.uint8), set()
+    for share in shares:
+        for items in text_slices(share.toArrow()["text"]):
+            lengths |= add_windows(bits, items, window)
+    shared = shares[0].sparkSession.sparkContext.broadcast(bits)
+
+    def screen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            verdicts = [may_quote(shared.value, lengths, some) for some in text_slices(texts)]
+            yield pa.array(np.concatenate([np.empty(0, bool), *verdicts]))
+
+    return F.arrow_udf(screen, "boolean")
+
+
 def _scanner(items: DataFrame, window: int) -> Callable[..., Column]:
     """A function from a text, and what earlier passes found in it, to the findings including these items."""
     shared = items.sparkSession.sparkContext.broadcast({"items": [tuple(row) for row in items.collect()]})

@@ -3,14 +3,17 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from devicebook.llm.decontamination import decontaminate
 from devicebook.llm.suffix_automaton import SuffixAutomaton
+from devicebook.llm.window_screen import add_windows, may_quote
 from tests.llm.corpus import by_id, documents_of, items_of, prose
-from tests.support import plan_of
+from tests.support import bag, plan_of, recorded_tasks
 
 
 def plain_occurrences(words, items, window):
@@ -57,6 +60,41 @@ def test_any_number_of_passes_agrees_with_brute_force(spark, bytes_per_pass):
     assert decontaminate(result.selectExpr("doc_id", "clean_text AS text"), items, 4).where("n_hit > 0").isEmpty()
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("ab", max_size=7), max_size=4), st.lists(st.text("abc", max_size=12)), st.integers(1, 5))
+def test_the_screen_clears_no_text_that_has_a_window(items, texts, window):
+    def spelled(values):
+        return pa.array([" ".join(letters).encode() for letters in values], pa.large_binary())
+
+    bits = np.zeros(64, np.uint8)
+    suspects = may_quote(bits, add_windows(bits, spelled(items), window), spelled(texts))
+    for text, is_suspect in zip(texts, suspects, strict=True):
+        assert is_suspect or not plain_occurrences(text, list(enumerate(items)), window)
+
+
+def test_many_automata_cost_two_scans_of_the_documents(spark):
+    items = [(number, prose(f"item {number}", 30)) for number in range(40)]
+    texts = [prose(number, 40) for number in range(5000)]
+    texts[:40] = [f"{text} {item}" for text, (_, item) in zip(texts, items)]
+    documents, items = documents_of(spark, enumerate(texts)), items_of(spark, items)
+    with recorded_tasks(spark) as tasks:
+        found = by_id(decontaminate(documents, items, bytes_per_pass=1000).where("n_hit > 0"), "n_hit", "item_ids")
+    assert found == {number: (30, [str(number)]) for number in range(40)}
+    assert sum(task.scanned for task in tasks) < 2.5 * len(texts)
+
+
+@pytest.mark.parametrize("screen_bytes", [1, 2**20])
+def test_odd_rows_get_the_same_result_behind_a_screen_of_any_size(spark, screen_bytes):
+    question, long = prose("question", 20), prose("long", 100_000)
+    rows = [(1, None), (2, ""), (None, question), (3, question), (3, question), (3, "Two, words"), (4, long)]
+    items = items_of(spark, [(None, question), (1, "two words"), (2, "?!"), (3, long[-200:]), (4, question), (5, None)])
+    documents = documents_of(spark, rows)
+    screened = decontaminate(documents, items, bytes_per_pass=200, screen_bytes=screen_bytes)
+    assert bag(screened.selectExpr("to_json(struct(*))")) == bag(
+        decontaminate(documents, items).selectExpr("to_json(struct(*))")
+    )
+
+
 def test_passages_are_cut_out_and_a_document_that_is_mostly_one_is_not_kept(spark):
     question, filler = prose("question", 14).split(), prose("filler", 20)
     quoted, too_short = ", ".join(question[1:13]).upper(), " ".join(question[:9])
