@@ -13,7 +13,8 @@ _CRAWLER = r"(?:(?<![Cc][Uu])(?:[Bb]ot|BOT)|[Cc]rawler|[Ss]pider|[Ss]craper|[Aa]
 # Crawlers, link previewers and monitors whose names don't say so.
 _OTHER_CRAWLERS = (
     "BingPreview|ChatGPT-User|Feedfetcher-Google|Feedly|Google-InspectionTool|GoogleOther|heritrix|Mediapartners-Google"
-    "|meta-externalagent|NewRelicPinger|Nutch|Qwantify|Scrapy|Site24x7|StatusCake|Yahoo! Slurp|Yandex(?:Images|Metrika)"
+    "|meta-externalagent|NewRelicPinger|Nutch|Qwantify|Scrapy|Site24x7|StatusCake|Teoma|Yahoo! Slurp"
+    "|Yandex(?:Images|Metrika)|Yeti(?=/)"
 )
 _SPIDER = f"{_CRAWLER}|{_OTHER_CRAWLERS}|facebookexternalhit|^WhatsApp"
 
@@ -49,6 +50,7 @@ _BROWSERS = [
     _crawler("facebookexternalhit", "FacebookBot"),
     _crawler(r"Pingdom\.com_bot(?:_version)?", "PingdomBot"),
     _crawler(_OTHER_CRAWLERS),
+    _crawler(r"Screaming Frog SEO Spider|Sogou \w+ [Ss]pider"),
     # A name with a version goes first, since the address of a crawler's help page often ends in 'bot' too.
     _browser(rf"\b[A-Za-z0-9][\w.-]{{0,50}}{_CRAWLER}"),
     _unversioned(rf"(?<![\w./-])[A-Za-z0-9][\w.-]{{0,50}}{_CRAWLER}"),
@@ -67,11 +69,13 @@ _BROWSERS = [
     _browser("GSA", "Google"),
     _browser("EdgA|EdgiOS", "Edge Mobile"),
     _browser("Edge?", "Edge"),
+    _browser("OculusBrowser", "Oculus Browser"),
     _browser("Opera Mini"),
     _browser(r"Mobile Safari/\S+ OPR", "Opera Mobile"),
     _browser("Opera Mobi.* Version", "Opera Mobile"),
     _browser(r"OPR|Opera/9\.80.* Version", "Opera"),
     _browser("OPT", "Opera Touch"),
+    _browser("OPX", "Opera GX"),
     _browser("Opera"),
     _browser("Focus|Klar", "Firefox Focus"),
     _browser("Maxthon|Puffin|HeyTapBrowser|VivoBrowser|Midori|Falkon|Iceweasel|Camino|Lynx|Dillo"),
@@ -81,7 +85,8 @@ _BROWSERS = [
     _browser("HuaweiBrowser", "Huawei Browser"),
     _browser("MQQBrowser", "QQ Browser Mobile"),
     _browser("QQBrowser", "QQ Browser"),
-    _browser("Mobile.* DuckDuckGo", "DuckDuckGo Mobile"),
+    _browser("Mobile.* (?:DuckDuckGo|Ddg)", "DuckDuckGo Mobile"),
+    _browser("DuckDuckGo|Ddg", "DuckDuckGo"),
     _browser("coc_coc_browser", "Coc Coc"),
     _browser("PaleMoon", "Pale Moon"),
     _browser("SamsungBrowser", "Samsung Internet"),
@@ -94,7 +99,7 @@ _BROWSERS = [
     _browser(r"(?:Mobile|Tablet); rv:\S+ Gecko/\S+ Firefox", "Firefox Mobile"),
     _browser("Firefox"),
     _browser("IEMobile", "IE Mobile"),
-    _browser(r"Version/\S+ Chrome", "Chrome Mobile WebView"),
+    _browser(r"Version/\S+ Chrome|; wv\).* Chrome", "Chrome Mobile WebView"),
     _browser("Chrome", "Chrome Mobile", then=r"\S* Mobile"),
     _browser("Chrome"),
     _browser(r"\(iP(?:hone|ad|od).* Version", "Mobile Safari", then=".* Safari"),
@@ -160,15 +165,18 @@ _DEVICES = [
     _device(f"; (Galaxy Tab){_MODEL_END}", "Samsung"),
     _device("; Dell (Streak)", "Dell", "Dell $1"),
     _device("; (Xoom)", "Motorola"),
-    _handset("SM-|GT-|Galaxy ", "Samsung", "Samsung $1", prefix="(?:SAMSUNG )?"),
+    _handset("SM-|GT-|SC-0|SCH-|SGH-|SHV-|SPH-|Galaxy ", "Samsung", "Samsung $1", prefix="(?:SAMSUNG[ -])?"),
     _handset("Pixel", "Google"),
     _handset("Nexus [45]", "LG"),
     _handset("Nexus 6P", "Huawei"),
     _handset("Nexus 6", "Motorola"),
     _handset("Nexus 7", "Asus", "Asus $1"),
-    _handset("Redmi|POCO|Mi |MI ", "XiaoMi", "XiaoMi $1"),
+    _handset("Nexus 9", "HTC"),
+    _handset("Nexus (?:10|S)", "Samsung", "Samsung $1"),
+    _handset(r"Redmi|POCO|Mi |MI |M[12]\d{3}[A-Z]\d|2\d{3}[0-9A-Z]{4,6}[A-Z]\b", "XiaoMi", "XiaoMi $1"),
     _handset("[A-Z]{3}-(?:L|AL|TL|W)", "Huawei", "Huawei $1", prefix="(?:HUAWEI )?"),
-    _handset("ONEPLUS ", "OnePlus", "OnePlus $1"),
+    _handset(r"\w", "Huawei", "Huawei $1", prefix="HUAWEI[ _]"),
+    _handset(r"ONEPLUS |(?:AC|GM|HD|IN|KB|LE|NE)[12]\d{3}\b", "OnePlus", "OnePlus $1"),
     _handset("CPH", "Oppo", "Oppo $1"),
     _handset("RMX", "realme", "realme $1"),
     _handset("Xperia|XQ-|SO-0", "Sony"),
@@ -177,17 +185,23 @@ _DEVICES = [
     _handset(r"\w", "Alcatel", "Alcatel $1", prefix="(?:ALCATEL|Alcatel)[ _]"),
     _handset("Lumia", "Nokia", prefix="(?:NOKIA|Microsoft); "),
     _handset(r"\w", "vivo", "vivo $1", prefix="vivo "),
+    _handset(r"V[12]\d{3}[A-Z]{0,2}\b", "vivo", "vivo $1"),
     _handset(r"\w", "Lenovo", "Lenovo $1", prefix="Lenovo "),
     _handset(r"\w", "Nokia", "Nokia $1", prefix="Nokia "),
     _handset(r"\w", "LG", "LG $1", prefix="LG-"),
+    _handset("LM-[A-Z]", "LG"),
     _handset(r"\w", "HTC", "HTC $1", prefix="HTC[ _]"),
     _handset(r"\w", "Asus", "Asus $1", prefix="ASUS[ _]"),
     _handset(r"\w", "Infinix", "Infinix $1", prefix="Infinix "),
     _handset(r"\w", "Tecno", "Tecno $1", prefix="TECNO "),
+    _handset(r"\w", "itel", "itel $1", prefix="itel[ _]"),
+    _handset(r"\w", "TCL", "TCL $1", prefix="TCL[ _]"),
+    _handset(r"FP\d\b", "Fairphone"),
+    _handset(r"XT\d{3,4}", "Motorola"),
     _handset(r"\w", "Cubot", "Cubot $1", prefix="(?:CUBOT|Cubot)[ _]"),
     _device("PlayBook", "BlackBerry", family="BlackBerry Playbook", model="Playbook"),
     _device(r"(?:BB10; |BlackBerry ?)(\w+)", "BlackBerry", "BlackBerry $1"),
-    _device(r"; [Mm]oto ([^;/]+?)(?: Build|;|\) AppleWebKit)", "Motorola", "Motorola $1"),
+    _device(r"; [Mm]oto(?:rola)? ([^;/]+?)(?: Build|;|\) AppleWebKit)", "Motorola", "Motorola $1"),
     _device("; (?:KFOT|Kindle Fire)[ ;)]", "Amazon", family="Kindle Fire", model="Kindle Fire"),
     _device("; KFTT[ ;)]", "Amazon", family="Kindle Fire HD", model='Kindle Fire HD 7"'),
     _device("; KF[A-Z]{2,6}[ ;)]|Kindle/", "Amazon", family="Kindle", model="Kindle"),

@@ -162,6 +162,37 @@ REAL_WORLD = {
             "Xoom": "Motorola|Xoom",
         }.items()
     },
+    **{
+        f"Mozilla/5.0 (Linux; Android 12; {token}) {_WEBKIT} Chrome/120.0.0.0 Mobile Safari/537.36": (
+            f"Chrome Mobile|120.0.0|Android|12|{device}|True|False|Mobile"
+        )
+        for token, device in {
+            "2201117TY": "XiaoMi|2201117TY",
+            "FP4": "Fairphone|FP4",
+            "HUAWEI P30": "Huawei|P30",
+            "itel A661L": "itel|A661L",
+            "LE2123": "OnePlus|LE2123",
+            "LM-Q720": "LG|LM-Q720",
+            "M2101K6G": "XiaoMi|M2101K6G",
+            "motorola edge (2022)": "Motorola|edge (2022)",
+            "Nexus S": "Samsung|Nexus S",
+            "SAMSUNG-SGH-I337": "Samsung|SGH-I337",
+            "TCL 30": "TCL|30",
+            "V2111": "vivo|V2111",
+            "XT1650": "Motorola|XT1650",
+        }.items()
+    },
+    f"Mozilla/5.0 (Linux; Android 14; Pixel 8; wv) {_WEBKIT} Chrome/120.0.0.0 Mobile Safari/537.36": (
+        "Chrome Mobile WebView|120.0.0|Android|14|Google|Pixel 8|True|False|Mobile"
+    ),
+    f"{_IPHONE} Version/17.1 Mobile/15E148 Safari/604.1 Ddg/17.1": (
+        "DuckDuckGo Mobile|17.1|iOS|17.1.2|Apple|iPhone|True|False|Mobile"
+    ),
+    f"{_IPHONE} Version/17.1 Mobile/15E148 Safari/604.1 OPX/2.1.0": (
+        "Opera GX|2.1.0|iOS|17.1.2|Apple|iPhone|True|False|Mobile"
+    ),
+    "Sogou web spider/4.0": "Sogou web spider|4.0|Other|Unknown|Spider|Desktop|False|True|Bot",
+    "Mozilla/5.0 (compatible; Yeti/1.1)": "Yeti|1.1|Other|Unknown|Spider|Desktop|False|True|Bot",
     "curl/8.04.0": "curl|8.4.0|Other|Unknown|Unknown|Unknown|False|False|Unknown",
     "-": "Other|Unknown|Other|Unknown|Unknown|Unknown|False|False|Unknown",
 }
