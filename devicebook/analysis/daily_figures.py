@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +17,13 @@ from devicebook.lookup.worklist import usable
 from devicebook.operators.joins import Dimension
 from devicebook.parsing.records import Parser
 from devicebook.schema import AGENT, LAST_SEEN, LOOKUP_SCHEMA
-from devicebook.sources.tables import create_table, current_rows, prepare_partitioned
+from devicebook.sources.folders import temporary_copy
+from devicebook.sources.tables import create_table, current_rows, get_property, prepare_partitioned, set_property
 from devicebook.sources.writing import WriteMode, replace_partitions, write_table
 
+# This property of the table of hits holds the latest `run_at` that has begun to store any.
+LATEST_RUN = "devicebook.latest_run"
+
 _FIGURES = (
     "run_at timestamp_ntz, partition_date date, device_category string, hits bigint, visitors bigint, new_hits bigint"
 )
@@ -71,28 +75,50 @@ def run_traffic_load(
     if not current_rows(spark, tables.published).where(is_own).isEmpty():
         return
 
-    _append_hits(deliveries.withColumn("run_at", instant(run_at)), tables.hits, retry_window)
-    own = current_rows(spark, tables.hits).where(is_own)
-    days = [row[0] for row in own.select("partition_date").distinct().collect()]
+    deliveries = deliveries.withColumn("run_at", instant(run_at))
+    prepare_partitioned(spark, tables.hits, deliveries.schema, ["partition_date"])
+    is_first_attempt = _note_attempt(spark, tables.hits, run_at)
+    # The deliveries are read several times, and may be a small part of a source that has to be scanned whole.
+    with temporary_copy(deliveries, "deliveries") as delivered:
+        days = _append_hits(delivered, tables.hits, retry_window)
+    if not is_first_attempt:
+        # An earlier attempt may have left hits in any day. A filter on `run_at` skips no files, so this reads all.
+        own = current_rows(spark, tables.hits).where(is_own)
+        days = [row[0] for row in own.select("partition_date").distinct().collect()]
     if not days:
         return
-    append_absent(usable(own).select(AGENT, F.col("event_ts").alias(LAST_SEEN)), parser, tables.lookup)
-    touched = current_rows(spark, tables.hits).where(is_any_day_of("partition_date", days))
+    is_touched = is_any_day_of("partition_date", days)
+    touched = current_rows(spark, tables.hits).where(is_touched)
+    sightings = usable(touched.where(is_own)).select(AGENT, F.col("event_ts").alias(LAST_SEEN))
+    append_absent(sightings, parser, tables.lookup)
     replace_partitions(_figures(touched, current_rows(spark, tables.lookup), run_at), tables.figures)
     # These few lines per day appear at once, as one file, and so mark the run as finished.
-    write_table(current_rows(spark, tables.figures).where(is_own).coalesce(1), tables.published, WriteMode.APPEND)
+    lines = current_rows(spark, tables.figures).where(is_touched & is_own)
+    write_table(lines.coalesce(1), tables.published, WriteMode.APPEND)
 
 
-def _append_hits(deliveries: DataFrame, table: str, retry_window: timedelta | None) -> None:
-    spark = deliveries.sparkSession
-    prepare_partitioned(spark, table, deliveries.schema, ["partition_date"])
+def _note_attempt(spark: SparkSession, table: str, run_at: datetime) -> bool:
+    """Record that a run begins. Returns whether it is certain that the table has no hits of that run yet."""
+    latest = get_property(spark, table, LATEST_RUN)
+    if latest and run_at <= datetime.fromisoformat(latest):
+        return False
+    set_property(spark, table, LATEST_RUN, run_at.isoformat())
+    return latest is not None
+
+
+def _append_hits(deliveries: DataFrame, table: str, retry_window: timedelta | None) -> list[date | None]:
+    """Append the hits that the table lacks, and return their days, as observed during the write."""
+    spark, written = deliveries.sparkSession, Observation()
     recent = current_rows(spark, table).where(may_be_repeated_by(deliveries, retry_window))
     stored = Dimension.keys_of(deliveries, "hit_id").matching(recent.select("hit_id"))
     # A stored hit takes part as a delivery without a time, which beats any retry.
     rows = deliveries.unionByName(stored, allowMissingColumns=True)
     first = F.min_by(F.struct(*deliveries.columns), F.struct("received_at")).alias("first")
     new = rows.groupBy("hit_id").agg(first).select("first.*").where(F.isnotnull("received_at"))
-    write_table(new, table, WriteMode.APPEND, partition_by=["partition_date"])
+    # Within a struct, the null day is collected like any other.
+    new = new.observe(written, F.collect_set(F.struct("partition_date")).alias("days"))
+    count = write_table(new, table, WriteMode.APPEND, partition_by=["partition_date"])
+    return [row[0] for row in written.get["days"]] if count else []
 
 
 def _figures(hits: DataFrame, lookup: DataFrame, run_at: datetime) -> DataFrame:

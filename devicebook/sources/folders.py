@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from devicebook.sources.scratch import unique_name
+from devicebook.sources.scratch import new_folder, unique_name
 
 
 def exact_path(path: str) -> str:
@@ -40,6 +40,18 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         _file_system(spark, folder).delete(_path(spark, folder), True)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows, computed once into a new scratch folder. Only that folder is removed afterwards."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(exact_path(folder))
+    finally:
+        _file_system(spark, folder).delete(_path(spark, folder), True)
+
+
 def move_data_files(spark: SparkSession, source: str, target: str) -> None:
     """Move the files of one write into another folder."""
     file_system = _file_system(spark, source)

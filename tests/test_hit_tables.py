@@ -1,6 +1,7 @@
 """Tables of hits that grow load by load, are repaired in place, and feed the daily figures."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -9,10 +10,11 @@ from devicebook.analysis.daily_figures import TrafficTables, run_traffic_load
 from devicebook.analysis.enrichment import HitLoad, load_hits, repair_enriched_hits, write_enriched_hits
 from devicebook.plans import shop
 from devicebook.sources.datasets import read_table, read_tables
+from devicebook.sources.scratch import shared_root
 from devicebook.sources.tables import current_rows, data_files, scratch_namespace
 from tests import made_up
 from tests.made_up import entry, hit
-from tests.support import bag
+from tests.support import as_if_large, bag, recorded_tasks
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 1, day, 12) for day in (6, 7, 8))
 
@@ -97,3 +99,47 @@ def test_a_scheduled_load_that_breaks_off_is_finished_by_repeating_it(
     assert bag(published) == bag([*current, (TUESDAY, date(2025, 1, 6), "Bot", 1, 1, 1)])
     assert bag(current_rows(spark, tables.figures).select(published.columns)) == bag(current)
     assert (current_rows(spark, tables.hits).count(), current_rows(spark, tables.lookup).count()) == (3, 2)
+
+
+def test_a_scheduled_load_scans_its_source_and_the_untouched_days_once(spark, awkward_dir, delivered):
+    tables, rules = TrafficTables.within(scratch_namespace(spark)), shop.rules(spark, awkward_dir)
+    backlog = 5_000
+    source = delivered(*[hit(number, "Wren", MONDAY) for number in range(backlog)], hit(backlog, "Lark", TUESDAY))
+    run_traffic_load(source.where("day(received_at) = 6"), TUESDAY, rules, tables)
+
+    with as_if_large(spark), recorded_tasks(spark) as tasks:
+        run_traffic_load(source.where("day(received_at) = 7"), WEDNESDAY, rules, tables)
+    assert sum(task.scanned for task in tasks) < 2.1 * backlog
+    assert not list(Path(shared_root(spark)).glob("devicebook/*/deliveries_*"))
+    published = current_rows(spark, tables.published).select("run_at", "new_hits")
+    assert bag(published) == bag([(TUESDAY, backlog), (WEDNESDAY, 1)])
+
+
+def test_a_scheduled_load_republishes_the_null_day_but_no_day_of_mere_retries(spark, awkward_dir, delivered):
+    tables, rules = TrafficTables.within(scratch_namespace(spark)), shop.rules(spark, awkward_dir)
+    retry = hit(1, "Seekbot/4", MONDAY, received_at=TUESDAY)
+    dayless = hit(2, None, None, received_at=TUESDAY, partition_date=None, visitor_id=None)
+    run_traffic_load(delivered(hit(1, "Seekbot/3", MONDAY, visitor_id=1)), TUESDAY, rules, tables)
+    for hours, hits in enumerate([(retry, dayless, dayless), (retry,), ()]):
+        run_traffic_load(delivered(*hits), WEDNESDAY + timedelta(hours=hours), rules, tables)
+
+    expected = [(TUESDAY, date(2025, 1, 6), "Bot", 1, 1, 1), (WEDNESDAY, None, "Unknown", 1, 0, 1)]
+    assert bag(current_rows(spark, tables.published)) == bag(expected)
+    assert bag(current_rows(spark, tables.lookup).select("user_agent")) == bag([("Seekbot/3",)])
+
+
+def test_a_restarted_load_publishes_stored_hits_that_are_not_delivered_again(
+    spark, awkward_dir, delivered, monkeypatch
+):
+    tables, rules = TrafficTables.within(scratch_namespace(spark)), shop.rules(spark, awkward_dir)
+
+    def break_off(*arguments):
+        raise ConnectionError("storage is down")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(daily_figures, "append_absent", break_off)
+        run_traffic_load(delivered(hit(1, "Seekbot/3", MONDAY)), WEDNESDAY, rules, tables)
+    run_traffic_load(delivered(hit(2, None, TUESDAY)), WEDNESDAY, rules, tables)
+
+    published = current_rows(spark, tables.published).select("partition_date", "device_category", "new_hits")
+    assert bag(published) == bag([(date(2025, 1, 6), "Bot", 1), (date(2025, 1, 7), "Unknown", 1)])
