device_sessions: shuffle a short key in place of each agent's text

Symptom: Cutting sessions shuffled about seven times the bytes of its input.
Evidence: 413 MB were written and read for 0.06 GB. The agent, about 130 characters that sessions only compare, went through the six largest shuffles (359 MB), two of them with nearly a row per hit.
Fix: Replace the agent by its 64-bit hash in the hits and the lookup, after a scan of that column has shown that no two agents share one. If two do, the text is kept, so results are always exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 601 s, shuffle 4.33 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.89 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2522 -> 1787 s, shuffle 26.85 -> 11.50 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 5.40 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 734 -> 662 s, shuffle 4.39 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -17,6 +17,7 @@ from devicebook.lookup.worklist import usable
 from devicebook.operators import timeline
 from devicebook.operators.graph import chain_ends
 from devicebook.operators.joins import Dimension
+from devicebook.operators.keys import with_short_keys
 from devicebook.schema import AGENT
 from devicebook.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ FUNNEL_STEPS = {"carted": "cart_added", "checked_out": "checkout_started", "orde
 
 def sessions(hits: DataFrame, lookup: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per visit, with the device of its first hit. Hits are only ever aggregated, never windowed."""
+    hits, lookup = with_short_keys(AGENT, hits, lookup)
     spans = (
         first_deliveries(hits, "visitor_id", "event_ts", AGENT)
         .where("visitor_id IS NOT NULL AND event_ts IS NOT NULL")

@@ -87,11 +87,12 @@ def as_if_heavy(spark: SparkSession, task_bytes: int) -> AbstractContextManager[
 
 @dataclass(frozen=True)
 class TaskRows:
-    """The rows that one task read from files or a cache, received from a shuffle, and sent into one."""
+    """The rows that one task read from files or a cache, received from a shuffle, and sent into one, as bytes too."""
 
     scanned: int
     received: int
     sent: int
+    sent_bytes: int
 
 
 @contextmanager
@@ -109,8 +110,8 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[TaskRows]]:
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
                 metrics = json.loads(line)["Task Metrics"]
                 scanned, received = metrics["Input Metrics"], metrics["Shuffle Read Metrics"]
-                sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-                tasks.append(TaskRows(scanned["Records Read"], received["Total Records Read"], sent))
+                sent = [metrics["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for unit in ("Records", "Bytes")]
+                tasks.append(TaskRows(scanned["Records Read"], received["Total Records Read"], *sent))
 
 
 def plain_components(edges: Iterable[tuple]) -> list[set]:
