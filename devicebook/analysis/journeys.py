device_sessions: finish ordinary visitors' sessions in one shuffle

Symptom: After the hits were reduced to half-hour spans, those were shuffled five more times with hardly fewer rows.
Evidence: Finding session starts, joining them back and counting distinct agents wrote 104 of the 263 MB shuffled. Those steps spread a busy visitor over tasks, but every visitor paid for them.
Fix: Gather each ordinary visitor's spans in one shuffle, which the window and the aggregation share. Visitors with more spans than hotKeyRows are spread as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 601 s, shuffle 4.33 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.89 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2522 -> 1787 s, shuffle 26.85 -> 11.50 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 5.40 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 734 -> 662 s, shuffle 4.39 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -16,7 +16,7 @@ from devicebook.lookup.entries import entry_dimension, with_devices
 from devicebook.lookup.worklist import usable
 from devicebook.operators import timeline
 from devicebook.operators.graph import chain_ends
-from devicebook.operators.joins import Dimension
+from devicebook.operators.joins import Dimension, split_hot
 from devicebook.operators.keys import with_short_keys
 from devicebook.schema import AGENT
 from devicebook.sources.scratch import materialize
@@ -43,20 +43,24 @@ def sessions(hits: DataFrame, lookup: DataFrame, gap: timedelta = SESSION_GAP) -
         )
     )
     spans = materialize(spans, "spans").withColumn("first_time", F.col("opening.event_ts"))
-    visits = (
-        timeline.with_session_start(spans, "visitor_id", gap)
-        .groupBy("visitor_id", "session_start")
-        .agg(
-            F.max("last_time").alias("session_end"),
-            F.sum("hits").alias("hits"),
-            F.count_distinct(AGENT).alias("agents"),
-            F.min_by(AGENT, "opening").alias(AGENT),
-        )
-    )
+    # Gathering a visitor's spans takes one shuffle. Keeping them spread takes five, which only hot visitors need.
+    ordinary, hot = split_hot(spans, "visitor_id")
+    gathered = timeline.with_session_start_even(ordinary, "visitor_id", gap)
+    spread = timeline.with_session_start(hot, "visitor_id", gap)
+    visits = _visits(gathered).unionByName(_visits(spread))
     described = with_devices(visits, lookup, "device_category", "device_browser", "is_bot", keys_like=spans)
     return described.drop(AGENT, "is_known")
 
 
+def _visits(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("visitor_id", "session_start").agg(
+        F.max("last_time").alias("session_end"),
+        F.sum("hits").alias("hits"),
+        F.count_distinct(AGENT).alias("agents"),
+        F.min_by(AGENT, "opening").alias(AGENT),
+    )
+
+
 def funnel(actions: DataFrame, lookup: DataFrame, window: timedelta = FUNNEL_WINDOW) -> DataFrame:
     """Visitors reaching each step from product view to order, by the category that they started on."""
     actions = actions.where("visitor_id IS NOT NULL AND occurred_at IS NOT NULL")

@@ -36,6 +36,15 @@ def absent_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return both.groupBy(*keys).agg(*greatest).where("_stored IS NULL").drop("_stored")
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that are cheap to read again, in two parts: those of keys that one task can take whole, and the others."""
+    hot = _hot_keys(rows, key)
+    if hot is None:
+        return rows, rows.limit(0)
+    is_hot = F.xxhash64(key) == F.col("_hash")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 @dataclass(frozen=True)
 class Dimension:
     """Rows that many others look up by key, with only a few rows per key themselves.

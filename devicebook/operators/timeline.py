@@ -118,15 +118,18 @@ def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     Each row summarises events of one key within one `slice`, given by `slice_start(time, gap)`, with their
     `first_time` and `last_time`. No session can begin in the middle of a slice that narrow.
     """
-    in_order = Window.partitionBy(key).orderBy("slice")
-    continues = F.col("first_time") - F.lag("last_time").over(in_order) <= F.lit(gap)
-    starts = (
-        spans.groupBy(key, "slice")
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
-        .withColumn("_opened", F.when(continues, None).otherwise(F.col("first_time")))
-        .select(key, "slice", F.max("_opened").over(in_order).alias("session_start"))
-    )
-    return spans.join(starts, [key, "slice"])
+    times = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    starts = with_session_start_even(spans.groupBy(key, "slice").agg(*times), key, gap)
+    return spans.join(starts.select(key, "slice", "session_start"), [key, "slice"])
+
+
+def with_session_start_even(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Like `with_session_start`, for spans without a hot key. One shuffle leaves each key's spans in one task."""
+    in_order = Window.partitionBy(key).orderBy("first_time")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = F.when(F.col("first_time") - reached <= F.lit(gap), None).otherwise(F.col("first_time"))
+    marked = spans.withColumn("session_start", opened)
+    return marked.withColumn("session_start", F.max("session_start").over(in_order))
 
 
 def with_span_counts(events: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from devicebook.operators import keys
-from devicebook.plans import journeys
+from devicebook.plans import journeys, journeys_sql
+from devicebook.session import HOT_KEY_ROWS
 from tests import made_up
 from tests.made_up import TICK, entry, hit
-from tests.support import as_if_large, bag, recorded_tasks
+from tests.support import as_if_large, bag, plan_of, recorded_tasks, run_sql, session_settings
 
 NOON = datetime(2025, 1, 10, 12)
 MINUTE = timedelta(minutes=1)
@@ -60,3 +61,24 @@ def test_the_agents_text_is_shuffled_once(spark, tmp_path):
         found = journeys.device_sessions(spark, made_up.write_folder(tmp_path, page_hits=hits)).collect()
     assert len(found) == len(hits)
     assert sum(task.sent_bytes for task in tasks) < 1.5 * sum(map(len, agents))
+
+
+def test_the_spans_of_ordinary_visitors_are_shuffled_once(spark, tmp_path):
+    hits = [hit(number, "Wren", NOON + number * MINUTE, visitor_id=number % 50) for number in range(200)]
+    with as_if_large(spark):
+        plan = plan_of(journeys.device_sessions(spark, made_up.write_folder(tmp_path, page_hits=hits)))
+    assert plan.count("Exchange hashpartitioning(visitor_id") == 1
+
+
+def test_a_busy_visitor_with_ever_new_agents_stays_spread_over_tasks(spark, tmp_path):
+    def time(number):
+        return NOON + (number + number // 1_000 * 30) * MINUTE
+
+    visitors = [0 if number % 5 else number // 20 for number in range(6_000)]
+    hits = [hit(number, f"agent {number}", time(number), visitor_id=who) for number, who in enumerate(visitors)]
+    folder = made_up.write_folder(tmp_path, page_hits=hits)
+    settings = {HOT_KEY_ROWS: 500, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with as_if_large(spark), session_settings(spark, settings), recorded_tasks(spark) as tasks:
+        found = bag(journeys.device_sessions(spark, folder))
+    assert found == bag(run_sql(folder, journeys_sql.DEVICE_SESSIONS)[1])
+    assert max(task.received for task in tasks) < 2_000
