@@ -18,7 +18,7 @@ from devicebook.parsing.records import Parser, to_lookup_rows
 from devicebook.schema import AGENT, LAST_SEEN
 from devicebook.session import results_in_order
 from devicebook.settings import BATCH_SIZE
-from devicebook.sources.scratch import new_folder
+from devicebook.sources.scratch import materialize, new_folder
 from devicebook.sources.writing import StagingArea, staging_area
 
 log = logging.getLogger(__name__)
@@ -54,17 +54,21 @@ def log_progress(progress: BatchProgress) -> None:
 
 @dataclass(frozen=True)
 class Batches:
-    """A work list with each agent's `position` and `batch_no`, both counted from 1."""
+    """A work list of `agent_count` agents, or its start, with each `position` and `batch_no`, both counted from 1."""
 
     agents: DataFrame
     agent_count: int
     size: int
 
     @classmethod
-    def cut(cls, agents: DataFrame, size: int = BATCH_SIZE) -> Batches:
-        """Order distinct agents by last sighting, then by text, nulls first, and cut the list."""
+    def cut(cls, agents: DataFrame, size: int = BATCH_SIZE, stop_after: int | None = None) -> Batches:
+        """Order distinct agents by last sighting, then by text, nulls first, and cut the list.
+
+        For a load with the same `stop_after`, agents of days that it won't reach are counted, but not sorted or listed.
+        """
+        agents, unlisted = (agents, 0) if stop_after is None else _oldest_days(agents, stop_after * size)
         numbered, count = with_position(agents, [LAST_SEEN, AGENT])
-        return cls(numbered.withColumn("batch_no", F.expr(f"(position - 1) div {size} + 1")), count, size)
+        return cls(numbered.withColumn("batch_no", F.expr(f"(position - 1) div {size} + 1")), count + unlisted, size)
 
     @property
     def count(self) -> int:
@@ -123,3 +127,15 @@ class Batches:
             F.max(LAST_SEEN).alias("newest_seen"),
             F.count_if("is_bot").alias("bot_rows"),
         )
+
+
+def _oldest_days(agents: DataFrame, wanted: int) -> tuple[DataFrame, int]:
+    """The agents of as many whole days as the `wanted` oldest ones span, nulls first, and the number of the others."""
+    agents, day = materialize(agents, "agents"), F.unix_date(F.col(LAST_SEEN).cast("date"))
+    per_day = dict(agents.groupBy(day).count().collect())
+    total, earlier = sum(per_day.values()), per_day.pop(None, 0)
+    for next_day, count in sorted(per_day.items()):
+        if earlier >= wanted:
+            return agents.where(day.isNull() | (day < next_day)), total - earlier
+        earlier += count
+    return agents, 0

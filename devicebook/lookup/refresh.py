@@ -85,7 +85,8 @@ def refresh_lookup(
         rows = to_lookup_rows(parser.parse(usable(worklist.last_seen(sources))))
         loaded = write_table(rows, table, WriteMode.TRUNCATE)
     elif settings.ordered_batches:
-        batches = Batches.cut(absent_agents(sightings, tables.current_rows(spark, table)), settings.batch_size)
+        agents = absent_agents(sightings, tables.current_rows(spark, table))
+        batches = Batches.cut(agents, settings.batch_size, stop_after)
         loaded = batches.load(parser, table, on_batch, stop_after)
         finished = loaded == batches.agent_count
     else:

@@ -18,7 +18,7 @@ from devicebook.sources.tables import current_rows, describe
 from devicebook.sources.writing import StagingArea, WriteMode, write_table
 from tests import made_up
 from tests.made_up import entry, hit
-from tests.support import bag
+from tests.support import bag, recorded_tasks
 
 
 def january(day, hour=12):
@@ -184,6 +184,33 @@ def test_a_stopped_batched_load_resumes_without_losing_agents_behind_the_waterma
     assert (resumed.mode, refresh_lookup(spark, settings, rules).mode) == ("full", "incremental")
 
 
+def test_a_load_that_will_stop_sorts_only_the_days_that_it_reaches(spark, tmp_path, table, rules):
+    hits = [hit(number, f"agent {number:04}", january(1 + number // 100)) for number in range(3_000)]
+    settings = settings_for(made_up.write_folder(tmp_path, page_hits=hits), table, batch_size=150, ordered_batches=True)
+    progress = []
+    with recorded_tasks(spark) as tasks:
+        refresh_lookup(spark, settings, rules, progress.append, stop_after=1)
+
+    assert sum(task.sent for task in tasks) < 1.2 * len(hits)
+    assert progress == [BatchProgress(1, 20, 150, 150, january(2))]
+    assert sightings(spark, table) == bag((row["user_agent"], row["event_ts"]) for row in hits[:150])
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 2, 3, 9])
+def test_a_load_stops_exactly_among_null_and_equal_sightings(spark, tmp_path, table, rules, stop_after):
+    times = [None, None, None, datetime(1969, 12, 31, 23), january(1), january(1), january(1), january(2)]
+    in_order = [(f"agent {number}", time) for number, time in enumerate(times)]
+    hits = [hit(1, agent, time) for agent, time in [*reversed(in_order), *in_order, (None, None), (" ", None)]]
+    settings = settings_for(made_up.write_folder(tmp_path, page_hits=hits), table, batch_size=2, ordered_batches=True)
+    progress = []
+
+    refresh_lookup(spark, settings, rules, progress.append, stop_after)
+    assert sightings(spark, table) == bag(in_order[: 2 * stop_after])
+    assert [batch.batch_count for batch in progress] == [4] * min(stop_after, 4)
+    assert refresh_lookup(spark, settings, rules).mode == ("full" if stop_after < 4 else "incremental")
+    assert sightings(spark, table) == bag(in_order)
+
+
 def test_an_adopted_lookup_is_completed_and_once_dropped_it_is_built_anew(spark, tmp_path, rules):
     hits = [hit(day, f"agent {day}", january(day)) for day in range(1, 6)]
     hits.append(hit(6, "misfiled", january(6), partition_date=date(2024, 1, 1)))
