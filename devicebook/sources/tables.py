@@ -87,6 +87,13 @@ def current_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quote_name(table))
 
 
+def forget_files(spark: SparkSession, table: str, location: str) -> None:
+    """Have the session's next reader list the table's files anew. Unlike `refreshTable`, this lists none itself."""
+    state, name = spark._jsparkSession.sessionState(), ".".join(table.split(".")[-2:])
+    state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(quote_name(name)))
+    spark.catalog.refreshByPath(location)
+
+
 def data_files(spark: SparkSession, table: str) -> set[str]:
     """The paths of the table's files. An append only adds files, so these tell its rows from later ones."""
     return set(map(unquote, current_rows(spark, table).inputFiles()))

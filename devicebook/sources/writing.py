@@ -15,11 +15,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from devicebook.sources.folders import entry_names, make_folder, move_data_files, staging_folder
 from devicebook.sources.scratch import unique_name
 from devicebook.sources.sql import quote_name, quote_value, temp_view
-from devicebook.sources.tables import create_table, current_rows, describe, fresh_folder
+from devicebook.sources.tables import create_table, current_rows, describe, forget_files, fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -73,22 +74,26 @@ def replace_partitions(rows: DataFrame, table: str) -> int:
 
 @dataclass(frozen=True)
 class StagingArea:
-    """Appends in two steps: slow writes that may overlap, and publications that take one rename each."""
+    """Appends in two steps: slow writes that may overlap, and publications that take one rename each.
+
+    Neither step opens the table, which would list the files of all earlier appends again.
+    """
 
     spark: SparkSession
     table: str
+    schema: StructType
     location: str
     folder: str
 
     def stage(self, rows: DataFrame) -> str:
         """Write one task's worth of rows as a single file that readers don't see, and return its folder."""
         staged = f"{self.folder}/{unique_name('rows')}"
-        _matched(rows, self.table).coalesce(1).write.option("maxRecordsPerFile", 0).parquet(staged)
+        _matched(rows, self.table, self.schema).coalesce(1).write.option("maxRecordsPerFile", 0).parquet(staged)
         return staged
 
     def publish(self, staged: str) -> None:
         move_data_files(self.spark, staged, self.location)
-        self.spark.catalog.refreshTable(quote_name(self.table))
+        forget_files(self.spark, self.table, self.location)
 
 
 @contextmanager
@@ -98,7 +103,7 @@ def staging_area(spark: SparkSession, table: str) -> Iterator[StagingArea]:
     if details["provider"].lower() != "parquet" or details["partition_columns"]:
         raise ValueError(f"{table} isn't an unpartitioned Parquet table")
     with staging_folder(spark, details["location"]) as folder:
-        yield StagingArea(spark, table, details["location"], folder)
+        yield StagingArea(spark, table, spark.table(quote_name(table)).schema, details["location"], folder)
 
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -111,9 +116,9 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return placed.sortWithinPartitions(*partition_by, "_place").drop("_place")
 
 
-def _matched(rows: DataFrame, table: str) -> DataFrame:
-    """The rows in the table's columns, matched by name."""
-    schema = rows.sparkSession.table(quote_name(table)).schema
+def _matched(rows: DataFrame, table: str, schema: StructType | None = None) -> DataFrame:
+    """The rows in the table's columns, matched by name. Its `schema` is looked up unless it is given."""
+    schema = schema or rows.sparkSession.table(quote_name(table)).schema
     if sorted(schema.names) != sorted(rows.columns):
         raise ValueError(f"{table} has the columns {schema.names}, but the load has {rows.columns}")
     return rows.to(schema)

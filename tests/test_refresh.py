@@ -295,6 +295,31 @@ def test_a_load_that_dies_while_publishing_leaves_no_gap(spark, tmp_path, table,
     assert sightings(spark, table) == bag((row["user_agent"], january(1)) for row in hits[:3])
 
 
+def test_a_batched_load_does_not_list_the_stored_files_again_for_every_batch(spark, tmp_path, table, rules):
+    hits = [hit(number, f"agent {number}", january(1)) for number in range(16)]
+    settings = settings_for(made_up.write_folder(tmp_path, page_hits=hits), table, batch_size=1, ordered_batches=True)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    assert refresh_lookup(spark, settings, rules).batches == len(hits)
+    assert listed.getCount() - before < 4 * len(hits)
+
+
+@pytest.mark.parametrize("is_cached", [False, True])
+def test_the_session_sees_each_batch_as_soon_as_it_is_reported(spark, tmp_path, table, rules, is_cached):
+    hits = [hit(number, f"agent {number}", january(1)) for number in range(3)]
+    settings = settings_for(made_up.write_folder(tmp_path, page_hits=hits), table, batch_size=1, ordered_batches=True)
+    seen = []
+
+    def on_batch(batch):
+        if is_cached and batch.batch_no == 1:
+            spark.catalog.cacheTable(table)
+        seen.append(spark.table(table).count())
+
+    refresh_lookup(spark, settings, rules, on_batch)
+    spark.catalog.uncacheTable(table)
+    assert seen == [1, 2, 3]
+
+
 def test_the_journal_shows_what_a_failed_load_kept(spark, tmp_path, table, rules):
     folder = made_up.write_folder(tmp_path, page_hits=[hit(day, f"agent {day}", january(day)) for day in range(1, 6)])
     settings, journal = settings_for(folder, table, batch_size=2), f"{table}_journal"
